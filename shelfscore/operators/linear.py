@@ -172,7 +172,7 @@ def fit_least_squares(frame: DataFrame, layout: Layout, label: str) -> LinearMod
     examples = frame.select(
         array_to_vector(layout.vector()).alias("features"), F.col(label).alias("label")
     )
-    fitted = LinearRegression(regParam=0.0, tol=1e-14, maxIter=10_000).fit(examples)
+    fitted = LinearRegression(regParam=0.0, tol=1e-12, maxIter=10_000).fit(examples)
     return _finite_model(layout, fitted.coefficients.toArray(), fitted.intercept)
 
 

@@ -30,10 +30,18 @@ _PARSERS = {
 }
 
 
+def export_location(spark: SparkSession, inputs: Inputs) -> str:
+    """Where the export is kept."""
+    location = tables.location_of(inputs, EXPORT_TABLE)
+    if isinstance(inputs, Mapping) or files.exists(spark, location):
+        return location.rstrip("/")
+    return files.child(str(inputs), EXPORT_TABLE)
+
+
 def read_export(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The export as ``file_name`` and ``line_text``, without its headers and empty lines."""
-    location = _csv_location(spark, inputs)
-    if location is None:
+    location = export_location(spark, inputs)
+    if location.endswith(".parquet"):
         return _data_lines(tables.read_table(spark, inputs, EXPORT_TABLE))
     _check_header(spark, location)
     return _data_lines(tables.read_lines(spark, location))
@@ -43,8 +51,8 @@ def stream_export(
     spark: SparkSession, inputs: Inputs, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same lines as a stream."""
-    location = _csv_location(spark, inputs)
-    if location is None:
+    location = export_location(spark, inputs)
+    if location.endswith(".parquet"):
         return _data_lines(tables.stream_table(spark, inputs, EXPORT_TABLE, files_per_batch))
     _check_header(spark, location)
     return _data_lines(tables.stream_lines(spark, location, files_per_batch))
@@ -77,13 +85,6 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_text").isin("", HEADER))
 
 
-def _csv_location(spark: SparkSession, inputs: Inputs) -> str | None:
-    location = tables.location_of(inputs, EXPORT_TABLE)
-    if isinstance(inputs, Mapping):
-        return None if location.rstrip("/").endswith(".parquet") else location
-    return None if files.exists(spark, location) else files.child(str(inputs), EXPORT_TABLE)
-
-
 def _check_header(spark: SparkSession, location: str) -> None:
     """Look at the top of one file, as reading Parquet looks at one footer."""
     top = spark.read.text(location).where(F.col("_metadata.file_block_start") == 0).first()
