@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+            command.add_argument(flag, default=parameter.default, help="[%(default)s]", **kind)
     return parser
 
 

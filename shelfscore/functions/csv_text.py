@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 # A field is wholly quoted with inner quotes doubled, or has neither commas nor quotes. The
 # possessive quantifiers keep matching linear and off the stack, however long the field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^,"]*+'
+_FIELD = rf'(?:"{_QUOTED}"|{_BARE})'
+_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED}|{_BARE})"?+,'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -23,18 +26,13 @@ def is_record(line: Column, width: int) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """Split a well-formed line into its fields, each still in its quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """Split a well-formed line into fields, without outer quotes but with inner ones doubled."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
     """The text that a raw field stands for; null for an empty field."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), F.lit(None))
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_double(text: Column) -> Column:

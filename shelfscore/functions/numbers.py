@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant_array(values: Sequence, kind: str) -> Column:
+    """A literal array of the SQL type ``kind``, declared in one call instead of one per entry."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def number(value: Column | str) -> Column:
     """Read a numeric column as a double in which null is the only form of a missing value."""
     column = named(value) if isinstance(value, str) else value

@@ -29,6 +29,7 @@ from shelfscore.plans.catalog.rating_trees import (
 )
 from shelfscore.plans.catalog.ratings import (
     category_overview,
+    category_review_trends,
     category_top_products,
     product_rating_report,
     product_ratings,
@@ -57,6 +58,7 @@ from shelfscore.plans.credit.accounts import (
 )
 from shelfscore.plans.credit.applications import (
     application_default_scores,
+    application_drift,
     application_expected_loss,
     application_features,
     application_income_brackets,
@@ -72,13 +74,20 @@ from shelfscore.plans.credit.features import (
     credit_bracket_features,
     credit_default_features,
     credit_feature_layout,
+    credit_indicator_table,
+)
+from shelfscore.plans.credit.forest import (
+    credit_forest_cross_validation,
+    credit_forest_importance,
+    credit_forest_risk,
 )
-from shelfscore.plans.credit.forest import credit_forest_cross_validation, credit_forest_risk
 from shelfscore.plans.credit.loss import credit_loss_coefficients, credit_loss_estimate
 from shelfscore.plans.credit.risk import (
     credit_all_feature_risk,
     credit_balanced_coefficients,
+    credit_default_calibration,
     credit_default_risk,
+    credit_default_roc_curve,
     credit_income_bracket_risk,
     credit_knn_selected_feature_risk,
     credit_logistic_coefficients,
@@ -94,8 +103,10 @@ from shelfscore.plans.credit.scorecards import (
     scorecard_accuracy,
     scorecard_calibration,
     scorecard_loss_error,
+    scorecard_loss_prevented,
     scorecard_roc_auc,
     scorecard_roc_curve,
+    scorecard_separation,
 )
 from shelfscore.plans.credit.study import credit_study_run
 from shelfscore.streaming.credit import application_scores_stream, scorecard_monitor_stream
@@ -111,6 +122,7 @@ __all__ = [
     "also_viewed_price_report",
     "also_viewed_prices",
     "application_default_scores",
+    "application_drift",
     "application_expected_loss",
     "application_features",
     "application_income_brackets",
@@ -120,6 +132,7 @@ __all__ = [
     "category_overview",
     "category_pca_report",
     "category_rank_report",
+    "category_review_trends",
     "category_top_products",
     "category_vectors",
     "credit_accounts_load",
@@ -130,15 +143,19 @@ __all__ = [
     "credit_bracket_features",
     "credit_chi2_scores",
     "credit_class_weights",
+    "credit_default_calibration",
     "credit_default_features",
     "credit_default_risk",
+    "credit_default_roc_curve",
     "credit_feature_layout",
     "credit_feature_significance",
     "credit_forest_cross_validation",
+    "credit_forest_importance",
     "credit_forest_risk",
     "credit_histograms",
     "credit_income_bracket_risk",
     "credit_income_order",
+    "credit_indicator_table",
     "credit_knn_selected_feature_risk",
     "credit_logistic_coefficients",
     "credit_loss_coefficients",
@@ -182,9 +199,11 @@ __all__ = [
     "scorecard_accuracy",
     "scorecard_calibration",
     "scorecard_loss_error",
+    "scorecard_loss_prevented",
     "scorecard_monitor_stream",
     "scorecard_roc_auc",
     "scorecard_roc_curve",
+    "scorecard_separation",
     "title_synonym_report",
     "title_tokens",
     "title_vectors",

@@ -11,7 +11,8 @@ from shelfscore.errors import DataError
 def require_unique_key(frame: DataFrame, key: str) -> DataFrame:
     """Return ``frame`` if ``key`` is never null and never repeated."""
     counts = frame.groupBy(key).agg(F.count("*").alias("_copies"))
-    offender = counts.where(F.col(key).isNull() | (F.col("_copies") > 1)).first()
+    offenders = counts.where(F.col(key).isNull() | (F.col("_copies") > 1))
+    offender = offenders.orderBy(F.desc("_copies")).first()
     if offender is None:
         return frame
     if offender[key] is None:

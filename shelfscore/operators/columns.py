@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from shelfscore.functions.numbers import named, number, without_negative_zero
+from shelfscore.functions.numbers import constant_array, named, number, without_negative_zero
 
 
 def _of_type(frame: DataFrame, types, exclude: Collection[str]) -> list[str]:
@@ -48,7 +48,7 @@ def comparable(frame: DataFrame, name: str) -> Column:
 
 def name_at(names: Sequence[str], position: Column | str = "position") -> Column:
     """The name that a position stands for."""
-    return F.get(F.array(*[F.lit(name) for name in names]).cast("array<string>"), position)
+    return F.get(constant_array(names, "array<string>"), position)
 
 
 def stack(frame: DataFrame, values: Column | Sequence[Column], *keep: Column | str) -> DataFrame:

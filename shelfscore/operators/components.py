@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,14 +17,13 @@ def require_width(width: int, k: int, what: str) -> None:
         raise DataError(f"{k} components need at least {k} {what}, but there are {width}")
 
 
-def one_hot_axes(counts: Sequence[int], k: int) -> np.ndarray:
-    """The ``k`` leading principal axes, as columns, of one-hot vectors with these level counts.
+def one_hot_axes(shares: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` leading principal axes, as columns, of one-hot vectors with these level shares.
 
-    Their covariance is ``diag(p) - p p'`` for the level shares ``p``, so the rows are not needed.
+    Their covariance is ``diag(p) - p p'`` for the shares ``p``, so the rows are not needed.
     Row ``i`` of the result is also the projection of level ``i``.
     """
-    require_width(len(counts), k, "levels")
-    shares = np.array(counts, float) / sum(counts)
+    require_width(len(shares), k, "levels")
     _, ascending = np.linalg.eigh(np.diag(shares) - np.outer(shares, shares))
     axes = ascending[:, ::-1][:, :k]
     # An axis has no sign of its own; making its largest entry positive keeps reruns comparable.

@@ -1,0 +1,89 @@
+"""A well-conditioned form of a feature layout, for the solvers of linear models.
+
+The indicators of one column are collinear or nearly so, which costs an iterative solver most of its
+passes over the data, and a constant feature can derail it altogether. So a solver is given each
+column's indicators along their principal axes, and nothing that does not vary. A rotation changes
+neither the predictions nor the sum of squared coefficients, and what does not vary is best left to
+the intercept, so the optimum stays the same.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfscore.functions.numbers import constant_array
+from shelfscore.operators.columns import stack
+from shelfscore.operators.components import one_hot_axes
+from shelfscore.operators.encoding import Family, Layout
+
+# A rotation is a square table that travels with the plan. Wider families stay as they are.
+_MOST_LEVELS_TO_ROTATE = 256
+
+
+class _Rotation(NamedTuple):
+    family: Family
+    axes: np.ndarray
+
+    def projection(self) -> Column:
+        by_level = [[0.0] * self.axes.shape[1], *self.axes.tolist()]
+        return F.get(constant_array(by_level, "array<array<double>>"), self.family.level)
+
+
+@dataclass(frozen=True)
+class Design:
+    """The features of a layout that a solver sees as they are, and those that it sees rotated."""
+
+    layout: Layout
+    plain: list[int]
+    rotations: list[_Rotation]
+
+    @classmethod
+    def fit(cls, frame: DataFrame, layout: Layout) -> Design:
+        """Find in one pass how the layout's features vary over the training rows."""
+        families = [f for f in layout.families if len(f.positions) <= _MOST_LEVELS_TO_ROTATE]
+        others = sorted(set(range(len(layout))).difference(*[f.positions for f in families]))
+        inputs = [f.level for f in families] + [layout.features[at].column() for at in others]
+        level = F.when(F.col("position") < len(families), F.col("value"))
+        measures = F.count("*"), F.min("value") < F.max("value")
+        summary = stack(frame, inputs).groupBy("position", level).agg(*measures)
+
+        counts, plain = [Counter() for _ in families], []
+        for at, value, n, varies in summary.collect():
+            if at < len(families):
+                counts[at][value] = n
+            elif varies:
+                plain.append(others[at - len(families)])
+        rotations = [
+            _Rotation(family, one_hot_axes(_shares(family, found), len(found) - 1))
+            for family, found in zip(families, counts)
+            if len(found) > 1
+        ]
+        return cls(layout, sorted(plain), rotations)
+
+    def vector(self) -> Column:
+        """The solver's input, as a Spark ML vector, which must not be empty."""
+        plain = [self.layout.features[at].column() for at in self.plain]
+        rotated = [rotation.projection() for rotation in self.rotations]
+        if not plain and not rotated:
+            plain = [F.lit(0.0)]
+        return array_to_vector(F.concat(F.array(*plain), *rotated))
+
+    def coefficients(self, solution: np.ndarray) -> np.ndarray:
+        """Turn the solver's coefficients into one for each feature of the layout."""
+        coefficients = np.zeros(len(self.layout))
+        coefficients[self.plain], solution = np.split(solution, [len(self.plain)])
+        for family, axes in self.rotations:
+            own, solution = np.split(solution, [axes.shape[1]])
+            coefficients[family.positions] = axes @ own
+        return coefficients
+
+
+def _shares(family: Family, counts: Counter) -> np.ndarray:
+    return np.array([counts[at + 1] for at in range(len(family.positions))]) / counts.total()

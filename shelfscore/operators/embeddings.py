@@ -58,7 +58,14 @@ def vocabulary(texts: DataFrame, tokens: str, min_count: int) -> DataFrame:
 
 
 def fit_word_vectors(
-    texts: DataFrame, tokens: str, *, width: int, min_count: int, window: int, step: float, seed: int
+    texts: DataFrame,
+    tokens: str,
+    *,
+    width: int,
+    min_count: int,
+    window: int,
+    step: float,
+    seed: int,
 ) -> WordVectors:
     """Learn a skip-gram vector for each word of the vocabulary, in one pass over all texts.
 
@@ -142,7 +149,8 @@ def average_vectors(texts: DataFrame, key: str, tokens: str, vectors: WordVector
     """
     words = texts.select(key, F.explode_outer(tokens).alias("word"))
     known = vectors.table.select("word", "vector")
-    if joins.fits_broadcast(vectors.n_words, vectors.word_bytes + 8 * vectors.width * vectors.n_words):
+    vector_bytes = 8 * vectors.width * vectors.n_words
+    if joins.fits_broadcast(vectors.n_words, vectors.word_bytes + vector_bytes):
         matched = words.join(F.broadcast(known), "word", "left")
     else:
         hot = joins.hottest(vectors.table.withColumnRenamed("occurrences", "n"), "word")

@@ -6,13 +6,16 @@ stored and loaded, and it encodes batch and streaming frames alike with a single
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.numbers import filled, named
+from shelfscore.functions.numbers import constant_array, filled, named
 from shelfscore.operators.checks import collect_at_most
 from shelfscore.operators.columns import numeric_columns, stack, text_columns
 from shelfscore.operators.impute import column_means
@@ -49,14 +52,16 @@ class Feature:
         """The feature's value, as a double."""
         if self.kind == NUMBER:
             return filled(self.source, self.fill)
-        value = named(self.source)
         if self.kind == INDICATOR:
-            return value.eqNullSafe(self.levels[0]).cast("double")
-        place_from_one = F.coalesce(
-            F.array_position(F.lit(list(self.levels)).cast("array<string>"), value),
-            F.lit(self.levels.index(None) + 1 if None in self.levels else 0),
-        )
-        return place_from_one - 1.0
+            return named(self.source).eqNullSafe(self.levels[0]).cast("double")
+        return level_number(self.source, self.levels) - 1.0
+
+
+class Family(NamedTuple):
+    """The indicators of one column, and which of them a row has: from 1, or 0 for none."""
+
+    positions: list[int]
+    level: Column
 
 
 @dataclass(frozen=True)
@@ -73,13 +78,26 @@ class Layout:
         """The name of each position."""
         return [feature.name for feature in self.features]
 
-    def columns(self) -> list[Column]:
+    @cached_property
+    def columns(self) -> tuple[Column, ...]:
         """One expression per position."""
-        return [feature.column() for feature in self.features]
+        return tuple(feature.column() for feature in self.features)
 
     def vector(self) -> Column:
         """All positions as one ``array<double>``."""
-        return F.array(*self.columns())
+        return F.array(*self.columns)
+
+    @cached_property
+    def families(self) -> list[Family]:
+        """The indicators, grouped by the column that they come from."""
+        members = defaultdict(dict)
+        for position, feature in enumerate(self.features):
+            if feature.kind == INDICATOR:
+                members[feature.source][position] = feature.levels[0]
+        return [
+            Family(list(levels), level_number(column, list(levels.values())))
+            for column, levels in members.items()
+        ]
 
     def keep(self, positions: Iterable[int]) -> Layout:
         """The layout of the given positions, in their original order."""
@@ -96,6 +114,12 @@ class Layout:
         return cls(tuple(Feature(**entry) for entry in fields))
 
 
+def level_number(column: str, levels: Sequence[str | None]) -> Column:
+    """The place of a text among ``levels``, counted from 1, or 0 if it is none of them."""
+    listed = F.array_position(constant_array(levels, "array<string>"), named(column))
+    return F.coalesce(listed.cast("int"), F.lit(levels.index(None) + 1 if None in levels else 0))
+
+
 def number_feature(column: str, fill: float | None = None, n_rows: int | None = None) -> Feature:
     """A numeric column as a feature under its own name."""
     return Feature(column, column, NUMBER, fill, n_rows=n_rows)

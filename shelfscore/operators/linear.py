@@ -7,29 +7,34 @@ model can be read by a person, and scoring is one generated expression over the
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.errors import ConvergenceError
-from shelfscore.functions.numbers import logistic, named, total
+from shelfscore.functions.numbers import constant_array, logistic, total
 from shelfscore.operators.columns import stack
+from shelfscore.operators.design import Design
 from shelfscore.operators.encoding import INDICATOR, Layout
-from shelfscore.operators.weights import CLASSES, balanced_weights, require_both_classes, row_weight
-from shelfscore.session import spread
+from shelfscore.operators.weights import (
+    CLASSES,
+    balanced_weights,
+    class_sizes,
+    require_both_classes,
+    row_weight,
+)
+from shelfscore.session import cached, run_together, spread
 
 BALANCED = "balanced"
 UNWEIGHTED = dict.fromkeys(CLASSES, 1.0)
 
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-6
 _MAX_ITERATIONS = 1_000
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 10_000
 # At the optimum no single coefficient can lower the objective by more than this share of it.
 _GREATEST_GAIN_LEFT = 1e-7
 
@@ -47,8 +52,14 @@ class LinearModel:
 
         It is null where a feature is missing and has no fill value.
         """
-        terms = [value * weight for value, weight in zip(self.layout.columns(), self.coefficients)]
-        return total([F.lit(self.intercept), *terms])
+        terms = [F.lit(self.intercept)]
+        for feature, coefficient in zip(self.layout.features, self.coefficients):
+            if feature.kind != INDICATOR:
+                terms.append(feature.column() * coefficient)
+        for positions, level in self.layout.families:
+            by_level = [0.0, *[self.coefficients[at] for at in positions]]
+            terms.append(F.get(constant_array(by_level, "array<double>"), level))
+        return total(terms)
 
     def probability(self) -> Column:
         """The chance of class 1 under a logistic model."""
@@ -85,41 +96,29 @@ def fit_logistic(
     Features are not scaled for the penalty and the intercept is free. ``class_weight`` gives each
     class a weight, or is ``BALANCED``.
     """
-    families = _indicator_families(layout)
-    counts, is_complete = frame.agg(
-        F.array(*[F.count_if(F.col(label) == value) for value in CLASSES]),
-        F.array(*[F.every(_has_level(layout, family)) for family in families]),
-    ).first()
-    sizes = dict(zip(CLASSES, counts))
+    design, sizes = run_together(
+        frame.sparkSession, lambda: Design.fit(frame, layout), lambda: class_sizes(frame, label)
+    )
     require_both_classes(sizes)
     weights = balanced_weights(sizes) if class_weight == BALANCED else class_weight
-
-    examples = spread(frame, key, sum(counts), _ROWS_PER_TASK).select(
-        array_to_vector(layout.vector()).alias("features"),
+    examples = spread(frame, key, sum(sizes.values()), _ROWS_PER_TASK).select(
+        design.vector().alias("features"),
         F.col(label).alias("label"),
         row_weight(label, weights).alias("weight"),
     )
-    fitted = LogisticRegression(
+    learner = LogisticRegression(
         weightCol="weight",
         # Spark ML minimises the mean loss, so the penalty shrinks by the total weight.
         regParam=penalty / sum(weights[value] * sizes[value] for value in CLASSES),
         standardization=False,
         tol=_TOLERANCE,
         maxIter=max_iterations,
-    ).fit(examples)
+    )
+    with cached(examples):
+        fitted = learner.fit(examples)
     if fitted.summary.totalIterations >= max_iterations:
         raise ConvergenceError(f"the logistic fit did not converge in {max_iterations} iterations")
-
-    # Where every row has one of a column's levels, only the penalty decides how much of their
-    # common effect belongs to the intercept, and on many rows it pulls too weakly for a solver to
-    # notice. The answer is known, namely all of it, and it matters for rows with an unseen level.
-    coefficients, intercept = fitted.coefficients.toArray().copy(), fitted.intercept
-    for family, covers_all_rows in zip(families, is_complete):
-        if covers_all_rows:
-            common = coefficients[family].mean()
-            coefficients[family] -= common
-            intercept += common
-    return _finite_model(layout, coefficients, intercept)
+    return _model(design, fitted)
 
 
 def verified_objective(
@@ -137,7 +136,7 @@ def verified_objective(
     chance = logistic(odds)
     loss = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))) - outcome * odds
     rows = frame.select(
-        F.array(F.lit(1.0), *model.layout.columns()).alias("terms"),
+        F.array(F.lit(1.0), *model.layout.columns).alias("terms"),
         model.response().alias("odds"),
         row_weight(label, weights).alias("weight"),
         label,
@@ -166,34 +165,16 @@ def verified_objective(
 def fit_least_squares(frame: DataFrame, layout: Layout, label: str) -> LinearModel:
     """Fit ``label`` by unpenalised least squares with an intercept.
 
-    The normal equations take one pass. If collinear indicators make them singular, Spark ML solves
-    them iteratively without reading the rows again, so the strict tolerance costs little.
+    The normal equations take one pass. If features of different columns are collinear, Spark ML
+    solves the equations iteratively without reading the rows again, so a strict tolerance is cheap.
     """
-    examples = frame.select(
-        array_to_vector(layout.vector()).alias("features"), F.col(label).alias("label")
-    )
-    fitted = LinearRegression(regParam=0.0, tol=1e-12, maxIter=10_000).fit(examples)
-    return _finite_model(layout, fitted.coefficients.toArray(), fitted.intercept)
+    design = Design.fit(frame, layout)
+    examples = frame.select(design.vector().alias("features"), F.col(label).alias("label"))
+    return _model(design, LinearRegression(regParam=0.0, tol=1e-12, maxIter=10_000).fit(examples))
 
 
-def _finite_model(layout: Layout, coefficients, intercept: float) -> LinearModel:
-    if not all(math.isfinite(value) for value in (*coefficients, intercept)):
+def _model(design: Design, fitted: LogisticRegressionModel | LinearRegressionModel) -> LinearModel:
+    coefficients = design.coefficients(fitted.coefficients.toArray()).tolist()
+    if not all(map(math.isfinite, [*coefficients, fitted.intercept])):
         raise ConvergenceError("the fit ended with coefficients that are not finite")
-    return LinearModel(layout, tuple(map(float, coefficients)), float(intercept))
-
-
-def _indicator_families(layout: Layout) -> list[list[int]]:
-    """The positions of the indicators, grouped by the column that they come from."""
-    families = defaultdict(list)
-    for position, feature in enumerate(layout.features):
-        if feature.kind == INDICATOR:
-            families[feature.source].append(position)
-    return list(families.values())
-
-
-def _has_level(layout: Layout, family: list[int]) -> Column:
-    """Whether one of the family's indicators is 1."""
-    levels = [layout.features[position].levels[0] for position in family]
-    value = named(layout.features[family[0]].source)
-    is_listed = value.isin([level for level in levels if level is not None])
-    return F.when(value.isNull(), None in levels).otherwise(is_listed)
+    return LinearModel(design.layout, tuple(coefficients), fitted.intercept)

@@ -23,6 +23,11 @@ def predicts_positive(probability: Column) -> Column:
     return probability > DECISION_THRESHOLD
 
 
+def probability_bin(probability: Column, bins: int) -> Column:
+    """Cut [0, 1] into equal bins, numbered from 0. An inner edge belongs to the lower bin."""
+    return total([F.lit(0), *[(probability > edge / bins).cast("int") for edge in range(1, bins)]])
+
+
 def mse(actual: Column, predicted: Column) -> Column:
     """Aggregate the mean squared error. For probabilities this is the Brier score."""
     return F.avg(squared_error(actual, predicted))
@@ -132,12 +137,8 @@ def roc_curve(
 def calibration_curve(
     frame: DataFrame, is_positive: Column, probability: str, by: Sequence[str] = (), bins: int = 3
 ) -> DataFrame:
-    """Compare claimed and observed rates in equal-width bins of [0, 1], numbered from 0.
-
-    A probability on an inner edge goes to the lower bin, and empty bins are left out.
-    """
-    passed = [(F.col(probability) > edge / bins).cast("int") for edge in range(1, bins)]
-    return frame.groupBy(*by, total([F.lit(0), *passed]).alias("bin")).agg(
+    """Compare claimed and observed rates in each occupied ``probability_bin``."""
+    return frame.groupBy(*by, probability_bin(F.col(probability), bins).alias("bin")).agg(
         F.count("*").alias("n"),
         F.avg(is_positive.cast("double")).alias("positive_rate"),
         F.avg(probability).alias("mean_probability"),

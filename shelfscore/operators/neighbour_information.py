@@ -9,6 +9,9 @@ a shuffle counts the rows around them. The result does not depend on where the b
 Equal values are told apart by keyed noise that is infinitely small: a point is the complex number
 ``value + noise * 1j``, which NumPy orders by its value first and by its noise second. The noise is
 part of the partitioning too, so a value that most rows share still fills many blocks.
+
+An indicator is nothing but ties. Its estimate, averaged over all draws of the noise, follows from
+four counts, so it is taken from those and its rows are not sorted at all.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import uniform_draw
 from shelfscore.operators.columns import stack
-from shelfscore.session import ship_with_tasks, spread
+from shelfscore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -34,7 +37,8 @@ MOST_POINTS_PER_BLOCK = 2_000_000
 # that are collected and broadcast: 8k for each block.
 MOST_BLOCKS_PER_TURN = 50_000
 
-_POINTS_WORTH_A_TASK = 150_000
+_POINTS_WORTH_A_TASK = 50_000
+_DECIMALS = 12
 
 
 class Estimate(NamedTuple):
@@ -53,36 +57,59 @@ def neighbour_information(
     seed: int = 7,
 ) -> list[Estimate]:
     """Estimate how much each feature tells about the class, over the rows that have a value."""
-    rows = frame.select(key, is_positive.alias("positive"), F.array(*features).alias("values"))
-    sizes = [[0, 0] for _ in features]
-    tally = stack(rows, F.col("values"), "positive").groupBy("position", "positive")
-    for position, positive, n in tally.agg(F.count("value")).collect():
-        sizes[position][positive] = n
+    tallies = _tally(stack(frame, features, is_positive.alias("positive")), len(features))
+    sizes = [[sum(by_value.values()) for by_value in tally] for tally in tallies]
+    usable = [position for position, pair in enumerate(sizes) if min(pair) > neighbours]
+    crowding = {position: _indicator_crowding(tallies[position], neighbours) for position in usable}
+    to_sort = [position for position in usable if crowding[position] is None]
 
     n_rows = max([1, *map(sum, sizes)])
-    rows = spread(rows, key, n_rows, math.ceil(_POINTS_WORTH_A_TASK / max(1, len(features))))
-    noise = uniform_draw(seed, F.col("position"), F.col(key))
-    points = (
-        stack(rows, F.col("values"), key, "positive")
-        .where(F.col("value").isNotNull())
-        .select("position", "value", noise.alias("noise"), "positive")
-    )
-
-    usable = [position for position, pair in enumerate(sizes) if min(pair) > neighbours]
     per_turn = max(1, MOST_BLOCKS_PER_TURN * MOST_POINTS_PER_BLOCK // n_rows)
+    for start in range(0, len(to_sort), per_turn):
+        turn = to_sort[start : start + per_turn]
+        noise = uniform_draw(seed + start, F.col("position"), F.col(key))
+        points = (
+            stack(frame, [features[at] for at in turn], key, is_positive.alias("positive"))
+            .where(F.col("value").isNotNull())
+            .select("position", "value", noise.alias("noise"), "positive")
+        )
+        found = _crowding(points, sum(sum(sizes[at]) for at in turn), neighbours)
+        crowding |= {position: found[index] for index, position in enumerate(turn)}
+
     estimates = [Estimate(sum(pair), None) for pair in sizes]
-    for start in range(0, len(usable), per_turn):
-        turn = usable[start : start + per_turn]
-        n_points = sum(estimates[position].n for position in turn)
-        crowding = _crowding(points.where(F.col("position").isin(turn)), n_points, neighbours)
-        for position in turn:
-            n = estimates[position].n
-            by_class = sum(size * _digamma(size) for size in sizes[position])
-            nats = _digamma(n) + _digamma(neighbours) - (by_class + crowding[position]) / n
-            estimates[position] = Estimate(n, max(0.0, float(nats)))
+    for position in usable:
+        n = estimates[position].n
+        by_class = sum(size * _digamma(size) for size in sizes[position])
+        nats = _digamma(n) + _digamma(neighbours) - (by_class + crowding[position]) / n
+        estimates[position] = Estimate(n, round(max(0.0, float(nats)), _DECIMALS))
     return estimates
 
 
+def _tally(values: DataFrame, width: int) -> list[tuple[dict, dict]]:
+    """Per feature and class, count the zeros, the ones and, under None, all other values."""
+    value = F.col("value")
+    kinds = values.where(value.isNotNull()).withColumn("value", F.when(value.isin(0, 1), value))
+    tallies = [({}, {}) for _ in range(width)]
+    for row in kinds.groupBy("position", "positive", "value").count().collect():
+        tallies[row.position][row.positive][row.value] = row["count"]
+    return tallies
+
+
+def _indicator_crowding(tally: tuple[dict, dict], k: int) -> float | None:
+    """The expected ``_crowding`` of a feature whose every row has k of its class at its value.
+
+    If a row is tied with ``n`` rows, ``a`` of them of its class and all in random order, the
+    digamma of the rows within its reach is ``digamma(k) + digamma(n) - digamma(a)`` on average.
+    """
+    cells = [cell for by_value in tally for cell in by_value.items()]
+    if any(value is None or alike <= k for value, alike in cells):
+        return None
+    tied = Counter(tally[0]) + Counter(tally[1])
+    return math.fsum(
+        alike * (_digamma(k) + _digamma(tied[value]) - _digamma(alike)) for value, alike in cells
+    )
+
+
 def _crowding(points: DataFrame, n_points: int, k: int) -> Mapping[int, float]:
     """For each feature, the sum over its rows of the digamma of the rows within reach."""
     cores = points.sparkSession.sparkContext.defaultParallelism
@@ -113,12 +140,14 @@ def _crowding(points: DataFrame, n_points: int, k: int) -> Mapping[int, float]:
 
 def _settle_block(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Settle the inner rows of each class, and hand on the open ends with their neighbours."""
-    for position, points, positive in _sorted_points(list(batches)):
-        for value in np.unique(positive):
-            members = points[positive == value]
+    for position, unsorted, positive in _by_feature(list(batches)):
+        classes = [np.sort(unsorted[~positive]), np.sort(unsorted[positive])]
+        points = np.sort(np.concatenate(classes), kind="stable")
+        for value, members in enumerate(classes):
             place = np.arange(len(members))
             depth = np.minimum(place, place[::-1])
-            within = _between(points, _reach(members, k)[:, depth >= k])
+            low, high = _reach(members, k)[:, depth >= k]
+            within = np.searchsorted(points, high, "left") - np.searchsorted(points, low, "right")
             summary = {
                 "position": position,
                 "positive": bool(value),
@@ -130,47 +159,40 @@ def _settle_block(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
 
 
 def _count_within(points: DataFrame, reaches: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """Count the points inside each of some intervals, wherever in the table they lie."""
+    """Count the points strictly inside each of some intervals, wherever in the table they lie."""
     shared = points.sparkSession.sparkContext.broadcast(reaches)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, MOST_POINTS_PER_BLOCK):
-            for position, own, _ in _sorted_points(chunk):
-                within = _between(own, shared.value[position])
-                (hit,) = np.nonzero(within > 0)
-                yield pa.record_batch(
-                    [np.full(len(hit), position), hit, within[hit]], ["position", "reach", "n"]
-                )
+        bounds = {position: np.sort(reach) for position, reach in shared.value.items()}
+        gaps = {position: np.zeros((2, b.shape[1] + 1), np.int64) for position, b in bounds.items()}
+        for batch in batches:
+            for position, own, _ in _by_feature([batch]):
+                for edges, tally, side in zip(bounds[position], gaps[position], ("left", "right")):
+                    np.add.at(tally, np.searchsorted(edges, own, side), 1)
+        for position, reach in shared.value.items():
+            up_to_low, below_high = (
+                tally.cumsum()[np.searchsorted(edges, ends)]
+                for edges, tally, ends in zip(bounds[position], gaps[position], reach)
+            )
+            (hit,) = np.nonzero(below_high > up_to_low)
+            columns = [np.full(len(hit), position), hit, (below_high - up_to_low)[hit]]
+            yield pa.record_batch(columns, ["position", "reach", "n"])
 
     partial = points.mapInArrow(count, "position bigint, reach bigint, n bigint")
-    counts = {position: np.zeros(bounds.shape[1]) for position, bounds in reaches.items()}
-    for position, reach, n in partial.groupBy("position", "reach").sum("n").collect():
-        counts[position][reach] = n
+    counts = {position: np.zeros(reach.shape[1]) for position, reach in reaches.items()}
+    for position, index, n in partial.groupBy("position", "reach").sum("n").collect():
+        counts[position][index] = n
     shared.unpersist()
     return counts
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[list[pa.RecordBatch]]:
-    chunk, held = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        held += batch.num_rows
-        if held >= n_rows:
-            yield chunk
-            chunk, held = [], 0
-    yield chunk
-
-
-def _sorted_points(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The ascending points of each feature in some batches, with their classes."""
-    if not batches:
-        return
-    position, value, noise, positive = (c.to_numpy() for c in pa.Table.from_batches(batches))
-    for feature in np.unique(position):
-        (own,) = np.nonzero(position == feature)
-        points = value[own] + 1j * noise[own]
-        order = np.argsort(points)
-        yield int(feature), points[order], positive[own][order]
+def _by_feature(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The points of each feature in some batches, with their classes."""
+    if batches:
+        position, value, noise, positive = (c.to_numpy() for c in pa.Table.from_batches(batches))
+        for feature in np.unique(position):
+            own = position == feature
+            yield int(feature), value[own] + 1j * noise[own], positive[own]
 
 
 def _reach(members: np.ndarray, k: int) -> np.ndarray:
@@ -186,11 +208,6 @@ def _reach(members: np.ndarray, k: int) -> np.ndarray:
     return np.stack([low, high])
 
 
-def _between(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many of some ascending points lie strictly inside each interval."""
-    return np.searchsorted(points, bounds[1], "left") - np.searchsorted(points, bounds[0], "right")
-
-
 def _digamma(x):
     """The digamma function from its asymptotic series, moved up to where that is accurate."""
     far = x + 10.0

@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.numbers import bin_edges, digitize, named, number, without_negative_zero
+from shelfscore.functions.numbers import (
+    bin_edges,
+    constant_array,
+    digitize,
+    named,
+    number,
+    without_negative_zero,
+)
 from shelfscore.functions.sketches import approximate_quantiles, distinct_estimate, distinct_sketch
 from shelfscore.operators.columns import floating_columns, name_at, stack, stack_mixed
 from shelfscore.operators.quantiles import exact_quantiles
-from shelfscore.session import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -47,7 +53,7 @@ def for_sketching(frame: DataFrame) -> DataFrame:
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column with its counts, moments, extremes and exact quartiles."""
     known = exact_quantiles(frame, columns, list(QUARTILES.values()))
-    table = F.lit([known[name] for name in columns]).cast("array<array<double>>")
+    table = constant_array([known[name] for name in columns], "array<array<double>>")
     described = _statistics(frame, columns).withColumn("quartiles", F.get(table, "position"))
     return described.select(*_description(columns))
 

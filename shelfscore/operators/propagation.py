@@ -25,23 +25,25 @@ def propagate_means(known: DataFrame, links: DataFrame) -> DataFrame:
     joins just those with the links that are still open, and both sides shrink as it goes.
     """
     hot = joins.find_hot_keys(links, "target")
-    latest = known.select(F.col("node").alias("target"), "value")
-    offers = joins.salted_join(links, latest, "target", "inner", hot=hot, spread_by="source")
-    given = known.select("node", "value", F.lit(0).alias("step")).limit(0)
 
+    def offered(open_links: DataFrame, latest: DataFrame, is_small: bool) -> DataFrame:
+        targets = latest.withColumnRenamed("node", "target")
+        if is_small:
+            return open_links.join(F.broadcast(targets), "target")
+        return joins.salted_join(open_links, targets, "target", "inner", hot=hot, spread_by="node")
+
+    links = links.withColumnRenamed("source", "node")
+    given = known.select("node", "value", F.lit(0).alias("step")).limit(0)
+    reached, is_small = known, False
     for step in count(1):
-        reached = checkpointed(offers.groupBy("source").agg(F.avg("value").alias("value")))
-        n_reached, key_bytes = reached.agg(F.count("*"), F.sum(F.octet_length("source"))).first()
+        means = offered(links, reached, is_small).groupBy("node").agg(F.avg("value").alias("value"))
+        reached = checkpointed(means)
+        n_reached, key_bytes = reached.agg(F.count("*"), F.sum(F.octet_length("node"))).first()
         if n_reached == 0:
             return given
         given = given.union(reached.withColumn("step", F.lit(step)))
         if step % _STEPS_BETWEEN_MERGES == 0:
             given = checkpointed(given)
-
-        latest = reached.select(F.col("source").alias("target"), "value")
-        if joins.fits_broadcast(n_reached, key_bytes):
-            links = checkpointed(links.join(F.broadcast(reached), "source", "left_anti"))
-            offers = links.join(F.broadcast(latest), "target")
-        else:
-            links = checkpointed(links.join(reached, "source", "left_anti"))
-            offers = joins.salted_join(links, latest, "target", "inner", hot=hot, spread_by="source")
+        is_small = joins.fits_broadcast(n_reached, key_bytes)
+        closed = F.broadcast(reached) if is_small else reached
+        links = checkpointed(links.join(closed, "node", "left_anti"))

@@ -1,29 +1,34 @@
 """Exact order statistics without sorting the table.
 
 Spark's exact ``percentile`` gathers every distinct value in one buffer. Here the values are only
-counted, in cells that cover the number line. The cell that holds a wanted place is then cut into
-finer cells, until the value at that place is the least or greatest of its cell. A pass shuffles
-counts and no rows, ties cost nothing, and a double is pinned down in at most about four passes.
+counted, in a bounded number of cells that cover the number line. The cell that holds a wanted place
+is then cut into finer cells, until the value at that place is the least or greatest of its cell. A
+pass shuffles counts and no rows, and ties cost nothing. Two or three passes are usual, and the
+64 bits of a value limit them to eight.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import number
 from shelfscore.operators.columns import stack
 from shelfscore.session import small_frame
 
-_CELLS_PER_DOUBLING = 128
-_CELLS_PER_SPAN = 65_536
+_CELLS_PER_DOUBLING = 32
 # Added to a binary logarithm, this makes it positive for the smallest double.
 _EXPONENT_BIAS = 1_100
+# The spans of a later pass share this many cells, but each gets a useful number.
+_CELLS_PER_PASS = 65_536
+_LEAST_CELLS_PER_SPAN = 512
 
 
 @dataclass
@@ -34,33 +39,55 @@ class OrderStatistics:
     at: dict[int, float] = field(default_factory=dict)
 
 
+class _Cells(NamedTuple):
+    """The size and the extremes of each occupied cell of a span, in ascending order."""
+
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
+class _Span(NamedTuple):
+    """A range of one column's values, the place of the first of them, and the places wanted."""
+
+    position: int
+    low: float
+    high: float
+    first: int
+    places: list[int]
+
+
 def order_statistics(
-    frame: DataFrame, columns: Sequence[Column], places: Callable[[Column], Sequence[Column]]
+    frame: DataFrame, columns: Sequence[Column], places: Callable[[int], Iterable[int]]
 ) -> list[OrderStatistics]:
     """Find the values at given places, counted from 0, in each of some columns of one type.
 
     ``places`` says which places are wanted, given the number of non-null values. Places beyond
     the values are left out of the answer.
     """
-    values = stack(frame, columns).where(F.col("value").isNotNull())
-    value = F.col("value")
-    kind = values.schema["value"].dataType.simpleString()
-    span_schema = f"position int, start bigint, low {kind}, high {kind}, places array<bigint>"
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    values = stack(frame, columns).where(value.isNotNull())
+    found, spans = [OrderStatistics() for _ in columns], []
 
     doublings = F.log2(F.abs(value.cast("double"))) + _EXPONENT_BIAS
-    coarse = F.coalesce(F.signum(value) * F.floor(doublings * _CELLS_PER_DOUBLING), F.lit(0.0))
-    cells = _count_cells(values.withColumn("start", F.lit(0)), coarse)
-    located = _locate(cells, F.array(*places(F.col("span_size"))).cast("array<bigint>"))
-
-    found = [OrderStatistics() for _ in columns]
-    for cell in located:
-        found[cell.position].count = cell.span_size
-    while spans := _settle(located, found):
+    by_magnitude = F.signum(value) * F.floor(doublings * _CELLS_PER_DOUBLING)
+    for position, cells in _count_cells(values, "position", by_magnitude).items():
+        count = found[position].count = int(cells.sizes.sum())
+        wanted = [place for place in places(count) if 0 <= place < count]
+        spans += _narrow(_Span(position, -math.inf, math.inf, 0, wanted), cells, found)
+
+    kind = values.schema["value"].dataType.simpleString()
+    while spans:
         # There is at most one span for each wanted place.
-        wanted = F.broadcast(small_frame(frame.sparkSession, spans, span_schema))
-        inside = values.join(wanted, "position").where(value.between(F.col("low"), F.col("high")))
-        fine = F.floor((value - F.col("low")) / (F.col("high") - F.col("low")) * _CELLS_PER_SPAN)
-        located = _locate(_count_cells(inside, fine, "places"), F.col("places"))
+        bounds = small_frame(
+            frame.sparkSession,
+            [(index, span.position, span.low, span.high) for index, span in enumerate(spans)],
+            f"span int, position int, low {kind}, high {kind}",
+        )
+        inside = values.join(F.broadcast(bounds), "position").where(value.between(low, high))
+        n_cells = max(_LEAST_CELLS_PER_SPAN, _CELLS_PER_PASS // len(spans))
+        counted = _count_cells(inside, "span", F.floor((value - low) / (high - low) * n_cells))
+        spans = [part for at in counted for part in _narrow(spans[at], counted[at], found)]
     return found
 
 
@@ -69,8 +96,8 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """The linearly interpolated quantiles of each column, skipping null and NaN."""
 
-    def neighbours(count: Column) -> list[Column]:
-        return [side((count - 1) * q) for q in fractions for side in (F.floor, F.ceil)]
+    def neighbours(count: int) -> list[int]:
+        return [side((count - 1) * q) for q in fractions for side in (math.floor, math.ceil)]
 
     found = order_statistics(frame, [number(name) for name in columns], neighbours)
     return {
@@ -79,43 +106,32 @@ def exact_quantiles(
     }
 
 
-def _count_cells(values: DataFrame, cell: Column, *carry: str) -> DataFrame:
-    """Summarise each cell and work out the place of its first value."""
-    span = Window.partitionBy("position", "start")
-    return (
-        values.groupBy("position", "start", *carry, cell.alias("cell"))
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumns(
-            {
-                "first": F.col("start") + F.sum("n").over(span.orderBy("cell")) - F.col("n"),
-                "span_size": F.sum("n").over(span),
-            }
-        )
-    )
-
-
-def _locate(cells: DataFrame, places: Column) -> list[Row]:
-    """Collect, for each wanted place, the one cell that holds it."""
-    offset = F.col("place") - F.col("first")
-    return (
-        cells.withColumn("place", F.explode(F.array_distinct(places)))
-        .where((offset >= 0) & (offset < F.col("n")))
-        .select("position", "place", "first", "n", "low", "high", "span_size")
-        .collect()
+def _count_cells(values: DataFrame, span: str, cell: Column) -> dict[int, _Cells]:
+    summaries = values.groupBy(span, cell).agg(
+        F.count("*").alias("sizes"), F.min("value").alias("lows"), F.max("value").alias("highs")
     )
+    cells = summaries.select(span, *_Cells._fields).toArrow().to_pandas().sort_values("lows")
+    return {
+        int(key): _Cells(*[own[name].to_numpy() for name in _Cells._fields])
+        for key, own in cells.groupby(span)
+    }
 
 
-def _settle(located: list[Row], found: list[OrderStatistics]) -> list[tuple]:
-    """Record the values that are now known and return the cells that need a closer look."""
+def _narrow(span: _Span, cells: _Cells, found: list[OrderStatistics]) -> Iterator[_Span]:
+    """Record the values that the cells reveal, and yield the cells that need a closer look."""
+    starts = span.first + cells.sizes.cumsum() - cells.sizes
     unsettled = defaultdict(list)
-    for cell in located:
-        if cell.low == cell.high or cell.place == cell.first:
-            found[cell.position].at[cell.place] = cell.low
-        elif cell.place == cell.first + cell.n - 1:
-            found[cell.position].at[cell.place] = cell.high
+    for place in span.places:
+        cell = np.searchsorted(starts, place, "right") - 1
+        first, size, low, high = (column[cell].item() for column in (starts, *cells))
+        if low == high or place == first:
+            found[span.position].at[place] = low
+        elif place == first + size - 1:
+            found[span.position].at[place] = high
         else:
-            unsettled[cell.position, cell.first, cell.low, cell.high].append(cell.place)
-    return [(*span, places) for span, places in unsettled.items()]
+            unsettled[low, high, first].append(place)
+    for extent, places in unsettled.items():
+        yield _Span(span.position, *extent, places)
 
 
 def _interpolate(statistics: OrderStatistics, fraction: float) -> float | None:

@@ -6,8 +6,9 @@ order and partitioning, and is the same again when a lost task is recomputed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def holdout(frame: DataFrame, key: str, share: float, seed: int) -> Column:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")
     rank = shuffle_rank(seed, F.col(key))
     # In binary, 0.07 * 100 is a little above 7 and would be rounded up to 8.
-    exact_share = F.lit(Decimal(str(share)))
-    (cut,) = order_statistics(frame, [rank], lambda n: [F.ceil(n * exact_share) - 1])
+    exact_share = Fraction(str(share))
+    (cut,) = order_statistics(frame, [rank], lambda n: [math.ceil(n * exact_share) - 1])
     return rank <= max(cut.at.values()) if cut.at else F.lit(False)
 
 
@@ -44,13 +45,13 @@ def stratified_folds(
     Of a class's ``m`` rows, the one at place ``r`` is in fold ``floor(folds * r / m)``.
     """
 
-    def starts(m: Column) -> list[Column]:
-        return [F.ceil(m * fold / folds) for fold in range(folds)]
+    def starts(m: int) -> list[int]:
+        return [math.ceil(Fraction(m * index, folds)) for index in range(1, folds)]
 
     keys = [F.when(F.col(label) == value, F.col(key)) for value in classes]
     fold = F.lit(None).cast("int")
     for value, found in zip(classes, order_statistics(frame, keys, starts)):
-        places = [-(-found.count * index // folds) for index in range(folds)]
-        begun = [(F.col(key) >= found.at[at]).cast("int") for at in places if at in found.at]
-        fold = F.when(F.col(label) == value, total([F.lit(-1), *begun])).otherwise(fold)
+        first_keys = [found.at[place] for place in starts(found.count) if place in found.at]
+        passed = [(F.col(key) >= first).cast("int") for first in first_keys]
+        fold = F.when(F.col(label) == value, total([F.lit(0), *passed])).otherwise(fold)
     return fold

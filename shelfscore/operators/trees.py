@@ -6,18 +6,24 @@ holds every shallower one, and ``predict_at_depths`` compares depth limits with
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TreeModel = DecisionTreeRegressionModel | RandomForestClassificationModel
+from shelfscore.session import cached
+
+TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
 _BINS_PER_FEATURE = 32
 # A smaller gain is rounding noise, and splitting on it would add rules that explain nothing.
@@ -28,7 +34,7 @@ class Node(NamedTuple):
     """A node of a fitted tree. The root is 1, and node ``i`` has children ``2i`` and ``2i + 1``.
 
     Rows whose feature is at most the threshold go left; a leaf has neither. ``prediction`` is the
-    mean label of the node's training rows, which for a classifier is their share of class 1.
+    mean label of the node's training rows and ``impurity`` its variance.
     """
 
     node_id: int
@@ -45,39 +51,43 @@ def fit_regression_tree(
 ) -> DecisionTreeRegressionModel:
     """Grow a variance-reducing tree on the array column ``features``."""
     learner = DecisionTreeRegressor(
-        featuresCol="_vector",
         labelCol=label,
         maxDepth=max_depth,
         maxBins=_BINS_PER_FEATURE,
         minInfoGain=_LEAST_GAIN,
         seed=seed,
     )
-    return (learner.setWeightCol(weight) if weight else learner).fit(_with_vector(examples))
+    if weight:
+        return _fit(learner.setWeightCol(weight), examples, label, weight)
+    return _fit(learner, examples, label)
 
 
 def fit_forest(
     examples: DataFrame, label: str, max_depth: int = 8, n_trees: int = 100, seed: int = 0
-) -> RandomForestClassificationModel:
-    """Grow a forest for a label of 0 and 1: bootstrapped Gini trees, sqrt(p) features a split."""
-    return RandomForestClassifier(
-        featuresCol="_vector",
+) -> RandomForestRegressionModel:
+    """Grow a forest for a label of 0 and 1: bootstrapped Gini trees, sqrt(p) features a split.
+
+    The Gini impurity of such a label is twice its variance, so regression trees choose the same
+    splits, and their leaf means are the shares of class 1. Spark's classifier would go on to merge
+    leaves that vote for the same class, which blurs the probabilities of a rare class.
+    """
+    learner = RandomForestRegressor(
         labelCol=label,
         numTrees=n_trees,
         maxDepth=max_depth,
         maxBins=_BINS_PER_FEATURE,
+        minInfoGain=_LEAST_GAIN,
         featureSubsetStrategy="sqrt",
-        impurity="gini",
         cacheNodeIds=True,
         seed=seed,
-    ).fit(_with_vector(examples))
+    )
+    return _fit(learner, examples, label)
 
 
 def predict(model: TreeModel, examples: DataFrame, name: str) -> DataFrame:
     """Add a tree's predicted value, or a forest's probability of class 1, as ``name``."""
-    if isinstance(model, DecisionTreeRegressionModel):
-        return _transform(model, examples, "predictionCol", name)
-    scored = _transform(model, examples, "probabilityCol", name)
-    return scored.withColumn(name, vector_to_array(F.col(name))[1])
+    scored = model.transform(_with_vector(examples))
+    return scored.withColumnRenamed("_prediction", name).drop("_vector")
 
 
 def save_trees(model: TreeModel, path: str) -> None:
@@ -90,80 +100,79 @@ def load_regression_tree(path: str) -> DecisionTreeRegressionModel:
     return DecisionTreeRegressionModel.load(path)
 
 
-def read_nodes(spark: SparkSession, path: str) -> list[list[Node]]:
-    """The nodes of each tree of a stored model, parents first and left before right.
+def tree_rules(spark: SparkSession, path: str) -> list[Node]:
+    """The nodes of a stored tree, in the order of their ids."""
+    nodes = list(_stored_nodes(spark, path).itertuples())
+
+    def walk(index: int, node_id: int) -> Iterator[Node]:
+        node = nodes[index]
+        split = (None, None) if node.left == index else (node.feature, node.threshold)
+        depth = node_id.bit_length() - 1
+        yield Node(node_id, depth, *split, node.n_rows, node.prediction, max(0.0, node.impurity))
+        if node.left != index:
+            yield from walk(node.left, 2 * node_id)
+            yield from walk(node.right, 2 * node_id + 1)
+
+    return sorted(walk(0, 1))
+
+
+def predict_at_depths(path: str, examples: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Add ``prediction_<depth>``: what a stored model predicts when cut off at that depth.
+
+    Spark ML can only predict from leaves, so a batch of rows walks down all trees here in NumPy.
+    """
+    stored = _stored_nodes(examples.sparkSession, path)
+    roots = np.flatnonzero(stored.id == 0)
+    feature, threshold, left, right, prediction = (
+        stored[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
+    )
+    names = {depth: f"prediction_{depth}" for depth in sorted(depths)}
+
+    def descend(vectors: pd.Series) -> pd.DataFrame:
+        rows, means = np.stack(vectors.to_numpy()), {}
+        at = np.tile(roots, (len(rows), 1))
+        for depth in range(max(names) + 1):
+            if depth in names:
+                means[names[depth]] = prediction[at].mean(axis=1)
+            goes_left = np.take_along_axis(rows, feature[at], axis=1) <= threshold[at]
+            at = np.where(goes_left, left[at], right[at])
+        return pd.DataFrame(means)
+
+    by_depth = F.pandas_udf(descend, ", ".join(f"{name} double" for name in names.values()))
+    return examples.withColumn("_cuts", by_depth("features")).select(*examples.columns, "_cuts.*")
+
+
+def _stored_nodes(spark: SparkSession, path: str) -> pd.DataFrame:
+    """All nodes of a stored model. ``left`` and ``right`` are row numbers, a leaf's its own.
 
     Their number is bounded by the depth limit and the number of trees, not by the data.
     """
     stored = spark.read.parquet(f"{path}/data")
     if "nodeData" in stored.columns:
-        share = F.get("impurityStats", 1) / (F.get("impurityStats", 0) + F.get("impurityStats", 1))
-        stored = stored.select("treeID", "nodeData.*").withColumn("prediction", share)
+        stored = stored.select("treeID", "nodeData.*")
     else:
         stored = stored.withColumn("treeID", F.lit(0))
-    splits = F.col("leftChild") >= 0
     table = stored.select(
         "treeID",
         "id",
-        "leftChild",
-        "rightChild",
-        F.when(splits, F.col("split.featureIndex")),
-        F.when(splits, F.get("split.leftCategoriesOrThreshold", 0)),
-        "rawCount",
+        F.greatest("leftChild", "id").alias("left"),
+        F.greatest("rightChild", "id").alias("right"),
+        F.col("split.featureIndex").alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("rawCount").alias("n_rows"),
         "prediction",
-        F.greatest("impurity", F.lit(0.0)),
-    ).toArrow()
-    trees = defaultdict(dict)
-    for tree, stored_id, *fields in zip(*[column.to_pylist() for column in table]):
-        trees[tree][stored_id] = fields
-    return [list(_walk(trees[tree])) for tree in sorted(trees)]
-
-
-def predict_at_depths(
-    model: TreeModel, trees: Sequence[Sequence[Node]], examples: DataFrame, depths: Sequence[int]
-) -> DataFrame:
-    """Add ``prediction_<depth>``: what the model predicts when it is cut off at that depth.
-
-    ``trees`` are the model's nodes. A row's leaf tells which node it passed at every depth.
-    """
-    as_array = F.array if isinstance(model, DecisionTreeRegressionModel) else vector_to_array
-    leaves = as_array(F.col("_leaves")).cast("array<int>")
-    predictions = {}
-    for depth in depths:
-        by_leaf = json.dumps([_leaf_values(tree, depth) for tree in trees])
-        tables = F.from_json(F.lit(by_leaf), "array<array<double>>")
-        votes = F.zip_with(tables, leaves, lambda table, leaf: F.get(table, leaf))
-        summed = F.aggregate(votes, F.lit(0.0), lambda so_far, vote: so_far + vote)
-        predictions[f"prediction_{depth}"] = summed / len(trees)
-    placed = _transform(model, examples, "leafCol", "_leaves")
-    return placed.withColumns(predictions).drop("_leaves")
+        "impurity",
+    )
+    nodes = table.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+    root = nodes.index - nodes.id
+    return nodes.assign(left=nodes.left + root, right=nodes.right + root)
 
 
 def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("_vector", array_to_vector(F.col("features")))
 
 
-def _transform(model: TreeModel, examples: DataFrame, output: str, name: str) -> DataFrame:
-    """Apply the model with only one of its output columns switched on."""
-    outputs = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
-    settings = {
-        model.getParam(param): name if param == output else ""
-        for param in outputs
-        if model.hasParam(param)
-    }
-    return model.transform(_with_vector(examples), settings).drop("_vector")
-
-
-def _walk(stored: Mapping[int, list], stored_id: int = 0, node_id: int = 1) -> Iterator[Node]:
-    left, right, *fields = stored[stored_id]
-    yield Node(node_id, node_id.bit_length() - 1, *fields)
-    if left >= 0:
-        yield from _walk(stored, left, 2 * node_id)
-        yield from _walk(stored, right, 2 * node_id + 1)
-
-
-def _leaf_values(tree: Sequence[Node], depth: int) -> list[float]:
-    """For each leaf from left to right, the prediction of its ancestor at ``depth`` or its own."""
-    predictions = {node.node_id: node.prediction for node in tree}
-    leaves = [node for node in tree if node.feature_index is None]
-    return [predictions[leaf.node_id >> max(0, leaf.depth - depth)] for leaf in leaves]
+def _fit(learner, examples: DataFrame, *columns: str) -> TreeModel:
+    # Spark ML reads its input several times before it caches the binned rows itself.
+    with cached(_with_vector(examples).select("_vector", *columns)) as rows:
+        return learner.setParams(featuresCol="_vector", predictionCol="_prediction").fit(rows)

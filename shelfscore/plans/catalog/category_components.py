@@ -24,7 +24,7 @@ def category_vectors(spark: SparkSession, inputs: Inputs, k: int = N_COMPONENTS)
     """Give every product its category's frequency index, one-hot vector and ``k`` components."""
     products = read_table(spark, inputs, "prepared_products")
     counts = _category_counts(products)
-    projections = one_hot_axes(list(counts.values()), k).tolist()
+    projections = one_hot_axes(_shares(counts), k).tolist()
     # One row per category, of which ``count_levels`` admits a bounded number.
     codes = small_frame(
         spark,
@@ -43,18 +43,21 @@ def category_pca_report(
     spark: SparkSession, inputs: Inputs, result_dir: str | None = None, k: int = N_COMPONENTS
 ) -> DataFrame:
     """Average the one-hot and the reduced category vectors, and save the record as ``task_6``."""
-    counts = list(_category_counts(read_table(spark, inputs, "prepared_products")).values())
-    axes = one_hot_axes(counts, k)
-    shares = np.array(counts) / sum(counts)
+    counts = _category_counts(read_table(spark, inputs, "prepared_products"))
+    shares = _shares(counts)
     record = small_frame(
         spark,
-        [(sum(counts), shares.tolist(), (shares @ axes).tolist())],
+        [(sum(counts.values()), shares.tolist(), (shares @ one_hot_axes(shares, k)).tolist())],
         "count_total bigint, meanVector_categoryOneHot array<double>, "
         "meanVector_categoryPCA array<double>",
     )
     return ResultFolder.of(spark, inputs, result_dir).write_record("task_6", record)
 
 
+def _shares(counts: dict[str, int]) -> np.ndarray:
+    return np.array(list(counts.values())) / sum(counts.values())
+
+
 def _category_counts(products: DataFrame) -> dict[str, int]:
     """The number of products in each category, the largest first."""
     counts = count_levels(products, ["category"])["category"]

@@ -65,7 +65,9 @@ def review_rating_model(
     )
     is_test, n_ratings = drawn("asin", VALIDATION_SHARE, SPLIT_SEED), F.col("countRating")
     layout, rated = run_together(
-        spark, lambda: _fit_layout(attributes), lambda: checkpointed(attributes.join(ratings, "asin"))
+        spark,
+        lambda: _fit_layout(attributes),
+        lambda: checkpointed(attributes.join(ratings, "asin")),
     )
     n_train = rated.where(~is_test).count()
     if n_train == 0 or not layout.features:

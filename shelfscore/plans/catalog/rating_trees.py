@@ -65,13 +65,12 @@ def rating_tree_depth_search(
     sets = read_sets(spark, inputs, "train", "test")
     n_train = checked_shape(sets).n_rows["train"]
     pool = sets["train"].where(~is_validation(SPLIT_SEED + 1)) if nested_split else sets["train"]
-    model = _fit(pool.where(~is_validation()), n_train, max(depths))
-    trees.save_trees(model, results.path("rating_search_tree"))
-    nodes = trees.read_nodes(spark, results.path("rating_search_tree"))
+    path = results.path("rating_search_tree")
+    trees.save_trees(_fit(pool.where(~is_validation()), n_train, max(depths)), path)
 
     def errors(examples: DataFrame) -> tuple[int, dict[int, float]]:
         by_depth = [rmse(F.col("overall"), F.col(f"prediction_{depth}")) for depth in depths]
-        scored = trees.predict_at_depths(model, nodes, examples, depths)
+        scored = trees.predict_at_depths(path, examples, depths)
         n_rows, *values = scored.agg(F.count("*"), *by_depth).first()
         return n_rows, dict(zip(depths, values))
 
@@ -101,10 +100,9 @@ def rating_tree_nodes(
     path = ResultFolder.of(spark, inputs, result_dir).path("rating_rule_tree")
     sets = read_sets(spark, inputs, "train")
     trees.save_trees(_fit(sets["train"], checked_shape(sets).n_rows["train"], depth), path)
-    (nodes,) = trees.read_nodes(spark, path)
     return small_frame(
         spark,
-        sorted(nodes),
+        trees.tree_rules(spark, path),
         "node_id int, depth int, feature_index int, threshold double, n_rows bigint, "
         "prediction double, impurity double",
     )
@@ -113,7 +111,7 @@ def rating_tree_nodes(
 def rating_tree_predictions(
     spark: SparkSession, inputs: Inputs, result_dir: str | None = None, depth: int = TREE_DEPTH
 ) -> DataFrame:
-    """Train and store ``rating_tree``, load it again, and store its prediction for each test row."""
+    """Train and store ``rating_tree``, load it again, and store its test set predictions."""
     results = ResultFolder.of(spark, inputs, result_dir)
     sets = read_sets(spark, inputs, "train", "test")
     model = _fit(sets["train"], checked_shape(sets).n_rows["train"], depth)

@@ -13,6 +13,7 @@ from shelfscore.functions.numbers import number
 from shelfscore.functions.sketches import distinct_estimate, distinct_sketch
 from shelfscore.operators.profile import summarize
 from shelfscore.plans.catalog.products import flattened, keyed_products
+from shelfscore.plans.catalog.profiles import parse_reviews
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs, read_table
 
@@ -86,6 +87,35 @@ def category_top_products(spark: SparkSession, inputs: Inputs, k: int = 10) -> D
     )
 
 
+def category_review_trends(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Follow each category's reviews, mean rating and helpful share of votes over the years.
+
+    Reviews without a readable year and products without a category are left out.
+    """
+    rating = number("overall")
+    per_product = (
+        parse_reviews(read_table(spark, inputs, "reviews"))
+        .groupBy("asin", "review_year")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(rating).alias("rating_sum"),
+            F.count(rating).alias("rating_count"),
+            F.sum("helpful_votes").alias("helpful_votes"),
+            F.sum("total_votes").alias("total_votes"),
+        )
+    )
+    return (
+        per_product.join(flattened(read_table(spark, inputs, "products")), "asin")
+        .dropna(subset=["category", "review_year"])
+        .groupBy("category", "review_year")
+        .agg(
+            F.sum("n").alias("n_reviews"),
+            F.try_divide(F.sum("rating_sum"), F.sum("rating_count")).alias("mean_rating"),
+            F.try_divide(F.sum("helpful_votes"), F.sum("total_votes")).alias("helpful_share"),
+        )
+    )
+
+
 def reviewer_reach_approx(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count each category's reviews and reviewed products, and estimate its distinct authors.
 

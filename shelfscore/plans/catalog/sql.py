@@ -203,6 +203,13 @@ SELECT category,
        asin, countRating, meanRating
 FROM rated WHERE category IS NOT NULL AND countRating > 0 QUALIFY place <= 10"""
 
+CATEGORY_REVIEW_TRENDS = f"""
+WITH {_CATALOGUE}, {_parsed("reviews")}
+SELECT category, review_year, count(*) AS n_reviews, avg(rating) AS mean_rating,
+       sum(helpful_votes) / nullif(sum(total_votes), 0) AS helpful_share
+FROM parsed JOIN flat USING (asin)
+WHERE category IS NOT NULL AND review_year IS NOT NULL GROUP BY ALL"""
+
 CATALOG_VALIDATION = f"""
 WITH {_CATALOGUE}, {_parsed("reviews")},
 of_reviews AS (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.nested import first_category, related_items
-from shelfscore.functions.numbers import number, without_negative_zero
+from shelfscore.functions.numbers import number
 from shelfscore.functions.text import review_year, vote_pair
 from shelfscore.operators.joins import find_hot_keys, salted_join
 from shelfscore.session import run_together, small_frame
@@ -45,13 +45,14 @@ def check_reviews(reviews: DataFrame, products: DataFrame) -> RuleCounts:
         "bad_votes": vote_pair(F.col("helpful")).isNull(),
         "bad_year": review_year(F.col("review_time")).isNull(),
     }
-    # Copies are found by a digest of the whole row, so that review texts are never shuffled.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*reviews.columns)), 256))
+    # Copies are found by a 128-bit digest of the whole row, so review texts are never shuffled.
+    # Among a trillion reviews, the chance that two different ones share it is below 1e-14.
+    content = [*reviews.columns, *[F.isnull(name) for name in reviews.columns]]
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (0, 1)}
     copies = F.col("copies")
     per_product = (
-        reviews.withColumn("overall", without_negative_zero(F.col("overall")))
-        .withColumns({"digest": digest, **faults})
-        .groupBy("asin", "digest", *faults)
+        reviews.withColumns(digest | faults)
+        .groupBy("asin", *digest, *faults)
         .agg(F.count("*").alias("copies"))
         .groupBy("asin")
         .agg(

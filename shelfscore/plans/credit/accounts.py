@@ -114,8 +114,8 @@ def credit_income_order(
     """Number the accounts by falling income, and store them in files that follow that order."""
     incomes = read_accounts(spark, inputs).select(KEY, INCOME)
     ordered = number_rows(incomes, [F.desc(INCOME), KEY], "place")
-    results = ResultFolder.of(spark, inputs, result_dir)
-    return results.write_table("credit_income_order", ordered.withColumn("place", F.col("place") + 1))
+    from_one = ordered.withColumn("place", F.col("place") + 1)
+    return ResultFolder.of(spark, inputs, result_dir).write_table("credit_income_order", from_one)
 
 
 def income_bracket_default_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.income import income_bracket
 from shelfscore.functions.numbers import number
+from shelfscore.operators.columns import numeric_columns, text_columns
+from shelfscore.operators.drift import population_stability
 from shelfscore.operators.encoding import Layout
 from shelfscore.operators.linear import LinearModel
 from shelfscore.operators.metrics import predicts_positive
@@ -17,7 +19,6 @@ from shelfscore.plans.credit.accounts import INCOME, LABEL, read_accounts
 from shelfscore.plans.credit.features import FilledAccounts, all_column_layout, complete_accounts
 from shelfscore.plans.credit.loss import fit_loss_model
 from shelfscore.plans.credit.risk import fit_default_model
-from shelfscore.session import run_together
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs, read_table
 
@@ -46,6 +47,18 @@ def application_income_brackets(spark: SparkSession, inputs: Inputs) -> DataFram
     )
 
 
+def application_drift(spark: SparkSession, inputs: Inputs, bins: int = 10) -> DataFrame:
+    """Measure how far each attribute of the applications has moved from that of the accounts.
+
+    By the usual reading, a ``psi`` below 0.1 is stable and one above 0.25 calls for a new model.
+    """
+    applications = read_table(spark, inputs, "credit_applications")
+    accounts = read_accounts(spark, inputs)
+    unshared = set(accounts.columns) - set(applications.columns)
+    numbers, texts = numeric_columns(accounts, unshared), text_columns(accounts, unshared)
+    return population_stability(accounts, applications, numbers, texts, bins)
+
+
 def application_features(
     spark: SparkSession, inputs: Inputs, result_dir: str | None = None
 ) -> DataFrame:
@@ -80,9 +93,7 @@ def application_expected_loss(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Add up, per channel, the chance of default times the loss that a default would bring."""
     applications = read_table(spark, inputs, "credit_applications")
     accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
-    default_model, loss_model = run_together(
-        spark, lambda: fit_default_model(accounts), lambda: fit_loss_model(accounts)
-    )
+    default_model, loss_model = fit_default_model(accounts), fit_loss_model(accounts)
     return (
         applications.withColumn(LABEL, F.lit(1.0))
         .withColumns({"chance": default_model.probability(), "loss": loss_model.response()})

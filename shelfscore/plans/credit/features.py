@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,10 @@ _LABELS = (UNDETERMINED, *CLASSES)
 
 @dataclass(frozen=True)
 class FilledAccounts:
-    """The accounts whose filled label is 0 or 1, with the fill values and levels found."""
+    """The accounts whose filled label is 0 or 1, and the values that filled their gaps."""
 
     rows: DataFrame
     fills: Mapping[str, float]
-    levels: Mapping[str, LevelCounts]
 
     @classmethod
     def of(cls, accounts: DataFrame, with_loss: bool = False) -> FilledAccounts:
@@ -66,7 +66,12 @@ class FilledAccounts:
             .where(F.col(LABEL) != UNDETERMINED)
             .select(KEY, *fills, INCOME, *CATEGORICAL, income_bracket(INCOME).alias(BRACKET))
         )
-        return cls(rows, fills, encoding.count_levels(rows, [*CATEGORICAL, BRACKET]))
+        return cls(rows, fills)
+
+    @cached_property
+    def levels(self) -> Mapping[str, LevelCounts]:
+        """The levels of the text columns among the kept accounts."""
+        return encoding.count_levels(self.rows, [*CATEGORICAL, BRACKET])
 
     @property
     def n_rows(self) -> int:
@@ -131,6 +136,12 @@ def credit_default_features(
     return store_model_table(results, "credit_default_features", accounts.rows, layout, label_fill)
 
 
+def credit_indicator_table(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Return the default model's table with a named 0/1 column per level instead of a vector."""
+    accounts = FilledAccounts.of(read_accounts(spark, inputs))
+    return encoding.dummy_columns(accounts.rows.drop(BRACKET), CATEGORICAL)
+
+
 def credit_bracket_features(
     spark: SparkSession, inputs: Inputs, result_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from shelfscore.operators.metrics import accuracy, predicts_positive
 from shelfscore.operators.profile import histogram_class
 from shelfscore.operators.splits import stratified_folds
 from shelfscore.operators.weights import CLASSES, class_sizes, require_both_classes
-from shelfscore.plans.credit.accounts import KEY, LABEL, defaulted, read_accounts
+from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_accounts
 from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_record, repeated
 from shelfscore.plans.credit.features import all_column_layout, complete_accounts
 from shelfscore.plans.credit.samples import FOREST_HOLDOUT, N_FOLDS
@@ -67,6 +67,30 @@ def credit_forest_risk(
     return scored.drop(LABEL).select("*", prediction.alias("prediction"), *measures)
 
 
+def credit_forest_importance(
+    spark: SparkSession, inputs: Inputs, exclude: Collection[str] = (LOSS,)
+) -> DataFrame:
+    """Rank the features by their share of the impurity that a forest's splits remove.
+
+    The bad balance is left out by default, because it follows from the outcome. The measure
+    favours features with many distinct values, so compare like with like.
+    """
+    accounts = complete_accounts(read_accounts(spark, inputs))
+    layout, sizes = run_together(
+        spark, lambda: all_column_layout(accounts, exclude), lambda: class_sizes(accounts, LABEL)
+    )
+    require_both_classes(sizes)
+    examples = spread(accounts, KEY, sum(sizes.values()), _ROWS_PER_TASK)
+    model = trees.fit_forest(examples.withColumn("features", layout.vector()), LABEL, FOREST_DEPTH)
+    shares = model.featureImportances.toArray()
+    ranked = sorted(zip(layout.features, shares), key=lambda entry: -entry[1])
+    return small_frame(
+        spark,
+        [(place, f.name, f.source, share) for place, (f, share) in enumerate(ranked, start=1)],
+        "place int, feature string, source_column string, importance double",
+    )
+
+
 def credit_forest_cross_validation(
     spark: SparkSession,
     inputs: Inputs,
@@ -97,8 +121,7 @@ def credit_forest_cross_validation(
         model = trees.fit_forest(examples.where(F.col("fold") != fold), LABEL, max(depths))
         path = results.path(f"credit_forest_fold_{fold}")
         trees.save_trees(model, path)
-        held_out = examples.where(F.col("fold") == fold)
-        scored = trees.predict_at_depths(model, trees.read_nodes(spark, path), held_out, depths)
+        scored = trees.predict_at_depths(path, examples.where(F.col("fold") == fold), depths)
         n_test, n_defaults, *accuracies = scored.agg(
             F.count("*"),
             F.count_if(defaulted()),

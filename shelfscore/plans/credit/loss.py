@@ -14,7 +14,7 @@ from shelfscore.plans.credit.accounts import KEY, LOSS, read_accounts
 from shelfscore.plans.credit.evaluation import repeated
 from shelfscore.plans.credit.features import FilledAccounts
 from shelfscore.plans.credit.samples import SMALL_HOLDOUT
-from shelfscore.session import small_frame
+from shelfscore.session import run_together, small_frame
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -32,8 +32,10 @@ def credit_loss_estimate(
     Predictions are not clipped, so negative ones lower the total.
     """
     accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
-    is_test = SMALL_HOLDOUT.is_test(accounts.rows)
-    model = fit_least_squares(accounts.rows.where(~is_test), accounts.loss_layout(), LOSS)
+    layout, is_test = run_together(
+        spark, accounts.loss_layout, lambda: SMALL_HOLDOUT.is_test(accounts.rows)
+    )
+    model = fit_least_squares(accounts.rows.where(~is_test), layout, LOSS)
     scored = accounts.rows.select(
         KEY, LOSS, is_test.alias("is_test"), model.response().alias("prediction")
     )
@@ -42,7 +44,7 @@ def credit_loss_estimate(
         F.sum("prediction").alias("total_predicted_loss"),
         mse(F.col(LOSS), F.col("prediction")).alias("mse"),
     )
-    record = {"n_rows": accounts.n_rows, "n_features": len(model.layout)} | measures.first().asDict()
+    record = {"n_rows": accounts.n_rows, "n_features": len(layout), **measures.first().asDict()}
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_loss_estimate", record)
     return scored.select("*", *repeated(record, "total_predicted_loss", "mse"))
 

@@ -55,12 +55,11 @@ def credit_default_risk(
     """
     results = ResultFolder.of(spark, inputs, result_dir)
     accounts = FilledAccounts.of(read_accounts(spark, inputs))
-    layout, is_test = accounts.default_layout(), SMALL_HOLDOUT.is_test(accounts.rows)
-    scored = score_with_holdout(accounts.rows, layout, is_test, UNWEIGHTED)
+    scored, n_features = _default_scores(accounts), len(accounts.default_layout())
     calibration = calibration_curve(scored.where("is_test"), defaulted(), "probability")
     record, *_ = run_together(
         spark,
-        lambda: holdout_record(scored, accounts.n_rows, len(layout), ("auc", "mse")),
+        lambda: holdout_record(scored, accounts.n_rows, n_features, ("auc", "mse")),
         lambda: results.write_table("credit_default_roc", roc_curve(holdout_counts(scored))),
         lambda: results.write_table("credit_default_calibration", calibration),
     )
@@ -68,12 +67,26 @@ def credit_default_risk(
     return scored.select("*", *repeated(record, "auc", "mse"))
 
 
+def credit_default_roc_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Return the ROC points of the default model on its holdout, ready to plot."""
+    scored = _default_scores(FilledAccounts.of(read_accounts(spark, inputs)))
+    return roc_curve(holdout_counts(scored))
+
+
+def credit_default_calibration(spark: SparkSession, inputs: Inputs, bins: int = 3) -> DataFrame:
+    """Compare the default model's probabilities with the default rates on its holdout, by bin."""
+    scored = _default_scores(FilledAccounts.of(read_accounts(spark, inputs)))
+    return calibration_curve(scored.where("is_test"), defaulted(), "probability", bins=bins)
+
+
 def credit_income_bracket_risk(
     spark: SparkSession, inputs: Inputs, result_dir: str | None = None
 ) -> DataFrame:
     """Add the income brackets and fit a default model with fixed class weights, split 70/30."""
     accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
-    layout, is_test = accounts.bracket_layout(), LARGE_HOLDOUT.is_test(accounts.rows)
+    layout, is_test = run_together(
+        spark, accounts.bracket_layout, lambda: LARGE_HOLDOUT.is_test(accounts.rows)
+    )
     scored = score_with_holdout(accounts.rows, layout, is_test, FIXED_WEIGHTS)
     record = holdout_record(scored, accounts.n_rows, len(layout))
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_income_bracket_risk", record)
@@ -155,6 +168,15 @@ def credit_balanced_coefficients(spark: SparkSession, inputs: Inputs) -> DataFra
     return _coefficient_table(spark, model, sum(sizes.values()), objective)
 
 
+def _default_scores(accounts: FilledAccounts) -> DataFrame:
+    layout, is_test = run_together(
+        accounts.rows.sparkSession,
+        accounts.default_layout,
+        lambda: SMALL_HOLDOUT.is_test(accounts.rows),
+    )
+    return score_with_holdout(accounts.rows, layout, is_test, UNWEIGHTED)
+
+
 def _selected_risk(
     inputs: Inputs, results: ResultFolder, name: str, select: Callable[[DataFrame, Layout], Layout]
 ) -> DataFrame:

@@ -20,8 +20,8 @@ def is_probability() -> Column:
 
 
 def known_outcomes(accounts: DataFrame) -> DataFrame:
-    """The key and label of the accounts whose outcome is known."""
-    return accounts.where(has_outcome()).select(KEY, LABEL)
+    """The key, label and bad balance of the accounts whose outcome is known."""
+    return accounts.where(has_outcome()).select(KEY, LABEL, LOSS)
 
 
 def with_outcomes(deliveries: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -52,6 +52,52 @@ def scorecard_roc_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return metrics.roc_curve(_score_counts(spark, inputs), _BY_SCORECARD)
 
 
+def scorecard_separation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find the threshold at which each scorecard parts defaults from other accounts best.
+
+    ``ks`` is the Kolmogorov-Smirnov statistic, the widest gap between the true and the false
+    positive rate. A tie goes to the higher threshold. A scorecard that lacks a class has no row.
+    """
+    points = metrics.roc_curve(_score_counts(spark, inputs), _BY_SCORECARD, drop_intermediate=False)
+    gap = F.abs(F.col("tpr") - F.col("fpr")).alias("ks")
+    return (
+        points.dropna()
+        .groupBy("scorecard")
+        .agg(F.max(F.struct(gap, "threshold", "fpr", "tpr")).alias("widest"))
+        .select("scorecard", "widest.*")
+    )
+
+
+def scorecard_loss_prevented(spark: SparkSession, inputs: Inputs, steps: int = 20) -> DataFrame:
+    """Show what declining every score above a cut-off would have saved and cost, per scorecard.
+
+    The cut-offs divide [0, 1] into ``steps``. A default without a known balance adds no loss.
+    """
+    per_bin = (
+        judged_probabilities(spark, inputs)
+        .groupBy("scorecard", metrics.probability_bin(F.col("probability"), steps).alias("bin"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(defaulted()).alias("defaults"),
+            F.sum(F.when(defaulted(), number(LOSS))).alias("loss"),
+        )
+    )
+
+    def declined(amount: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("bin") >= F.col("step"), F.col(amount))))
+
+    return (
+        per_bin.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
+        .groupBy("scorecard", (F.col("step") / steps).alias("cutoff"))
+        .agg(
+            (declined("n") / F.sum("n")).alias("declined_share"),
+            declined("defaults").alias("defaults_prevented"),
+            declined("loss").alias("loss_prevented"),
+            (declined("n") - declined("defaults")).alias("good_accounts_lost"),
+        )
+    )
+
+
 def scorecard_calibration(spark: SparkSession, inputs: Inputs, bins: int = 3) -> DataFrame:
     """Compare each scorecard's claimed probabilities with the observed default rate, by bin."""
     scores = judged_probabilities(spark, inputs)

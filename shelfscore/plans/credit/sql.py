@@ -94,7 +94,8 @@ def _all_features(keys: str, rows: str, columns: tuple[str, ...]) -> str:
     )
     return f"""
 SELECT {keys}, list_filter([{singles}], lambda x: x IS NOT NULL) || {indicators} AS features
-FROM (SELECT *, {means}, {levels}, {_levels("complete", "state_code", True)} AS codes FROM {rows})"""
+FROM (SELECT *, {means}, {levels}, {_levels("complete", "state_code", True)} AS codes
+      FROM {rows})"""
 
 
 def _layout_rows(order: int, name: str) -> str:
@@ -139,6 +140,38 @@ SELECT application_id, {_BRACKET} AS income_bracket,
        coalesce(isnan(annual_income), true) AS income_missing
 FROM credit_applications"""
 
+APPLICATION_DRIFT = f"""
+WITH {ACCOUNT_TABLES},
+cases AS (
+    SELECT *, false AS is_new FROM accounts
+    UNION ALL BY NAME
+    SELECT *, true AS is_new FROM ({_without_nan("credit_applications", _NUMBERS[1:])})
+),
+deciles AS (
+    SELECT column_name, list_transform(range(1, 10), lambda i: xs[(len(xs) - 1) * i // 10 + 1]) AS e
+    FROM (SELECT column_name, list(x ORDER BY x) FILTER (x IS NOT NULL) AS xs
+          FROM numbers GROUP BY column_name)
+),
+binned AS (
+    SELECT column_name, is_new,
+           if(x IS NULL, NULL, len(list_filter(e, lambda edge: edge <= x)))::VARCHAR AS bin
+    FROM cases UNPIVOT INCLUDE NULLS (x FOR column_name IN ({", ".join(_NUMBERS[1:])}))
+    JOIN deciles USING (column_name)
+    UNION ALL
+    SELECT column_name, is_new, bin
+    FROM cases UNPIVOT INCLUDE NULLS (bin FOR column_name IN (state_code, {", ".join(_TEXTS)}))
+),
+shares AS (
+    SELECT column_name, count(*) FILTER (is_new) + 0.5::DOUBLE AS n_new,
+           count(*) FILTER (NOT is_new) + 0.5::DOUBLE AS n_old,
+           n_new / sum(n_new) OVER (PARTITION BY column_name) AS new_share,
+           n_old / sum(n_old) OVER (PARTITION BY column_name) AS old_share
+    FROM binned GROUP BY column_name, bin
+)
+SELECT column_name, count(*) AS n_bins,
+       sum((new_share - old_share) * ln(new_share / old_share)) AS psi
+FROM shares GROUP BY column_name"""
+
 CREDIT_MUTUAL_INFORMATION = f"""
 WITH {ACCOUNT_TABLES},
 entries AS (
@@ -284,6 +317,26 @@ SELECT *, false_positives / nullif(max(false_positives) OVER curve, 0) AS fpr,
        true_positives / nullif(max(true_positives) OVER curve, 0) AS tpr
 FROM points WINDOW curve AS (PARTITION BY scorecard)"""
 
+SCORECARD_SEPARATION = f"""
+WITH {ACCOUNT_TABLES},
+rates AS (
+    SELECT DISTINCT scorecard, probability AS threshold,
+           sum(1 - bad) OVER falling / nullif(sum(1 - bad) OVER whole, 0) AS fpr,
+           sum(bad) OVER falling / nullif(sum(bad) OVER whole, 0) AS tpr
+    FROM judged
+    WINDOW whole AS (PARTITION BY scorecard), falling AS (whole ORDER BY probability DESC)
+)
+SELECT DISTINCT ON (scorecard) scorecard, abs(tpr - fpr) AS ks, threshold, fpr, tpr
+FROM rates WHERE ks IS NOT NULL ORDER BY ks DESC, threshold DESC"""
+
+SCORECARD_LOSS_PREVENTED = f"""
+WITH {ACCOUNT_TABLES}
+SELECT scorecard, cutoff, avg((probability > cutoff)::INT) AS declined_share,
+       count(*) FILTER (probability > cutoff AND bad = 1) AS defaults_prevented,
+       coalesce(sum(bad_balance) FILTER (probability > cutoff AND bad = 1), 0) AS loss_prevented,
+       count(*) FILTER (probability > cutoff AND bad = 0) AS good_accounts_lost
+FROM (SELECT *, unnest(range(1, 20)) / 20 AS cutoff FROM judged) GROUP BY scorecard, cutoff"""
+
 SCORECARD_CALIBRATION = f"""
 WITH {ACCOUNT_TABLES}
 SELECT scorecard,

@@ -15,6 +15,7 @@ from shelfscore.sources import files
 
 
 class _Commit(NamedTuple):
+    number: int
     path: str
     is_snapshot: bool
     batch: str
@@ -54,17 +55,19 @@ class KeyedTable:
         is_snapshot = not live or len(live) >= self.snapshot_every
         if live and is_snapshot:
             rows = self._overlay(self._rows(live), rows)
+        number = commits[-1].number + 1 if commits else 0
         kind = "snapshot" if is_snapshot else "changes"
         # The random part keeps a retry clear of whatever a failed attempt left behind.
-        name = f"{len(commits):010d}_{kind}_{uuid.uuid4().hex[:12]}_{batch}"
+        name = f"{number:010d}_{kind}_{uuid.uuid4().hex[:12]}_{batch}"
         rows.write.options(**files.MARK_SUCCESS).parquet(files.child(self.path, name))
         return True
 
     def _commits(self) -> list[_Commit]:
         commits = []
         for name in files.committed_children(self.spark, self.path):
-            _, kind, _, batch = name.split("_", 3)
-            commits.append(_Commit(files.child(self.path, name), kind == "snapshot", batch))
+            number, kind, _, batch = name.split("_", 3)
+            path = files.child(self.path, name)
+            commits.append(_Commit(int(number), path, kind == "snapshot", batch))
         return commits
 
     @staticmethod

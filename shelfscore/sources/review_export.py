@@ -59,8 +59,10 @@ def stream_export(
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """The well-formed lines as ``file_name`` and ``fields``, each field still in its quotes."""
-    fields = csv_text.raw_fields(F.col("line_text"))
+    """The well-formed lines as ``file_name`` and their raw ``fields``."""
+    # Spark would copy a plain projection into any later filter on a field, and so split each line
+    # several times. It does not look through a generator.
+    fields = F.explode(F.array(csv_text.raw_fields(F.col("line_text"))))
     return lines.where(_is_review()).select("file_name", fields.alias("fields"))
 
 

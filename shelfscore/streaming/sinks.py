@@ -19,8 +19,7 @@ def append_available(rows: DataFrame, results: ResultFolder, name: str) -> DataF
 
     Spark's file sink lists the files of each finished batch, and readers see only those.
     """
-    writer = _draining(rows, results, name).format("parquet")
-    writer.start(results.path(name)).awaitTermination()
+    _drain(rows.writeStream.format("parquet").option("path", results.path(name)), results, name)
     return results.spark.read.schema(rows.schema).parquet(results.path(name))
 
 
@@ -44,11 +43,14 @@ def upsert_available(
             if changes.count():
                 table.upsert(to_rows(changes), batch)
 
-    writer = _draining(aggregate, results, name).outputMode("update").foreachBatch(apply)
-    writer.start().awaitTermination()
+    _drain(aggregate.writeStream.outputMode("update").foreachBatch(apply), results, name)
     return table.read()
 
 
-def _draining(rows: DataFrame, results: ResultFolder, name: str) -> DataStreamWriter:
+def _drain(writer: DataStreamWriter, results: ResultFolder, name: str) -> None:
     progress = results.path(f"{name}_progress")
-    return rows.writeStream.option("checkpointLocation", progress).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -36,7 +36,8 @@ def prepared(medium):
 
 
 def test_profile_report(spark, medium, tmp_path, out):
-    accepted = [r for r in run_sql(sql.REVIEW_CSV_LOAD, medium).to_pylist() if not r["rejected_line"]]
+    lines = run_sql(sql.REVIEW_CSV_LOAD, medium).to_pylist()
+    accepted = [line for line in lines if not line["rejected_line"]]
     folder = write_table(tmp_path / "exported", "reviews", accepted, medium)
     profiles = run_sql(sql.REVIEWER_PROFILES, folder).to_pandas().drop(columns="reviewer_id")
 
@@ -79,7 +80,11 @@ def test_imputation(spark, medium, out):
 
 
 def test_without_any_price_the_saved_record_keeps_its_null_fields(spark, small, tmp_path, out):
-    rows = [{"asin": "A", "price": NAN, "title": ""}, {"asin": "B", "title": "unknown"}, {"asin": "C"}]
+    rows = [
+        {"asin": "A", "price": NAN, "title": ""},
+        {"asin": "B", "title": "unknown"},
+        {"asin": "C"},
+    ]
     jobs.product_imputation_report(spark, write_table(tmp_path, "products", rows, small), out)
     record = saved_record(out, "task_4")
     assert record["mean_meanImputedPrice"] is None and record["variance_medianImputedPrice"] is None

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shelfscore import jobs
@@ -63,6 +64,22 @@ def test_default_risk(spark, medium, filled, out):
     assert calibration.positive_rate[0] == pytest.approx(test.bad[test.probability <= 1 / 3].mean())
 
 
+def test_default_curves_are_those_that_the_analysis_saves(spark, small, out):
+    jobs.credit_default_risk(spark, small, out)
+    saved = by_key(spark.read.parquet(f"{out}/credit_default_roc"), "fpr", "tpr")
+    curve = by_key(jobs.credit_default_roc_curve(spark, small), "fpr", "tpr")
+    pd.testing.assert_frame_equal(curve, saved)
+    saved = by_key(spark.read.parquet(f"{out}/credit_default_calibration"), "bin")
+    calibration = by_key(jobs.credit_default_calibration(spark, small), "bin")
+    pd.testing.assert_frame_equal(calibration, saved)
+
+
+def test_indicator_table(spark, medium, filled):
+    table = by_key(jobs.credit_indicator_table(spark, medium), "row_id")
+    expected = filled[["row_id", "bad"]].join(brute_force.named_features(filled, DEFAULT_NUMBERS))
+    pd.testing.assert_frame_equal(table, expected, check_dtype=False)
+
+
 def test_income_bracket_risk(spark, medium, filled):
     result = by_key(jobs.credit_income_bracket_risk(spark, medium), "row_id")
     features = brute_force.bracket_features(filled)
@@ -145,7 +162,7 @@ def test_a_test_account_affects_no_other(spark, small, tmp_path):
 
     others = before.row_id != changed
     assert list(after.is_test) == list(before.is_test)
-    assert after.probability[others].to_numpy() == pytest.approx(before.probability[others], abs=1e-5)
+    assert np.abs(after.probability - before.probability)[others].max() <= 1e-5
     kept = brute_force.complete_accounts(read_pandas(folder, "credit_accounts"))
     kept = kept.drop(columns="bad_balance")
     features = brute_force.all_features(kept, fitted_on=kept[~after.is_test])
@@ -261,21 +278,32 @@ def test_forest_risk(spark, medium, complete, out):
 
     record = saved_record(out, "credit_forest_risk")
     assert (record["auc"], record["auc_hard"]) == (result.auc[0], result.auc_hard[0])
-    assert record["auc"] == pytest.approx(brute_force.roc_area(labels[test], result.probability[test]))
-    hard = brute_force.roc_area(labels[test], result.prediction[test])
-    assert record["auc_hard"] == pytest.approx(hard)
+    for area, score in {"auc": result.probability, "auc_hard": result.prediction}.items():
+        assert record[area] == pytest.approx(brute_force.roc_area(labels[test], score[test]))
     other = brute_force.forest_probabilities(features[~test], labels[~test], features[test], 8)
     assert record["auc"] == pytest.approx(brute_force.roc_area(labels[test], other), abs=0.02)
 
 
+def test_forest_importance_finds_a_planted_cause(spark, small, tmp_path):
+    rows = read_rows(small, "credit_accounts")
+    planted = [row | {"bad": float(row["channel"] == "app")} for row in rows]
+    folder = write_table(tmp_path, "credit_accounts", planted, small)
+    ranking = by_key(jobs.credit_forest_importance(spark, folder), "place")
+    assert (ranking.feature[0], ranking.source_column[0]) == ("channel_app", "channel")
+    assert ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
+    assert "bad_balance" not in set(ranking.feature)
+
+
 def test_forest_cross_validation(spark, medium, complete, out):
     result = jobs.credit_forest_cross_validation(spark, medium, out).collect()
     features, labels = brute_force.all_features(complete).to_numpy(), complete.bad.to_numpy()
     classes = complete.groupby("bad")
     folds = (3 * classes.cumcount() // classes.bad.transform("size")).to_numpy()
 
-    assert [(row.max_depth, row.fold) for row in result] == [(d, f) for d in (8, 10) for f in range(3)]
-    assert saved_record(out, "credit_forest_cross_validation")["folds"] == [r.asDict() for r in result]
+    saved = saved_record(out, "credit_forest_cross_validation")["folds"]
+    assert saved == [row.asDict() for row in result]
+    assert [row[:2] for row in result] == [(depth, fold) for depth in (8, 10) for fold in range(3)]
     for row in result:
         test = folds == row.fold
         assert (row.n_train, row.n_test) == ((~test).sum(), test.sum())

@@ -87,8 +87,8 @@ def test_strict_numbers(check):
     unreadable = [None, "five", " 4", "4 ", "4\n", "NaN", "Infinity", "1e999", "1d", "0x1p3", "."]
     doubles = [("4", 4.0), ("-.5", -0.5), ("+5.", 5.0), ("1E-2", 0.01)]
     check(csv_text.parse_double, "string", doubles + [(value, None) for value in unreadable])
-    integers = [("+7", 7), (str(-(2**63)), -(2**63)), (str(2**63), None), ("7.0", None), (" 7", None)]
-    check(csv_text.parse_bigint, "string", integers)
+    integers = [("+7", 7), (str(-(2**63)), -(2**63)), (str(2**63), None)]
+    check(csv_text.parse_bigint, "string", [*integers, ("7.0", None), (" 7", None)])
     classes = [(None, "empty"), ("-" + "9" * 18, "integer"), ("9" * 19, "decimal"), ("1e", "other")]
     check(csv_text.value_class, "string", classes)
 
@@ -103,7 +103,7 @@ def test_only_well_formed_lines_are_records(check):
 def test_fields_survive_being_written_as_csv_and_read_back(check):
     chance = random.Random(1)
     records = [
-        ["".join(chance.choices('a,"\\ é🎁', k=chance.randrange(5))) for _ in range(4)]
+        ["".join(chance.choices('a,,""\\ \r\n\0é🎁', k=chance.randrange(5))) for _ in range(4)]
         for _ in range(300)
     ]
     records.append(['"' * 60_000, 'long, "text" ' * 20_000, "", "x" * 200_000])

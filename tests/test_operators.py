@@ -95,7 +95,11 @@ def test_histograms_agree_with_numpy(spark, values):
 
 def test_a_stored_layout_encodes_new_rows_as_it_was_fitted(spark):
     schema = "`a.b` string, n int, code string, none double, seen boolean"
-    fitted_on = [("web", 1, "Z", None, True), ("Web", 2, None, NAN, True), (None, None, "A", None, True)]
+    fitted_on = [
+        ("web", 1, "Z", None, True),
+        ("Web", 2, None, NAN, True),
+        (None, None, "A", None, True),
+    ]
     layout = encoding.fit_layout_by_type(small_frame(spark, fitted_on, schema), ordinal=["code"])
     assert layout.names == ["n", "code", "a.b_Web", "a.b_web", "a.b_nan"]
 
@@ -148,7 +152,7 @@ def test_feature_scores_on_known_cases(spark):
 
 
 @pytest.mark.parametrize("points_per_block", [1_000_000, 170])
-def test_neighbour_information_is_exact_wherever_blocks_are_cut(spark, monkeypatch, points_per_block):
+def test_neighbour_information_is_exact_across_blocks(spark, monkeypatch, points_per_block):
     monkeypatch.setattr(neighbour_information, "MOST_POINTS_PER_BLOCK", points_per_block)
     monkeypatch.setattr(neighbour_information, "MOST_BLOCKS_PER_TURN", 20)
     chance, n = np.random.default_rng(4), 1_500
@@ -173,11 +177,15 @@ def test_neighbour_information_is_exact_wherever_blocks_are_cut(spark, monkeypat
 
 
 def test_neighbour_information_of_tied_values(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_information, "MOST_POINTS_PER_BLOCK", 3_000)
+    monkeypatch.setattr(neighbour_information, "MOST_POINTS_PER_BLOCK", 5_000)
     y = F.col("id") % 2 == 0
-    features = [y.cast("double"), F.lit(1e15), (F.col("id") % 3).cast("double")]
+    indicator = (y != (F.col("id") % 5 == 0)).cast("double")
+    features = [indicator, indicator * 7 + 2, F.lit(1e15), (F.col("id") % 3).cast("double")]
     found = neighbour_information.neighbour_information(spark.range(10_000), features, y, "id")
-    assert [entry.information for entry in found] == pytest.approx([math.log(2), 0, 0], abs=0.02)
+    from_counts, *from_sorting = [estimate.information for estimate in found]
+    truth = math.log(2) + 0.2 * math.log(0.2) + 0.8 * math.log(0.8)
+    assert from_counts == pytest.approx(truth, abs=1e-3)
+    assert from_sorting == pytest.approx([truth, 0, 0], abs=0.02)
 
 
 @pytest.fixture(scope="module")
@@ -200,6 +208,18 @@ def test_logistic_fit_is_right_for_an_unseen_level(labelled):
     assert linear.LinearModel.from_document(json.loads(json.dumps(model.to_document()))) == model
 
 
+@pytest.mark.parametrize("varying", [["x", "level"], []])
+def test_constant_features_get_no_weight(labelled, varying):
+    frame = labelled[0].select("id", "y", *varying, F.lit(0.3).alias("c"), F.lit("t").alias("t"))
+    layout = encoding.fit_layout_by_type(frame, ["id", "y"])
+    weights = {0.0: 0.7, 1.0: 3.1}
+    logistic = linear.fit_logistic(frame, layout, "y", "id", weights)
+    assert linear.verified_objective(frame, logistic, "y", weights) > 0
+    for model in (logistic, linear.fit_least_squares(frame, layout, "y")):
+        by_name = dict(zip(layout.names, model.coefficients))
+        assert (by_name["c"], by_name["t_t"]) == (0, 0)
+
+
 def test_a_fit_that_is_not_at_its_optimum_is_refused(labelled):
     frame, layout = labelled
     with pytest.raises(ConvergenceError):
@@ -212,7 +232,7 @@ def test_a_cut_tree_is_the_tree_grown_to_that_depth(spark, small, out):
     examples = spark.read.parquet(f"{small}/rating_train.parquet")
     deep = trees.fit_regression_tree(examples, "overall", 6)
     trees.save_trees(deep, out)
-    scored = trees.predict_at_depths(deep, trees.read_nodes(spark, out), examples, [0, 2, 6])
+    scored = trees.predict_at_depths(out, examples, [0, 2, 6])
     scored = trees.predict(trees.fit_regression_tree(examples, "overall", 2), scored, "shallow")
     rows = by_key(trees.predict(deep, scored, "deep"), "row_id")
     assert rows.prediction_0.to_numpy() == pytest.approx(rows.overall.mean())
@@ -225,7 +245,7 @@ def test_an_uncut_forest_gives_its_own_probabilities(spark, small, out):
     examples = examples.withColumn("y", (F.col("overall") < 4).cast("double"))
     forest = trees.fit_forest(examples, "y", max_depth=4, n_trees=12)
     trees.save_trees(forest, out)
-    scored = trees.predict_at_depths(forest, trees.read_nodes(spark, out), examples, [1, 4])
+    scored = trees.predict_at_depths(out, examples, [1, 4])
     rows = by_key(trees.predict(forest, scored, "own"), "row_id")
     assert rows.prediction_4.to_numpy() == pytest.approx(rows.own)
     assert brute_force.rmse(rows.y, rows.prediction_4) < brute_force.rmse(rows.y, rows.prediction_1)
@@ -246,7 +266,7 @@ def word_vectors(spark, word_table):
 
 
 @pytest.mark.parametrize("words_per_tile", [1_000, 9])
-def test_nearest_words_are_exact_in_any_tiling(word_table, word_vectors, monkeypatch, words_per_tile):
+def test_nearest_words_in_any_tiling(word_table, word_vectors, monkeypatch, words_per_tile):
     monkeypatch.setattr(embeddings, "WORDS_PER_TILE", words_per_tile)
     unit = {word: np.array(vector) / np.linalg.norm(vector) for word, vector in word_table.items()}
     found = dict(embeddings.nearest_words(word_vectors, k=3).collect())

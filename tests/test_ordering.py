@@ -43,7 +43,7 @@ def test_exact_quantiles_of_hard_distributions(spark):
 def test_order_statistics_keep_every_bit_of_an_integer(spark):
     values = sorted([-(2**63), 2**63 - 1, 0, *[2**62 + step for step in range(50)]])
     frame = small_frame(spark, [[value] for value in values], "x bigint")
-    (found,) = order_statistics(frame, [F.col("x")], lambda n: [F.lit(0), F.lit(20), n - 1, n])
+    (found,) = order_statistics(frame, [F.col("x")], lambda n: [0, 20, n - 1, n])
     assert found.count == 53
     assert found.at == {place: values[place] for place in (0, 20, 52)}
 
@@ -97,7 +97,8 @@ def test_classifier_summary_matches_counting_pairs(spark):
     chance = np.random.default_rng(3)
     rows = pd.DataFrame({"g": chance.choice(["a", "a", "a", "b", "c"], 3_000)})
     rows["p"] = np.where(chance.random(3_000) < 1 / 3, 0.5, chance.random(3_000).round(3))
-    rows["y"] = (chance.random(3_000) < np.where(rows.g == "b", 1 - rows.p, rows.p)) & (rows.g != "c")
+    risk = np.select([rows.g == "a", rows.g == "b"], [rows.p, 1 - rows.p], default=0)
+    rows["y"] = chance.random(3_000) < risk
     frame = small_frame(spark, rows.itertuples(index=False), "g string, p double, y boolean")
     counts = metrics.score_counts(frame, F.col("y"), "p", ["g"])
 
@@ -128,7 +129,8 @@ def test_roc_curve_drops_only_points_between_equal_steps(spark):
 
 def test_a_probability_on_an_edge_is_calibrated_in_the_lower_bin(spark):
     rows = [(0.0, False), (1 / 3, True), (math.nextafter(2 / 3, 1), True), (1.0, True)]
-    curve = metrics.calibration_curve(small_frame(spark, rows, "p double, y boolean"), F.col("y"), "p")
+    frame = small_frame(spark, rows, "p double, y boolean")
+    curve = metrics.calibration_curve(frame, F.col("y"), "p")
     assert [row[:3] for row in sorted(curve.collect())] == [(0, 2, 0.5), (2, 2, 1.0)]
 
 
@@ -165,7 +167,11 @@ def test_a_drawn_row_keeps_its_side_when_others_come_and_go(spark):
 
 @pytest.mark.parametrize("sizes", [(1_000, 101), (2, 1), (4, 0)])
 def test_stratified_folds_are_runs_in_key_order(spark, sizes):
-    rows = [(place**2 * 2 + y, float(y), 3 * place // m) for y, m in enumerate(sizes) for place in range(m)]
+    rows = [
+        (place**2 * 2 + y, float(y), 3 * place // m)
+        for y, m in enumerate(sizes)
+        for place in range(m)
+    ]
     frame = small_frame(spark, rows[::-1], "id bigint, y double, expected int")
     fold = splits.stratified_folds(frame, "id", "y", [0.0, 1.0])
     assert members(frame, fold == F.col("expected")) == {row[0] for row in rows}

@@ -43,7 +43,8 @@ def test_further_account_columns_are_let_through_and_found_by_type(spark, small,
     more = {"cards.open": (F.col("row_id") % 2).cast("tinyint"), "tier": F.lit("gold")}
     read_table(spark, small, "credit_accounts").withColumns(more).write.parquet(*inputs.values())
 
-    report = {row.column_name: row for row in jobs.credit_accounts_load(spark, inputs, out).collect()}
+    columns = jobs.credit_accounts_load(spark, inputs, out).collect()
+    report = {row.column_name: row for row in columns}
     assert (report["cards.open"].n_distinct, report["tier"].kind) == (2, "text")
     stored = spark.read.parquet(f"{out}/clean_credit_accounts")
     assert stored.columns[-2:] == list(more) and stored.where(F.isnan("bad_balance")).isEmpty()

@@ -56,7 +56,9 @@ def crash_once(monkeypatch, at_batch, after_writing):
 
 
 @pytest.mark.parametrize(("job", "table", "statement"), [*UPSERTING, INGESTING])
-def test_a_stream_takes_up_where_it_left_off(spark, inbox, deliver, out, configure, job, table, statement):
+def test_a_stream_takes_up_where_it_left_off(
+    spark, inbox, deliver, out, configure, job, table, statement
+):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     deliver(table, 0)
     assert_matches_sql(job(spark, inbox, out), statement, inbox)
