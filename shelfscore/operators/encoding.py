@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ NUMBER, ORDINAL, INDICATOR = "number", "ordinal", "indicator"
 # or free text, and fitting stops instead of leaving any of them out.
 MAX_LEVELS = 10_000
 
+CONSTANT_POSITION = -1
+
 _NULL_LEVEL_NAME = "nan"
 
 LevelCounts = Mapping[str | None, int]
@@ -78,14 +81,38 @@ class Layout:
         """The name of each position."""
         return [feature.name for feature in self.features]
 
-    @cached_property
-    def columns(self) -> tuple[Column, ...]:
+    def columns(self) -> list[Column]:
         """One expression per position."""
-        return tuple(feature.column() for feature in self.features)
+        return [feature.column() for feature in self.features]
 
     def vector(self) -> Column:
-        """All positions as one ``array<double>``."""
-        return F.array(*self.columns)
+        """All positions as one ``array<double>``, with one lookup for each run of indicators."""
+        parts = []
+        for source, run in groupby(self.features, lambda f: f.kind == INDICATOR and f.source):
+            if source is False:
+                parts.append(F.array(*[feature.column() for feature in run]))
+            else:
+                levels = [feature.levels[0] for feature in run]
+                parts.append(one_hot(level_number(source, levels) - 1, len(levels)))
+        return F.concat(F.array(), *parts).cast("array<double>")
+
+    def stack(self, frame: DataFrame, *keep: Column | str) -> DataFrame:
+        """One row of ``position`` and ``value`` per feature, without the indicators that are 0.
+
+        Every row also has a 1 at ``CONSTANT_POSITION``, so that an aggregation can count the rows.
+        """
+        pairs = [(F.lit(CONSTANT_POSITION), F.lit(1.0))]
+        pairs += [(F.lit(at), self.features[at].column()) for at in self.single_positions]
+        for positions, level in self.families:
+            pairs.append((F.get(constant_array(positions, "array<int>"), level - 1), F.lit(1.0)))
+        structs = [F.struct(at.alias("position"), value.alias("value")) for at, value in pairs]
+        entries = frame.select(*keep, F.inline(F.array(*structs)))
+        return entries.where(F.col("position").isNotNull())
+
+    @property
+    def single_positions(self) -> list[int]:
+        """The positions of the features that are not indicators."""
+        return [at for at, feature in enumerate(self.features) if feature.kind != INDICATOR]
 
     @cached_property
     def families(self) -> list[Family]:
@@ -198,7 +225,6 @@ def by_frequency(counts: LevelCounts) -> list[str]:
 
 
 def one_hot(index: Column, width: int) -> Column:
-    """An ``array<double>`` of ``width`` zeros with a 1 at ``index``."""
-    zero = F.lit(0.0)
-    before, after = F.array_repeat(zero, index), F.array_repeat(zero, width - 1 - index)
-    return F.concat(before, F.array(F.lit(1.0)), after)
+    """An ``array<double>`` of ``width`` zeros with a 1 at ``index``, or with none for -1."""
+    strip = constant_array([0.0] * (width - 1) + [1.0] + [0.0] * width, "array<double>")
+    return F.slice(strip, width - index, width)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfscore.errors import ConvergenceError
 from shelfscore.functions.numbers import constant_array, logistic, total
-from shelfscore.operators.columns import stack
 from shelfscore.operators.design import Design
-from shelfscore.operators.encoding import INDICATOR, Layout
+from shelfscore.operators.encoding import CONSTANT_POSITION, Layout
 from shelfscore.operators.weights import (
     CLASSES,
     balanced_weights,
@@ -53,9 +52,8 @@ class LinearModel:
         It is null where a feature is missing and has no fill value.
         """
         terms = [F.lit(self.intercept)]
-        for feature, coefficient in zip(self.layout.features, self.coefficients):
-            if feature.kind != INDICATOR:
-                terms.append(feature.column() * coefficient)
+        for at in self.layout.single_positions:
+            terms.append(self.layout.features[at].column() * self.coefficients[at])
         for positions, level in self.layout.families:
             by_level = [0.0, *[self.coefficients[at] for at in positions]]
             terms.append(F.get(constant_array(by_level, "array<double>"), level))
@@ -68,7 +66,7 @@ class LinearModel:
     def terms(self) -> list[tuple[int, str, float]]:
         """The position, name and coefficient of each term; the intercept has position -1."""
         features = zip(range(len(self.layout)), self.layout.names, self.coefficients)
-        return [(-1, "intercept", self.intercept), *features]
+        return [(CONSTANT_POSITION, "intercept", self.intercept), *features]
 
     def to_document(self) -> dict:
         """The model with its levels and fill values, in a form that JSON can hold."""
@@ -132,33 +130,29 @@ def verified_objective(
 
     A solver can also end early because a line search failed, which only the gradient reveals.
     """
-    odds, outcome, weight, value = (F.col(name) for name in ("odds", label, "weight", "value"))
+    odds, outcome, weight, value = (F.col(name) for name in ("_odds", label, "_weight", "value"))
     chance = logistic(odds)
     loss = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))) - outcome * odds
-    rows = frame.select(
-        F.array(F.lit(1.0), *model.layout.columns).alias("terms"),
-        model.response().alias("odds"),
-        row_weight(label, weights).alias("weight"),
-        label,
-    ).select(
-        "terms",
-        (weight * loss).alias("loss"),
-        (weight * (chance - outcome)).alias("slope"),
-        (weight * chance * (1 - chance)).alias("bend"),
-    )
+    rows = frame.withColumns({"_odds": model.response(), "_weight": row_weight(label, weights)})
+    per_row = {
+        "_loss": weight * loss,
+        "_slope": weight * (chance - outcome),
+        "_bend": weight * chance * (1 - chance),
+    }
     sums = (
-        stack(rows, F.col("terms"), "loss", "slope", "bend")
+        model.layout.stack(rows.withColumns(per_row), *per_row)
         .groupBy("position")
-        .agg(F.sum("loss"), F.sum(F.col("slope") * value), F.sum(F.col("bend") * value * value))
+        .agg(F.sum("_loss"), F.sum(F.col("_slope") * value), F.sum(F.col("_bend") * value * value))
     )
-    (_, losses, *free), *penalised = sorted(sums.collect())
-    objective = losses + penalty / 2 * math.fsum(c * c for c in model.coefficients)
-    derivatives = [free] + [
-        (slope + penalty * coefficient, bend + penalty)
-        for (_, _, slope, bend), coefficient in zip(penalised, model.coefficients)
-    ]
-    if any(slope**2 > 2 * bend * _GREATEST_GAIN_LEFT * objective for slope, bend in derivatives):
-        raise ConvergenceError("the logistic fit stopped short of its optimum")
+    by_position = {position: parts for position, *parts in sums.collect()}
+    squares = math.fsum(coefficient**2 for coefficient in model.coefficients)
+    objective = by_position[CONSTANT_POSITION][0] + penalty / 2 * squares
+    for position, _, coefficient in model.terms():
+        _, slope, bend = by_position.get(position, (0.0, 0.0, 0.0))
+        ridge = 0.0 if position == CONSTANT_POSITION else penalty
+        slope, bend = slope + ridge * coefficient, bend + ridge
+        if slope**2 > 2 * bend * _GREATEST_GAIN_LEFT * objective:
+            raise ConvergenceError("the logistic fit stopped short of its optimum")
     return objective
 
 

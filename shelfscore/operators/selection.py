@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.operators.columns import stack
+from shelfscore.operators.encoding import CONSTANT_POSITION, Layout
 from shelfscore.operators.ordering import number_rows
 from shelfscore.operators.profile import with_bins
 from shelfscore.operators.weights import CLASSES
@@ -29,16 +30,23 @@ class ChiSquared(NamedTuple):
     p_value: float | None = None
 
 
-def binned_information(
-    frame: DataFrame, features: Sequence[Column], label: str, bins: int = 10
-) -> list[float]:
+class _Totals(NamedTuple):
+    """A feature's least amount, and for each class the rows seen and the sum of their amounts."""
+
+    least: float = 0.0
+    rows: Sequence[int] = (0, 0)
+    amounts: Sequence[float] = (0.0, 0.0)
+
+
+def binned_information(frame: DataFrame, layout: Layout, label: str, bins: int = 10) -> list[float]:
     """The mutual information, in nats, of the label with each feature cut in equal-width bins."""
-    cells = with_bins(stack(frame, features, label), bins).groupBy("position", "bin", label).count()
+    cells = with_bins(layout.stack(frame, label), bins).groupBy("position", "bin", label).count()
     tables = defaultdict(dict)
     # There is at most one row for each feature, bin and class.
     for position, bin_number, value, n in cells.collect():
         tables[position][bin_number, value] = n
-    return [_information(tables[position]) for position in range(len(features))]
+    sizes = {value: n for (_, value), n in tables[CONSTANT_POSITION].items()}
+    return [_information(tables[position], sizes) for position in range(len(layout))]
 
 
 def best_positions(scores: Sequence[float | None], k: int = 10) -> list[int]:
@@ -49,32 +57,32 @@ def best_positions(scores: Sequence[float | None], k: int = 10) -> list[int]:
     return sorted(position for _, position in ranked[::-1][:k])
 
 
-def chi2_scores(frame: DataFrame, features: Sequence[Column], label: str) -> list[ChiSquared]:
+def chi2_scores(frame: DataFrame, layout: Layout, label: str) -> list[ChiSquared]:
     """Test whether each feature's total is shared between the classes as the rows are.
 
     The values are taken as counts, not as categories. So a feature with a negative value or a
     total of 0 has no score, and neither has any if a class is absent.
     """
-    weighted = stack(frame, features, label).withColumns(
-        {f"rows_{value:g}": (F.col(label) == value).cast("bigint") for value in CLASSES}
-    )
-    return _test_totals(weighted, F.col("value"), len(features))
+    rows = [(F.col(label) == value).cast("int") for value in CLASSES]
+    totals = _class_totals(layout.stack(frame, label), F.col("value"), rows)
+    sizes = totals[CONSTANT_POSITION].rows
+    return [_chi_squared(totals[position], sizes) for position in range(len(layout))]
 
 
-def chi2_scores_of_ranks(
-    frame: DataFrame, features: Sequence[Column], label: str
-) -> list[ChiSquared]:
+def chi2_scores_of_ranks(frame: DataFrame, layout: Layout, label: str) -> list[ChiSquared]:
     """As ``chi2_scores``, after replacing each value by its rank among the distinct values.
 
     The ranks are never joined back to the rows: class counts per distinct value are enough.
     """
     counts = (
-        stack(frame, features, label)
+        stack(frame, layout.vector(), label)
         .groupBy("position", "value")
         .agg(*[F.count_if(F.col(label) == value).alias(f"rows_{value:g}") for value in CLASSES])
     )
     ranked = number_rows(counts, ["value"], "rank", per_position=True)
-    return _test_totals(ranked, F.col("rank").cast("double"), len(features))
+    rows = [F.col(f"rows_{value:g}") for value in CLASSES]
+    totals = _class_totals(ranked, F.col("rank").cast("double"), rows)
+    return [_chi_squared(totals[at], totals[at].rows) for at in range(len(layout))]
 
 
 def least_significant_first(
@@ -89,33 +97,37 @@ def least_significant_first(
     return sorted(zip(names, scores), key=place)
 
 
-def _information(table: Mapping[tuple, int]) -> float:
-    n_rows = sum(table.values())
-    in_bin, in_class = Counter(), Counter()
-    for (bin_number, value), n in table.items():
+def _information(table: Mapping[tuple, int], sizes: Mapping[float, int]) -> float:
+    """Score counts by bin and class. The rows that they leave out, the zeros, are one more bin."""
+    cells, in_bin = Counter(table), Counter()
+    for value, size in sizes.items():
+        cells[None, value] = size - sum(n for (_, own), n in table.items() if own == value)
+    for (bin_number, _), n in cells.items():
         in_bin[bin_number] += n
-        in_class[value] += n
+    n_rows = sum(sizes.values())
     nats = math.fsum(
-        n / n_rows * math.log(n * n_rows / (in_bin[bin_number] * in_class[value]))
-        for (bin_number, value), n in table.items()
+        n / n_rows * math.log(n * n_rows / (in_bin[bin_number] * sizes[value]))
+        for (bin_number, value), n in cells.items()
+        if n
     )
     return round(max(0.0, nats), _INFORMATION_DECIMALS)
 
 
-def _test_totals(weighted: DataFrame, amount: Column, width: int) -> list[ChiSquared]:
-    """Run the test on stacked rows that each stand for ``rows_0`` and ``rows_1`` rows."""
-    rows = [F.col(f"rows_{value:g}") for value in CLASSES]
-    per_feature = weighted.groupBy("position").agg(
+def _class_totals(stacked: DataFrame, amount: Column, rows: Sequence[Column]) -> dict[int, _Totals]:
+    """Add up stacked amounts, each of which stands for so many ``rows`` of each class."""
+    per_feature = stacked.groupBy("position").agg(
         F.min(amount),
         F.array(*[F.sum(n) for n in rows]),
         F.array(*[F.sum(amount * n) for n in rows]),
     )
-    scores = [ChiSquared()] * width
-    for position, least, sizes, observed in per_feature.collect():
-        if least >= 0 and all(sizes) and sum(observed) > 0:
-            expected = [sum(observed) * size / sum(sizes) for size in sizes]
-            chi2 = sum((seen - due) ** 2 / due for seen, due in zip(observed, expected))
-            chi2 = chi2 if chi2 >= _LEAST_CHI2 else 0.0
-            tail = math.erfc(math.sqrt(chi2 / 2))
-            scores[position] = ChiSquared(chi2, tail if tail >= _LEAST_P_VALUE else 0.0)
-    return scores
+    return defaultdict(_Totals, {at: _Totals(*sums) for at, *sums in per_feature.collect()})
+
+
+def _chi_squared(totals: _Totals, sizes: Sequence[int]) -> ChiSquared:
+    if totals.least < 0 or not all(sizes) or sum(totals.amounts) == 0:
+        return ChiSquared()
+    expected = [sum(totals.amounts) * size / sum(sizes) for size in sizes]
+    chi2 = sum((seen - due) ** 2 / due for seen, due in zip(totals.amounts, expected))
+    chi2 = chi2 if chi2 >= _LEAST_CHI2 else 0.0
+    tail = math.erfc(math.sqrt(chi2 / 2))
+    return ChiSquared(chi2, tail if tail >= _LEAST_P_VALUE else 0.0)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.session import cached
+from shelfscore.sources.files import scratch_folder
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 
@@ -90,19 +91,9 @@ def predict(model: TreeModel, examples: DataFrame, name: str) -> DataFrame:
     return scored.withColumnRenamed("_prediction", name).drop("_vector")
 
 
-def save_trees(model: TreeModel, path: str) -> None:
-    """Store a model in the format of Spark ML, in place of an earlier one."""
-    model.write().overwrite().save(path)
-
-
-def load_regression_tree(path: str) -> DecisionTreeRegressionModel:
-    """Load a stored regression tree."""
-    return DecisionTreeRegressionModel.load(path)
-
-
-def tree_rules(spark: SparkSession, path: str) -> list[Node]:
-    """The nodes of a stored tree, in the order of their ids."""
-    nodes = list(_stored_nodes(spark, path).itertuples())
+def tree_rules(spark: SparkSession, model: DecisionTreeRegressionModel) -> list[Node]:
+    """The nodes of a tree, in the order of their ids."""
+    nodes = list(_node_table(spark, model).itertuples())
 
     def walk(index: int, node_id: int) -> Iterator[Node]:
         node = nodes[index]
@@ -116,15 +107,15 @@ def tree_rules(spark: SparkSession, path: str) -> list[Node]:
     return sorted(walk(0, 1))
 
 
-def predict_at_depths(path: str, examples: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """Add ``prediction_<depth>``: what a stored model predicts when cut off at that depth.
+def predict_at_depths(model: TreeModel, examples: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Add ``prediction_<depth>``: what the model predicts when cut off at that depth.
 
     Spark ML can only predict from leaves, so a batch of rows walks down all trees here in NumPy.
     """
-    stored = _stored_nodes(examples.sparkSession, path)
-    roots = np.flatnonzero(stored.id == 0)
+    nodes = _node_table(examples.sparkSession, model)
+    roots = np.flatnonzero(nodes.id == 0)
     feature, threshold, left, right, prediction = (
-        stored[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
+        nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
     )
     names = {depth: f"prediction_{depth}" for depth in sorted(depths)}
 
@@ -142,28 +133,31 @@ def predict_at_depths(path: str, examples: DataFrame, depths: Sequence[int]) ->
     return examples.withColumn("_cuts", by_depth("features")).select(*examples.columns, "_cuts.*")
 
 
-def _stored_nodes(spark: SparkSession, path: str) -> pd.DataFrame:
-    """All nodes of a stored model. ``left`` and ``right`` are row numbers, a leaf's its own.
+def _node_table(spark: SparkSession, model: TreeModel) -> pd.DataFrame:
+    """All nodes of a model. ``left`` and ``right`` are row numbers, and a leaf has its own.
 
-    Their number is bounded by the depth limit and the number of trees, not by the data.
+    Their number is bounded by the depth limit and the number of trees, not by the data. PySpark
+    shows the nodes only in a saved model.
     """
-    stored = spark.read.parquet(f"{path}/data")
-    if "nodeData" in stored.columns:
-        stored = stored.select("treeID", "nodeData.*")
-    else:
-        stored = stored.withColumn("treeID", F.lit(0))
-    table = stored.select(
-        "treeID",
-        "id",
-        F.greatest("leftChild", "id").alias("left"),
-        F.greatest("rightChild", "id").alias("right"),
-        F.col("split.featureIndex").alias("feature"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.col("rawCount").alias("n_rows"),
-        "prediction",
-        "impurity",
-    )
-    nodes = table.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
+    with scratch_folder(spark) as folder:
+        model.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data")
+        if "nodeData" in saved.columns:
+            saved = saved.select("treeID", "nodeData.*")
+        else:
+            saved = saved.withColumn("treeID", F.lit(0))
+        table = saved.select(
+            "treeID",
+            "id",
+            F.greatest("leftChild", "id").alias("left"),
+            F.greatest("rightChild", "id").alias("right"),
+            F.col("split.featureIndex").alias("feature"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.col("rawCount").alias("n_rows"),
+            "prediction",
+            "impurity",
+        ).toArrow()
+    nodes = table.to_pandas().sort_values(["treeID", "id"], ignore_index=True)
     root = nodes.index - nodes.id
     return nodes.assign(left=nodes.left + root, right=nodes.right + root)
 

@@ -83,7 +83,7 @@ def review_rating_model(
     (test_rmse,), *_ = run_together(
         spark,
         tested.first,
-        lambda: trees.save_trees(model, results.path("review_rating_tree")),
+        lambda: results.write_model("review_rating_tree", model),
         lambda: results.write_document("review_rating_layout", layout.to_document()),
     )
     return scored.select(

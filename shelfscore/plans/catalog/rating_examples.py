@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,11 +36,17 @@ def read_sets(spark: SparkSession, inputs: Inputs, *names: str) -> dict[str, Dat
     return {name: read_table(spark, inputs, f"rating_{name}") for name in names}
 
 
+def labelled_union(sets: dict[str, DataFrame]) -> DataFrame:
+    """The examples of several sets, each with the name of its ``data_set``."""
+    labelled = [rows.withColumn("data_set", F.lit(name)) for name, rows in sets.items()]
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def checked_shape(sets: dict[str, DataFrame]) -> Shape:
     """Measure the sets, stopping unless there is something to train on and all widths agree."""
     width = F.coalesce(F.array_size("features"), F.lit(-1))
     found = (
-        _labelled_union(sets)
+        labelled_union(sets)
         .groupBy("data_set")
         .agg(F.count("*"), F.avg("overall"), F.min(width), F.max(width))
         .collect()
@@ -63,7 +69,7 @@ def is_validation(seed: int = SPLIT_SEED) -> Column:
 
 def rating_feature_means(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the training and test sets by the mean and variance of each feature."""
-    examples = _labelled_union(read_sets(spark, inputs, "train", "test"))
+    examples = labelled_union(read_sets(spark, inputs, "train", "test"))
     return vector_moments(examples, "features", ["data_set"])
 
 
@@ -77,11 +83,14 @@ def rating_feature_components(
     """
     results = ResultFolder.of(spark, inputs, result_dir)
     sets = read_sets(spark, inputs, "train", "test")
-    require_width(checked_shape(sets).width, k, "features")
+    shape = checked_shape(sets)
+    require_width(shape.width, k, "features")
+    if shape.n_rows["train"] < 2:
+        raise DataError("a covariance needs at least two training examples")
     model = fit_components(sets["train"], "features", k)
     moments, *_ = run_together(
         spark,
-        vector_moments(_labelled_union(sets), "features", ["data_set"]).collect,
+        vector_moments(labelled_union(sets), "features", ["data_set"]).collect,
         *[
             partial(results.write_table, f"rating_{name}_reduced", project(model, rows, "features"))
             for name, rows in sets.items()
@@ -122,8 +131,3 @@ def rating_random_split(
         partial(store, "validation", is_validation(seed)),
     )
     return fitting.unionByName(validation)
-
-
-def _labelled_union(sets: dict[str, DataFrame]) -> DataFrame:
-    first, *others = [rows.withColumn("data_set", F.lit(name)) for name, rows in sets.items()]
-    return first.unionByName(others[0]) if others else first

@@ -16,9 +16,10 @@ from shelfscore.plans.catalog.rating_examples import (
     SPLIT_SEED,
     checked_shape,
     is_validation,
+    labelled_union,
     read_sets,
 )
-from shelfscore.session import run_together, small_frame, spread
+from shelfscore.session import small_frame, spread
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -65,44 +66,40 @@ def rating_tree_depth_search(
     sets = read_sets(spark, inputs, "train", "test")
     n_train = checked_shape(sets).n_rows["train"]
     pool = sets["train"].where(~is_validation(SPLIT_SEED + 1)) if nested_split else sets["train"]
-    path = results.path("rating_search_tree")
-    trees.save_trees(_fit(pool.where(~is_validation()), n_train, max(depths)), path)
-
-    def errors(examples: DataFrame) -> tuple[int, dict[int, float]]:
-        by_depth = [rmse(F.col("overall"), F.col(f"prediction_{depth}")) for depth in depths]
-        scored = trees.predict_at_depths(path, examples, depths)
-        n_rows, *values = scored.agg(F.count("*"), *by_depth).first()
-        return n_rows, dict(zip(depths, values))
-
-    (n_valid, on_validation), (n_test, on_test) = run_together(
-        spark, lambda: errors(pool.where(is_validation())), lambda: errors(sets["test"])
-    )
-    if n_valid == 0:
+    model = _fit(pool.where(~is_validation()), n_train, max(depths))
+
+    unseen = labelled_union({"validation": pool.where(is_validation()), "test": sets["test"]})
+    by_depth = [rmse(F.col("overall"), F.col(f"prediction_{depth}")) for depth in depths]
+    scored = trees.predict_at_depths(model, unseen, depths).groupBy("data_set")
+    sizes, errors = {"test": 0}, {"test": dict.fromkeys(depths)}
+    for name, n_rows, *values in scored.agg(F.count("*"), *by_depth).collect():
+        sizes[name], errors[name] = n_rows, dict(zip(depths, values))
+    if "validation" not in sizes:
         raise DataError("there are too few examples to set any aside for validation")
+
+    on_validation = errors["validation"]
     best = min(depths, key=lambda depth: (on_validation[depth], depth))
+    counts = n_train, sizes["validation"], sizes["test"]
     record = small_frame(
         spark,
-        [(n_train, n_valid, n_test, best, on_test[best], *on_validation.values())],
+        [(*counts, best, errors["test"][best], *on_validation.values())],
         "n_train bigint, n_valid bigint, n_test bigint, best_depth int, test_rmse double, "
         + ", ".join(f"valid_rmse_depth_{depth} double" for depth in on_validation),
     )
     return results.write_record("task_8", record)
 
 
-def rating_tree_nodes(
-    spark: SparkSession, inputs: Inputs, result_dir: str | None = None, depth: int = TREE_DEPTH
-) -> DataFrame:
+def rating_tree_nodes(spark: SparkSession, inputs: Inputs, depth: int = TREE_DEPTH) -> DataFrame:
     """Export the rating tree as a table of rules that a person can read and audit.
 
     Node ``i`` sends rows whose feature is at most the threshold to node ``2i``, and the others to
     ``2i + 1``. Each node has the number, mean rating and variance of its training rows.
     """
-    path = ResultFolder.of(spark, inputs, result_dir).path("rating_rule_tree")
     sets = read_sets(spark, inputs, "train")
-    trees.save_trees(_fit(sets["train"], checked_shape(sets).n_rows["train"], depth), path)
+    model = _fit(sets["train"], checked_shape(sets).n_rows["train"], depth)
     return small_frame(
         spark,
-        trees.tree_rules(spark, path),
+        trees.tree_rules(spark, model),
         "node_id int, depth int, feature_index int, threshold double, n_rows bigint, "
         "prediction double, impurity double",
     )
@@ -115,9 +112,8 @@ def rating_tree_predictions(
     results = ResultFolder.of(spark, inputs, result_dir)
     sets = read_sets(spark, inputs, "train", "test")
     model = _fit(sets["train"], checked_shape(sets).n_rows["train"], depth)
-    trees.save_trees(model, results.path("rating_tree"))
+    stored = DecisionTreeRegressionModel.load(results.write_model("rating_tree", model))
 
-    stored = trees.load_regression_tree(results.path("rating_tree"))
     error = squared_error(F.col("overall"), F.col("prediction")).alias("squared_error")
     predictions = trees.predict(stored, sets["test"], "prediction")
     return results.write_table(

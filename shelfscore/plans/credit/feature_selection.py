@@ -25,13 +25,13 @@ N_SELECTED = 10
 
 def select_by_bins(accounts: DataFrame, layout: Layout, k: int = N_SELECTED) -> Layout:
     """Keep the ``k`` features with the most information about default, counted in ten bins."""
-    scores = selection.binned_information(accounts, layout.columns, LABEL)
+    scores = selection.binned_information(accounts, layout, LABEL)
     return layout.keep(selection.best_positions(scores, k))
 
 
 def select_by_neighbours(accounts: DataFrame, layout: Layout, k: int = N_SELECTED) -> Layout:
     """The same by the nearest-neighbour estimate, which a long tail cannot squeeze into one bin."""
-    estimates = neighbour_information(accounts, layout.columns, defaulted(), KEY)
+    estimates = neighbour_information(accounts, layout.columns(), defaulted(), KEY)
     return layout.keep(selection.best_positions([found.information for found in estimates], k))
 
 
@@ -44,7 +44,7 @@ def credit_mutual_information(
     """
     accounts = complete_accounts(read_accounts(spark, inputs))
     layout = all_column_layout(accounts)
-    scores = selection.binned_information(accounts, layout.columns, LABEL)
+    scores = selection.binned_information(accounts, layout, LABEL)
     best = selection.best_positions(scores, k)
     results = ResultFolder.of(spark, inputs, result_dir)
     store_model_table(results, "credit_selected_features", accounts, layout.keep(best))
@@ -74,7 +74,7 @@ def credit_chi2_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Test every non-negative encoded feature against default, taking its values as counts."""
     accounts = complete_accounts(read_accounts(spark, inputs))
     layout = all_column_layout(accounts)
-    scores = selection.chi2_scores(accounts, layout.columns, LABEL)
+    scores = selection.chi2_scores(accounts, layout, LABEL)
     return small_frame(
         spark,
         [(at, name, *scores[at]) for at, name in enumerate(layout.names)],
@@ -88,7 +88,7 @@ def credit_feature_significance(
     """Rank-encode the ten selected features and order them by p-value, least significant first."""
     accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
     layout = select_by_bins(accounts.rows, accounts.bracket_layout())
-    scores = selection.chi2_scores_of_ranks(accounts.rows, layout.columns, LABEL)
+    scores = selection.chi2_scores_of_ranks(accounts.rows, layout, LABEL)
     ordered = selection.least_significant_first(layout.names, scores)
     ranking = [
         {"feature": name, **score._asdict(), "place": place}

@@ -17,7 +17,7 @@ from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_a
 from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_record, repeated
 from shelfscore.plans.credit.features import all_column_layout, complete_accounts
 from shelfscore.plans.credit.samples import FOREST_HOLDOUT, N_FOLDS
-from shelfscore.session import run_together, small_frame, spread
+from shelfscore.session import checkpointed, run_together, small_frame, spread
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -36,7 +36,7 @@ def credit_forest_risk(
     """Fit a random forest on 80% of the complete accounts and evaluate it on the rest.
 
     ``label`` and ``prediction`` are histogram classes of the outcome: 1 for no default and 11 for
-    a default. Scoring a forest is dear, so the scores are stored as ``credit_forest_scores``.
+    a default.
     """
     results = ResultFolder.of(spark, inputs, result_dir)
     accounts = complete_accounts(read_accounts(spark, inputs))
@@ -56,9 +56,8 @@ def credit_forest_risk(
         layout.vector().alias("features"),
     )
     model = trees.fit_forest(examples.where(~F.col("is_test")), LABEL, depth)
-    scored = results.write_table(
-        "credit_forest_scores", trees.predict(model, examples, "probability").drop("features")
-    )
+    # Scoring a forest is dear, and the scores are needed for the measures and for the result.
+    scored = checkpointed(trees.predict(model, examples, "probability").drop("features"))
     record = holdout_record(scored, n_rows, len(layout))
     results.write_document("credit_forest_risk", record)
 
@@ -119,9 +118,7 @@ def credit_forest_cross_validation(
 
     def validate(fold: int) -> list[dict]:
         model = trees.fit_forest(examples.where(F.col("fold") != fold), LABEL, max(depths))
-        path = results.path(f"credit_forest_fold_{fold}")
-        trees.save_trees(model, path)
-        scored = trees.predict_at_depths(path, examples.where(F.col("fold") == fold), depths)
+        scored = trees.predict_at_depths(model, examples.where(F.col("fold") == fold), depths)
         n_test, n_defaults, *accuracies = scored.agg(
             F.count("*"),
             F.count_if(defaulted()),

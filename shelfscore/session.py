@@ -18,16 +18,15 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression makes wide feature vectors slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams never forget a key, so their state has to live on disk rather than on the heap.
+}
+# The streams never forget a key, so their state has to live on disk rather than on the heap.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,7 +44,10 @@ def build_session(
     builder = SparkSession.builder.appName("shelfscore")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _STATE_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,7 +71,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    # With column identities of its own, the copy can be joined back to what it was made from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

@@ -1,11 +1,16 @@
-"""Questions about paths, answered by whichever file system Spark would use for them."""
+"""Paths and folders, on whichever file system Spark would use for them."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from shelfscore.session import shared_folder
+
 _SUCCESS_MARKER = "_SUCCESS"
 
 # Writer options that ask for the marker even on a cluster that has turned it off.
@@ -41,6 +46,18 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it when the ``with`` block ends."""
+    folder = child(shared_folder(spark), f"shelfscore-scratch-{uuid.uuid4().hex}")
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def child(folder: str, name: str) -> str:
     """The path of ``name`` directly inside ``folder``; a name that could lead elsewhere fails."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):

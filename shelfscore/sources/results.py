@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +58,9 @@ class ResultFolder:
         self._writer(rows).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def read_table(self, name: str) -> DataFrame:
-        """A table that an earlier job stored."""
-        return self.spark.read.parquet(self.path(name))
-
     def write_record(self, name: str, record: DataFrame) -> DataFrame:
         """Store a one-row summary as a JSON object, null fields included, and return it."""
-        self._writer(record.coalesce(1)).json(self.path(name), ignoreNullFields=False)
+        self._writer(record).json(self.path(name), ignoreNullFields=False)
         return self.spark.read.json(self.path(name), record.schema, mode="FAILFAST")
 
     def write_document(self, name: str, document: Mapping) -> None:
@@ -75,6 +72,11 @@ class ResultFolder:
         """A stored record or document."""
         return json.loads(self.spark.read.text(self.path(name)).first().value)
 
+    def write_model(self, name: str, model: MLWritable) -> str:
+        """Store a model in the format of Spark ML and return the path to load it from."""
+        model.write().overwrite().save(self.path(name))
+        return self.path(name)
+
     def records(self, names: Iterable[str]) -> DataFrame:
         """One row for each named result: its ``name`` and, as ``record``, its JSON text."""
         texts = [

@@ -48,8 +48,12 @@ def test_a_salted_join_is_whole_and_balanced(spark, monkeypatch, how):
     assert rows.task.value_counts().max() < len(rows) / 5
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_values_travel_down_a_chain_but_not_into_a_closed_loop(spark, monkeypatch, broadcast_bytes):
+def test_values_travel_down_a_chain_but_not_into_a_closed_loop(
+    spark, configure, monkeypatch, broadcast_bytes, adaptive
+):
+    configure({"spark.sql.adaptive.enabled": adaptive})
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr("shelfscore.operators.propagation._STEPS_BETWEEN_MERGES", 3)
     links = [("n1", "a"), ("n1", "a"), ("n1", "b"), ("n1", "n2"), ("n1", "gone")]
@@ -137,16 +141,21 @@ def test_feature_scores_on_known_cases(spark):
     rows = zip([0.0, 0.0, 1.0, 1.0, 1.0, 0.0, 1.0, 1.0], [0.0] * 4 + [1.0] * 4)
     frame, x, y = small_frame(spark, rows, "x double, y double"), F.col("x"), F.col("y")
 
-    scores = selection.chi2_scores(frame, [x, x - 0.5, x * 0, x * 0 + 3], "y")
+    def score(measure, features, rows=frame):
+        derived = rows.select(y, *[value.alias(f"f{at}") for at, value in enumerate(features)])
+        return measure(derived, encoding.fit_layout_by_type(derived, ["y"]), "y")
+
+    scores = score(selection.chi2_scores, [x, x - 0.5, x * 0, x * 0 + 3])
     assert scores[0] == pytest.approx((0.2, 0.654720846))
     assert scores[1:] == [(None, None), (None, None), (0.0, 1.0)]
-    assert selection.chi2_scores_of_ranks(frame, [x * 8 + 2], "y") == scores[:1]
-    assert selection.chi2_scores(frame.where(y == 1), [x], "y") == [(None, None)]
+    assert score(selection.chi2_scores_of_ranks, [x * 8 + 2]) == scores[:1]
+    assert score(selection.chi2_scores, [x], frame.where(y == 1)) == [(None, None)]
     order = selection.least_significant_first("abcd", scores)
     assert [name for name, _ in order] == ["d", "a", "b", "c"]
 
-    information = selection.binned_information(frame, [y, x * 0, x, 1 - x], "y")
+    information = score(selection.binned_information, [y, x * 0, x, 1 - x])
     assert information[:2] == [round(math.log(2), 12), 0.0] and information[2] == information[3]
+    assert score(selection.binned_information, [x.cast("string")]) == information[2:]
     assert selection.best_positions(information, 2) == [0, 3]
     assert selection.best_positions([None, 0.0], 10) == [0, 1]
 
@@ -228,11 +237,10 @@ def test_a_fit_that_is_not_at_its_optimum_is_refused(labelled):
         linear.verified_objective(frame, linear.LinearModel(layout, (0.0,) * len(layout), 0.0), "y")
 
 
-def test_a_cut_tree_is_the_tree_grown_to_that_depth(spark, small, out):
+def test_a_cut_tree_is_the_tree_grown_to_that_depth(spark, small):
     examples = spark.read.parquet(f"{small}/rating_train.parquet")
     deep = trees.fit_regression_tree(examples, "overall", 6)
-    trees.save_trees(deep, out)
-    scored = trees.predict_at_depths(out, examples, [0, 2, 6])
+    scored = trees.predict_at_depths(deep, examples, [0, 2, 6])
     scored = trees.predict(trees.fit_regression_tree(examples, "overall", 2), scored, "shallow")
     rows = by_key(trees.predict(deep, scored, "deep"), "row_id")
     assert rows.prediction_0.to_numpy() == pytest.approx(rows.overall.mean())
@@ -240,12 +248,11 @@ def test_a_cut_tree_is_the_tree_grown_to_that_depth(spark, small, out):
     assert rows.prediction_6.to_numpy() == pytest.approx(rows.deep)
 
 
-def test_an_uncut_forest_gives_its_own_probabilities(spark, small, out):
+def test_an_uncut_forest_gives_its_own_probabilities(spark, small):
     examples = spark.read.parquet(f"{small}/rating_train.parquet")
     examples = examples.withColumn("y", (F.col("overall") < 4).cast("double"))
     forest = trees.fit_forest(examples, "y", max_depth=4, n_trees=12)
-    trees.save_trees(forest, out)
-    scored = trees.predict_at_depths(out, examples, [1, 4])
+    scored = trees.predict_at_depths(forest, examples, [1, 4])
     rows = by_key(trees.predict(forest, scored, "own"), "row_id")
     assert rows.prediction_4.to_numpy() == pytest.approx(rows.own)
     assert brute_force.rmse(rows.y, rows.prediction_4) < brute_force.rmse(rows.y, rows.prediction_1)
