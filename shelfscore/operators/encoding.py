@@ -88,8 +88,9 @@ class Layout:
     def vector(self) -> Column:
         """All positions as one ``array<double>``, with one lookup for each run of indicators."""
         parts = []
-        for source, run in groupby(self.features, lambda f: f.kind == INDICATOR and f.source):
-            if source is False:
+        runs = groupby(self.features, lambda f: f.source if f.kind == INDICATOR else None)
+        for source, run in runs:
+            if source is None:
                 parts.append(F.array(*[feature.column() for feature in run]))
             else:
                 levels = [feature.levels[0] for feature in run]

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscore.session import small_frame
+
 # A key with more rows than this is hot, and is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
 # Each key beyond the hottest thousand has under 0.1% of the rows, so it is joined in one piece.
@@ -15,7 +17,6 @@ MAX_HOT_KEYS = 1_000
 # The most that is ever sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
-_MAX_SLICES = 4_096
 _SAMPLED_ROWS_PER_SLICE = 200
 _ROW_OVERHEAD_BYTES = 48
 
@@ -49,20 +50,27 @@ def salted_join(
         raise ValueError(f"cannot salt a {how} join")
     if not hot and how == "inner":
         return facts.join(lookup, key)
-    slices = min(_MAX_SLICES, math.ceil(max(hot.values(), default=1) / ROWS_PER_SLICE))
-    is_hot = F.col(key).isin(list(hot)) if hot else F.lit(False)
-    content = F.hash(spread_by)
-    own_slice = (
-        F.when(F.col(key).isNull(), content).when(is_hot, F.pmod(content, slices)).otherwise(0)
-    )
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    return (
-        facts.withColumn("_slice", own_slice)
-        .join(lookup.withColumn("_slice", every_slice), [key, "_slice"], how)
-        .drop("_slice")
-    )
+    slices, content = F.col("_slices"), F.hash(spread_by)
+    own_slice = F.when(F.col(key).isNull(), content).otherwise(F.pmod(content, slices))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    dealt = _with_slices(facts, key, hot).withColumn("_slice", own_slice)
+    copied = _with_slices(lookup, key, hot).withColumn("_slice", every_slice)
+    return dealt.join(copied, [key, "_slice"], how).drop("_slice", "_slices")
 
 
 def fits_broadcast(n_rows: int, text_bytes: int) -> bool:
     """Whether a narrow table of that measured size may be sent to every executor."""
     return n_rows * _ROW_OVERHEAD_BYTES + text_bytes <= BROADCAST_BYTES
+
+
+def _with_slices(frame: DataFrame, key: str, hot: Mapping) -> DataFrame:
+    """Add the number of slices that each row's key is cut into."""
+    if not hot:
+        return frame.withColumn("_slices", F.lit(1))
+    # There are at most ``MAX_HOT_KEYS`` rows.
+    cuts = small_frame(
+        frame.sparkSession,
+        [(value, math.ceil(n_rows / ROWS_PER_SLICE)) for value, n_rows in hot.items()],
+        f"{key} {frame.schema[key].dataType.simpleString()}, _slices int",
+    )
+    return frame.join(F.broadcast(cuts), key, "left").fillna({"_slices": 1})

@@ -1,50 +1,59 @@
 """Logistic and least-squares models over a feature layout.
 
-Spark ML does the fitting. The result is kept as plain coefficients next to the layout, so a stored
-model can be read by a person, and scoring is one generated expression over the raw columns.
+A model is kept as plain coefficients next to its layout, so a stored one can be read by a person,
+and scoring is one generated expression over the raw columns.
+
+The penalty of the logistic model is on unscaled features. That leaves the quasi-Newton solver of
+Spark ML badly conditioned: it needs 40 passes or more, and one feature of very small scale makes it
+return a wrong model without notice. Newton's method does not depend on scale and needs about seven.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.errors import ConvergenceError
 from shelfscore.functions.numbers import constant_array, logistic, total
-from shelfscore.operators.design import Design
+from shelfscore.operators.derivatives import Derivatives, training_rows
 from shelfscore.operators.encoding import CONSTANT_POSITION, Layout
 from shelfscore.operators.weights import (
     CLASSES,
     balanced_weights,
     class_sizes,
     require_both_classes,
-    row_weight,
 )
-from shelfscore.session import cached, run_together, spread
+from shelfscore.session import spread
 
 BALANCED = "balanced"
 UNWEIGHTED = dict.fromkeys(CLASSES, 1.0)
 
-_TOLERANCE = 1e-6
-_MAX_ITERATIONS = 1_000
+# A fit has converged when the next step promises less than this. The bound is absolute, so that
+# a rare level is fitted as precisely in a large table as in a small one.
+_GAIN_LEFT = 1e-9
+_MAX_PASSES = 200
+# A relative rise of the objective, or a relative curvature, below these is rounding noise.
+_OBJECTIVE_NOISE = 1e-10
+_CURVATURE_NOISE = 1e-13
 _ROWS_PER_TASK = 10_000
-# At the optimum no single coefficient can lower the objective by more than this share of it.
-_GREATEST_GAIN_LEFT = 1e-7
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one coefficient for each feature, on the feature's own scale."""
+    """An intercept and one coefficient for each feature, on the feature's own scale.
+
+    ``objective`` is the sum that the fit minimised, at these very coefficients.
+    """
 
     layout: Layout
     coefficients: tuple[float, ...]
     intercept: float
+    objective: float
 
     def response(self) -> Column:
         """The prediction of a linear model or the log odds of a logistic one.
@@ -70,14 +79,18 @@ class LinearModel:
 
     def to_document(self) -> dict:
         """The model with its levels and fill values, in a form that JSON can hold."""
-        fitted = {"intercept": self.intercept, "coefficients": list(self.coefficients)}
-        return {**fitted, **self.layout.to_document()}
+        return {
+            "intercept": self.intercept,
+            "coefficients": list(self.coefficients),
+            "objective": self.objective,
+            **self.layout.to_document(),
+        }
 
     @classmethod
     def from_document(cls, document: Mapping) -> LinearModel:
         """The model that ``to_document`` described."""
-        layout = Layout.from_document(document)
-        return cls(layout, tuple(document["coefficients"]), document["intercept"])
+        layout, coefficients = Layout.from_document(document), tuple(document["coefficients"])
+        return cls(layout, coefficients, document["intercept"], document["objective"])
 
 
 def fit_logistic(
@@ -87,88 +100,75 @@ def fit_logistic(
     key: str,
     class_weight: Mapping[float, float] | str = UNWEIGHTED,
     penalty: float = 1.0,
-    max_iterations: int = _MAX_ITERATIONS,
+    max_passes: int = _MAX_PASSES,
 ) -> LinearModel:
     """Minimise the weighted sum of log losses plus ``penalty / 2`` times the squared coefficients.
 
     Features are not scaled for the penalty and the intercept is free. ``class_weight`` gives each
     class a weight, or is ``BALANCED``.
     """
-    design, sizes = run_together(
-        frame.sparkSession, lambda: Design.fit(frame, layout), lambda: class_sizes(frame, label)
-    )
+    sizes = class_sizes(frame, label)
     require_both_classes(sizes)
     weights = balanced_weights(sizes) if class_weight == BALANCED else class_weight
-    examples = spread(frame, key, sum(sizes.values()), _ROWS_PER_TASK).select(
-        design.vector().alias("features"),
-        F.col(label).alias("label"),
-        row_weight(label, weights).alias("weight"),
-    )
-    learner = LogisticRegression(
-        weightCol="weight",
-        # Spark ML minimises the mean loss, so the penalty shrinks by the total weight.
-        regParam=penalty / sum(weights[value] * sizes[value] for value in CLASSES),
-        standardization=False,
-        tol=_TOLERANCE,
-        maxIter=max_iterations,
-    )
-    with cached(examples):
-        fitted = learner.fit(examples)
-    if fitted.summary.totalIterations >= max_iterations:
-        raise ConvergenceError(f"the logistic fit did not converge in {max_iterations} iterations")
-    return _model(design, fitted)
-
-
-def verified_objective(
-    frame: DataFrame,
-    model: LinearModel,
-    label: str,
-    weights: Mapping[float, float] = UNWEIGHTED,
-    penalty: float = 1.0,
-) -> float:
-    """Measure the objective of ``fit_logistic`` at a model, and stop unless it is flat there.
+    ridge = np.array([0.0, *[penalty] * len(layout)])
 
-    A solver can also end early because a line search failed, which only the gradient reveals.
-    """
-    odds, outcome, weight, value = (F.col(name) for name in ("_odds", label, "_weight", "value"))
-    chance = logistic(odds)
-    loss = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))) - outcome * odds
-    rows = frame.withColumns({"_odds": model.response(), "_weight": row_weight(label, weights)})
-    per_row = {
-        "_loss": weight * loss,
-        "_slope": weight * (chance - outcome),
-        "_bend": weight * chance * (1 - chance),
-    }
-    sums = (
-        model.layout.stack(rows.withColumns(per_row), *per_row)
-        .groupBy("position")
-        .agg(F.sum("_loss"), F.sum(F.col("_slope") * value), F.sum(F.col("_bend") * value * value))
-    )
-    by_position = {position: parts for position, *parts in sums.collect()}
-    squares = math.fsum(coefficient**2 for coefficient in model.coefficients)
-    objective = by_position[CONSTANT_POSITION][0] + penalty / 2 * squares
-    for position, _, coefficient in model.terms():
-        _, slope, bend = by_position.get(position, (0.0, 0.0, 0.0))
-        ridge = 0.0 if position == CONSTANT_POSITION else penalty
-        slope, bend = slope + ridge * coefficient, bend + ridge
-        if slope**2 > 2 * bend * _GREATEST_GAIN_LEFT * objective:
-            raise ConvergenceError("the logistic fit stopped short of its optimum")
-    return objective
+    def log_loss(odds: np.ndarray, labels: np.ndarray) -> tuple:
+        weight, sign = np.where(labels == 1, weights[1], weights[0]), 1 - 2 * labels
+        losses = np.logaddexp(0, sign * odds)
+        miss = -np.expm1(-losses)
+        return weight * losses, weight * sign * miss, weight * miss * np.exp(-losses)
+
+    dealt = spread(frame, key, sum(sizes.values()), _ROWS_PER_TASK)
+    with training_rows(dealt, layout, label) as rows:
+
+        def objective(terms: np.ndarray) -> Derivatives:
+            value, gradient, hessian = rows.derivatives(terms, log_loss)
+            return Derivatives(
+                value + ridge @ terms**2 / 2, gradient + ridge * terms, hessian + np.diag(ridge)
+            )
+
+        start = np.zeros_like(ridge)
+        start[0] = math.log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
+        terms, least = _minimise(objective, start, max_passes)
+    return LinearModel(layout, tuple(terms[1:].tolist()), rows.intercept(terms), least)
 
 
 def fit_least_squares(frame: DataFrame, layout: Layout, label: str) -> LinearModel:
-    """Fit ``label`` by unpenalised least squares with an intercept.
+    """Minimise the sum of squared residuals. Of equally good models, one with small terms wins.
 
-    The normal equations take one pass. If features of different columns are collinear, Spark ML
-    solves the equations iteratively without reading the rows again, so a strict tolerance is cheap.
+    One pass gives the normal equations, and a second one the residuals of their solution.
     """
-    design = Design.fit(frame, layout)
-    examples = frame.select(design.vector().alias("features"), F.col(label).alias("label"))
-    return _model(design, LinearRegression(regParam=0.0, tol=1e-12, maxIter=10_000).fit(examples))
-
 
-def _model(design: Design, fitted: LogisticRegressionModel | LinearRegressionModel) -> LinearModel:
-    coefficients = design.coefficients(fitted.coefficients.toArray()).tolist()
-    if not all(map(math.isfinite, [*coefficients, fitted.intercept])):
-        raise ConvergenceError("the fit ended with coefficients that are not finite")
-    return LinearModel(design.layout, tuple(coefficients), fitted.intercept)
+    def squares(predicted: np.ndarray, labels: np.ndarray) -> tuple:
+        residuals = predicted - labels
+        return residuals**2, 2 * residuals, np.full_like(residuals, 2.0)
+
+    with training_rows(frame, layout, label) as rows:
+        terms = np.array([rows.mean_label, *[0.0] * len(layout)])
+        terms -= _newton_step(rows.derivatives(terms, squares))
+        least = float(rows.derivatives(terms, squares).value)
+    return LinearModel(layout, tuple(terms[1:].tolist()), rows.intercept(terms), least)
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], Derivatives], terms: np.ndarray, max_passes: int
+) -> tuple[np.ndarray, float]:
+    """Take Newton steps, halving any that overshoots, and return the optimum with its value."""
+    step, least = np.zeros_like(terms), math.inf
+    for _ in range(max_passes):
+        found = objective(terms - step)
+        if found.value > least * (1 + _OBJECTIVE_NOISE):
+            step /= 2
+            continue
+        terms, least, step = terms - step, float(found.value), _newton_step(found)
+        if found.gradient @ step / 2 <= _GAIN_LEFT:
+            return terms, least
+    raise ConvergenceError(f"the logistic fit did not converge in {max_passes} passes")
+
+
+def _newton_step(at: Derivatives) -> np.ndarray:
+    """Solve for the step with every term on one scale, leaving out what the rows do not decide."""
+    scale = np.sqrt(np.diag(at.hessian))
+    scale = np.where(scale > 0, scale, 1.0)
+    inverse = np.linalg.pinv(at.hessian / np.outer(scale, scale), _CURVATURE_NOISE, hermitian=True)
+    return inverse @ (at.gradient / scale) / scale

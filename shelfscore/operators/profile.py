@@ -22,6 +22,8 @@ from shelfscore.operators.quantiles import exact_quantiles
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _SKETCHES_PER_CORE = 4
+# A cluster that scales up on demand may have only a few cores when the plan is made.
+_SKETCHES_ALWAYS_ALLOWED = 4_000
 
 
 def null_count(column: str) -> Column:
@@ -47,7 +49,8 @@ def summarize(frame: DataFrame, measures: Sequence[str] = (), *more: Column) ->
 
 def for_sketching(frame: DataFrame) -> DataFrame:
     """Let each task read more input, so that the sketches to merge do not grow with the data."""
-    return frame.coalesce(_SKETCHES_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(_SKETCHES_ALWAYS_ALLOWED, _SKETCHES_PER_CORE * cores))
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -53,8 +53,7 @@ def credit_loss_coefficients(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the coefficients of the loss model with its mean squared residual."""
     accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
     model = fit_loss_model(accounts)
-    fitted = accounts.rows.select(LOSS, model.response().alias("prediction"))
-    (error,) = fitted.agg(mse(F.col(LOSS), F.col("prediction"))).first()
+    error = model.objective / accounts.n_rows
     return small_frame(
         spark,
         [(term, coefficient, accounts.n_rows, error) for _, term, coefficient in model.terms()],

@@ -12,15 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.operators.encoding import Layout
-from shelfscore.operators.linear import (
-    BALANCED,
-    UNWEIGHTED,
-    LinearModel,
-    fit_logistic,
-    verified_objective,
-)
+from shelfscore.operators.linear import BALANCED, UNWEIGHTED, LinearModel, fit_logistic
 from shelfscore.operators.metrics import calibration_curve, predicts_positive, roc_curve
-from shelfscore.operators.weights import balanced_weights, class_sizes
 from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_accounts
 from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_counts, holdout_record, repeated
 from shelfscore.plans.credit.feature_selection import select_by_bins, select_by_neighbours
@@ -152,20 +145,14 @@ def credit_risk_without_leakage(
 def credit_logistic_coefficients(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the coefficients of the default model with the objective that they reach."""
     accounts = FilledAccounts.of(read_accounts(spark, inputs))
-    model = fit_default_model(accounts)
-    objective = verified_objective(accounts.rows, model, LABEL)
-    return _coefficient_table(spark, model, accounts.n_rows, objective).drop("position")
+    return _coefficient_table(spark, fit_default_model(accounts), accounts.n_rows).drop("position")
 
 
 def credit_balanced_coefficients(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Publish the coefficients of the class-balanced model on all encoded columns."""
     accounts = complete_accounts(read_accounts(spark, inputs))
-    layout, sizes = run_together(
-        spark, lambda: all_column_layout(accounts), lambda: class_sizes(accounts, LABEL)
-    )
-    model = fit_logistic(accounts, layout, LABEL, KEY, BALANCED)
-    objective = verified_objective(accounts, model, LABEL, balanced_weights(sizes))
-    return _coefficient_table(spark, model, sum(sizes.values()), objective)
+    layout, n_rows = run_together(spark, lambda: all_column_layout(accounts), accounts.count)
+    return _coefficient_table(spark, fit_logistic(accounts, layout, LABEL, KEY, BALANCED), n_rows)
 
 
 def _default_scores(accounts: FilledAccounts) -> DataFrame:
@@ -197,11 +184,9 @@ def _with_decisions(scored: DataFrame, record: Mapping, *more: str) -> DataFrame
     return scored.select("*", prediction, *repeated(record, *ROC_AREAS, *more))
 
 
-def _coefficient_table(
-    spark: SparkSession, model: LinearModel, n_rows: int, objective: float
-) -> DataFrame:
+def _coefficient_table(spark: SparkSession, model: LinearModel, n_rows: int) -> DataFrame:
     return small_frame(
         spark,
-        [(*term, n_rows, objective) for term in model.terms()],
+        [(*term, n_rows, model.objective) for term in model.terms()],
         "position int, term string, coefficient double, n_rows bigint, objective double",
     )

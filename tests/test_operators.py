@@ -213,28 +213,47 @@ def test_logistic_fit_is_right_for_an_unseen_level(labelled):
     model = linear.fit_logistic(frame, layout, "y", "id")
     rows = by_key(frame.select("id", "y", layout.vector().alias("features")), "id")
     best = brute_force.logistic_optimum(np.stack(rows.features), rows.y)
-    assert [model.intercept, *model.coefficients] == pytest.approx(best, rel=1e-3)
+    assert [model.intercept, *model.coefficients] == pytest.approx(best, rel=1e-5)
     assert linear.LinearModel.from_document(json.loads(json.dumps(model.to_document()))) == model
 
 
-@pytest.mark.parametrize("varying", [["x", "level"], []])
-def test_constant_features_get_no_weight(labelled, varying):
-    frame = labelled[0].select("id", "y", *varying, F.lit(0.3).alias("c"), F.lit("t").alias("t"))
-    layout = encoding.fit_layout_by_type(frame, ["id", "y"])
-    weights = {0.0: 0.7, 1.0: 3.1}
+@pytest.mark.parametrize(
+    "x",
+    ["x * 1e-9", "x * 1e-15", "x / 1e4 + 1e9", "if(id = 5, 1e15, x)", "y * (x + 20)", "0.3d"],
+    ids=["small", "tiny", "offset", "outlier", "separating", "constant"],
+)
+def test_fits_do_not_depend_on_a_well_behaved_feature(labelled, x):
+    frame = labelled[0].withColumns({"x": F.expr(x), "one_level": F.lit("t")})
+    layout, weights = encoding.fit_layout_by_type(frame, ["id", "y"]), {0.0: 0.7, 1.0: 3.1}
     logistic = linear.fit_logistic(frame, layout, "y", "id", weights)
-    assert linear.verified_objective(frame, logistic, "y", weights) > 0
-    for model in (logistic, linear.fit_least_squares(frame, layout, "y")):
-        by_name = dict(zip(layout.names, model.coefficients))
-        assert (by_name["c"], by_name["t_t"]) == (0, 0)
+    straight = linear.fit_least_squares(frame, layout, "y")
+    fitted = {"f": layout.vector(), "chance": logistic.probability(), "line": straight.response()}
+    rows = by_key(frame.withColumns(fitted), "id")
+
+    features, row_weights = np.stack(rows.f) - rows.f[0], rows.y.map(weights).to_numpy()
+    best = brute_force.logistic_optimum(features, rows.y, row_weights)
+    least = brute_force.logistic_objective(best, features, rows.y, row_weights)
+    assert logistic.objective == pytest.approx(least, rel=1e-7)
+    assert np.abs(rows.chance - brute_force.probabilities(best, features)).max() < 1e-4
+    features /= np.abs(features).max(axis=0).clip(1e-300)
+    line = brute_force.with_intercept(features) @ brute_force.least_squares(features, rows.y)
+    assert np.abs(rows.line - line).max() < 1e-6
+
 
+def test_without_a_varying_feature_the_model_is_the_base_rate(labelled):
+    frame = labelled[0].select("id", "y", F.lit(0.3).alias("c"), F.lit("t").alias("t"))
+    model = linear.fit_logistic(frame, encoding.fit_layout_by_type(frame, ["id", "y"]), "y", "id")
+    rate, chance = frame.agg(F.avg("y"), F.avg(model.probability())).first()
+    assert (chance, *model.coefficients) == pytest.approx((rate, 0, 0))
 
-def test_a_fit_that_is_not_at_its_optimum_is_refused(labelled):
+
+def test_a_fit_stops_rather_than_return_a_wrong_model(labelled):
     frame, layout = labelled
     with pytest.raises(ConvergenceError):
-        linear.fit_logistic(frame, layout, "y", "id", max_iterations=2)
-    with pytest.raises(ConvergenceError):
-        linear.verified_objective(frame, linear.LinearModel(layout, (0.0,) * len(layout), 0.0), "y")
+        linear.fit_logistic(frame, layout, "y", "id", max_passes=2)
+    unfilled = encoding.Layout((encoding.number_feature("x"),))
+    with pytest.raises(DataError, match="x has a value in only"):
+        linear.fit_least_squares(frame.replace(0.0, None, "x"), unfilled, "y")
 
 
 def test_a_cut_tree_is_the_tree_grown_to_that_depth(spark, small):
