@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore import jobs
-from shelfscore.errors import ConvergenceError, DataError
+from shelfscore.errors import ConvergenceError
 from shelfscore.session import build_session
 from shelfscore.sources.review_export import EXPORT_TABLE, export_location
 from shelfscore.sources.schemas import DECLARED_COLUMNS
@@ -81,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     with build_session(arguments.master) as spark:
         try:
             run(spark, arguments)
-        except (DataError, ConvergenceError) as error:
+        except (ValueError, ConvergenceError) as error:
             print(f"{arguments.job} stopped: {error}", file=sys.stderr)
             return 1
     return 0

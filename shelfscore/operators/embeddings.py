@@ -110,16 +110,21 @@ def nearest_words(vectors: WordVectors, words: list[str] | None = None, k: int =
     candidates = vectors.table.select("word", "vector")
     queries = candidates if words is None else candidates.where(F.col("word").isin(words))
     n_queries = vectors.n_words if words is None else len(words)
-    query_tiles = max(1, math.ceil(n_queries / WORDS_PER_TILE))
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores, math.ceil(n_queries / _QUERIES_PER_STEP))
+    query_tiles = max(1, for_all_cores, math.ceil(n_queries / WORDS_PER_TILE))
     candidate_tiles = max(1, math.ceil(vectors.n_words / WORDS_PER_TILE))
 
     def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int):
-        return side.select(
+        copies = side.select(
             F.pmod(F.hash("word"), own_tiles).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))).alias(other),
             F.col("word").alias("word"),
             F.col("vector").alias("vector"),
-        ).groupBy("query_tile", "candidate_tile")
+        )
+        # A tile is little data but much work, so Spark must not merge many into one task.
+        pair = "query_tile", "candidate_tile"
+        return copies.repartition(own_tiles * other_tiles, *pair).groupBy(*pair)
 
     # A word is its own best match, so one more than k is kept until the word itself is left out.
     matches = (

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfscore.session import build_session
+from tests import built_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,11 @@ def medium(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables(small, tmp_path_factory):
+    return built_tables.build(tmp_path_factory.mktemp("built"), like=small)
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "results")

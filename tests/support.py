@@ -23,7 +23,7 @@ def write_table(folder, table, rows, like, part="part-0"):
     """Add a file of rows to a table; columns that a row does not give are null."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    schema = pq.read_schema(f"{like}/{table}.parquet")
+    schema = pq.ParquetDataset(f"{like}/{table}.parquet").schema
     pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{part}.parquet")
     return str(folder)
 

@@ -20,28 +20,28 @@ def examples(folder, name):
 
 
 @pytest.fixture(scope="module")
-def train(medium):
-    return examples(medium, "train")
+def train(tables):
+    return examples(tables, "train")
 
 
 @pytest.fixture(scope="module")
-def test(medium):
-    return examples(medium, "test")
+def test(tables):
+    return examples(tables, "test")
 
 
 @pytest.fixture(scope="module")
-def prepared(medium):
-    rows = read_pandas(medium, "prepared_products").sort_values("asin").reset_index(drop=True)
+def prepared(tables):
+    rows = read_pandas(tables, "prepared_products").sort_values("asin").reset_index(drop=True)
     return rows.assign(tokens=rows.title.str.lower().str.split(" "))
 
 
-def test_profile_report(spark, medium, tmp_path, out):
-    lines = run_sql(sql.REVIEW_CSV_LOAD, medium).to_pylist()
+def test_profile_report(spark, tables, tmp_path, out):
+    lines = run_sql(sql.REVIEW_CSV_LOAD, tables).to_pylist()
     accepted = [line for line in lines if not line["rejected_line"]]
-    folder = write_table(tmp_path / "exported", "reviews", accepted, medium)
+    folder = write_table(tmp_path / "exported", "reviews", accepted, tables)
     profiles = run_sql(sql.REVIEWER_PROFILES, folder).to_pandas().drop(columns="reviewer_id")
 
-    rows = jobs.reviewer_profile_report(spark, medium, out).collect()
+    rows = jobs.reviewer_profile_report(spark, tables, out).collect()
     saved = saved_record(out, "task_0")
     assert {row.measure: list(row)[1:] for row in rows} == {
         measure: list(statistics.values()) for measure, statistics in saved.items()
@@ -57,12 +57,12 @@ def test_profile_report(spark, medium, tmp_path, out):
             assert values[place - slack] <= saved[measure][name] <= values[place + slack]
 
 
-def test_imputation(spark, medium, out):
-    products = read_pandas(medium, "products").sort_values("asin").reset_index(drop=True)
+def test_imputation(spark, tables, out):
+    products = read_pandas(tables, "products").sort_values("asin").reset_index(drop=True)
     known, missing = np.sort(products.price.dropna()), products.price.isna()
     middle, slack = math.ceil(len(known) / 2) - 1, math.ceil(len(known) / 1000)
 
-    result = by_key(jobs.products_imputed(spark, medium), "asin")
+    result = by_key(jobs.products_imputed(spark, tables), "asin")
     (median,) = set(result.medianImputedPrice[missing])
     assert median in known[middle - slack : middle + slack + 1]
     assert list(result.medianImputedPrice) == list(products.price.fillna(median))
@@ -75,7 +75,7 @@ def test_imputation(spark, medium, out):
         expected[f"variance_{name}"] = result[name].var()
         expected[f"numNulls_{name}"] = 0
     expected["numUnknowns_unknownImputedTitle"] = (result.unknownImputedTitle == "unknown").sum()
-    report = jobs.product_imputation_report(spark, medium, out).first().asDict()
+    report = jobs.product_imputation_report(spark, tables, out).first().asDict()
     assert report == pytest.approx(expected) and report == saved_record(out, "task_4")
 
 
@@ -92,25 +92,25 @@ def test_without_any_price_the_saved_record_keeps_its_null_fields(spark, small,
     assert record["numUnknowns_unknownImputedTitle"] == 2
 
 
-def test_reach_of_each_category(spark, medium):
+def test_reach_of_each_category(spark, tables):
     exact = run_sql(
         """SELECT categories[1][1] AS category, count(*) AS n_reviews,
                   count(DISTINCT reviewer_id) AS n_reviewers, count(DISTINCT asin) AS n_products
            FROM reviews JOIN products USING (asin) WHERE category <> '' GROUP BY 1 ORDER BY 1""",
-        medium,
+        tables,
     ).to_pandas()
-    result = by_key(jobs.reviewer_reach_approx(spark, medium), "category")
+    result = by_key(jobs.reviewer_reach_approx(spark, tables), "category")
     assert result.drop(columns="n_reviewers").equals(exact.drop(columns="n_reviewers"))
     assert result.n_reviewers.to_numpy() == pytest.approx(exact.n_reviewers, rel=0.03, abs=1)
 
 
-def test_category_components(spark, medium, prepared, out):
+def test_category_components(spark, tables, prepared, out):
     counts = Counter(prepared.category)
     order = sorted(counts, key=lambda category: (-counts[category], category))
     index = prepared.category.map(order.index).to_numpy()
     one_hot = np.eye(len(order))[index]
 
-    result = by_key(jobs.category_vectors(spark, medium), "asin")
+    result = by_key(jobs.category_vectors(spark, tables), "asin")
     projected = np.stack(result.categoryPCA)
     assert list(result.categoryIndex) == list(index)
     assert (np.stack(result.categoryOneHot) == one_hot).all()
@@ -120,7 +120,7 @@ def test_category_components(spark, medium, prepared, out):
     assert axes.T @ axes == pytest.approx(np.eye(15), abs=1e-9)
     assert covariance @ axes == pytest.approx(axes * np.linalg.eigvalsh(covariance)[:-16:-1])
 
-    report = jobs.category_pca_report(spark, medium, out).first()
+    report = jobs.category_pca_report(spark, tables, out).first()
     assert report.count_total == len(prepared)
     assert report.meanVector_categoryOneHot == pytest.approx(one_hot.mean(axis=0))
     assert report.meanVector_categoryPCA == pytest.approx(projected.mean(axis=0))
@@ -137,8 +137,8 @@ def test_category_components_need_enough_categories(spark, small, tmp_path, cate
         jobs.category_pca_report(spark, write_table(tmp_path, "prepared_products", rows, small))
 
 
-def test_feature_components(spark, medium, train, test, out):
-    result = by_key(jobs.rating_feature_components(spark, medium, out), "component")
+def test_feature_components(spark, tables, train, test, out):
+    result = by_key(jobs.rating_feature_components(spark, tables, out), "component")
     axes, covariance = np.stack(result.axis).T, np.cov(train[0].T)
     variances, expected_axes = np.linalg.eigh(covariance)
 
@@ -153,8 +153,8 @@ def test_feature_components(spark, medium, train, test, out):
         assert result[f"{name}_mean"].to_numpy() == pytest.approx((features @ axes).mean(axis=0))
 
 
-def test_tree_rules_predictions_and_report_agree(spark, medium, train, test, out):
-    nodes = {node.node_id: node for node in jobs.rating_tree_nodes(spark, medium).collect()}
+def test_tree_rules_predictions_and_report_agree(spark, tables, train, test, out):
+    nodes = {node.node_id: node for node in jobs.rating_tree_nodes(spark, tables).collect()}
     (features, labels), expected, visited = train, np.full(len(test[1]), NAN), []
 
     def follow(node_id, reached, asked):
@@ -176,11 +176,11 @@ def test_tree_rules_predictions_and_report_agree(spark, medium, train, test, out
     follow(1, np.full(len(labels), True), np.full(len(expected), True))
     assert sorted(visited) == sorted(nodes)
 
-    predictions = by_key(jobs.rating_tree_predictions(spark, medium), "row_id")
+    predictions = by_key(jobs.rating_tree_predictions(spark, tables), "row_id")
     assert predictions.prediction.to_numpy() == pytest.approx(expected)
     assert predictions.squared_error.to_numpy() == pytest.approx((test[1] - expected) ** 2)
 
-    report = jobs.rating_tree_report(spark, medium, out).first()
+    report = jobs.rating_tree_report(spark, tables, out).first()
     unbinned = brute_force.tree_predictions(features, labels, test[0], 5)
     assert report.asDict() == saved_record(out, "task_7")
     assert (report.n_train, report.n_test) == (len(labels), len(expected))
@@ -189,13 +189,13 @@ def test_tree_rules_predictions_and_report_agree(spark, medium, train, test, out
     assert report.baseline_rmse == pytest.approx(brute_force.rmse(test[1], labels.mean()))
 
 
-def test_depth_search(spark, medium, train, test, out):
-    subsets = by_key(jobs.rating_random_split(spark, medium, out), "row_id")
+def test_depth_search(spark, tables, train, test, out):
+    subsets = by_key(jobs.rating_random_split(spark, tables, out), "row_id")
     valid, (features, labels) = (subsets.subset == "validation").to_numpy(), train
     assert abs(valid.sum() - len(labels) / 4) < 2 * math.sqrt(len(labels))
     assert spark.read.parquet(f"{out}/rating_fit").count() == (~valid).sum()
 
-    record = jobs.rating_tree_depth_search(spark, medium, out).first().asDict()
+    record = jobs.rating_tree_depth_search(spark, tables, out).first().asDict()
     errors = {depth: record[f"valid_rmse_depth_{depth}"] for depth in (5, 7, 9, 12)}
     assert record == saved_record(out, "task_8")
     assert (record["n_train"], record["n_valid"]) == (len(labels), valid.sum())
@@ -212,8 +212,8 @@ def test_depth_search(spark, medium, train, test, out):
     assert record["test_rmse"] == pytest.approx(expected, rel=0.1)
 
 
-def test_nested_split_validates_on_three_sixteenths(spark, medium):
-    record = jobs.rating_tree_depth_search(spark, medium, depths=[2, 3], nested_split=True).first()
+def test_nested_split_validates_on_three_sixteenths(spark, tables):
+    record = jobs.rating_tree_depth_search(spark, tables, depths=[2, 3], nested_split=True).first()
     assert abs(record.n_valid - record.n_train * 3 / 16) < 1.5 * math.sqrt(record.n_train)
 
 
@@ -224,14 +224,14 @@ def test_trees_stop_on_vectors_of_different_lengths(spark, small, tmp_path):
         jobs.rating_tree_report(spark, str(tmp_path))
 
 
-def test_rating_model_from_raw_reviews(spark, medium, out):
-    result = by_key(jobs.review_rating_model(spark, medium, out), "asin")
-    ratings = run_sql(sql.PRODUCT_RATINGS, medium).to_pandas().dropna().sort_values("asin")
+def test_rating_model_from_raw_reviews(spark, tables, out):
+    result = by_key(jobs.review_rating_model(spark, tables, out), "asin")
+    ratings = run_sql(sql.PRODUCT_RATINGS, tables).to_pandas().dropna().sort_values("asin")
     assert list(result.asin) == list(ratings.asin)
     assert list(result.countRating) == list(ratings.countRating)
     assert abs(result.is_test.sum() - len(result) / 4) < 2 * math.sqrt(len(result))
 
-    reviews = read_pandas(medium, "reviews")[["asin", "overall"]].dropna().merge(result)
+    reviews = read_pandas(tables, "reviews")[["asin", "overall"]].dropna().merge(result)
     fitted, held_out = reviews[~reviews.is_test], reviews[reviews.is_test]
     leaves = fitted.groupby("prediction").overall.mean()
     assert len(leaves) <= 32 and set(result.prediction) == set(leaves.index)
@@ -239,7 +239,7 @@ def test_rating_model_from_raw_reviews(spark, medium, out):
     error = brute_force.rmse(held_out.overall, held_out.prediction)
     assert result.test_rmse.unique() == pytest.approx([error])
 
-    table = run_sql(sql.PRODUCT_FEATURE_TABLE, medium).to_pandas().set_index("asin")
+    table = run_sql(sql.PRODUCT_FEATURE_TABLE, tables).to_pandas().set_index("asin")
     numbers = table[["meanImputedPrice", "bestSalesRank", "countAlsoViewed"]]
     encoded = numbers.fillna(numbers.mean()).join(pd.get_dummies(table.category, dtype=float))
     features = encoded.loc[fitted.asin].to_numpy()
@@ -252,8 +252,8 @@ def test_rating_model_from_raw_reviews(spark, medium, out):
     assert len(layout) == features.shape[1]
 
 
-def test_word_vectors_and_their_neighbours(spark, medium, prepared):
-    result = by_key(jobs.title_word_vectors(spark, medium), "word")
+def test_word_vectors_and_their_neighbours(spark, tables, prepared):
+    result = by_key(jobs.title_word_vectors(spark, tables), "word")
     in_category = defaultdict(Counter)
     for row in prepared.dropna().itertuples():
         for token in row.tokens:
@@ -276,14 +276,14 @@ def test_word_vectors_and_their_neighbours(spark, medium, prepared):
     assert np.nanmean(cosines[alike]) > np.nanmean(cosines[~alike])
 
 
-def test_one_set_of_word_vectors_explains_all_title_vectors(spark, medium, prepared):
-    result = by_key(jobs.title_vectors(spark, medium), "asin")
+def test_one_set_of_word_vectors_explains_all_title_vectors(spark, tables, prepared):
+    result = by_key(jobs.title_vectors(spark, tables), "asin")
     assert list(result.asin) == list(prepared.asin)
     untitled = prepared.title.isna()
     assert untitled.any() and result[untitled].drop(columns="asin").isna().all(axis=None)
 
     result, tokens = result[~untitled], prepared.tokens[~untitled]
-    words = run_sql(sql.TITLE_VOCABULARY, medium)["word"].to_pylist()
+    words = run_sql(sql.TITLE_VOCABULARY, tables)["word"].to_pylist()
     counts = np.array([[title.count(word) for word in words] for title in tokens])
     assert list(result.n_tokens) == list(tokens.map(len))
     assert list(result.n_known) == list(counts.sum(axis=1))
@@ -292,12 +292,12 @@ def test_one_set_of_word_vectors_explains_all_title_vectors(spark, medium, prepa
     assert list(vectors.any(axis=1)) == list(result.n_known > 0)
 
 
-def test_synonym_report(spark, medium, prepared, out):
+def test_synonym_report(spark, tables, prepared, out):
     words = ["guitar", "not-a-title-word", "tent"]
-    report = jobs.title_synonym_report(spark, medium, out, words=words).first()
+    report = jobs.title_synonym_report(spark, tables, out, words=words).first()
     assert report.asDict(recursive=True) == saved_record(out, "task_5")
     assert report.count_total == len(prepared)
-    assert report.size_vocabulary == run_sql(sql.TITLE_VOCABULARY, medium).num_rows
+    assert report.size_vocabulary == run_sql(sql.TITLE_VOCABULARY, tables).num_rows
     assert report.word_1_synonyms is None
 
     exploded = prepared.explode("tokens")

@@ -15,8 +15,8 @@ DEFAULT_NUMBERS = ["vantage3_score", "annual_income"]
 
 
 @pytest.fixture(scope="module")
-def accounts(medium):
-    return read_pandas(medium, "credit_accounts")
+def accounts(tables):
+    return read_pandas(tables, "credit_accounts")
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +30,8 @@ def complete(accounts):
 
 
 @pytest.fixture(scope="module")
-def applications(medium, accounts):
-    rows = read_pandas(medium, "credit_applications").sort_values("application_id")
+def applications(tables, accounts):
+    rows = read_pandas(tables, "credit_applications").sort_values("application_id")
     return rows.fillna({"vantage3_score": accounts.vantage3_score.mean()}).reset_index(drop=True)
 
 
@@ -49,8 +49,8 @@ def check_holdout_model(result, rows, features, share, weigh):
         assert result.auc_hard.unique() == pytest.approx([hard])
 
 
-def test_default_risk(spark, medium, filled, out):
-    result = by_key(jobs.credit_default_risk(spark, medium, out), "row_id")
+def test_default_risk(spark, tables, filled, out):
+    result = by_key(jobs.credit_default_risk(spark, tables, out), "row_id")
     features = brute_force.named_features(filled, DEFAULT_NUMBERS)
     check_holdout_model(result, filled, features, 0.2, lambda labels: 1.0)
 
@@ -74,29 +74,29 @@ def test_default_curves_are_those_that_the_analysis_saves(spark, small, out):
     pd.testing.assert_frame_equal(calibration, saved)
 
 
-def test_indicator_table(spark, medium, filled):
-    table = by_key(jobs.credit_indicator_table(spark, medium), "row_id")
+def test_indicator_table(spark, tables, filled):
+    table = by_key(jobs.credit_indicator_table(spark, tables), "row_id")
     expected = filled[["row_id", "bad"]].join(brute_force.named_features(filled, DEFAULT_NUMBERS))
     pd.testing.assert_frame_equal(table, expected, check_dtype=False)
 
 
-def test_income_bracket_risk(spark, medium, filled):
-    result = by_key(jobs.credit_income_bracket_risk(spark, medium), "row_id")
+def test_income_bracket_risk(spark, tables, filled):
+    result = by_key(jobs.credit_income_bracket_risk(spark, tables), "row_id")
     features = brute_force.bracket_features(filled)
     check_holdout_model(result, filled, features, 0.3, lambda labels: np.where(labels, 0.08, 0.92))
 
 
-def test_selected_feature_risk_and_significance(spark, medium, filled, out):
+def test_selected_feature_risk_and_significance(spark, tables, filled, out):
     features = brute_force.bracket_features(filled)
     scores = [brute_force.binned_information(features[name], filled.bad) for name in features]
     selected = brute_force.best_names(features, scores)
 
-    result = by_key(jobs.credit_selected_feature_risk(spark, medium, out), "row_id")
+    result = by_key(jobs.credit_selected_feature_risk(spark, tables, out), "row_id")
     assert list(result.selected[0]) == selected
     assert saved_record(out, "credit_selected_feature_risk")["selected"] == selected
     check_holdout_model(result, filled, features[selected], 0.3, brute_force.balanced)
 
-    ranking = by_key(jobs.credit_feature_significance(spark, medium, out), "place")
+    ranking = by_key(jobs.credit_feature_significance(spark, tables, out), "place")
     ranks = features[selected].rank(method="dense") - 1
     tests = {name: brute_force.chi_squared(ranks[name], filled.bad) for name in selected}
     assert list(ranking.feature) == sorted(selected, key=tests.get)
@@ -105,8 +105,8 @@ def test_selected_feature_risk_and_significance(spark, medium, filled, out):
         assert (row.chi2, row.p_value) == pytest.approx(tests[row.feature], rel=1e-8, abs=1e-300)
 
 
-def test_neighbour_selected_feature_risk(spark, medium, filled):
-    result = by_key(jobs.credit_knn_selected_feature_risk(spark, medium), "row_id")
+def test_neighbour_selected_feature_risk(spark, tables, filled):
+    result = by_key(jobs.credit_knn_selected_feature_risk(spark, tables), "row_id")
     features, selected = brute_force.bracket_features(filled), list(result.selected[0])
     assert selected == [name for name in features if name in selected] and len(selected) == 10
     check_holdout_model(result, filled, features[selected], 0.3, brute_force.balanced)
@@ -120,9 +120,9 @@ def test_neighbour_selected_feature_risk(spark, medium, filled):
     assert "bad_balance" in selected
 
 
-def test_neighbour_information_of_each_column(spark, medium, accounts):
+def test_neighbour_information_of_each_column(spark, tables, accounts):
     labelled = accounts[accounts.bad.isin([0, 1])]
-    result = jobs.credit_mutual_information_knn(spark, medium).collect()
+    result = jobs.credit_mutual_information_knn(spark, tables).collect()
     assert {row.column_name for row in result} == set(labelled.select_dtypes("number").columns[2:])
     for name, n, information in result:
         rows = labelled[labelled[name].notna()]
@@ -134,8 +134,8 @@ def test_neighbour_information_of_each_column(spark, medium, accounts):
             assert information == pytest.approx(expected, abs=2 / math.sqrt(n))
 
 
-def test_all_feature_risk(spark, medium, complete, out):
-    result = by_key(jobs.credit_all_feature_risk(spark, medium, out), "row_id")
+def test_all_feature_risk(spark, tables, complete, out):
+    result = by_key(jobs.credit_all_feature_risk(spark, tables, out), "row_id")
     features = brute_force.all_features(complete)
     check_holdout_model(result, complete, features, 0.3, brute_force.balanced)
     flagged = result.prediction[result.is_test].sum()
@@ -143,8 +143,8 @@ def test_all_feature_risk(spark, medium, complete, out):
     assert saved_record(out, "credit_all_feature_risk")["predicted_positives"] == flagged
 
 
-def test_risk_without_leakage(spark, medium, complete):
-    result = by_key(jobs.credit_risk_without_leakage(spark, medium), "row_id")
+def test_risk_without_leakage(spark, tables, complete):
+    result = by_key(jobs.credit_risk_without_leakage(spark, tables), "row_id")
     rows = complete.drop(columns="bad_balance")
     features = brute_force.all_features(rows, fitted_on=rows[~result.is_test])
     check_holdout_model(result, rows, features, 0.3, brute_force.balanced)
@@ -169,9 +169,9 @@ def test_a_test_account_affects_no_other(spark, small, tmp_path):
     check_holdout_model(after, kept, features, 0.3, brute_force.balanced)
 
 
-def test_chi2_scores(spark, medium, complete):
+def test_chi2_scores(spark, tables, complete):
     features = brute_force.all_features(complete)
-    result = sorted(jobs.credit_chi2_scores(spark, medium).collect())
+    result = sorted(jobs.credit_chi2_scores(spark, tables).collect())
     assert [row.feature for row in result] == list(features)
     for _, name, chi2, p_value in result:
         if features[name].min() < 0:
@@ -192,20 +192,20 @@ def check_coefficients(result, features, labels, weights):
     assert set(result.n_rows) == {len(labels)}
 
 
-def test_logistic_coefficients(spark, medium, filled):
-    result = by_key(jobs.credit_logistic_coefficients(spark, medium), "term")
+def test_logistic_coefficients(spark, tables, filled):
+    result = by_key(jobs.credit_logistic_coefficients(spark, tables), "term")
     check_coefficients(result, brute_force.named_features(filled, DEFAULT_NUMBERS), filled.bad, 1.0)
 
 
-def test_balanced_coefficients(spark, medium, complete):
-    result = by_key(jobs.credit_balanced_coefficients(spark, medium), "position")
+def test_balanced_coefficients(spark, tables, complete):
+    result = by_key(jobs.credit_balanced_coefficients(spark, tables), "position")
     features = brute_force.all_features(complete)
     assert list(zip(result.position, result.term)) == list(enumerate(["intercept", *features], -1))
     check_coefficients(result, features, complete.bad, brute_force.balanced(complete.bad))
 
 
-def test_loss_estimate(spark, medium, filled, out):
-    result = by_key(jobs.credit_loss_estimate(spark, medium, out), "row_id")
+def test_loss_estimate(spark, tables, filled, out):
+    result = by_key(jobs.credit_loss_estimate(spark, tables, out), "row_id")
     features = brute_force.named_features(filled, ["bad", *DEFAULT_NUMBERS])
     train, test = ~result.is_test, result[result.is_test]
     terms = brute_force.least_squares(features[train], filled.bad_balance[train])
@@ -222,12 +222,12 @@ def test_loss_estimate(spark, medium, filled, out):
 
 
 @pytest.mark.parametrize("collinear", [False, True])
-def test_loss_coefficients(spark, medium, tmp_path, collinear):
-    folder = medium
+def test_loss_coefficients(spark, tables, tmp_path, collinear):
+    folder = tables
     if collinear:
-        rows = [r for r in read_rows(medium, "credit_accounts") if r["channel"]]
+        rows = [r for r in read_rows(tables, "credit_accounts") if r["channel"]]
         rows = [{**r, "acquisition_type": r["channel"], "snapshot_type": "booked"} for r in rows]
-        folder = write_table(tmp_path, "credit_accounts", rows, medium)
+        folder = write_table(tmp_path, "credit_accounts", rows, tables)
     kept = brute_force.filled_accounts(read_pandas(folder, "credit_accounts"))
     features = brute_force.named_features(kept, ["bad", *DEFAULT_NUMBERS])
     result = by_key(jobs.credit_loss_coefficients(spark, folder), "term")
@@ -242,7 +242,7 @@ def test_loss_coefficients(spark, medium, tmp_path, collinear):
     assert error(terms) == pytest.approx(least, rel=1e-8)
 
 
-def test_application_scores_and_expected_loss(spark, medium, filled, applications, out):
+def test_application_scores_and_expected_loss(spark, tables, filled, applications, out):
     def features(rows, *first):
         return brute_force.named_features(rows, [*first, *DEFAULT_NUMBERS], fitted_on=filled)
 
@@ -252,13 +252,13 @@ def test_application_scores_and_expected_loss(spark, medium, filled, application
     chance = brute_force.probabilities(default_terms, features(scored))
     loss = brute_force.with_intercept(features(scored.assign(bad=1), "bad")) @ loss_terms
 
-    scores = by_key(jobs.application_default_scores(spark, medium, out), "application_id")
+    scores = by_key(jobs.application_default_scores(spark, tables, out), "application_id")
     assert list(scores.application_id) == list(applications.application_id)
     assert list(scores.prediction.isna()) == list(applications.annual_income.isna())
     assert scores.probability.dropna().to_numpy() == pytest.approx(chance, rel=1e-3)
     assert saved_record(out, "default_model")["intercept"] == pytest.approx(default_terms[0], 1e-2)
 
-    channels = jobs.application_expected_loss(spark, medium).collect()
+    channels = jobs.application_expected_loss(spark, tables).collect()
     assert {row.channel for row in channels} == set(applications.channel)
     for row in channels:
         own = np.array([channel == row.channel for channel in scored.channel])
@@ -268,8 +268,8 @@ def test_application_scores_and_expected_loss(spark, medium, filled, application
         assert row.expected_loss == pytest.approx((chance * loss)[own].sum(), rel=1e-3)
 
 
-def test_forest_risk(spark, medium, complete, out):
-    result = by_key(jobs.credit_forest_risk(spark, medium, out), "row_id")
+def test_forest_risk(spark, tables, complete, out):
+    result = by_key(jobs.credit_forest_risk(spark, tables, out), "row_id")
     features, labels = brute_force.all_features(complete).to_numpy(), complete.bad.to_numpy()
     test = result.is_test.to_numpy()
     assert list(result.label) == list(1 + 10 * labels)
@@ -295,8 +295,8 @@ def test_forest_importance_finds_a_planted_cause(spark, small, tmp_path):
     assert "bad_balance" not in set(ranking.feature)
 
 
-def test_forest_cross_validation(spark, medium, complete, out):
-    result = jobs.credit_forest_cross_validation(spark, medium, out).collect()
+def test_forest_cross_validation(spark, tables, complete, out):
+    result = jobs.credit_forest_cross_validation(spark, tables, out).collect()
     features, labels = brute_force.all_features(complete).to_numpy(), complete.bad.to_numpy()
     classes = complete.groupby("bad")
     folds = (3 * classes.cumcount() // classes.bad.transform("size")).to_numpy()
