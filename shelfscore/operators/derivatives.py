@@ -48,6 +48,7 @@ class TrainingRows:
     rows: DataFrame
     layout: Layout
     centres: np.ndarray
+    n_rows: int
     mean_label: float
 
     def derivatives(self, terms: np.ndarray, loss: Loss) -> Derivatives:
@@ -97,6 +98,7 @@ def training_rows(frame: DataFrame, layout: Layout, label: str) -> Iterator[Trai
         numeric = rows.select(F.lit(1).alias("row"), *rows.columns[: len(numbers)])
         (_, n_rows), *means = column_means(numeric, numeric.columns).values()
         for name, mean in zip([label, *[feature.name for feature in singles]], means):
-            if mean.n < max(1, n_rows):
+            if mean.n < n_rows:
                 raise DataError(f"{name} has a value in only {mean.n} of {n_rows} training rows")
-        yield TrainingRows(rows, layout, np.array([m.value for m in means[1:]]), means[0].value)
+        mean_label, *centres = [mean.value or 0.0 for mean in means]
+        yield TrainingRows(rows, layout, np.array(centres), n_rows, mean_label)

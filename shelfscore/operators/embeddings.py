@@ -112,7 +112,7 @@ def nearest_words(vectors: WordVectors, words: list[str] | None = None, k: int =
     n_queries = vectors.n_words if words is None else len(words)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     for_all_cores = min(cores, math.ceil(n_queries / _QUERIES_PER_STEP))
-    query_tiles = max(1, for_all_cores, math.ceil(n_queries / WORDS_PER_TILE))
+    query_tiles = max(2, for_all_cores, math.ceil(n_queries / WORDS_PER_TILE))
     candidate_tiles = max(1, math.ceil(vectors.n_words / WORDS_PER_TILE))
 
     def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int):

@@ -18,17 +18,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.errors import ConvergenceError
+from shelfscore.errors import ConvergenceError, DataError
 from shelfscore.functions.numbers import constant_array, logistic, total
-from shelfscore.operators.derivatives import Derivatives, training_rows
+from shelfscore.operators.derivatives import Derivatives, Loss, training_rows
 from shelfscore.operators.encoding import CONSTANT_POSITION, Layout
-from shelfscore.operators.weights import (
-    CLASSES,
-    balanced_weights,
-    class_sizes,
-    require_both_classes,
-)
-from shelfscore.session import spread
+from shelfscore.operators.weights import CLASSES, balanced_weights, require_both_classes
+
+ClassWeight = Mapping[float, float] | str
 
 BALANCED = "balanced"
 UNWEIGHTED = dict.fromkeys(CLASSES, 1.0)
@@ -40,7 +36,6 @@ _MAX_PASSES = 200
 # A relative rise of the objective, or a relative curvature, below these is rounding noise.
 _OBJECTIVE_NOISE = 1e-10
 _CURVATURE_NOISE = 1e-13
-_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -97,32 +92,24 @@ def fit_logistic(
     frame: DataFrame,
     layout: Layout,
     label: str,
-    key: str,
-    class_weight: Mapping[float, float] | str = UNWEIGHTED,
+    class_weight: ClassWeight = UNWEIGHTED,
     penalty: float = 1.0,
     max_passes: int = _MAX_PASSES,
 ) -> LinearModel:
     """Minimise the weighted sum of log losses plus ``penalty / 2`` times the squared coefficients.
 
-    Features are not scaled for the penalty and the intercept is free. ``class_weight`` gives each
-    class a weight, or is ``BALANCED``.
+    The label is 0 or 1. Features are not scaled for the penalty and the intercept is free.
+    ``class_weight`` gives each class a weight, or is ``BALANCED``.
     """
-    sizes = class_sizes(frame, label)
-    require_both_classes(sizes)
-    weights = balanced_weights(sizes) if class_weight == BALANCED else class_weight
     ridge = np.array([0.0, *[penalty] * len(layout)])
-
-    def log_loss(odds: np.ndarray, labels: np.ndarray) -> tuple:
-        weight, sign = np.where(labels == 1, weights[1], weights[0]), 1 - 2 * labels
-        losses = np.logaddexp(0, sign * odds)
-        miss = -np.expm1(-losses)
-        return weight * losses, weight * sign * miss, weight * miss * np.exp(-losses)
-
-    dealt = spread(frame, key, sum(sizes.values()), _ROWS_PER_TASK)
-    with training_rows(dealt, layout, label) as rows:
+    with training_rows(frame, layout, label) as rows:
+        n_positive = round(rows.n_rows * rows.mean_label)
+        sizes = dict(zip(CLASSES, (rows.n_rows - n_positive, n_positive)))
+        require_both_classes(sizes)
+        weights = balanced_weights(sizes) if class_weight == BALANCED else class_weight
 
         def objective(terms: np.ndarray) -> Derivatives:
-            value, gradient, hessian = rows.derivatives(terms, log_loss)
+            value, gradient, hessian = rows.derivatives(terms, _log_loss(weights))
             return Derivatives(
                 value + ridge @ terms**2 / 2, gradient + ridge * terms, hessian + np.diag(ridge)
             )
@@ -144,12 +131,24 @@ def fit_least_squares(frame: DataFrame, layout: Layout, label: str) -> LinearMod
         return residuals**2, 2 * residuals, np.full_like(residuals, 2.0)
 
     with training_rows(frame, layout, label) as rows:
+        if rows.n_rows == 0:
+            raise DataError("there are no training rows")
         terms = np.array([rows.mean_label, *[0.0] * len(layout)])
         terms -= _newton_step(rows.derivatives(terms, squares))
         least = float(rows.derivatives(terms, squares).value)
     return LinearModel(layout, tuple(terms[1:].tolist()), rows.intercept(terms), least)
 
 
+def _log_loss(weights: Mapping[float, float]) -> Loss:
+    def loss(odds: np.ndarray, labels: np.ndarray) -> tuple:
+        weight, sign = np.where(labels == 1, weights[1], weights[0]), 1 - 2 * labels
+        losses = np.logaddexp(0, sign * odds)
+        miss = -np.expm1(-losses)
+        return weight * losses, weight * sign * miss, weight * miss * np.exp(-losses)
+
+    return loss
+
+
 def _minimise(
     objective: Callable[[np.ndarray], Derivatives], terms: np.ndarray, max_passes: int
 ) -> tuple[np.ndarray, float]:

@@ -113,7 +113,7 @@ def _indicator_crowding(tally: tuple[dict, dict], k: int) -> float | None:
 def _crowding(points: DataFrame, n_points: int, k: int) -> Mapping[int, float]:
     """For each feature, the sum over its rows of the digamma of the rows within reach."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, n_points / _POINTS_WORTH_A_TASK), n_points / MOST_POINTS_PER_BLOCK)
+    blocks = max(2, min(cores, n_points / _POINTS_WORTH_A_TASK), n_points / MOST_POINTS_PER_BLOCK)
     summaries = points.repartitionByRange(
         min(MOST_BLOCKS_PER_TURN, math.ceil(blocks)), "position", "value", "noise"
     ).mapInArrow(

@@ -2,48 +2,58 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.operators import joins
+from shelfscore.operators.joins import find_hot_keys, fits_broadcast, salted_join
 from shelfscore.session import checkpointed
 
-_STEPS_BETWEEN_MERGES = 32
+# The results of this many small steps are merged into one, which keeps the plans short.
+_STEPS_BETWEEN_MERGES = 8
 
 
 def propagate_means(known: DataFrame, links: DataFrame) -> DataFrame:
     """Give nodes without a value the mean value of the nearest valued nodes that they link to.
 
-    ``known`` has a text ``node`` and its ``value``. ``links`` has a ``source`` without a value and
-    a ``target``, once for each time that the link counts. At each step, every source that links to
-    a node with a value takes the mean over those links and keeps it. Returns ``node``, ``value``
-    and ``step`` of all nodes that were reached, however many steps that takes.
+    ``known`` has a text ``node`` and its ``value``. ``links`` has a ``node`` without a value and a
+    ``target``, once for each time that the link counts. At each step, every node that links to one
+    with a value takes the mean over those links and keeps it. Returns ``node``, ``value`` and
+    ``step`` of all nodes that were reached, however many steps that takes.
 
-    A source that is still open can only link to values given in the step before. So each step
-    joins just those with the links that are still open, and both sides shrink as it goes.
+    A node that is still open can only link to values given in the step before, so each step joins
+    just those with the open links. Late steps reach few nodes. These are broadcast, and the links
+    are then neither shuffled nor written again at every step.
     """
-    hot = joins.find_hot_keys(links, "target")
+    hot = find_hot_keys(links, "target")
+    given = [known.withColumn("step", F.lit(0)).limit(0)]
+    recent, n_recent, recent_bytes = [], 0, 0
+    reached, is_small, open_links = known, False, links
 
-    def offered(open_links: DataFrame, latest: DataFrame, is_small: bool) -> DataFrame:
-        targets = latest.withColumnRenamed("node", "target")
-        if is_small:
-            return open_links.join(F.broadcast(targets), "target")
-        return joins.salted_join(open_links, targets, "target", "inner", hot=hot, spread_by="node")
-
-    links = links.withColumnRenamed("source", "node")
-    given = known.select("node", "value", F.lit(0).alias("step")).limit(0)
-    reached, is_small = known, False
     for step in count(1):
-        means = offered(links, reached, is_small).groupBy("node").agg(F.avg("value").alias("value"))
-        reached = checkpointed(means)
+        targets = reached.withColumnRenamed("node", "target")
+        if is_small:
+            offers = open_links.join(F.broadcast(targets), "target")
+        else:
+            offers = salted_join(open_links, targets, "target", "inner", hot=hot, spread_by="node")
+        reached = checkpointed(offers.groupBy("node").agg(F.avg("value").alias("value")))
         n_reached, key_bytes = reached.agg(F.count("*"), F.sum(F.octet_length("node"))).first()
         if n_reached == 0:
-            return given
-        given = given.union(reached.withColumn("step", F.lit(step)))
-        if step % _STEPS_BETWEEN_MERGES == 0:
-            given = checkpointed(given)
-        is_small = joins.fits_broadcast(n_reached, key_bytes)
-        closed = F.broadcast(reached) if is_small else reached
-        links = checkpointed(links.join(closed, "node", "left_anti"))
+            return _united(given + recent)
+
+        recent.append(reached.withColumn("step", F.lit(step)))
+        n_recent, recent_bytes = n_recent + n_reached, recent_bytes + key_bytes
+        is_small = fits_broadcast(n_recent, recent_bytes)
+        closed = _united(recent)
+        open_links = links.join(F.broadcast(closed) if is_small else closed, "node", "left_anti")
+        # The first step closes most of the links, whatever its size.
+        if step == 1 or not is_small or len(recent) == _STEPS_BETWEEN_MERGES:
+            links = open_links = checkpointed(open_links)
+            given.append(closed if len(recent) == 1 else checkpointed(closed))
+            recent, n_recent, recent_bytes = [], 0, 0
+
+
+def _united(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

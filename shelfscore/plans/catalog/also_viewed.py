@@ -83,9 +83,7 @@ def also_viewed_price_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
     known = products.where(F.col("value").isNotNull()).select("node", "value")
     unpriced = products.where(F.col("value").isNull())
-    links = unpriced.select(
-        F.col("node").alias("source"), F.explode(related_items(F.col("related"))).alias("target")
-    )
+    links = unpriced.select("node", F.explode(related_items(F.col("related"))).alias("target"))
     reached = propagate_means(known, links.where(F.col("target").isNotNull()))
     fallback = column_means(known, ["value"])["value"].value
     return (

@@ -7,36 +7,56 @@ probability. The test measures are repeated on each row, and saved under the nam
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.operators.encoding import Layout
-from shelfscore.operators.linear import BALANCED, UNWEIGHTED, LinearModel, fit_logistic
+from shelfscore.operators.linear import BALANCED, UNWEIGHTED, ClassWeight, LinearModel, fit_logistic
 from shelfscore.operators.metrics import calibration_curve, predicts_positive, roc_curve
 from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_accounts
 from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_counts, holdout_record, repeated
 from shelfscore.plans.credit.feature_selection import select_by_bins, select_by_neighbours
 from shelfscore.plans.credit.features import FilledAccounts, all_column_layout, complete_accounts
-from shelfscore.plans.credit.samples import FIXED_WEIGHTS, LARGE_HOLDOUT, SMALL_HOLDOUT
-from shelfscore.session import run_together, small_frame
+from shelfscore.plans.credit.samples import FIXED_WEIGHTS, LARGE_HOLDOUT, SMALL_HOLDOUT, Holdout
+from shelfscore.session import run_together, small_frame, spread
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
+_ROWS_PER_TASK = 10_000
 
-def fit_default_model(accounts: FilledAccounts) -> LinearModel:
-    """Fit the model that applications are scored with, on all usable accounts."""
-    return fit_logistic(accounts.rows, accounts.default_layout(), LABEL, KEY)
 
+@dataclass(frozen=True)
+class Trial:
+    """Some accounts, the features to model them by, and which of them are held out."""
 
-def score_with_holdout(
-    accounts: DataFrame, layout: Layout, is_test: Column, class_weight: Mapping[float, float] | str
-) -> DataFrame:
-    """Fit on the accounts that are not held out, and give all of them their ``probability``."""
-    model = fit_logistic(accounts.where(~is_test), layout, LABEL, KEY, class_weight)
-    return accounts.select(
-        KEY, LABEL, is_test.alias("is_test"), model.probability().alias("probability")
-    )
+    accounts: DataFrame
+    layout: Layout
+    is_test: Column
+    n_rows: int
+
+    @classmethod
+    def of(cls, accounts: DataFrame, fit_layout: Callable[[], Layout], split: Holdout) -> Trial:
+        """Fit a layout that does not depend on the split, while the split is being found."""
+        steps = fit_layout, lambda: split.is_test(accounts), accounts.count
+        return cls(accounts, *run_together(accounts.sparkSession, *steps))
+
+    def scored(self, class_weight: ClassWeight) -> DataFrame:
+        """Fit on the accounts that are not held out, and give all of them their ``probability``."""
+        model = _fit(self.accounts.where(~self.is_test), self.n_rows, self.layout, class_weight)
+        return self.accounts.select(
+            KEY, LABEL, self.is_test.alias("is_test"), model.probability().alias("probability")
+        )
+
+    def record(self, scored: DataFrame, *measures: str) -> dict:
+        """The sizes of the trial and some measures of its test rows."""
+        return holdout_record(scored, self.n_rows, len(self.layout), measures)
+
+
+def fit_default_model(accounts: FilledAccounts) -> LinearModel:
+    """Fit the model that applications are scored with, on all usable accounts."""
+    return _fit(accounts.rows, accounts.n_rows, accounts.default_layout(), UNWEIGHTED)
 
 
 def credit_default_risk(
@@ -47,12 +67,12 @@ def credit_default_risk(
     Also saves the test rows' ``credit_default_roc`` points and ``credit_default_calibration``.
     """
     results = ResultFolder.of(spark, inputs, result_dir)
-    accounts = FilledAccounts.of(read_accounts(spark, inputs))
-    scored, n_features = _default_scores(accounts), len(accounts.default_layout())
+    trial = _default_trial(spark, inputs)
+    scored = trial.scored(UNWEIGHTED)
     calibration = calibration_curve(scored.where("is_test"), defaulted(), "probability")
     record, *_ = run_together(
         spark,
-        lambda: holdout_record(scored, accounts.n_rows, n_features, ("auc", "mse")),
+        lambda: trial.record(scored, "auc", "mse"),
         lambda: results.write_table("credit_default_roc", roc_curve(holdout_counts(scored))),
         lambda: results.write_table("credit_default_calibration", calibration),
     )
@@ -62,14 +82,13 @@ def credit_default_risk(
 
 def credit_default_roc_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Return the ROC points of the default model on its holdout, ready to plot."""
-    scored = _default_scores(FilledAccounts.of(read_accounts(spark, inputs)))
-    return roc_curve(holdout_counts(scored))
+    return roc_curve(holdout_counts(_default_trial(spark, inputs).scored(UNWEIGHTED)))
 
 
 def credit_default_calibration(spark: SparkSession, inputs: Inputs, bins: int = 3) -> DataFrame:
     """Compare the default model's probabilities with the default rates on its holdout, by bin."""
-    scored = _default_scores(FilledAccounts.of(read_accounts(spark, inputs)))
-    return calibration_curve(scored.where("is_test"), defaulted(), "probability", bins=bins)
+    tested = _default_trial(spark, inputs).scored(UNWEIGHTED).where("is_test")
+    return calibration_curve(tested, defaulted(), "probability", bins=bins)
 
 
 def credit_income_bracket_risk(
@@ -77,11 +96,9 @@ def credit_income_bracket_risk(
 ) -> DataFrame:
     """Add the income brackets and fit a default model with fixed class weights, split 70/30."""
     accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
-    layout, is_test = run_together(
-        spark, accounts.bracket_layout, lambda: LARGE_HOLDOUT.is_test(accounts.rows)
-    )
-    scored = score_with_holdout(accounts.rows, layout, is_test, FIXED_WEIGHTS)
-    record = holdout_record(scored, accounts.n_rows, len(layout))
+    trial = Trial.of(accounts.rows, accounts.bracket_layout, LARGE_HOLDOUT)
+    scored = trial.scored(FIXED_WEIGHTS)
+    record = trial.record(scored, *ROC_AREAS)
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_income_bracket_risk", record)
     return _with_decisions(scored, record)
 
@@ -110,14 +127,9 @@ def credit_all_feature_risk(
 ) -> DataFrame:
     """Fit a class-balanced model on every column, split 70/30, and count predicted defaults."""
     accounts = complete_accounts(read_accounts(spark, inputs))
-    layout, is_test, n_rows = run_together(
-        spark,
-        lambda: all_column_layout(accounts, exclude),
-        lambda: LARGE_HOLDOUT.is_test(accounts),
-        accounts.count,
-    )
-    scored = score_with_holdout(accounts, layout, is_test, BALANCED)
-    record = holdout_record(scored, n_rows, len(layout), (*ROC_AREAS, "predicted_positives"))
+    trial = Trial.of(accounts, lambda: all_column_layout(accounts, exclude), LARGE_HOLDOUT)
+    scored = trial.scored(BALANCED)
+    record = trial.record(scored, *ROC_AREAS, "predicted_positives")
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_all_feature_risk", record)
     return _with_decisions(scored, record, "predicted_positives")
 
@@ -136,8 +148,9 @@ def credit_risk_without_leakage(
     accounts = complete_accounts(read_accounts(spark, inputs))
     is_test, n_rows = run_together(spark, lambda: LARGE_HOLDOUT.is_test(accounts), accounts.count)
     layout = all_column_layout(accounts.where(~is_test), {LOSS, *exclude})
-    scored = score_with_holdout(accounts, layout, is_test, BALANCED)
-    record = holdout_record(scored, n_rows, len(layout))
+    trial = Trial(accounts, layout, is_test, n_rows)
+    scored = trial.scored(BALANCED)
+    record = trial.record(scored, *ROC_AREAS)
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_risk_without_leakage", record)
     return _with_decisions(scored, record)
 
@@ -152,29 +165,27 @@ def credit_balanced_coefficients(spark: SparkSession, inputs: Inputs) -> DataFra
     """Publish the coefficients of the class-balanced model on all encoded columns."""
     accounts = complete_accounts(read_accounts(spark, inputs))
     layout, n_rows = run_together(spark, lambda: all_column_layout(accounts), accounts.count)
-    return _coefficient_table(spark, fit_logistic(accounts, layout, LABEL, KEY, BALANCED), n_rows)
+    return _coefficient_table(spark, _fit(accounts, n_rows, layout, BALANCED), n_rows)
 
 
-def _default_scores(accounts: FilledAccounts) -> DataFrame:
-    layout, is_test = run_together(
-        accounts.rows.sparkSession,
-        accounts.default_layout,
-        lambda: SMALL_HOLDOUT.is_test(accounts.rows),
-    )
-    return score_with_holdout(accounts.rows, layout, is_test, UNWEIGHTED)
+def _fit(accounts: DataFrame, n_rows: int, layout: Layout, weight: ClassWeight) -> LinearModel:
+    return fit_logistic(spread(accounts, KEY, n_rows, _ROWS_PER_TASK), layout, LABEL, weight)
+
+
+def _default_trial(spark: SparkSession, inputs: Inputs) -> Trial:
+    accounts = FilledAccounts.of(read_accounts(spark, inputs))
+    return Trial.of(accounts.rows, accounts.default_layout, SMALL_HOLDOUT)
 
 
 def _selected_risk(
     inputs: Inputs, results: ResultFolder, name: str, select: Callable[[DataFrame, Layout], Layout]
 ) -> DataFrame:
     accounts = FilledAccounts.of(read_accounts(results.spark, inputs), with_loss=True)
-    layout, is_test = run_together(
-        results.spark,
-        lambda: select(accounts.rows, accounts.bracket_layout()),
-        lambda: LARGE_HOLDOUT.is_test(accounts.rows),
+    trial = Trial.of(
+        accounts.rows, lambda: select(accounts.rows, accounts.bracket_layout()), LARGE_HOLDOUT
     )
-    scored = score_with_holdout(accounts.rows, layout, is_test, BALANCED)
-    record = {**holdout_record(scored, accounts.n_rows, len(layout)), "selected": layout.names}
+    scored = trial.scored(BALANCED)
+    record = {**trial.record(scored, *ROC_AREAS), "selected": trial.layout.names}
     results.write_document(name, record)
     return _with_decisions(scored, record, "selected")
 

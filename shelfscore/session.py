@@ -102,7 +102,7 @@ def spread(frame: DataFrame, key: str, n_rows: int, rows_per_task: int) -> DataF
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if n_rows >= cores * _ROWS_THAT_FILL_A_CORE:
         return frame
-    tasks = max(1, min(cores, math.ceil(n_rows / rows_per_task)))
+    tasks = max(2, min(cores, math.ceil(n_rows / rows_per_task)))
     return frame.repartition(tasks, key).sortWithinPartitions(key)
 
 

@@ -61,7 +61,7 @@ def test_values_travel_down_a_chain_but_not_into_a_closed_loop(
     links += [("x", "y"), ("y", "x"), ("self", "self"), ("near", "b"), ("near", "n1")]
     reached = propagate_means(
         small_frame(spark, [("a", 10.0), ("b", 40.0)], "node string, value double"),
-        small_frame(spark, links, "source string, target string"),
+        small_frame(spark, links, "node string, target string"),
     )
     assert set(reached.collect()) == {("near", 40.0, 1), *[(f"n{s}", 20.0, s) for s in range(1, 9)]}
 
@@ -210,7 +210,7 @@ def labelled(spark):
 
 def test_logistic_fit_is_right_for_an_unseen_level(labelled):
     frame, layout = labelled
-    model = linear.fit_logistic(frame, layout, "y", "id")
+    model = linear.fit_logistic(frame, layout, "y")
     rows = by_key(frame.select("id", "y", layout.vector().alias("features")), "id")
     best = brute_force.logistic_optimum(np.stack(rows.features), rows.y)
     assert [model.intercept, *model.coefficients] == pytest.approx(best, rel=1e-5)
@@ -225,7 +225,7 @@ def test_logistic_fit_is_right_for_an_unseen_level(labelled):
 def test_fits_do_not_depend_on_a_well_behaved_feature(labelled, x):
     frame = labelled[0].withColumns({"x": F.expr(x), "one_level": F.lit("t")})
     layout, weights = encoding.fit_layout_by_type(frame, ["id", "y"]), {0.0: 0.7, 1.0: 3.1}
-    logistic = linear.fit_logistic(frame, layout, "y", "id", weights)
+    logistic = linear.fit_logistic(frame, layout, "y", weights)
     straight = linear.fit_least_squares(frame, layout, "y")
     fitted = {"f": layout.vector(), "chance": logistic.probability(), "line": straight.response()}
     rows = by_key(frame.withColumns(fitted), "id")
@@ -242,7 +242,7 @@ def test_fits_do_not_depend_on_a_well_behaved_feature(labelled, x):
 
 def test_without_a_varying_feature_the_model_is_the_base_rate(labelled):
     frame = labelled[0].select("id", "y", F.lit(0.3).alias("c"), F.lit("t").alias("t"))
-    model = linear.fit_logistic(frame, encoding.fit_layout_by_type(frame, ["id", "y"]), "y", "id")
+    model = linear.fit_logistic(frame, encoding.fit_layout_by_type(frame, ["id", "y"]), "y")
     rate, chance = frame.agg(F.avg("y"), F.avg(model.probability())).first()
     assert (chance, *model.coefficients) == pytest.approx((rate, 0, 0))
 
@@ -250,7 +250,7 @@ def test_without_a_varying_feature_the_model_is_the_base_rate(labelled):
 def test_a_fit_stops_rather_than_return_a_wrong_model(labelled):
     frame, layout = labelled
     with pytest.raises(ConvergenceError):
-        linear.fit_logistic(frame, layout, "y", "id", max_passes=2)
+        linear.fit_logistic(frame, layout, "y", max_passes=2)
     unfilled = encoding.Layout((encoding.number_feature("x"),))
     with pytest.raises(DataError, match="x has a value in only"):
         linear.fit_least_squares(frame.replace(0.0, None, "x"), unfilled, "y")
