@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.numbers import digitize, named, number
+from shelfscore.functions.numbers import constant_array, digitize, named, number
 from shelfscore.operators.columns import name_at, stack
 from shelfscore.operators.quantiles import order_statistics
 
@@ -31,19 +32,29 @@ def population_stability(
     def cuts(count: int) -> list[int]:
         return [(count - 1) * index // bins for index in range(1, bins)]
 
-    binned = []
-    for name, found in zip(numbers, order_statistics(baseline, list(map(number, numbers)), cuts)):
-        edges = [F.lit(edge) for edge in sorted({float("-inf"), *found.at.values()})]
-        binned.append(digitize(number(name), edges).cast("string"))
-    binned += map(named, texts)
+    quantiles = [
+        [found.at.get(place, -math.inf) for place in cuts(found.count)]
+        for found in order_statistics(baseline, [number(name) for name in numbers], cuts)
+    ]
+    own = F.get(constant_array(quantiles, "array<array<double>>"), "position")
+    bin_number = digitize(F.col("value"), [F.get(own, index) for index in range(bins - 1)])
+
+    def binned(frame: DataFrame, side: bool) -> DataFrame:
+        by_range = stack(frame, [number(name) for name in numbers])
+        by_level = stack(frame, [named(name) for name in texts])
+        return (
+            by_range.select("position", bin_number.cast("string").alias("bin"))
+            .union(by_level.select(F.col("position") + len(numbers), "value"))
+            .withColumn("is_current", F.lit(side))
+        )
 
     is_current, now, before = F.col("is_current"), F.col("now"), F.col("before")
     # Both sets of shares add up to 1, so the totals cancel inside the logarithm.
     shift = F.log(now / before)
     return (
-        stack(baseline, binned, F.lit(False).alias("is_current"))
-        .union(stack(current, binned, F.lit(True).alias("is_current")))
-        .groupBy("position", "value")
+        binned(baseline, False)
+        .union(binned(current, True))
+        .groupBy("position", "bin")
         .agg(
             (F.count_if(is_current) + _SMOOTHING).alias("now"),
             (F.count_if(~is_current) + _SMOOTHING).alias("before"),

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from shelfscore.session import shared_folder
 
 _SUCCESS_MARKER = "_SUCCESS"
+# Data files, commit bookkeeping, and the two folders of a saved Spark ML model.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\.spark-staging.*|\..*\.crc|data|metadata")
 
 # Writer options that ask for the marker even on a cluster that has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -46,6 +48,15 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def foreign_entry(spark: SparkSession, folder: str) -> str | None:
+    """The name of something at ``folder`` that no Spark writer would have put there, if any."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return None
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return next((name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)), None)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder that all executors share, and remove it when the ``with`` block ends."""

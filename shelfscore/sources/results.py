@@ -22,8 +22,9 @@ from shelfscore.sources.tables import Inputs
 class ResultFolder:
     """Results by name, each in a subfolder of ``root``.
 
-    Writing a result again replaces that subfolder and touches nothing else. A result counts as
-    finished only once Spark has committed it, so a write that was cut short is simply redone.
+    Writing a result again replaces that subfolder and touches nothing else. It is refused if the
+    subfolder holds anything but an earlier result. A result counts as finished only once Spark has
+    committed it, so a write that was cut short is simply redone.
     """
 
     spark: SparkSession
@@ -55,18 +56,18 @@ class ResultFolder:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return them as stored, so that they are computed once."""
-        self._writer(rows).parquet(self.path(name))
+        self._writer(rows).parquet(self._target(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_record(self, name: str, record: DataFrame) -> DataFrame:
         """Store a one-row summary as a JSON object, null fields included, and return it."""
-        self._writer(record).json(self.path(name), ignoreNullFields=False)
+        self._writer(record).json(self._target(name), ignoreNullFields=False)
         return self.spark.read.json(self.path(name), record.schema, mode="FAILFAST")
 
     def write_document(self, name: str, document: Mapping) -> None:
         """Store metrics or fitted state as a JSON object."""
         text = small_frame(self.spark, [[json.dumps(document, allow_nan=False)]], "value string")
-        self._writer(text).text(self.path(name))
+        self._writer(text).text(self._target(name))
 
     def read_document(self, name: str) -> dict:
         """A stored record or document."""
@@ -74,7 +75,7 @@ class ResultFolder:
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Store a model in the format of Spark ML and return the path to load it from."""
-        model.write().overwrite().save(self.path(name))
+        model.write().overwrite().save(self._target(name))
         return self.path(name)
 
     def records(self, names: Iterable[str]) -> DataFrame:
@@ -87,6 +88,13 @@ class ResultFolder:
         ]
         return reduce(DataFrame.unionByName, texts)
 
+    def _target(self, name: str) -> str:
+        path = self.path(name)
+        foreign = files.foreign_entry(self.spark, path)
+        if foreign:
+            raise FileExistsError(f"{path} is not replaced, because {foreign} is not a result file")
+        return path
+
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
         return rows.write.mode("overwrite").options(**files.MARK_SUCCESS)

@@ -125,6 +125,15 @@ def test_writing_a_result_again_replaces_it_and_nothing_else(spark, out):
     assert results.read_document("neighbour") == {"kept": None}
 
 
+@pytest.mark.parametrize("existing", ["rows", "rows/notes.txt"])
+def test_what_is_not_a_result_is_never_replaced(spark, out, existing):
+    Path(out, existing).parent.mkdir(parents=True)
+    Path(out, existing).write_text("mine")
+    with pytest.raises(FileExistsError):
+        ResultFolder(spark, out).write_table("rows", spark.range(1))
+    assert Path(out, existing).read_text() == "mine"
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b", "/a", "*"])
 def test_a_result_name_cannot_point_at_another_folder(spark, out, name):
     with pytest.raises(ValueError, match="plain folder name"):
