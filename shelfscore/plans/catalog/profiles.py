@@ -7,7 +7,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import number, round_half_even
@@ -39,9 +39,10 @@ _REPORTED_AS = {
     "p75": "75%",
     "max": "max",
 }
+_VOTES = ("helpful_votes", "total_votes")
 _TALLY_SCHEMA = (
     "reviewer_id string, number_products_rated bigint, rating_sum double, rating_count bigint, "
-    "reviewing_since bigint, helpful_votes bigint, total_votes bigint"
+    "reviewing_since bigint, helpful_votes bigint, total_votes bigint, vote_pairs bigint"
 )
 
 
@@ -53,7 +54,10 @@ def parse_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def tally_reviews(reviews: DataFrame) -> DataFrame:
-    """Sum up the reviews of each known author, in a batch or on a stream."""
+    """Sum up the reviews of each known author, in a batch or on a stream.
+
+    A vote total beyond 64 bits is null, so that one absurd review cannot stop a job for good.
+    """
     rating = number("overall")
     return (
         parse_reviews(reviews.where(F.col("reviewer_id").isNotNull()))
@@ -63,8 +67,8 @@ def tally_reviews(reviews: DataFrame) -> DataFrame:
             F.sum(rating).alias("rating_sum"),
             F.count(rating).alias("rating_count"),
             F.min("review_year").alias("reviewing_since"),
-            F.sum("helpful_votes").alias("helpful_votes"),
-            F.sum("total_votes").alias("total_votes"),
+            *[F.try_sum(name).alias(name) for name in _VOTES],
+            F.count("total_votes").alias("vote_pairs"),
         )
     )
 
@@ -94,12 +98,18 @@ def merge_reviews(table: KeyedTable, reviews: DataFrame, batch: str) -> DataFram
     """
     fresh = tally_reviews(reviews)
     stored = table.rows_for(fresh).select(*fresh.columns)
-    sums = ("number_products_rated", "rating_sum", "rating_count", "helpful_votes", "total_votes")
+    sums = ("number_products_rated", "rating_sum", "rating_count", "vote_pairs")
+
+    def votes(name: str) -> Column:
+        has_overflowed = F.col(name).isNull() & (F.col("vote_pairs") > 0)
+        return F.when(~F.bool_or(has_overflowed), F.try_sum(name)).alias(name)
+
     changed = (
         stored.unionByName(fresh)
         .groupBy("reviewer_id")
         .agg(
             *[F.sum(name).alias(name) for name in sums],
+            *map(votes, _VOTES),
             F.min("reviewing_since").alias("reviewing_since"),
             F.when(F.count("*") == 1, "inserted").otherwise("updated").alias("merge_action"),
             F.lit(batch).alias("merged_batch"),

@@ -100,8 +100,8 @@ def category_review_trends(spark: SparkSession, inputs: Inputs) -> DataFrame:
             F.count("*").alias("n"),
             F.sum(rating).alias("rating_sum"),
             F.count(rating).alias("rating_count"),
-            F.sum("helpful_votes").alias("helpful_votes"),
-            F.sum("total_votes").alias("total_votes"),
+            F.sum(number("helpful_votes")).alias("helpful_votes"),
+            F.sum(number("total_votes")).alias("total_votes"),
         )
     )
     return (

@@ -1,5 +1,7 @@
 """The columns that each input table must have."""
 
+from pyspark.sql.types import StructType
+
 _RATING_EXAMPLES = {"row_id": "bigint", "features": "array<double>", "overall": "double"}
 
 _CREDIT_ATTRIBUTES = {
@@ -59,3 +61,9 @@ DECLARED_COLUMNS: dict[str, dict[str, str]] = {
 
 # These tables bring any number of further attributes, which the jobs find by type.
 OPEN_TABLES = frozenset({"credit_accounts", "credit_applications"})
+
+
+def declared_schema(table: str) -> StructType:
+    """The declared columns of a table as a Spark schema."""
+    columns = DECLARED_COLUMNS[table]
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfscore.errors import DataError
 from shelfscore.sources import files
-from shelfscore.sources.schemas import DECLARED_COLUMNS, OPEN_TABLES
+from shelfscore.sources.schemas import DECLARED_COLUMNS, OPEN_TABLES, declared_schema
 
 # A folder that holds ``<table>.parquet`` for each table, or the location of each table by name.
 Inputs = str | Mapping[str, str]
@@ -26,22 +28,24 @@ def location_of(inputs: Inputs, table: str) -> str:
 
 
 def checked_schema(spark: SparkSession, inputs: Inputs, table: str) -> StructType:
-    """Return the schema to read ``table`` with, after checking it against a Parquet footer.
+    """Return the declared schema of ``table``, after checking it against a Parquet footer.
 
     Spark would read a declared column that the files lack as nulls, and a job would then report
-    nonsense instead of failing.
+    nonsense instead of failing. An open table also keeps its further columns, in stored order.
     """
-    declared = DECLARED_COLUMNS[table]
-    stored = spark.read.parquet(location_of(inputs, table)).schema
+    declared = declared_schema(table)
+    stored = _stored_schema(spark, location_of(inputs, table)) or declared
     found = {field.name: field.dataType.simpleString() for field in stored}
     faults = [
         f"{name} must be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in declared.items()
+        for name, kind in DECLARED_COLUMNS[table].items()
         if found.get(name) != kind
     ]
     if faults:
         raise DataError(f"{table}: {'; '.join(faults)}")
-    return stored if table in OPEN_TABLES else StructType([stored[name] for name in declared])
+    if table not in OPEN_TABLES:
+        return declared
+    return StructType([declared[f.name] if f.name in declared.names else f for f in stored])
 
 
 def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
@@ -71,13 +75,23 @@ def stream_lines(
     return _with_file_names(reader.text(_watchable(spark, location)))
 
 
+def _stored_schema(spark: SparkSession, location: str) -> StructType | None:
+    """The schema of one of the files, or None for a folder in which none has arrived yet."""
+    try:
+        return spark.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def _with_file_names(text: DataFrame) -> DataFrame:
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None):
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 

@@ -60,6 +60,8 @@ def test_a_stream_takes_up_where_it_left_off(
     spark, inbox, deliver, out, configure, job, table, statement
 ):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
+    Path(inbox, f"{table}.parquet").mkdir()
+    assert job(spark, inbox, out).dropna().isEmpty()
     deliver(table, 0)
     assert_matches_sql(job(spark, inbox, out), statement, inbox)
     deliver(table, 1)
@@ -127,3 +129,11 @@ def test_merging_reads_only_the_table_and_the_batch(spark, inbox, deliver, out):
         batch = spark.read.parquet(f"{inbox}/reviews.parquet/part-{part}.parquet")
         merged = profiles.merge_reviews(table, batch, f"part-{part}")
     assert_matches_sql(merged.drop("merge_action"), REVIEWER_PROFILES, inbox)
+
+
+def test_votes_beyond_64_bits_give_null_in_the_batch_and_in_the_merge(spark, small, inbox):
+    absurd = {"reviewer_id": "U", "helpful": f"[1, {2**63 - 1}]", "unix_review_time": 0}
+    later = {"reviewer_id": "U", "helpful": "[1, 1]"}
+    write_table(inbox, "reviews", [absurd, absurd, later], small)
+    for job in (jobs.reviewer_profiles, jobs.reviewer_profiles_merge):
+        assert job(spark, inbox).select("helpful_votes", "total_votes").collect() == [(3, None)]
