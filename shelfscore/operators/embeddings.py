@@ -1,4 +1,4 @@
-"""Word vectors: learning them, finding the nearest words and averaging them over a text."""
+"""Using word vectors: finding the nearest words and averaging them over a text."""
 
 from __future__ import annotations
 
@@ -7,25 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscore.errors import DataError
 from shelfscore.operators import joins
-from shelfscore.session import checkpointed, ship_with_tasks
+from shelfscore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Spark ML sends every executor two single-precision tables with a row for each word.
-MAX_MODEL_BYTES = 2 * 2**30
 # Words are compared in tiles of at most about this many on each side.
 WORDS_PER_TILE = 20_000
 
-_LEAST_TRAINING_TASKS = 4
-_TOKENS_WORTH_A_TASK = 100_000
-_MOST_TOKENS_PER_TASK = 50_000_000
+_MOST_TASKS = 100_000
 _QUERIES_PER_STEP = 512
 
 
@@ -47,59 +40,6 @@ class WordVectors:
         return cls(table, n_words, word_bytes or 0, width or 0)
 
 
-def vocabulary(texts: DataFrame, tokens: str, min_count: int) -> DataFrame:
-    """Each ``word`` with at least ``min_count`` ``occurrences`` in an array column."""
-    return (
-        texts.select(F.explode(tokens).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
-    )
-
-
-def fit_word_vectors(
-    texts: DataFrame,
-    tokens: str,
-    *,
-    width: int,
-    min_count: int,
-    window: int,
-    step: float,
-    seed: int,
-) -> WordVectors:
-    """Learn a skip-gram vector for each word of the vocabulary, in one pass over all texts.
-
-    Null texts take no part. The number of training tasks grows with the number of tokens.
-    """
-    words = checkpointed(vocabulary(texts, tokens, min_count))
-    n_words, word_bytes, n_tokens = words.agg(
-        F.count("*"), F.sum(F.octet_length("word")), F.sum("occurrences")
-    ).first()
-    if n_words == 0:
-        return WordVectors(words.withColumn("vector", F.array().cast("array<double>")), 0, 0, width)
-    if 2 * 4 * width * n_words + word_bytes > MAX_MODEL_BYTES:
-        raise DataError(f"a model of {n_words} words is too large to share; raise min_count")
-
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        _LEAST_TRAINING_TASKS,
-        min(cores, n_tokens // _TOKENS_WORTH_A_TASK),
-        math.ceil(n_tokens / _MOST_TOKENS_PER_TASK),
-    )
-    model = Word2Vec(
-        inputCol=tokens,
-        vectorSize=width,
-        minCount=min_count,
-        windowSize=window,
-        stepSize=step,
-        maxIter=1,
-        numPartitions=tasks,
-        seed=seed,
-    ).fit(texts.select(F.coalesce(tokens, F.array()).alias(tokens)))
-    vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-    return WordVectors(words.join(vectors, "word"), n_words, word_bytes, width)
-
-
 def nearest_words(vectors: WordVectors, words: list[str] | None = None, k: int = 10) -> DataFrame:
     """The ``k`` other words of highest cosine similarity, for given words or for all of them.
 
@@ -124,7 +64,7 @@ def nearest_words(vectors: WordVectors, words: list[str] | None = None, k: int =
         )
         # A tile is little data but much work, so Spark must not merge many into one task.
         pair = "query_tile", "candidate_tile"
-        return copies.repartition(own_tiles * other_tiles, *pair).groupBy(*pair)
+        return copies.repartition(min(own_tiles * other_tiles, _MOST_TASKS), *pair).groupBy(*pair)
 
     # A word is its own best match, so one more than k is kept until the word itself is left out.
     matches = (

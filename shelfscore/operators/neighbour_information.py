@@ -34,7 +34,7 @@ ship_with_tasks(__name__)
 
 MOST_POINTS_PER_BLOCK = 2_000_000
 # Features are taken in turns of at most this many blocks, which bounds the rows at block ends
-# that are collected and broadcast: 8k for each block.
+# that are collected and broadcast: 24 for each block with three neighbours.
 MOST_BLOCKS_PER_TURN = 50_000
 
 _POINTS_WORTH_A_TASK = 50_000
@@ -163,6 +163,7 @@ def _count_within(points: DataFrame, reaches: dict[int, np.ndarray]) -> dict[int
     shared = points.sparkSession.sparkContext.broadcast(reaches)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Points are tallied in the gaps between the sorted lower ends, and between the upper ones.
         bounds = {position: np.sort(reach) for position, reach in shared.value.items()}
         gaps = {position: np.zeros((2, b.shape[1] + 1), np.int64) for position, b in bounds.items()}
         for batch in batches:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.text import tokenize
 from shelfscore.operators import embeddings
+from shelfscore.operators.skip_gram import SkipGram, vocabulary
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs, read_table
 
@@ -16,7 +18,7 @@ QUERY_WORDS = ("kettle", "guitar", "tent")
 
 # How often a token must occur to get a vector, and the settings of the skip-gram model.
 MIN_COUNT = 100
-SKIP_GRAM = {"width": 16, "window": 5, "step": 0.025, "seed": 102}
+TITLE_MODEL = SkipGram(width=16, min_count=MIN_COUNT, window=5, step=0.025, seed=102)
 
 
 def title_tokens(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -27,7 +29,7 @@ def title_tokens(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def title_vocabulary(spark: SparkSession, inputs: Inputs, min_count: int = MIN_COUNT) -> DataFrame:
     """List the title tokens that are frequent enough to get a word vector."""
-    return embeddings.vocabulary(title_tokens(spark, inputs), "titleArray", min_count)
+    return vocabulary(title_tokens(spark, inputs), "titleArray", min_count)
 
 
 def title_word_vectors(
@@ -77,4 +79,4 @@ def title_synonym_report(
 
 
 def _learn(titles: DataFrame, min_count: int) -> embeddings.WordVectors:
-    return embeddings.fit_word_vectors(titles, "titleArray", min_count=min_count, **SKIP_GRAM)
+    return replace(TITLE_MODEL, min_count=min_count).fit(titles, "titleArray")

@@ -16,6 +16,7 @@ from shelfscore.operators import (
     neighbour_information,
     profile,
     selection,
+    skip_gram,
     trees,
 )
 from shelfscore.operators.checks import require_unique_key
@@ -277,6 +278,21 @@ def test_an_uncut_forest_gives_its_own_probabilities(spark, small):
     assert brute_force.rmse(rows.y, rows.prediction_4) < brute_force.rmse(rows.y, rows.prediction_1)
 
 
+def test_a_vocabulary_learned_in_shards_lies_in_one_space(spark, monkeypatch):
+    monkeypatch.setattr(skip_gram, "MAX_MODEL_BYTES", 40_000)
+    chance, topics = np.random.default_rng(7), "abcdef"
+    frequency = np.array([4.0] * 5 + [1.0] * 20) / 40
+    rows = [[[f"{t}{at}" for at in chance.choice(25, 8, p=frequency)]] for t in topics * 1_500]
+    settings = skip_gram.SkipGram(width=8, min_count=20, window=5, step=0.025, seed=1)
+    learned = by_key(settings.fit(small_frame(spark, rows, "t array<string>"), "t").table, "word")
+    assert list(learned.word) == sorted(f"{topic}{at}" for topic in topics for at in range(25))
+
+    vectors, topic = np.stack(learned.vector), learned.word.str[0].to_numpy()
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-directions @ directions.T, axis=1)[:, :25]
+    assert (topic[nearest] == topic[:, None]).mean() > 0.95
+
+
 @pytest.fixture(scope="module")
 def word_table():
     chance = np.random.default_rng(6)
