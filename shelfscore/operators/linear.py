@@ -4,7 +4,7 @@ A model is kept as plain coefficients next to its layout, so a stored one can be
 and scoring is one generated expression over the raw columns.
 
 The penalty of the logistic model is on unscaled features. That leaves the quasi-Newton solver of
-Spark ML badly conditioned: it needs 40 passes or more, and one feature of very small scale makes it
+Spark ML badly conditioned: it needs dozens of passes, and one feature of very small scale makes it
 return a wrong model without notice. Newton's method does not depend on scale and needs about seven.
 """
 

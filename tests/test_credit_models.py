@@ -1,4 +1,4 @@
-"""The fitted credit jobs, against independent fits on the same rows."""
+"""The fitted, drawn and approximate credit jobs, against plain NumPy and pandas."""
 
 import math
 
@@ -49,6 +49,51 @@ def check_holdout_model(result, rows, features, share, weigh):
         assert result.auc_hard.unique() == pytest.approx([hard])
 
 
+def test_approximate_profile(spark, tables, accounts):
+    numbers = accounts.select_dtypes("number").drop(columns="row_id")
+    result = jobs.credit_numeric_profile_approx(spark, tables).collect()
+    assert sorted(row.column_name for row in result) == sorted(numbers)
+    for name, n, n_missing, mean, std, least, *quartiles, greatest, n_distinct in result:
+        values = np.sort(numbers[name].dropna())
+        assert (n, n_missing) == (len(values), len(numbers) - len(values))
+        assert n_distinct == pytest.approx(len(set(values)), rel=0.03)
+        if n == 0:
+            assert {mean, std, least, *quartiles, greatest} == {None}
+            continue
+        assert (mean, std) == pytest.approx((values.mean(), values.std(ddof=1)))
+        assert (least, greatest) == (values[0], values[-1])
+        for quarter, found in enumerate(quartiles, start=1):
+            place, slack = math.ceil(n * quarter / 4) - 1, math.ceil(n / 1_000)
+            assert found in values[place - slack : place + slack + 1]
+
+
+def test_the_three_holdouts(spark, tables, accounts):
+    labelled = accounts[accounts.bad.isin([0, 1])].sort_values("row_id")
+    result = by_key(jobs.credit_train_test_split(spark, tables), "row_id")
+    assert list(result.row_id) == list(labelled.row_id)
+    unrelated = [labelled.bad.to_numpy() == 1, result.row_id % 2 == 0, result.index < 500]
+    for name, tenths, other_seed in [
+        ("test_20_seed_42", 2, result.test_20_seed_0),
+        ("test_30_seed_42", 3, result.test_20_seed_0),
+        ("test_20_seed_0", 2, result.test_30_seed_42),
+    ]:
+        assert result[name].sum() == math.ceil(len(result) * tenths / 10)
+        for part in (result[name][chosen] for chosen in [*unrelated, other_seed]):
+            assert abs(part.sum() - len(part) * tenths / 10) <= 2 * math.sqrt(len(part))
+
+
+def test_the_selected_features_are_stored_in_their_order(spark, tables, complete, out):
+    scores = by_key(jobs.credit_mutual_information(spark, tables, out), "position")
+    features = brute_force.all_features(complete)
+    expected = [brute_force.binned_information(features[name], complete.bad) for name in features]
+    selected = brute_force.best_names(features, expected)
+    assert list(scores.information) == pytest.approx(expected, abs=2e-12)
+    assert list(scores.feature[scores.is_selected]) == selected
+    stored = by_key(spark.read.parquet(f"{out}/credit_selected_features"), "row_id")
+    assert list(stored.bad) == list(complete.bad)
+    assert np.allclose(np.stack(stored.features), features[selected])
+
+
 def test_default_risk(spark, tables, filled, out):
     result = by_key(jobs.credit_default_risk(spark, tables, out), "row_id")
     features = brute_force.named_features(filled, DEFAULT_NUMBERS)
