@@ -17,6 +17,7 @@ from shelfscore.plans.catalog.rating_trees import rating_tree_depth_search, rati
 from shelfscore.plans.catalog.ratings import product_rating_report
 from shelfscore.plans.catalog.titles import QUERY_WORDS, title_synonym_report
 from shelfscore.plans.runs import Step, run_steps
+from shelfscore.session import AT_ONCE
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -27,6 +28,7 @@ def catalog_reports_run(
     result_dir: str | None = None,
     names: Sequence[str] | None = None,
     words: Sequence[str] = QUERY_WORDS,
+    at_once: int = AT_ONCE,
 ) -> DataFrame:
     """Run the reports ``task_0`` to ``task_8``, or the named ones, and return their records.
 
@@ -44,6 +46,6 @@ def catalog_reports_run(
         "task_7": Step(rating_tree_report, ("rating_train", "rating_test")),
         "task_8": Step(rating_tree_depth_search, ("rating_train", "rating_test")),
     }
-    records = run_steps(steps, names, inputs, ResultFolder.for_run(spark, result_dir))
+    records = run_steps(steps, names, inputs, ResultFolder.for_run(spark, result_dir), at_once)
     count_total = F.from_json("record", "count_total bigint")["count_total"]
     return records.select(F.col("name").alias("job"), "record", count_total.alias("count_total"))

@@ -17,7 +17,7 @@ from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_a
 from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_record, repeated
 from shelfscore.plans.credit.features import all_column_layout, complete_accounts
 from shelfscore.plans.credit.samples import FOREST_HOLDOUT, N_FOLDS
-from shelfscore.session import checkpointed, run_together, small_frame, spread
+from shelfscore.session import checkpointed, fills_the_cluster, run_together, small_frame, spread
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -132,7 +132,10 @@ def credit_forest_cross_validation(
         }
         return [{"max_depth": d, **of_fold, "accuracy": a} for d, a in zip(depths, accuracies)]
 
-    by_fold = run_together(spark, *[partial(validate, fold) for fold in range(folds)])
+    # Each fit caches its rows, so large ones take turns.
+    at_once = 1 if fills_the_cluster(spark, n_rows) else folds
+    steps = [partial(validate, fold) for fold in range(folds)]
+    by_fold = run_together(spark, *steps, at_once=at_once)
     scores = [score for by_depth in zip(*by_fold) for score in by_depth]
     results.write_document(
         "credit_forest_cross_validation",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.plans.credit import feature_selection, forest, loss, risk
 from shelfscore.plans.runs import Step, run_steps
+from shelfscore.session import AT_ONCE
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -31,6 +32,7 @@ def credit_study_run(
     inputs: Inputs,
     result_dir: str | None = None,
     names: Sequence[str] | None = None,
+    at_once: int = AT_ONCE,
 ) -> DataFrame:
     """Run all analyses of the credit study, or the named ones, and compare them side by side.
 
@@ -39,7 +41,7 @@ def credit_study_run(
     A measure that an analysis does not report is null.
     """
     steps = {analysis.__name__: Step(analysis, ("credit_accounts",)) for analysis in ANALYSES}
-    records = run_steps(steps, names, inputs, ResultFolder.for_run(spark, result_dir))
+    records = run_steps(steps, names, inputs, ResultFolder.for_run(spark, result_dir), at_once)
     return records.withColumn("fields", F.from_json("record", _COMPARED)).select(
         F.col("name").alias("analysis"), "fields.*", "record"
     )

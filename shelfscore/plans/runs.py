@@ -25,12 +25,16 @@ class Step(NamedTuple):
 
 
 def run_steps(
-    steps: Mapping[str, Step], names: Iterable[str] | None, inputs: Inputs, results: ResultFolder
+    steps: Mapping[str, Step],
+    names: Iterable[str] | None,
+    inputs: Inputs,
+    results: ResultFolder,
+    at_once: int,
 ) -> DataFrame:
     """Run the named steps, or all of them, that have no finished record in ``results`` yet.
 
     Names and input columns are checked before any step starts. Steps start in order and share no
-    state, so a few run at a time. Returns the ``name`` and JSON ``record`` of each named step.
+    state, so several run ``at_once``. Returns the ``name`` and JSON ``record`` of each named step.
     """
     wanted = list(steps if names is None else dict.fromkeys(names))
     unknown = [name for name in wanted if name not in steps]
@@ -47,5 +51,5 @@ def run_steps(
         _log.info("running %s into %s", name, results.root)
         steps[name].job(results.spark, inputs, result_dir=results.root)
 
-    run_together(results.spark, *[partial(run, name) for name in remaining])
+    run_together(results.spark, *[partial(run, name) for name in remaining], at_once=at_once)
     return results.records(wanted)

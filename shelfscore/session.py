@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# How many independent steps are submitted side by side unless a caller says otherwise.
+AT_ONCE = 4
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -92,6 +94,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def fills_the_cluster(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a table of that size keeps every core busy by itself."""
+    return n_rows >= spark.sparkContext.defaultParallelism * _ROWS_THAT_FILL_A_CORE
+
+
 def spread(frame: DataFrame, key: str, n_rows: int, rows_per_task: int) -> DataFrame:
     """Deal a modest input out over the cores before work that is heavy per row.
 
@@ -99,14 +106,14 @@ def spread(frame: DataFrame, key: str, n_rows: int, rows_per_task: int) -> DataF
     rows are also put in key order, so that a seeded fit does not depend on how they were stored.
     A large input is left as it is, because it has tasks enough and a shuffle would be dear.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if n_rows >= cores * _ROWS_THAT_FILL_A_CORE:
+    if fills_the_cluster(frame.sparkSession, n_rows):
         return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(n_rows / rows_per_task)))
     return frame.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list:
+def run_together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = AT_ONCE) -> list:
     """Submit independent steps side by side, so that one's last tasks overlap another's first.
 
     Returns their results in order. If a step fails, the others finish before the error is raised.

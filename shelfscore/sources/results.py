@@ -34,7 +34,7 @@ class ResultFolder:
     def of(cls, spark: SparkSession, inputs: Inputs, root: str | None = None) -> ResultFolder:
         """Use ``root``, or else the place in the shared folder that belongs to these inputs."""
         source = dict(inputs) if isinstance(inputs, Mapping) else inputs
-        digest = hashlib.sha256(json.dumps(source, sort_keys=True, default=str).encode())
+        digest = hashlib.sha256(json.dumps(source, sort_keys=True, default=_identify).encode())
         return cls._open(spark, root, f"results-{digest.hexdigest()[:16]}")
 
     @classmethod
@@ -98,3 +98,7 @@ class ResultFolder:
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:
         return rows.write.mode("overwrite").options(**files.MARK_SUCCESS)
+
+
+def _identify(source: object) -> str:
+    return str(source.semanticHash() if isinstance(source, DataFrame) else source)

@@ -40,22 +40,20 @@ def export_location(spark: SparkSession, inputs: Inputs) -> str:
 
 def read_export(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The export as ``file_name`` and ``line_text``, without its headers and empty lines."""
-    location = export_location(spark, inputs)
-    if location.endswith(".parquet"):
-        return _data_lines(tables.read_table(spark, inputs, EXPORT_TABLE))
-    _check_header(spark, location)
-    return _data_lines(tables.read_lines(spark, location))
+    csv_files = _checked_csv_files(spark, inputs)
+    if csv_files:
+        return _data_lines(tables.read_lines(spark, csv_files))
+    return _data_lines(tables.read_table(spark, inputs, EXPORT_TABLE))
 
 
 def stream_export(
     spark: SparkSession, inputs: Inputs, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same lines as a stream."""
-    location = export_location(spark, inputs)
-    if location.endswith(".parquet"):
-        return _data_lines(tables.stream_table(spark, inputs, EXPORT_TABLE, files_per_batch))
-    _check_header(spark, location)
-    return _data_lines(tables.stream_lines(spark, location, files_per_batch))
+    csv_files = _checked_csv_files(spark, inputs)
+    if csv_files:
+        return _data_lines(tables.stream_lines(spark, csv_files, files_per_batch))
+    return _data_lines(tables.stream_table(spark, inputs, EXPORT_TABLE, files_per_batch))
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -87,8 +85,14 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_text").isin("", HEADER))
 
 
-def _check_header(spark: SparkSession, location: str) -> None:
-    """Look at the top of one file, as reading Parquet looks at one footer."""
+def _checked_csv_files(spark: SparkSession, inputs: Inputs) -> str | None:
+    """Where the CSV files are, after a look at the header of one; None for a table of lines."""
+    if tables.given_frame(inputs, EXPORT_TABLE) is not None:
+        return None
+    location = export_location(spark, inputs)
+    if location.endswith(".parquet"):
+        return None
     top = spark.read.text(location).where(F.col("_metadata.file_block_start") == 0).first()
     if top is not None and top.value != HEADER:
         raise DataError(f"{EXPORT_TABLE}: the files must start with the header {HEADER}")
+    return location

@@ -11,11 +11,19 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfscore.errors import DataError
+from shelfscore.functions.numbers import named
 from shelfscore.sources import files
 from shelfscore.sources.schemas import DECLARED_COLUMNS, OPEN_TABLES, declared_schema
 
-# A folder that holds ``<table>.parquet`` for each table, or the location of each table by name.
-Inputs = str | Mapping[str, str]
+# A folder that holds ``<table>.parquet`` for each table, or else each table by name, as a location
+# or as a DataFrame. A DataFrame may come from any source, and for a stream it is a streaming one.
+Inputs = str | Mapping[str, str | DataFrame]
+
+
+def given_frame(inputs: Inputs, table: str) -> DataFrame | None:
+    """The DataFrame that stands for ``table``, unless the table is given by location."""
+    source = inputs.get(table) if isinstance(inputs, Mapping) else None
+    return source if isinstance(source, DataFrame) else None
 
 
 def location_of(inputs: Inputs, table: str) -> str:
@@ -28,13 +36,13 @@ def location_of(inputs: Inputs, table: str) -> str:
 
 
 def checked_schema(spark: SparkSession, inputs: Inputs, table: str) -> StructType:
-    """Return the declared schema of ``table``, after checking it against a Parquet footer.
+    """Return the declared schema of ``table``, after checking that the input has it.
 
     Spark would read a declared column that the files lack as nulls, and a job would then report
     nonsense instead of failing. An open table also keeps its further columns, in stored order.
     """
     declared = declared_schema(table)
-    stored = _stored_schema(spark, location_of(inputs, table)) or declared
+    stored = _stored_schema(spark, inputs, table) or declared
     found = {field.name: field.dataType.simpleString() for field in stored}
     faults = [
         f"{name} must be {kind} but is {found.get(name, 'missing')}"
@@ -50,14 +58,18 @@ def checked_schema(spark: SparkSession, inputs: Inputs, table: str) -> StructTyp
 
 def read_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """Read a table with its declared schema."""
-    schema = checked_schema(spark, inputs, table)
+    schema, frame = checked_schema(spark, inputs, table), given_frame(inputs, table)
+    if frame is not None:
+        return frame.select(*map(named, schema.names))
     return spark.read.schema(schema).parquet(location_of(inputs, table))
 
 
 def stream_table(
     spark: SparkSession, inputs: Inputs, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the files of a table as a stream, with its declared schema."""
+    """Read a table as a stream, with its declared schema."""
+    if given_frame(inputs, table) is not None:
+        return read_table(spark, inputs, table)
     reader = _stream_reader(spark, files_per_batch).schema(checked_schema(spark, inputs, table))
     return reader.parquet(_watchable(spark, location_of(inputs, table)))
 
@@ -75,10 +87,13 @@ def stream_lines(
     return _with_file_names(reader.text(_watchable(spark, location)))
 
 
-def _stored_schema(spark: SparkSession, location: str) -> StructType | None:
-    """The schema of one of the files, or None for a folder in which none has arrived yet."""
+def _stored_schema(spark: SparkSession, inputs: Inputs, table: str) -> StructType | None:
+    """The schema of the frame or of one file; None for a folder in which nothing has arrived."""
+    frame = given_frame(inputs, table)
+    if frame is not None:
+        return frame.schema
     try:
-        return spark.read.parquet(location).schema
+        return spark.read.parquet(location_of(inputs, table)).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

@@ -38,6 +38,19 @@ def test_a_table_must_have_its_declared_columns(spark, small, out, alter, messag
         read_table(spark, {"products": out}, "products")
 
 
+def test_inputs_can_be_frames_of_a_batch_or_of_a_stream(spark, small, out):
+    products, reviews = (read_table(spark, small, table) for table in ("products", "reviews"))
+    reviews.write.json(out)
+    arriving = spark.readStream.schema(reviews.schema).json(out)
+    for job, source in ((jobs.product_ratings, reviews), (jobs.product_ratings_stream, arriving)):
+        inputs = {"products": products.withColumn("meanRating", F.lit(0)), "reviews": source}
+        assert_matches_sql(job(spark, inputs), sql.PRODUCT_RATINGS, small)
+    lines = {"review_csv": spark.read.parquet(f"{small}/review_csv.parquet")}
+    assert_matches_sql(jobs.review_csv_load(spark, lines), sql.REVIEW_CSV_LOAD, small)
+    with pytest.raises(DataError, match="price must be double but is missing"):
+        jobs.products_imputed(spark, {"products": products.drop("price")})
+
+
 def test_further_account_columns_are_let_through_and_found_by_type(spark, small, tmp_path, out):
     inputs = {"credit_accounts": str(tmp_path / "wider")}
     more = {"cards.open": (F.col("row_id") % 2).cast("tinyint"), "tier": F.lit("gold")}
