@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.session import small_frame
+from shelfscore.session import checkpointed
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
 ROWS_PER_SLICE = 100_000
-# Each key beyond the hottest thousand has under 0.1% of the rows, so it is joined in one piece.
-MAX_HOT_KEYS = 1_000
 # The most that is ever sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLED_ROWS_PER_SLICE = 200
 _ROW_OVERHEAD_BYTES = 48
+# A table of hot keys that is too large to broadcast is itself joined in this many slices.
+_FIXED_SLICES = 256
 
 
-def find_hot_keys(frame: DataFrame, key: str) -> dict:
+class HotKeys(NamedTuple):
+    """Every hot key with its number of ``_slices``, and whether that table may be broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+
+def find_hot_keys(frame: DataFrame, key: str) -> HotKeys | None:
     """Estimate the row count of each hot key from a sample of the key column.
 
     The estimate only steers how the work is cut up; a join is right whatever it says.
@@ -31,14 +37,22 @@ def find_hot_keys(frame: DataFrame, key: str) -> dict:
     return hottest(sample.groupBy(key).agg((F.count("*") / fraction).alias("n")), key)
 
 
-def hottest(counts: DataFrame, key: str) -> dict:
-    """Pick the hot keys out of a table of keys and their row counts ``n``."""
-    hot = counts.where(F.col("n") > ROWS_PER_SLICE).orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
-    return dict(hot.select(key, "n").collect())
+def hottest(counts: DataFrame, key: str) -> HotKeys | None:
+    """Pick all hot keys, if there are any, out of a table of keys and their row counts ``n``."""
+    slices = F.ceil(F.col("n") / ROWS_PER_SLICE).cast("int").alias("_slices")
+    table = checkpointed(counts.where(F.col("n") > ROWS_PER_SLICE).select(key, slices))
+    n_keys, key_bytes = measure(table, key)
+    return HotKeys(table, fits_broadcast(n_keys, key_bytes)) if n_keys else None
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, *, hot: Mapping, spread_by: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    *,
+    hot: HotKeys | None,
+    spread_by: Column | str,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``key``, as an ``inner`` or a ``left`` join.
 
@@ -48,29 +62,33 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a {how} join")
-    if not hot and how == "inner":
+    if hot is None and how == "inner":
         return facts.join(lookup, key)
     slices, content = F.col("_slices"), F.hash(spread_by)
     own_slice = F.when(F.col(key).isNull(), content).otherwise(F.pmod(content, slices))
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    dealt = _with_slices(facts, key, hot).withColumn("_slice", own_slice)
-    copied = _with_slices(lookup, key, hot).withColumn("_slice", every_slice)
+    dealt = _with_slices(facts, key, hot, content).withColumn("_slice", own_slice)
+    copied = _with_slices(lookup, key, hot, F.lit(0)).withColumn("_slice", every_slice)
     return dealt.join(copied, [key, "_slice"], how).drop("_slice", "_slices")
 
 
+def measure(table: DataFrame, text: str) -> tuple[int, int]:
+    """The number of rows of a table, and the bytes in its one column that may be long."""
+    size = F.coalesce(F.sum(F.octet_length(F.col(text).cast("string"))), F.lit(0))
+    return tuple(table.agg(F.count("*"), size).first())
+
+
 def fits_broadcast(n_rows: int, text_bytes: int) -> bool:
     """Whether a narrow table of that measured size may be sent to every executor."""
     return n_rows * _ROW_OVERHEAD_BYTES + text_bytes <= BROADCAST_BYTES
 
 
-def _with_slices(frame: DataFrame, key: str, hot: Mapping) -> DataFrame:
+def _with_slices(frame: DataFrame, key: str, hot: HotKeys | None, content: Column) -> DataFrame:
     """Add the number of slices that each row's key is cut into."""
-    if not hot:
+    if hot is None:
         return frame.withColumn("_slices", F.lit(1))
-    # There are at most ``MAX_HOT_KEYS`` rows.
-    cuts = small_frame(
-        frame.sparkSession,
-        [(value, math.ceil(n_rows / ROWS_PER_SLICE)) for value, n_rows in hot.items()],
-        f"{key} {frame.schema[key].dataType.simpleString()}, _slices int",
-    )
-    return frame.join(F.broadcast(cuts), key, "left").fillna({"_slices": 1})
+    if hot.is_small:
+        return frame.join(F.broadcast(hot.table), key, "left").fillna({"_slices": 1})
+    copies = hot.table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_FIXED_SLICES - 1))))
+    dealt = frame.withColumn("_copy", F.pmod(content, F.lit(_FIXED_SLICES)))
+    return dealt.join(copies, [key, "_copy"], "left").drop("_copy").fillna({"_slices": 1})

@@ -44,7 +44,7 @@ def test_a_salted_join_is_whole_and_balanced(spark, monkeypatch, how):
     hot = joins.find_hot_keys(facts, "k")
     joined = joins.salted_join(facts, lookup, "k", how, hot=hot, spread_by="id")
     rows = by_key(joined.withColumn("task", F.spark_partition_id()), "id")
-    assert list(hot) == [7]
+    assert [row.k for row in hot.table.collect()] == [7]
     assert rows.drop(columns="task").equals(by_key(facts.join(lookup, "k", how), "id"))
     assert rows.task.value_counts().max() < len(rows) / 5
 
