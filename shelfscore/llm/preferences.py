@@ -17,7 +17,7 @@ SIDES = ("chosen", "rejected")
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """Writes a turn as ``begin``, role, line break, text, ``end``, line break. ChatML by default."""
+    """Writes a turn as ``begin``, role, line break, text, ``end``, line break."""
 
     begin: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -91,7 +91,8 @@ def format_preferences(
     )
 
     def completion(side: str) -> Column:
-        rest = F.slice(F.col("steps")[side], F.col("n_prompt_turns") + 1, F.size("steps"))
+        said = F.transform("steps", lambda s: F.when(s.agreed, s.chosen).otherwise(s[side]))
+        rest = F.slice(said, F.col("n_prompt_turns") + 1, F.size("steps"))
         return F.array_compact(rest).alias(side)
 
     prompt = template.render(F.slice("steps.chosen", 1, F.col("n_prompt_turns"))).alias("prompt")
@@ -141,4 +142,6 @@ def _parts_after_a_fork(steps: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     parts = steps.groupBy("key").agg(F.bool_and("agreed").alias("agreed"))
-    return parts.select("key", (~F.bool_and("agreed").over(earlier)).alias("forked")).where("forked")
+    return parts.select(
+        "key", (~F.bool_and("agreed").over(earlier)).alias("forked")
+    ).where("forked")
