@@ -32,10 +32,11 @@ class LeakRule:
 
     An n-gram of ``seed_words`` is common if its documents times its items pass ``common_share``
     of the corpus. An item gives up its common n-grams, but at most the commonest ``max_dropped``
-    of all it has, so one that has leaked everywhere is still found. A passage needs ``min_seeds``
-    of an item's seeds. It is a leak if its alignment reaches ``min_similarity`` of a verbatim
-    copy's score, or the score of ``enough_words`` verbatim words. An item of fewer than
-    ``min_words`` words is no evidence of anything, nor is a score below that of so many words.
+    of each stretch of ``enough_words``, so a part that has leaked everywhere is still found.
+
+    A passage needs ``min_seeds`` of an item's seeds. It is a leak if its alignment reaches
+    ``min_similarity`` of a verbatim copy's score, or the score of ``enough_words`` verbatim words.
+    An item or a score of fewer than ``min_words`` words is no evidence of anything.
     """
 
     seed_words: int = 3
@@ -64,7 +65,9 @@ def flag_contaminated(
     leaks = _leaks_by_text(documents.select("text"), benchmark, rule)
     flagged = attach(documents, content_key(F.col("text")), leaks, spread_by="doc_id")
     found = F.col("leaks")
-    return flagged.withColumns({"contaminated": found.isNotNull(), "leaks": F.coalesce(found, F.array())})
+    return flagged.withColumns(
+        {"contaminated": found.isNotNull(), "leaks": F.coalesce(found, F.array())}
+    )
 
 
 def drop_contaminated(
@@ -132,7 +135,9 @@ def _read_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Per seed ``gram`` its ``items`` and the number ``n`` of documents that hold it."""
-    grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    stretch = F.floor(F.col("place") / (rule.enough_words - rule.seed_words + 1)).alias("stretch")
+    placed = items.select("item", F.posexplode("grams").alias("place", "gram"))
+    grams = placed.select("item", stretch, "gram")
     known = BloomFilter.of(grams, "gram")
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,20 +153,24 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
             distinct, counts = np.unique(np.concatenate(held), return_counts=True)
             yield pa.record_batch({"gram": distinct.view(np.int64), "n": counts})
 
-    counted = texts.select(text_or_empty("text").alias("text")).mapInArrow(count_documents, "gram long, n long")
+    counted = texts.select(text_or_empty("text").alias("text")).mapInArrow(
+        count_documents, "gram long, n long"
+    )
     spread = (
         counted.unionByName(grams, allowMissingColumns=True)
         .groupBy("gram")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("item").alias("n_items"))
     )
     n_pairs = F.col("n") * F.col("n_items")
-    rank = F.cume_dist().over(Window.partitionBy("item").orderBy(n_pairs.desc()))
+    rank = F.cume_dist().over(Window.partitionBy("item", "stretch").orderBy(n_pairs.desc()))
     is_common = (n_pairs > rule.common_share * texts.count()) & (rank <= rule.max_dropped)
     rare = grams.join(spread, "gram").withColumn("common", is_common).where(~F.col("common"))
     return checkpointed(rare.groupBy("gram", "n").agg(F.collect_list("item").alias("items")))
 
 
-def _seeded_passages(texts: DataFrame, seeds: BloomFilter, longest_item: int, rule: LeakRule) -> DataFrame:
+def _seeded_passages(
+    texts: DataFrame, seeds: BloomFilter, longest_item: int, rule: LeakRule
+) -> DataFrame:
     """The distinct passages around seed hits, each with the ``key`` and row count of its text.
 
     Hits are grouped in cells of ``reach`` words, and a passage goes ``reach`` beyond a cell's hits
@@ -193,20 +202,28 @@ def _seeded_passages(texts: DataFrame, seeds: BloomFilter, longest_item: int, ru
         return passages
 
     found = texts.withColumn("passages", over_texts(cut_passages, "text", _PASSAGES))
-    keyed = found.where(F.size("passages") > 0).select(content_key(F.col("text")).alias("key"), "passages")
+    keyed = found.where(F.size("passages") > 0).select(
+        content_key(F.col("text")).alias("key"), "passages"
+    )
     distinct = (
         keyed.select("key", F.explode("passages").alias("found"))
         .groupBy("key", "found")
         .agg(F.count("*").alias("n"))
     )
-    return checkpointed(distinct.select("key", "n", "found.*", F.monotonically_increasing_id().alias("passage")))
+    return checkpointed(
+        distinct.select("key", "n", "found.*", F.monotonically_increasing_id().alias("passage"))
+    )
 
 
 def _alignment() -> Column:
     def align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
         pairs = zip(items, passages, strict=True)
-        found = [align(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
-        return pa.StructArray.from_arrays(np.array(found, np.int32).reshape(-1, 3).T, ["score", "start", "end"])
+        found = [
+            align(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs
+        ]
+        return pa.StructArray.from_arrays(
+            np.array(found, np.int32).reshape(-1, 3).T, ["score", "start", "end"]
+        )
 
     aligner = F.arrow_udf(align_pairs, "score int, start int, end int").asNondeterministic()
     return aligner("item_words", "words")
