@@ -42,7 +42,9 @@ class Bags(NamedTuple):
         keys = np.sort(words.owners[firsts].view(np.uint64) << _SHINGLE_BITS | grams & low_bits)
         runs = run_bounds(keys)
         keys = keys[runs[:-1]]
-        return cls((keys >> _SHINGLE_BITS).view(np.int64), keys & low_bits, np.diff(runs), len(texts))
+        return cls(
+            (keys >> _SHINGLE_BITS).view(np.int64), keys & low_bits, np.diff(runs), len(texts)
+        )
 
     @property
     def weights(self) -> np.ndarray:
@@ -63,7 +65,9 @@ class Bags(NamedTuple):
         entry, level = enumerate_groups(np.frexp(self.counts - 1)[1] + 1)
         floors = (1 << level) >> 1
         streams = mix(self.shingles[entry] + (level.view(np.uint64) << _SHINGLE_BITS))
-        ranges = _Ranges(self.owners[entry], streams, np.maximum(floors, 1), self.counts[entry] - floors)
+        ranges = _Ranges(
+            self.owners[entry], streams, np.maximum(floors, 1), self.counts[entry] - floors
+        )
 
         earliest = np.full((self.n_bags, n_registers), np.inf)
         horizons = n_registers * (math.log(n_registers) + 2) / np.maximum(self.weights, 1)
@@ -105,4 +109,5 @@ class _Ranges(NamedTuple):
             counted = marks & live.widths[source] - 1 < live.reached[source]
             registers = live.owners[source] * n_registers + ((marks >> 32) * n_registers >> 31)
             np.minimum.at(earliest.ravel(), registers[counted], times.ravel()[points[counted]])
-            live, clocks, n_drawn = live.only(in_time[-1]), times[-1][in_time[-1]], n_drawn + n_points
+            live, clocks = live.only(in_time[-1]), times[-1][in_time[-1]]
+            n_drawn += n_points

@@ -20,7 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         both_ways = edges.unionByName(edges.toDF("other", "node"))
         upward = _with_least(both_ways).where(F.col("other") > F.col("node"))
-        edges = checkpointed(upward.select(F.col("other").alias("node"), F.col("least").alias("other")))
+        edges = checkpointed(
+            upward.select(F.col("other").alias("node"), F.col("least").alias("other"))
+        )
         moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
         downward = _with_least(edges).select(moved.alias("node"), F.col("least").alias("other"))
         edges = checkpointed(downward.distinct())

@@ -52,7 +52,8 @@ class Lexicon(NamedTuple):
             known = self.terms[entry] == terms[at]
             at, marked, others = at[known], self.marked[entry[known]], self.others[entry[known]]
             if own_labels is not None:
-                marked, others = marked - own_labels[owners[at]], others - 1 + own_labels[owners[at]]
+                own = own_labels[owners[at]]
+                marked, others = marked - own, others - (1 - own)
             scores[at] = np.maximum(scores[at], marker_log_odds(marked, others, self.base_rate))
         return scores
 
@@ -79,13 +80,14 @@ def fit_lexicon(examples: DataFrame, base_rate: float, max_terms: int = MAX_TERM
         without_one = np.maximum(others.to_numpy() - 1, 0)
         return pa.array(marker_log_odds(marked.to_numpy(), without_one, base_rate))
 
+    log_odds = F.arrow_udf(best_case, "double").asNondeterministic()
     kept = (
         examples.select(text_or_empty("text").alias("text"), F.col("label").cast("long"))
         .mapInArrow(count_terms, "term long, marked long, n long")
         .groupBy("term")
         .agg(F.sum("marked").alias("marked"), (F.sum("n") - F.sum("marked")).alias("others"))
         .where(F.col("marked") > 1)
-        .withColumn("log_odds", F.arrow_udf(best_case, "double").asNondeterministic()("marked", "others"))
+        .withColumn("log_odds", log_odds("marked", "others"))
         .where(F.col("log_odds") > 0)
         .orderBy(F.desc("log_odds"), "term")
         .limit(max_terms)

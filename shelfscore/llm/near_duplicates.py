@@ -19,7 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.llm.arrays import as_matrix, matrix_rows, over_texts, run_bounds, text_or_empty, whole_groups
+from shelfscore.llm.arrays import (
+    as_matrix,
+    matrix_rows,
+    over_texts,
+    run_bounds,
+    text_or_empty,
+    whole_groups,
+)
 from shelfscore.llm.bag_minhash import Bags
 from shelfscore.llm.components import connected_components
 from shelfscore.llm.lookups import attach, broadcast_if_small, content_key, look_up
@@ -61,7 +68,9 @@ class Likeness:
 DEFAULT_LIKENESS = Likeness()
 
 
-def near_duplicate_classes(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS
+) -> DataFrame:
     """Add ``class_id`` and ``class_size`` to every row of ``documents`` (``doc_id``, ``text``).
 
     A class is a connected group of similar texts, named by its least ``doc_id``. Case and
@@ -72,14 +81,19 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = DEFAULT_LI
     classes = _classes_by_text(documents, likeness).drop("keeper")
     classed = attach(documents, _text_key(), classes, spread_by="doc_id")
     return classed.withColumns(
-        {"class_id": F.coalesce("class_id", "doc_id"), "class_size": F.coalesce("class_size", F.lit(1))}
+        {
+            "class_id": F.coalesce("class_id", "doc_id"),
+            "class_size": F.coalesce("class_size", F.lit(1)),
+        }
     )
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
     """Exactly one row of each class, one with its least id, with exactly its own columns."""
     wrapped = documents.select(F.struct("*").alias("document"), "doc_id", _text_key().alias("key"))
-    classed = look_up(wrapped, _classes_by_text(documents, likeness), "key", "left", spread_by="doc_id")
+    classed = look_up(
+        wrapped, _classes_by_text(documents, likeness), "key", "left", spread_by="doc_id"
+    )
     leads = (F.col("key") == F.col("keeper")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
     keepers = classed.where(leads).dropDuplicates(["key"])
     return classed.where(F.col("keeper").isNull()).unionByName(keepers).select("document.*")
@@ -90,12 +104,14 @@ def _text_key() -> Column:
 
 
 def _classes_by_text(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each text in a class of several rows: ``key``, ``n``, the class, and its ``keeper`` key."""
+    """Per text in a class of several rows: ``key``, ``n``, the class and its ``keeper`` key."""
     keyed = documents.select("doc_id", "text", _text_key().alias("key"))
     nodes = _sketch(keyed, likeness)
     roots = _link(_with_texts(_candidates(nodes, likeness), keyed), likeness)
     members = nodes.drop("signature").join(broadcast_if_small(roots), "node", "left")
-    members = members.select("key", "doc_id", F.col("n").alias("n_rows"), F.coalesce("root", "node").alias("root"))
+    members = members.select(
+        "key", "doc_id", F.col("n").alias("n_rows"), F.coalesce("root", "node").alias("root")
+    )
     classes = members.groupBy("root").agg(
         F.min("doc_id").alias("class_id"),
         F.sum("n_rows").alias("class_size"),
@@ -104,11 +120,13 @@ def _classes_by_text(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
     crowded = checkpointed(classes.where(F.col("class_size") > 1))
     classed = look_up(members, crowded, "root", spread_by="key")
-    return checkpointed(classed.select("key", F.col("n_rows").alias("n"), "class_id", "class_size", "keeper"))
+    return checkpointed(
+        classed.select("key", F.col("n_rows").alias("n"), "class_id", "class_size", "keeper")
+    )
 
 
 def _sketch(keyed: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per distinct text: ``node``, ``key``, least ``doc_id``, rows ``n``, ``weight``, ``signature``."""
+    """Per distinct text: ``node``, ``key``, least ``doc_id``, rows ``n`` and its sketch."""
 
     def sketch_texts(texts: pa.Array) -> pa.Array:
         bags = Bags.of(texts, likeness.shingle_words)
@@ -135,7 +153,9 @@ def _candidates(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     colliding = checkpointed(banded.join(_sharing(banded, F.col("bands"), 1), "node"))
     registers = F.transform("signature", lambda value, place: F.xxhash64(value, place))
     sociable = _sharing(colliding, registers, likeness.least_agreement)
-    return checkpointed(colliding.join(sociable, "node").select("node", "key", "n", "weight", "bands"))
+    return checkpointed(
+        colliding.join(sociable, "node").select("node", "key", "n", "weight", "bands")
+    )
 
 
 def _sharing(nodes: DataFrame, values: Column, at_least: int) -> DataFrame:
@@ -156,18 +176,24 @@ def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The connected components of all verified candidate pairs."""
     members = candidates.select("node", "weight", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-    members = look_up(members, checkpointed(buckets.where(F.col("n") > 1)), "bucket", spread_by="node")
+    members = look_up(
+        members, checkpointed(buckets.where(F.col("n") > 1)), "bucket", spread_by="node"
+    )
     families = members.groupBy("node", "weight").agg(F.min("least").alias("family"))
     placed = _in_blocks(families, likeness)
 
     is_anchor = F.pmod(F.xxhash64("node"), F.col("n_blocks") * _ANCHOR_SHARE) == 0
-    numbers = F.when(is_anchor, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("number"))
+    numbers = F.when(
+        is_anchor, F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    ).otherwise(F.array("number"))
     visits = placed.withColumn("number", F.explode(numbers)).select(
         "node", F.col("node").alias("root"), F.xxhash64("family", "number").alias("tile")
     )
     roots = connected_components(_verify(visits, candidates, likeness))
 
-    state = placed.join(broadcast_if_small(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    state = placed.join(broadcast_if_small(roots), "node", "left").withColumn(
+        "root", F.coalesce("root", "node")
+    )
     open_members = _open_members(members.select("node", "bucket").join(state, "node"))
     if not open_members.count():
         return roots
@@ -181,7 +207,9 @@ def _in_blocks(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     n_blocks = F.ceil(F.sum(F.col("weight") + _NODE_WEIGHT) / likeness.block_weight)
     sizes = nodes.groupBy("family").agg(n_blocks.alias("n_blocks"), F.count("*").alias("n"))
     large = checkpointed(sizes.where(F.col("n_blocks") > 1))
-    dealt = look_up(nodes, large, "family", "left", spread_by="node").drop("n").fillna({"n_blocks": 1})
+    dealt = look_up(
+        nodes, large, "family", "left", spread_by="node"
+    ).drop("n").fillna({"n_blocks": 1})
     numbered = dealt.withColumn("number", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
     return numbered.withColumn("block", F.xxhash64("family", "number"))
 
@@ -233,4 +261,6 @@ def _verify(visits: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
             yield pa.record_batch({"node": ends[0], "other": ends[1]})
 
     tiles = visits.join(candidates.select("node", "bands", "text"), "node")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "node long, other long")
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        link_tiles, "node long, other long"
+    )

@@ -164,7 +164,9 @@ def build_index(
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    usable = embeddings.where(
+        F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    )
     usable = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     length, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -208,18 +210,24 @@ class _Shard(NamedTuple):
         for first in range(0, len(ids), step):
             block = slice(first, first + step)
             products = self._products(queries[block], None if visits is None else visits[block])
-            found = []
-            for query_id, query, rough in zip(ids[block], queries[block], norms - 2 * products, strict=True):
+            roughs, found = norms - 2 * products, []
+            for query_id, query, rough in zip(ids[block], queries[block], roughs, strict=True):
                 rows = np.flatnonzero((rough < np.inf) & (self.ids != query_id))
                 if len(rows) > k:
                     error = 1e-10 * (norms[rows] + query @ query)
-                    rows = rows[rough[rows] - error <= np.partition(rough[rows] + error, k - 1)[k - 1]]
+                    at_most = np.partition(rough[rows] + error, k - 1)[k - 1]
+                    rows = rows[rough[rows] - error <= at_most]
                 exact = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
                 best = np.lexsort((self.ids[rows], exact))[:k]
                 found.append((np.full(len(best), query_id), rows[best], exact[best]))
             askers, rows, scores = map(np.concatenate, zip(*found, strict=True))
             yield pa.record_batch(
-                {"query_id": askers, "vec_id": self.ids[rows], "leaf": self.leaves[rows], "score": scores}
+                {
+                    "query_id": askers,
+                    "vec_id": self.ids[rows],
+                    "leaf": self.leaves[rows],
+                    "score": scores,
+                }
             )
 
     def _products(self, queries: np.ndarray, visits: pa.Array | None) -> np.ndarray:

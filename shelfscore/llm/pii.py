@@ -62,7 +62,9 @@ class SpanModel(NamedTuple):
                 redacted[row] = _blank_out(texts[row].as_py(), [span for span, _ in found])
             return redacted
 
-        return documents.withColumn("text", F.coalesce(over_texts(redact_texts, "text", "string"), "text"))
+        return documents.withColumn(
+            "text", F.coalesce(over_texts(redact_texts, "text", "string"), "text")
+        )
 
     def _spans_by_row(self, texts: pa.Array) -> dict[int, list[tuple[Span, float]]]:
         found, proposals, features = {}, [], []
@@ -73,7 +75,9 @@ class SpanModel(NamedTuple):
             proposals += [(row, span) for span in proposed]
             features += [describe(text, span) for span in proposed]
         if proposals:
-            chances = sigmoid(self.intercept + self.slope * self.trees.margins(np.array(features, np.int8)))
+            chances = sigmoid(
+                self.intercept + self.slope * self.trees.margins(np.array(features, np.int8))
+            )
             taken = set()
             for at in np.argsort(-chances, kind="stable")[: np.sum(chances >= self.threshold)]:
                 row, span = proposals[at]

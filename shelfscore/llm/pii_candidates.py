@@ -30,11 +30,15 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| @ )", r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 # Generators that would rather propose too much. Their spans may overlap.
 GENERATORS = {
-    "masked_email": re.compile(rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}"),
+    "masked_email": re.compile(
+        rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}"
+    ),
     "number": re.compile(r"(?<![0-9])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,22}(?![0-9])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     "device": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
-    "secret": re.compile(r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[\w+/-]{12,}"),
+    "secret": re.compile(
+        r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[\w+/-]{12,}"
+    ),
 }
 KINDS = (*CERTAIN_KINDS, *GENERATORS)
 # No span of any kind lies in a line without this.
@@ -42,16 +46,25 @@ TRIGGER = r"[0-9@:]|[\[({][Aa][Tt][\])}]"
 
 # Words that announce a kind of value, in English, German, French and Spanish.
 CUES = {
-    "contact": "call phone tel telephone mobile cell fax telefon handy téléphone portable teléfono móvil",
-    "identity": "ssn social passport licence born dob birth ausweis geboren passeport né dni nacido",
+    "contact": (
+        "call phone tel telephone mobile cell fax telefon handy téléphone portable teléfono móvil"
+    ),
+    "identity": (
+        "ssn social passport licence born dob birth ausweis geboren passeport né dni nacido"
+    ),
     "payment": "card visa mastercard iban account karte konto carte compte tarjeta cuenta",
     "credential": "token key secret password passwd pwd bearer passwort clé clave contraseña",
-    "impersonal": "order invoice isbn sku version build commit sha checksum ticket total bestellung commande pedido",
+    "impersonal": (
+        "order invoice isbn sku version build commit sha checksum ticket total "
+        "bestellung commande pedido"
+    ),
 }
 _CUE_WORDS = [frozenset(words.split()) for words in CUES.values()]
 _CONTEXT = 40
 _TRIGGER, _DIGITS, _LETTERS = re.compile(TRIGGER), re.compile("[0-9]+"), re.compile(r"[^\W\d_]+")
-_DATE = re.compile(r"(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d")
+_DATE = re.compile(
+    r"(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d"
+)
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -93,7 +106,10 @@ def describe(text: str, span: Span) -> list[int]:
         passes_luhn(digits),
         span.kind == "account" and iban_remainder(value) == 1,
         _DATE.fullmatch(value) is not None,
-        *(next((4 - i for i, w in enumerate(nearest_words) if w in cues), 0) for cues in _CUE_WORDS),
+        *(
+            next((4 - i for i, w in enumerate(nearest_words) if w in cues), 0)
+            for cues in _CUE_WORDS
+        ),
         before.rstrip(" \"'").endswith(("=", ":")),
         before.rstrip().endswith(tuple("$€£#")) or after.lstrip().startswith(tuple("€£%")),
     ]
@@ -114,10 +130,10 @@ def iban_remainder(account: str) -> int:
 
 def _certain_spans(text: str, start: int, end: int) -> Iterator[Span]:
     """Leftmost matches per kind. A match that fails its check is dropped without a second try."""
-    position = start if text.find("@", start, end) >= 0 else end
-    while match := _EMAIL_HERE.match(text, position, end) or _NEXT_EMAIL.search(text, position, end):
+    at = start if text.find("@", start, end) >= 0 else end
+    while match := _EMAIL_HERE.match(text, at, end) or _NEXT_EMAIL.search(text, at, end):
         yield Span("email", *match.span())
-        position = match.end()
+        at = match.end()
     for match in _IP.finditer(text, start, end):
         if all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match[0].split(".")):
             yield Span("ip", *match.span())

@@ -54,9 +54,13 @@ _TELLING = {
 # Personal after one of their cues, and otherwise not.
 _AMBIGUOUS = {
     "contact": ["<10d>", "<3d> <3d> <3d>", "<3d>-<4d>", "0<3d>/<7d>"],
-    "identity": ["<9d>", "<8d>", "19<2d>-0<1n>-<1b><1n>", "<1b><1n>.0<1n>.19<2d>", "0<1n>/<1b><1n>/20<2b>"],
+    "identity": [
+        "<9d>", "<8d>", "19<2d>-0<1n>-<1b><1n>", "<1b><1n>.0<1n>.19<2d>", "0<1n>/<1b><1n>/20<2b>"
+    ],
     "payment": ["<16d>", "<4d> <4d> <4d> <4d>", "<12d>"],
-    "credential": ["<40x>", "<32x>", "<64x>", "<20U>", "<14a>", "<28a>", "<8x>-<4x>-<4x>-<4x>-<12x>"],
+    "credential": [
+        "<40x>", "<32x>", "<64x>", "<20U>", "<14a>", "<28a>", "<8x>-<4x>-<4x>-<4x>-<12x>"
+    ],
 }
 _HARMLESS = [
     "978-<1d>-<3d>-<5d>-<1d>",

@@ -97,8 +97,8 @@ def fit_quality_model(
     The kernel's width is ``bandwidth`` times the typical distance from the centre, after scaling.
     The calibration is fitted on exact leave-one-out scores, so it sees no optimism.
     """
-    labelled = measured.select("doc_id", "statistics").distinct().join(usable_labels(labels), "doc_id")
-    examples = checkpointed(labelled.drop("doc_id"))
+    distinct = measured.select("doc_id", "statistics").distinct()
+    examples = checkpointed(distinct.join(usable_labels(labels), "doc_id").drop("doc_id"))
     values = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     n_examples, mean_label, centre, spread = examples.agg(
         F.count("*"),

@@ -98,7 +98,9 @@ def personal_data(spark: SparkSession, inputs: Inputs) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return found.select(
         "doc_id",
@@ -112,7 +114,8 @@ def archived_pages(spark: SparkSession, inputs: Inputs, folder: str | None = Non
     """Archive the pages, in ``folder`` or a new shared one, and report what reading them gives."""
     folder = folder or files.child(shared_folder(spark), f"archive-{uuid.uuid4().hex}")
     index = warc.write_archive(corpus_table(spark, inputs, "pages"), folder)
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("long")
+    digests = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = warc.read_records(index, folder).withColumns(digests).drop("payload", "url")
     resolved = warc.resolve_revisits(records, *digests)
     return resolved.select("page_id", *digests, "record_type", "refers_to", "record_id")

@@ -28,6 +28,7 @@ MIN_BYTES = 400
 STRETCHES_PER_SLICE = 4096
 
 _STRETCHES = "text_key binary, start long, n_windows long, lead long, n_echoes long, key long"
+_CUT = "start long, end long, lead long, key long, n_slices long, text_key binary, bytes binary"
 _FINDINGS = "text_key binary, start long, end long, key long, lead long, bytes binary"
 _NARROWING = 8
 
@@ -44,31 +45,38 @@ def remove_repeats(
     whatever its id. ``slice_rows`` bounds one sort and does not change the result.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = documents.select("doc_id", content.alias("content"), content_key(content).alias("text_key"))
-    stretches = checkpointed(_find_stretches(texts, min_bytes))
-    firsts = stretches.where(F.col("start") == 0).groupBy("text_key").agg(F.count("*").alias("n"))
-    copied = checkpointed(firsts.where(F.col("n") > 1))
-
-    echo_end = F.col("start") + F.col("n_windows") * (F.col("n_echoes") + 1) + min_bytes - 1
-    spans = stretches.where(F.col("n_echoes") > 0).select("text_key", "start", echo_end.alias("end"))
-    pending = _with_bytes(_sharing_a_key(stretches, slice_rows), texts, min_bytes)
-    leads_per_key = min_bytes
+    texts = documents.select(content_key(content).alias("text_key"), content.alias("content"))
+    cuts = _cuts_by_text(texts, min_bytes, slice_rows)
+    marked = attach(documents, content_key(content), cuts, spread_by="doc_id")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(content).alias("end")))
+    removed = F.when(F.col("removed.whole"), whole).otherwise(F.coalesce("removed.runs", F.array()))
+    kept = F.arrow_udf(_cut_out, "binary")(content, "removed")
+    return marked.withColumn("removed", removed).withColumn("kept", kept)
+
+
+def _cuts_by_text(texts: DataFrame, window: int, slice_rows: int) -> DataFrame:
+    """Per text that loses anything: ``key``, rows ``n``, and whether it goes whole or in runs."""
+    stretches = checkpointed(_find_stretches(texts, window))
+    echoing = stretches.where(F.col("n_echoes") > 0)
+    echo_end = F.col("start") + F.col("n_windows") * (F.col("n_echoes") + 1) + window - 1
+    spans = echoing.select("text_key", "start", echo_end.alias("end"))
+
+    pending = _with_bytes(_sharing_a_key(stretches, slice_rows), texts, window)
+    leads_per_key = window
     while True:
-        findings = checkpointed(_sort_slices(pending, min_bytes))
+        findings = checkpointed(_sort_slices(pending, window))
         spans = spans.union(findings.where(F.col("bytes").isNull()).select(*spans.columns))
         passed_on = findings.where(F.col("bytes").isNotNull())
         if not passed_on.count():
             break
         leads_per_key = -(-leads_per_key // _NARROWING)
-        pending = _sharing_a_key(_narrow(passed_on, leads_per_key, min_bytes), slice_rows)
+        pending = _sharing_a_key(_narrow(passed_on, leads_per_key, window), slice_rows)
 
-    runs = _merge(spans).join(copied, "text_key", "full").fillna({"n": 1})
-    cuts = F.struct((F.col("n") > 1).alias("whole"), "runs").alias("removed")
-    table = checkpointed(runs.select(F.col("text_key").alias("key"), "n", cuts))
-    whole = F.struct(F.lit(0).cast("long").alias("start"), F.length(content).cast("long").alias("end"))
-    removed = F.when(F.col("removed.whole"), F.array(whole)).otherwise(F.coalesce("removed.runs", F.array()))
-    marked = attach(documents, content_key(content), table, spread_by="doc_id").withColumn("removed", removed)
-    return marked.withColumn("kept", F.arrow_udf(_cut_out, "binary")(content, "removed"))
+    # Every row that is long enough to hold a window has one stretch at its start.
+    copies = stretches.where(F.col("start") == 0).groupBy("text_key").agg(F.count("*").alias("n"))
+    runs = _merge(spans).join(copies.where(F.col("n") > 1), "text_key", "full").fillna({"n": 1})
+    removed = F.struct((F.col("n") > 1).alias("whole"), "runs").alias("removed")
+    return checkpointed(runs.select(F.col("text_key").alias("key"), "n", removed))
 
 
 def _find_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -81,14 +89,15 @@ def _find_stretches(texts: DataFrame, window: int) -> DataFrame:
             if found:
                 yield pa.concat_batches(found)
 
-    return texts.select("text_key", "content").mapInArrow(find, _STRETCHES)
+    return texts.mapInArrow(find, _STRETCHES)
 
 
 def _sharing_a_key(stretches: DataFrame, slice_rows: int) -> DataFrame:
     """The stretches whose ``key`` also occurs at another place, with the key's ``n_slices``."""
     place = F.xxhash64("text_key", "start")
-    keys = stretches.groupBy("key").agg(F.count("*").alias("n"), (F.min(place) != F.max(place)).alias("shared"))
-    shared = look_up(stretches, checkpointed(keys.where("shared").drop("shared")), "key", spread_by=place)
+    is_shared = (F.min(place) != F.max(place)).alias("shared")
+    keys = stretches.groupBy("key").agg(F.count("*").alias("n"), is_shared).where("shared")
+    shared = look_up(stretches, checkpointed(keys.drop("shared")), "key", spread_by=place)
     return shared.withColumn("n_slices", F.ceil(F.col("n") / slice_rows))
 
 
@@ -99,7 +108,7 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame, window: int) -> DataFram
         for part in (batch[rows] for batch in batches for rows in slices(batch["content"])):
             contents, rows = part["content"].to_pylist(), part["wanted"].value_parent_indices()
             found = pa.RecordBatch.from_struct_array(part["wanted"].flatten())
-            ranges = zip(*(c.to_numpy().tolist() for c in (rows, found["start"], found["end"])), strict=True)
+            ranges = np.column_stack([rows, found["start"], found["end"]]).tolist()
             pieces = pa.array([contents[row][start:end] for row, start, end in ranges], pa.binary())
             found = found.append_column("text_key", part["text_key"].take(rows))
             yield found.append_column("bytes", pieces)
@@ -107,9 +116,8 @@ def _with_bytes(stretches: DataFrame, texts: DataFrame, window: int) -> DataFram
     end = (F.col("start") + F.col("n_windows") + window - 1).alias("end")
     stretch = F.struct("start", end, "lead", "key", "n_slices")
     wanted = stretches.groupBy("text_key").agg(F.collect_set(stretch).alias("wanted"))
-    contents = texts.select("text_key", "content").dropDuplicates(["text_key"])
-    schema = "start long, end long, lead long, key long, n_slices long, text_key binary, bytes binary"
-    return contents.join(wanted, "text_key").mapInArrow(cut, schema)
+    contents = texts.dropDuplicates(["text_key"])
+    return contents.join(wanted, "text_key").mapInArrow(cut, _CUT)
 
 
 def _narrow(stretches: DataFrame, leads_per_key: int, window: int) -> DataFrame:
@@ -152,7 +160,8 @@ def _sort_slices(stretches: DataFrame, window: int) -> DataFrame:
 
             rows = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
             sliced = rows.filter(batch["n_slices"].to_numpy() > 1)
-            distinct = sliced.group_by(["group", "lead", "bytes"], use_threads=False).aggregate([("row", "min")])
+            alike = sliced.group_by(["group", "lead", "bytes"], use_threads=False)
+            distinct = alike.aggregate([("row", "min")])
             whole = pa.record_batch({**spans, "start": starts, "bytes": batch["bytes"]})
             yield whole.take(distinct["row_min"].to_numpy())
 

@@ -53,7 +53,9 @@ class _Hashed:
         length = np.zeros(len(left), np.int64)
         for bit in reversed(range(self._width.bit_length())):
             trial = np.minimum(length + (1 << bit), self._width)
-            length = np.where(self._hashes[left + trial] == self._hashes[right + trial], trial, length)
+            length = np.where(
+                self._hashes[left + trial] == self._hashes[right + trial], trial, length
+            )
         return length
 
     def precedes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,7 +65,7 @@ class _Hashed:
         return (ours < theirs) | ((ours == theirs) & (left < right))
 
     def merge_sort(self, bounds: np.ndarray) -> np.ndarray:
-        """Merge runs bottom-up, all at once: each row of a right run finds its place in the left."""
+        """Merge all runs bottom-up: each row of a right run finds its place in the left."""
         _, place = enumerate_groups(np.diff(bounds))
         order, run = np.arange(len(place)), 1
         while len(movers := np.flatnonzero(place & run)):

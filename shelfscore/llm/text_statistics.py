@@ -77,7 +77,9 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     starts = np.sort(np.concatenate([words.text_offsets[:-1], breaks + 1]))
     ends = np.sort(np.concatenate([words.text_offsets[1:], breaks]))
     starts, ends = starts[ends > starts], ends[ends > starts]
-    return hash_ranges(words.data, starts, ends), words.text_offsets.searchsorted(starts, "right") - 1
+    return hash_ranges(
+        words.data, starts, ends
+    ), words.text_offsets.searchsorted(starts, "right") - 1
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:

@@ -44,7 +44,7 @@ class ChanceLaw(NamedTuple):
         return self.decay * segment.score - F.log(self.rate * scan.n_words)
 
     def evidence(self, scan: Column) -> Column:
-        """The sum statistic of the segments that chance would not give even once, on a log scale."""
+        """The logged sum statistic of the segments that chance would not give even once."""
 
         def add(total: Column, segment: Column) -> Column:
             return total + F.greatest(self.surprise(scan, segment), F.lit(0.0))
@@ -136,7 +136,9 @@ def _scan(lexicon: Lexicon, word_cost: float, *own_label: str) -> Column:
             # Counting from the first hit keeps a score free of its text's place in the batch.
             origin = own[0] if len(own) else 0
             steps = zip((own - origin).tolist(), gains[own].tolist(), strict=True)
-            found += [(origin + a, origin + b - 1, s) for a, b, s in maximal_segments(steps, word_cost)]
+            found += [
+                (origin + a, origin + b - 1, s) for a, b, s in maximal_segments(steps, word_cost)
+            ]
         table = np.array(found).reshape(-1, 3)
         firsts, lasts = table[:, :2].astype(np.int64).T
         owners = words.bounds.searchsorted(firsts, "right") - 1
@@ -166,8 +168,12 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
 
     sample = usable_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     keyed = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    keyed = keyed.select("doc_id", "label", over_texts(family_keys, "text", "array<long>").alias("keys"))
-    members = checkpointed(keyed).select("doc_id", "label", F.explode("keys").alias("key")).distinct()
+    keyed = keyed.select(
+        "doc_id", "label", over_texts(family_keys, "text", "array<long>").alias("keys")
+    )
+    members = checkpointed(keyed).select(
+        "doc_id", "label", F.explode("keys").alias("key")
+    ).distinct()
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("label", "key"))
     ranked = members.withColumn("is_first", is_first).groupBy("doc_id", "label")
     return checkpointed(ranked.agg(F.bool_and("is_first").alias("kept")).where("kept").drop("kept"))

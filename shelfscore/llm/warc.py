@@ -129,7 +129,9 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     responses, revisits = records.where(~is_revisit), records.where(is_revisit).drop(*inherited)
     wanted = revisits.groupBy("refers_to_record").agg(F.count("*").alias("n"))
     offered = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *inherited
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        *inherited,
     )
     originals = checkpointed(
         offered.dropDuplicates(["refers_to_record"]).join(wanted, "refers_to_record")
