@@ -21,7 +21,8 @@ def content_key(content: Column) -> Column:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a checkpointed table and mark it for broadcast if it is small enough."""
-    return F.broadcast(table) if _is_small(table) else table
+    (is_small,) = table.agg(_is_small(table)).first()
+    return F.broadcast(table) if is_small else table
 
 
 def look_up(
@@ -32,9 +33,10 @@ def look_up(
     The table's column ``n`` says how many rows hold each key. A small table is broadcast. With a
     larger one the rows of each hot key are dealt into slices by a hash of ``spread_by``.
     """
-    if _is_small(table):
+    is_small, most_rows = table.agg(_is_small(table), F.zeroifnull(F.max("n"))).first()
+    if is_small:
         return rows.join(F.broadcast(table), key, how)
-    hot = joins.hottest(table, key)
+    hot = joins.hottest(table, key) if most_rows > joins.ROWS_PER_SLICE else None
     return joins.salted_join(rows, table, key, how, hot=hot, spread_by=spread_by)
 
 
@@ -68,9 +70,9 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, *, spread_by: Column
     return joined.select(*kept, *added)
 
 
-def _is_small(table: DataFrame) -> bool:
-    size = table.agg(F.sum(_ROW_BYTES + _bytes_of(F.struct("*"), table.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+def _is_small(table: DataFrame) -> Column:
+    size = F.sum(_ROW_BYTES + _bytes_of(F.struct("*"), table.schema))
+    return F.zeroifnull(size) <= BROADCAST_BYTES
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

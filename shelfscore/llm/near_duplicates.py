@@ -3,7 +3,7 @@
 1. Equal texts become one node with one BagMinHash signature, which is cut into bands.
 2. A node that shares a band goes to the family of the least node that it shares one with. A family
    is cut into blocks of bounded size, which all hold the same few anchors. The candidates in a
-   block are verified on their whole bags, and only a spanning forest leaves the task.
+   block are verified on their whole bags, and at most one link per node leaves the task.
 3. A band bucket that still spans several blocks and classes is open. Its members outside its
    largest class meet all its other members, block against block, so no candidate is skipped.
 """
@@ -30,7 +30,7 @@ from shelfscore.llm.arrays import (
 from shelfscore.llm.bag_minhash import Bags
 from shelfscore.llm.components import connected_components
 from shelfscore.llm.lookups import attach, broadcast_if_small, content_key, look_up
-from shelfscore.llm.overlap import spanning_links
+from shelfscore.llm.overlap import merge_groups
 from shelfscore.session import checkpointed
 
 # Every text adds this to the weight of its block, which so also bounds the block's rows.
@@ -108,10 +108,8 @@ def _classes_by_text(documents: DataFrame, likeness: Likeness) -> DataFrame:
     keyed = documents.select("doc_id", "text", _text_key().alias("key"))
     nodes = _sketch(keyed, likeness)
     roots = _link(_with_texts(_candidates(nodes, likeness), keyed), likeness)
-    members = nodes.drop("signature").join(broadcast_if_small(roots), "node", "left")
-    members = members.select(
-        "key", "doc_id", F.col("n").alias("n_rows"), F.coalesce("root", "node").alias("root")
-    )
+    own = nodes.select("key", "doc_id", F.col("n").alias("n_rows"), F.col("node").alias("root"))
+    members = _renamed(own, roots)
     classes = members.groupBy("root").agg(
         F.min("doc_id").alias("class_id"),
         F.sum("n_rows").alias("class_size"),
@@ -174,31 +172,39 @@ def _with_texts(candidates: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The connected components of all verified candidate pairs."""
-    members = candidates.select("node", "weight", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
-    members = look_up(
-        members, checkpointed(buckets.where(F.col("n") > 1)), "bucket", spread_by="node"
+    entries = candidates.select("node", "weight", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+    members = look_up(entries, checkpointed(buckets.where("n > 1")), "bucket", spread_by="node")
+    families = members.groupBy("node", "weight").agg(
+        F.min("least").alias("family"), F.collect_list("bucket").alias("buckets")
     )
-    families = members.groupBy("node", "weight").agg(F.min("least").alias("family"))
     placed = _in_blocks(families, likeness)
 
-    is_anchor = F.pmod(F.xxhash64("node"), F.col("n_blocks") * _ANCHOR_SHARE) == 0
-    numbers = F.when(
-        is_anchor, F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    ).otherwise(F.array("number"))
-    visits = placed.withColumn("number", F.explode(numbers)).select(
+    is_drawn = F.pmod(F.xxhash64("node"), F.col("n_blocks") * _ANCHOR_SHARE) == 0
+    is_anchor = is_drawn | (F.col("node") == F.col("family"))
+    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    numbers = F.explode(F.when(is_anchor, every_block).otherwise(F.array("number")))
+    visits = placed.withColumn("number", numbers).select(
         "node", F.col("node").alias("root"), F.xxhash64("family", "number").alias("tile")
     )
     roots = connected_components(_verify(visits, candidates, likeness))
 
-    state = placed.join(broadcast_if_small(roots), "node", "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
-    open_members = _open_members(members.select("node", "bucket").join(state, "node"))
-    if not open_members.count():
+    rooted = _renamed(placed.withColumn("root", F.col("node")), roots)
+    seated = rooted.withColumn("bucket", F.explode("buckets"))
+    open_buckets = _open_buckets(seated)
+    if not open_buckets.count():
         return roots
-    links = _verify(_meetings(open_members, likeness), candidates, likeness)
-    return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
+    held = look_up(seated, open_buckets, "bucket", spread_by="node")
+    open_members = held.withColumn("outsider", F.col("root") != F.col("largest"))
+    merges = connected_components(_verify(_meetings(open_members, likeness), candidates, likeness))
+    return checkpointed(_renamed(roots, merges).unionByName(merges))
+
+
+def _renamed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each ``root`` that is a node of ``components`` by that node's root."""
+    names = components.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    joined = rows.join(broadcast_if_small(names), "root", "left")
+    return joined.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
 def _in_blocks(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -207,15 +213,13 @@ def _in_blocks(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     n_blocks = F.ceil(F.sum(F.col("weight") + _NODE_WEIGHT) / likeness.block_weight)
     sizes = nodes.groupBy("family").agg(n_blocks.alias("n_blocks"), F.count("*").alias("n"))
     large = checkpointed(sizes.where(F.col("n_blocks") > 1))
-    dealt = look_up(
-        nodes, large, "family", "left", spread_by="node"
-    ).drop("n").fillna({"n_blocks": 1})
+    dealt = look_up(nodes, large, "family", "left", spread_by="node").fillna({"n_blocks": 1})
     numbered = dealt.withColumn("number", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    return numbered.withColumn("block", F.xxhash64("family", "number"))
+    return numbered.withColumn("block", F.xxhash64("family", "number")).drop("n")
 
 
-def _open_members(members: DataFrame) -> DataFrame:
-    """The members of open buckets, and whether each is an ``outsider`` to the largest class."""
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several classes and blocks, each with its ``largest`` class."""
     classes = members.groupBy("bucket", "root").agg(
         F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
     )
@@ -224,43 +228,35 @@ def _open_members(members: DataFrame) -> DataFrame:
         F.max_by("root", "size").alias("largest"),
         F.sum("size").alias("n"),
     )
-    held = look_up(members, checkpointed(buckets.where("open")), "bucket", spread_by="node")
-    outsider = (F.col("root") != F.col("largest")).alias("outsider")
-    return checkpointed(held.select("bucket", "node", "root", "weight", "family", outsider))
+    return checkpointed(buckets.where("open"))
 
 
 def _meetings(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Send each node to a ``tile`` with every block that holds a node it has to meet."""
+    """Make a ``tile`` of each two blocks in which an outsider must meet one of its bucket."""
     # Outsiders get blocks of their own, so that a large class visits only a few blocks.
     apart = F.xxhash64(F.min("family"), F.max("outsider")).alias("family")
-    blocks = _in_blocks(members.groupBy("node", "weight").agg(apart), likeness)
-    members = checkpointed(members.join(blocks.select("node", "block"), "node"))
-    outsiders = members.where("outsider")
+    seats = F.collect_list(F.struct("bucket", "outsider")).alias("seats")
+    placed = _in_blocks(members.groupBy("node", "root", "weight").agg(apart, seats), likeness)
 
-    def visit(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-        host_blocks = checkpointed(hosts.select("bucket", F.col("block").alias("host")).distinct())
-        tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-        return guests.join(host_blocks, "bucket").select("node", "root", tile.alias("tile"))
-
-    return visit(outsiders, members).union(visit(members, outsiders)).distinct()
+    seated = placed.select("block", F.inline("seats")).distinct()
+    hosts = seated.where("outsider").select("bucket", F.col("block").alias("host"))
+    both = F.array_sort(F.array_distinct(F.array("block", "host"))).alias("both")
+    pairs = seated.join(hosts, "bucket").select(both).distinct()
+    tiles = pairs.select(F.xxhash64("both").alias("tile"), F.explode("both").alias("block"))
+    return placed.join(tiles, "block").select("node", "root", "tile")
 
 
 def _verify(visits: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links that each ``tile`` adds to what its nodes' ``root`` already connects."""
+    """Links between the ``root`` values whose nodes turn out to be similar within a ``tile``."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            nodes, roots = batch["node"].to_numpy(), batch["root"].to_numpy()
-            bands, found = as_matrix(batch["bands"]), []
-            bounds = run_bounds(batch["tile"].to_numpy())
+            roots, bands = batch["root"].to_numpy(), as_matrix(batch["bands"])
+            merged, bounds = roots.copy(), run_bounds(batch["tile"].to_numpy())
             for tile in map(slice, bounds[:-1], bounds[1:]):
                 held = batch["text"][tile], bands[tile], roots[tile]
-                links = spanning_links(*held, likeness.shingle_words, likeness.threshold)
-                found += [(tile.start + row, tile.start + other) for row, other in links]
-            ends = nodes[np.array(found, np.int64).reshape(-1, 2).T]
-            yield pa.record_batch({"node": ends[0], "other": ends[1]})
-
-    tiles = visits.join(candidates.select("node", "bands", "text"), "node")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(
-        link_tiles, "node long, other long"
-    )
+                merged[tile] = merge_groups(*held, likeness.shingle_words, likeness.threshold)
+            yield pa.record_batch({"node": roots, "other": merged}).filter(roots != merged)
+
+    tiles = visits.join(candidates.select("node", "bands", "text"), "node").repartition("tile")
+    return tiles.sortWithinPartitions("tile").mapInArrow(link_tiles, "node long, other long")

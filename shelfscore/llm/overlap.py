@@ -1,9 +1,7 @@
-"""Exact weighted Jaccard links among the texts of one tile, as a spanning forest."""
+"""Exact weighted Jaccard similarity among the texts of one tile."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
@@ -11,13 +9,13 @@ from shelfscore.llm.arrays import bounds_of, enumerate_groups, slices
 from shelfscore.llm.bag_minhash import Bags
 
 
-def spanning_links(
+def merge_groups(
     texts: pa.Array, bands: np.ndarray, groups: np.ndarray, shingle_words: int, threshold: float
-) -> Iterator[tuple[int, int]]:
-    """Links, by row number, that connect whatever all similar pairs would connect.
+) -> np.ndarray:
+    """Merge the ``groups`` of similar texts, each time under the lesser name.
 
-    Two texts are compared if they share one of their ``bands`` and are not connected yet; equal
-    ``groups`` are connected from the start. So a crowd of near copies costs one pass.
+    Two texts are compared if they share one of their ``bands`` and are not in one group yet, so a
+    crowd of near copies costs one pass.
     """
     bags = [Bags.of(texts[rows], shingle_words) for rows in slices(texts)]
     weights = np.concatenate([part.weights for part in bags])
@@ -42,7 +40,6 @@ def spanning_links(
         held[own] = True
         overlaps = np.bincount(partner, held[shared[bounds[later][partner] + step]], len(later))
         held[own] = False
-        for other in later[overlaps >= needed].tolist():
-            if groups[other] != groups[row]:
-                groups[groups == groups[other]] = groups[row]
-                yield row, other
+        linked = np.append(groups[later[overlaps >= needed]], groups[row])
+        groups[np.isin(groups, linked)] = linked.min()
+    return groups
