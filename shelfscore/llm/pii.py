@@ -19,13 +19,14 @@ from shelfscore.errors import DataError
 from shelfscore.llm.arrays import as_matrix, over_texts
 from shelfscore.llm.boosting import BoostedTrees, fit_boosted_trees
 from shelfscore.llm.calibration import fit_sigmoid, sigmoid
-from shelfscore.llm.pii_candidates import KINDS, TRIGGER, Span, describe, find_spans
+from shelfscore.llm.pii_candidates import KINDS, TRIGGER, Span, describe, find_spans, propose
 
 MAX_CANDIDATES = 50_000
 MIN_PRECISION = 0.99
 
 _SPANS = "array<struct<kind:string,start:int,end:int,probability:double>>"
 _HELD_OUT_EVERY = 4
+_JUDGED_AT_ONCE = 4096
 
 
 class SpanModel(NamedTuple):
@@ -39,8 +40,8 @@ class SpanModel(NamedTuple):
     def find(self, documents: DataFrame) -> DataFrame:
         """Add ``spans`` for ``text``: ``kind``, ``start``, ``end`` and ``probability``.
 
-        Offsets are code points, end exclusive, and spans come by kind and then by start. Certain
-        spans of different kinds may overlap; of overlapping proposals the likelier stays. Every
+        Offsets are code points, end exclusive, and spans come by kind and then by start. Spans
+        of different kinds may overlap, but a proposal that longer ones cover is left out. Every
         row is kept, a null text has no spans, and a column ``spans`` is replaced.
         """
 
@@ -66,6 +67,11 @@ class SpanModel(NamedTuple):
             "text", F.coalesce(over_texts(redact_texts, "text", "string"), "text")
         )
 
+    def _chances(self, features: np.ndarray) -> np.ndarray:
+        parts = np.array_split(features, 1 + len(features) // _JUDGED_AT_ONCE)
+        margins = np.concatenate([self.trees.margins(part) for part in parts])
+        return sigmoid(self.intercept + self.slope * margins)
+
     def _spans_by_row(self, texts: pa.Array) -> dict[int, list[tuple[Span, float]]]:
         found, proposals, features = {}, [], []
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER)).to_pylist():
@@ -74,17 +80,14 @@ class SpanModel(NamedTuple):
             found[row] = [(span, 1.0) for span in certain]
             proposals += [(row, span) for span in proposed]
             features += [describe(text, span) for span in proposed]
-        if proposals:
-            chances = sigmoid(
-                self.intercept + self.slope * self.trees.margins(np.array(features, np.int8))
-            )
-            taken = set()
-            for at in np.argsort(-chances, kind="stable")[: np.sum(chances >= self.threshold)]:
-                row, span = proposals[at]
-                places = {(row, place) for place in range(span.start, span.end)}
-                if taken.isdisjoint(places):
-                    taken |= places
-                    found[row].append((span, float(chances[at])))
+        chances = self._chances(np.array(features, np.int8)).tolist() if proposals else []
+        accepted = [(*entry, p) for entry, p in zip(proposals, chances) if p >= self.threshold]
+        taken = set()
+        for row, span, chance in sorted(accepted, key=lambda entry: entry[1].start - entry[1].end):
+            places = {(row, place) for place in range(span.start, span.end)}
+            if not places <= taken:
+                taken |= places
+                found[row].append((span, chance))
         return {
             row: sorted(spans, key=lambda entry: (KINDS.index(entry[0].kind), entry[0].start))
             for row, spans in found.items()
@@ -98,15 +101,12 @@ def fit_span_model(
     """Fit the model on ``examples``: ``text`` with its personal ``spans`` (``start``, ``end``).
 
     At most ``max_candidates`` proposals are used, chosen by hash. One is right if it and a given
-    span overlap in more than half of what they cover. A quarter is held out to calibrate the
-    probabilities, and the threshold is the lowest from a half up that has ``min_precision`` there.
+    or certain span overlap in more than half of what they cover. A quarter is held out to calibrate
+    the probabilities. The threshold is the lowest from a half up that has ``min_precision`` there.
     """
 
     def label_proposals(texts: pa.Array, truths: pa.Array) -> list:
-        return [
-            [(describe(text, span), _is_right(span, truth or ())) for span in find_spans(text)[1]]
-            for text, truth in zip(texts.to_pylist(), truths.to_pylist(), strict=True)
-        ]
+        return list(map(_labelled_proposals, texts.to_pylist(), truths.to_pylist()))
 
     schema = "array<struct<features:array<int>,label:boolean>>"
     sample = (
@@ -125,19 +125,24 @@ def fit_span_model(
     margins, truth = trees.margins(rows[held_out]), labels[held_out]
     intercept, slope = fit_sigmoid(margins, truth, np.ones(len(truth)))
     chances = sigmoid(intercept + slope * margins)
-    precise = (
-        cut for cut in np.linspace(0.5, 1, 101)
-        if truth[chances >= cut].sum() >= min_precision * np.sum(chances >= cut)
-    )
-    return SpanModel(trees, intercept, slope, float(next(precise, 1.0)))
+    cuts = np.linspace(0.5, 1, 101)
+    accepted = chances >= cuts[:, None]
+    precise = cuts[accepted @ truth >= min_precision * accepted.sum(axis=1)]
+    return SpanModel(trees, intercept, slope, float(precise.min(initial=1.0)))
 
 
-def _is_right(span: Span, truth: list[dict]) -> bool:
-    return any(
-        2 * (min(span.end, true["end"]) - max(span.start, true["start"]))
-        > max(span.end, true["end"]) - min(span.start, true["start"])
-        for true in truth
-    )
+def _labelled_proposals(text: str, given: list[dict] | None) -> list[tuple[list[int], bool]]:
+    truth = [(span["start"], span["end"]) for span in given or ()]
+    truth += [(span.start, span.end) for span in find_spans(text)[0]]
+
+    def is_right(span: Span) -> bool:
+        return any(
+            2 * (min(span.end, end) - max(span.start, start))
+            > max(span.end, end) - min(span.start, start)
+            for start, end in truth
+        )
+
+    return [(describe(text, span), is_right(span)) for span in propose(text, 0, len(text))]
 
 
 def _blank_out(text: str, spans: list[Span]) -> str:

@@ -28,11 +28,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| @ )", r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
-# Generators that would rather propose too much. Their spans may overlap.
+# Generators that would rather propose too much. Their spans may overlap. Those for cards and phones
+# catch what the certain patterns lose when further digits follow.
 GENERATORS = {
     "masked_email": re.compile(
         rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,4}}"
     ),
+    "card_number": re.compile(r"(?<![0-9])[0-9]{4}([ -]?)(?:[0-9]{4}\1){2}[0-9]{3,4}(?![0-9])"),
+    "phone_number": re.compile(r"\+[0-9]{1,3}(?:[ ().-]{0,2}[0-9]{2,4}){3}(?![0-9])"),
     "number": re.compile(r"(?<![0-9])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,22}(?![0-9])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
     "device": re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
@@ -68,23 +71,28 @@ _DATE = re.compile(
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """The certain spans of a text, and the proposals that touch none of them."""
-    certain, proposed, position = [], [], 0
-    while hit := _TRIGGER.search(text, position):
-        start, end = text.rfind("\n", 0, hit.start()) + 1, text.find("\n", hit.start())
-        position = len(text) if end < 0 else end
-        found = list(_certain_spans(text, start, position))
-        taken = {place for span in found for place in range(span.start, span.end)}
-        certain += found
-        proposed += [
-            Span(kind, *match.span())
-            for kind, pattern in GENERATORS.items()
-            for match in pattern.finditer(text, start, position)
-            if taken.isdisjoint(range(*match.span()))
-        ]
+    """The certain spans of a text, and the proposals in the gaps between them."""
+    certain, proposed, line_end = [], [], 0
+    while hit := _TRIGGER.search(text, line_end):
+        position, end = text.rfind("\n", 0, hit.start()) + 1, text.find("\n", hit.start())
+        line_end = len(text) if end < 0 else end
+        for span in sorted(_certain_spans(text, position, line_end), key=lambda span: span.start):
+            certain.append(span)
+            proposed += propose(text, position, span.start)
+            position = max(position, span.end)
+        proposed += propose(text, position, line_end)
     return certain, proposed
 
 
+def propose(text: str, start: int, end: int) -> list[Span]:
+    """What the generators find in a part of a text."""
+    return [
+        Span(kind, *match.span())
+        for kind, pattern in GENERATORS.items()
+        for match in pattern.finditer(text, start, end)
+    ]
+
+
 def describe(text: str, span: Span) -> list[int]:
     """The format of a proposal and its context, as small whole numbers."""
     value = text[span.start : span.end]

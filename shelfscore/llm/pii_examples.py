@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.llm.arrays import over_texts
-from shelfscore.llm.pii_candidates import CUES, iban_remainder
+from shelfscore.llm.pii_candidates import CUES, iban_remainder, passes_luhn
+from shelfscore.llm.sampling import bounded_sample
 from shelfscore.session import checkpointed, small_frame
 
 N_EXAMPLES = 8000
 
-# In a format, <4d> stands for four characters of the alphabet d.
+# In a format, <4d> stands for four characters of the alphabet d, ?? for the check digits of an
+# account number and ! for that of a card.
 _ALPHABETS = {
     "d": string.digits,
     "n": "23456789",
@@ -33,6 +35,8 @@ _ALPHABETS = {
 # Personal by their form alone, with the cues that may announce them.
 _TELLING = {
     "contact": [
+        "+1 (<3d>) <3d>-<4d>",
+        "+<2n> <3d> <3d> <4d>",
         "(<1n><2d>) <3d>-<4d>",
         "<1n><2d>-<3d>-<4d>",
         "<1n><2d>.<3d>.<4d>",
@@ -48,7 +52,13 @@ _TELLING = {
         "2<3x>:<4x>:<4x>:<4x>:<3x>:<4x>:<4x>:<4x>",
         "2<3x>:<3x>:<4x>::<4x>:<3x>",
     ],
-    "payment": ["DE??<18d>", "ES?? <4d> <4d> <4d> <4d> <4d>", "GB?? <4U> <4d> <4d> <4d> <2d>"],
+    "payment": [
+        "<15d>!",
+        "<4d> <4d> <4d> <3d>!",
+        "DE??<18d>",
+        "ES?? <4d> <4d> <4d> <4d> <4d>",
+        "GB?? <4U> <4d> <4d> <4d> <2d>",
+    ],
     "credential": ["<2l>_<4l>_<24a>", "<3l>_<36a>"],
 }
 # Personal after one of their cues, and otherwise not.
@@ -77,6 +87,7 @@ _HARMLESS = [
 ]
 _CUE_ENDINGS = [" ", ": ", " = ", ' = "', "=", " is ", " no. ", " number "]
 _PLACEHOLDER = re.compile(r"<(\d+)(\w)>")
+_SNIPPET = 200
 _CONTEXT_WORDS = 8
 _EXAMPLE = "text string, spans array<struct<start:int,end:int>>"
 
@@ -87,11 +98,12 @@ def invent_examples(documents: DataFrame, n_examples: int = N_EXAMPLES, seed: in
     Their contexts come from at most ``n_examples`` of the ``documents``, chosen by hash.
     """
     lot = F.xxhash64("text", F.lit(seed))
-    middle = F.pmod(lot, F.greatest(F.length("text") - 200, F.lit(1))).cast("int")
-    snippets = documents.select(lot.alias("lot"), F.substring("text", middle, 200).alias("text"))
+    middle = F.pmod(lot, F.greatest(F.length("text") - _SNIPPET, F.lit(1))).cast("int")
+    snippets = documents.select(lot, F.substring("text", middle, _SNIPPET)).toDF("lot", "text")
+    sample = bounded_sample(snippets, documents.count(), n_examples - 1, "lot")
     # One blank context keeps the examples coming when there are no documents.
     blank = small_frame(documents.sparkSession, [(0, "")], "lot long, text string")
-    contexts = checkpointed(snippets.orderBy("lot").limit(n_examples - 1)).union(blank)
+    contexts = checkpointed(sample.distinct()).union(blank)
     uses = F.sequence(F.lit(1), F.lit(round(n_examples / contexts.count())))
     drawn = contexts.withColumn("use", F.explode(uses))
     example = over_texts(_invent, "text", _EXAMPLE, F.xxhash64("lot", "use"))
@@ -129,4 +141,7 @@ def _fill(form: str, chance: random.Random) -> str:
     value = _PLACEHOLDER.sub(lambda m: "".join(chance.choices(_ALPHABETS[m[2]], k=int(m[1]))), form)
     if "??" in value:
         value = value.replace("??", f"{98 - iban_remainder(value.replace('??', '00')):02}")
+    if "!" in value:
+        completed = (value.replace("!", digit) for digit in string.digits)
+        value = next(card for card in completed if passes_luhn(card.replace(" ", "")))
     return value.upper() if chance.random() < 0.1 else value
