@@ -48,14 +48,6 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_fields(frame: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns; they replace columns of the same names."""
-    name = unused_name(frame, "record")
-    widened = frame.withColumn(name, record)
-    fields = widened.schema[name].dataType.names
-    return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def attach(rows: DataFrame, key: Column, table: DataFrame, *, spread_by: Column | str) -> DataFrame:
     """Add to ``rows`` what ``table`` holds for them, whatever columns ``rows`` has.
 

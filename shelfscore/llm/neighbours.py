@@ -17,14 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscore.llm.arrays import (
-    as_matrix,
-    bounds_of,
-    enumerate_groups,
-    lists_of,
-    run_bounds,
-)
+from shelfscore.llm.arrays import as_matrix, bounds_of, enumerate_groups, lists_of, run_bounds
 from shelfscore.llm.kmeans_tree import KMeansTree
+from shelfscore.llm.sampling import bounded_sample
 from shelfscore.session import checkpointed, small_frame
 
 TARGET_RECALL = 0.96
@@ -57,7 +52,8 @@ class VectorIndex(NamedTuple):
 
         The probes' true neighbours come from one exact scan of all rows.
         """
-        probes = _one_per_id(queries).orderBy(F.xxhash64("vec_id")).limit(n_probes).toArrow()
+        asked = _one_per_id(queries)
+        probes = bounded_sample(asked, asked.count(), n_probes, "vec_id").toArrow()
         ids, vectors = probes["vec_id"].to_numpy(), as_matrix(probes["vector"])
 
         def scan_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +123,7 @@ class VectorIndex(NamedTuple):
 
         def route_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                needed = k + batch["n_own"].fill_null(0).to_numpy()
+                needed = k + batch["n_own"].to_numpy()
                 for row, vector in enumerate(as_matrix(batch["vector"])):
                     bins = tree.best_bins(vector)
                     visited = list(islice(bins, n_visits))
@@ -141,10 +137,8 @@ class VectorIndex(NamedTuple):
                     copies = copies.append_column("shard", pa.array(shards[runs[:-1]]))
                     yield copies.append_column("visits", lists_of(leaves[visit], runs))
 
-        asked = _one_per_id(queries)
-        own_rows = self.rows.groupBy("vec_id").agg(F.count("*").alias("n_own"))
         schema = "vec_id long, vector array<double>, shard long, visits array<int>"
-        return asked.join(own_rows, "vec_id", "left").mapInArrow(route_queries, schema)
+        return _one_per_id(queries).mapInArrow(route_queries, schema)
 
 
 def build_index(
@@ -169,10 +163,10 @@ def build_index(
     )
     usable = usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    length, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == length)
 
-    drawn = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(max(1, sample_values // length))
+    drawn = bounded_sample(usable, n_rows, max(1, sample_values // length), "vec_id", "vector")
     sample = as_matrix(drawn.toArrow()["vector"])
     tree = KMeansTree.fit(sample if len(sample) else np.ones((1, 1)), branching, leaf_rows, seed)
 
@@ -243,7 +237,9 @@ class _Shard(NamedTuple):
 
 
 def _one_per_id(queries: DataFrame) -> DataFrame:
-    return queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return queries.groupBy("vec_id").agg(
+        F.min("vector").alias("vector"), F.count("*").alias("n_own")
+    )
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

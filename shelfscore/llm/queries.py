@@ -118,7 +118,7 @@ def archived_pages(spark: SparkSession, inputs: Inputs, folder: str | None = Non
     digests = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     records = warc.read_records(index, folder).withColumns(digests).drop("payload", "url")
     resolved = warc.resolve_revisits(records, *digests)
-    return resolved.select("page_id", *digests, "record_type", "refers_to", "record_id")
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
 
 
 def repeat_removal(spark: SparkSession, inputs: Inputs) -> DataFrame:

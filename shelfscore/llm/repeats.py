@@ -44,6 +44,8 @@ def remove_repeats(
     lie in one text, but never cross texts. A null text is empty, and a repeated row is a copy
     whatever its id. ``slice_rows`` bounds one sort and does not change the result.
     """
+    if min_bytes < 1 or slice_rows < 2:
+        raise ValueError("min_bytes must be at least 1 and slice_rows at least 2")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = documents.select(content_key(content).alias("text_key"), content.alias("content"))
     cuts = _cuts_by_text(texts, min_bytes, slice_rows)

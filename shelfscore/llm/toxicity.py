@@ -20,6 +20,7 @@ from shelfscore.llm.arrays import lists_of, matrix_rows, mix, over_texts, run_bo
 from shelfscore.llm.calibration import count_by_score, fit_sigmoid, usable_labels
 from shelfscore.llm.lexicon import MAX_TERMS, MIN_LOG_ODDS, Lexicon, fit_lexicon
 from shelfscore.llm.lookups import unused_name
+from shelfscore.llm.sampling import bounded_sample
 from shelfscore.llm.segments import maximal_segments
 from shelfscore.llm.words import split_words
 from shelfscore.session import checkpointed
@@ -166,14 +167,12 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
             least[words.counts > 0, column] = np.minimum.reduceat(shingles, starts)
         return matrix_rows((mix(least[:, ::2]) + least[:, 1::2]).view(np.int64))
 
-    sample = usable_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    keyed = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    keyed = keyed.select(
-        "doc_id", "label", over_texts(family_keys, "text", "array<long>").alias("keys")
-    )
-    members = checkpointed(keyed).select(
-        "doc_id", "label", F.explode("keys").alias("key")
-    ).distinct()
+    usable = usable_labels(labels)
+    sample = bounded_sample(usable, usable.count(), max_examples, "doc_id")
+    examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    keys = over_texts(family_keys, "text", "array<long>").alias("keys")
+    keyed = examples.select("doc_id", "label", keys)
+    members = keyed.select("doc_id", "label", F.explode("keys").alias("key")).distinct()
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("label", "key"))
     ranked = members.withColumn("is_first", is_first).groupBy("doc_id", "label")
     return checkpointed(ranked.agg(F.bool_and("is_first").alias("kept")).where("kept").drop("kept"))

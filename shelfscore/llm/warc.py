@@ -34,6 +34,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _INDEX = "record_id string, page_id long, bundle string, frame long, offset long, length long"
 _BLANK_LINE = b"\r\n\r\n"
 _RECORDS_PER_BUNDLE = 200_000
+_FRAMES_READ_TOGETHER = 32
 _FETCHED_BYTES = 2**22
 
 
@@ -104,7 +105,7 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         entries.select("bundle", "frame", "offset", "length")
-        .repartition(n_tasks, "bundle", "frame")
+        .repartition(n_tasks, "bundle", F.floor(F.col("frame") / _FRAMES_READ_TOGETHER))
         .sortWithinPartitions("bundle", "frame", "offset")
         .mapInArrow(fetch_records, "head binary, payload binary")
         .select(
