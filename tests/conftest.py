@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfscore.session import build_session
 from tests import built_tables
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,3 +77,27 @@ def as_on_a_cluster(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def lose_executors_after_each_action(spark, monkeypatch):
+    """Make Spark forget all shuffle output and all cached blocks whenever an action has ended."""
+    context = spark.sparkContext._jsc
+    blocks = context.sc().env().blockManager()
+
+    def followed_by_loss(action):
+        def run(frame):
+            result = action(frame)
+            host = blocks.blockManagerId().host()
+            context.sc().env().mapOutputTracker().removeOutputsOnHost(host)
+            for rdd_id in context.getPersistentRDDs():
+                blocks.removeRdd(rdd_id)
+            return result
+
+        return run
+
+    def start():
+        for name in ("checkpoint", "collect", "toArrow"):
+            monkeypatch.setattr(DataFrame, name, followed_by_loss(getattr(DataFrame, name)))
+
+    return start

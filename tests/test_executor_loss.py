@@ -1,7 +1,6 @@
 """Jobs must give the same result when what the executors held is lost along the way."""
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfscore import jobs
 from shelfscore.plans.catalog import sql as catalog_sql
@@ -11,30 +10,6 @@ from tests.support import assert_matches_sql
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
-@pytest.fixture
-def lose_executors_after_each_action(spark, monkeypatch):
-    """Make Spark forget all shuffle output and all cached blocks whenever an action has ended."""
-    context = spark.sparkContext._jsc
-    blocks = context.sc().env().blockManager()
-
-    def followed_by_loss(action):
-        def run(frame):
-            result = action(frame)
-            host = blocks.blockManagerId().host()
-            context.sc().env().mapOutputTracker().removeOutputsOnHost(host)
-            for rdd_id in context.getPersistentRDDs():
-                blocks.removeRdd(rdd_id)
-            return result
-
-        return run
-
-    def start():
-        for name in ("checkpoint", "collect", "toArrow"):
-            monkeypatch.setattr(DataFrame, name, followed_by_loss(getattr(DataFrame, name)))
-
-    return start
-
-
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
