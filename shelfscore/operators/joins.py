@@ -72,6 +72,17 @@ def salted_join(
     return dealt.join(copied, [key, "_slice"], how).drop("_slice", "_slices")
 
 
+def narrowed(lookup: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Leave out the lookup rows that no fact asks for, if the facts' keys fit a broadcast.
+
+    A large lookup is then filtered where it is read, instead of being shuffled for a few facts.
+    """
+    keys = checkpointed(facts.select(key).distinct())
+    if fits_broadcast(*measure(keys, key)):
+        return lookup.join(F.broadcast(keys), key, "left_semi")
+    return lookup
+
+
 def measure(table: DataFrame, text: str) -> tuple[int, int]:
     """The number of rows of a table, and the bytes in its one column that may be long."""
     size = F.coalesce(F.sum(F.octet_length(F.col(text).cast("string"))), F.lit(0))
@@ -89,6 +100,7 @@ def _with_slices(frame: DataFrame, key: str, hot: HotKeys | None, content: Colum
         return frame.withColumn("_slices", F.lit(1))
     if hot.is_small:
         return frame.join(F.broadcast(hot.table), key, "left").fillna({"_slices": 1})
-    copies = hot.table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(_FIXED_SLICES - 1))))
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(_FIXED_SLICES - 1)))
+    copies = hot.table.withColumn("_copy", every_copy)
     dealt = frame.withColumn("_copy", F.pmod(content, F.lit(_FIXED_SLICES)))
     return dealt.join(copies, [key, "_copy"], "left").drop("_copy").fillna({"_slices": 1})

@@ -34,6 +34,18 @@ def review_csv_load(
     return table.unionByName(quarantine, allowMissingColumns=True)
 
 
+def review_csv_load_by_header(
+    spark: SparkSession, inputs: Inputs, result_dir: str | None = None
+) -> DataFrame:
+    """Load review CSV files of differing layouts into the typed table ``reviews_by_header``.
+
+    Each column is found by its name in the file's own header, further columns are ignored, and
+    quoted fields may span lines. Every row keeps the ``header`` of its file.
+    """
+    reviews = review_export.read_export_by_header(spark, inputs)
+    return ResultFolder.of(spark, inputs, result_dir).write_table("reviews_by_header", reviews)
+
+
 def review_csv_column_types(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Infer the type of each export column from all well-formed lines.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 from shelfscore.session import shared_folder
 
 _SUCCESS_MARKER = "_SUCCESS"
-# Data files, commit bookkeeping, and the two folders of a saved Spark ML model.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\.spark-staging.*|\..*\.crc|data|metadata")
+# Data files and commit bookkeeping, each perhaps with a checksum file.
+_SPARK_FILE = r"part-\d{5,}.*|_SUCCESS|_temporary|\.spark-staging-.*"
+_WRITTEN_BY_SPARK = re.compile(rf"{_SPARK_FILE}|\.(?:{_SPARK_FILE})\.crc")
 
 # Writer options that ask for the marker even on a cluster that has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -54,13 +55,26 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def foreign_entry(spark: SparkSession, folder: str) -> str | None:
-    """The name of something at ``folder`` that no Spark writer would have put there, if any."""
+def foreign_entry(spark: SparkSession, folder: str, parts: Collection[str] = ()) -> str | None:
+    """The name of something at ``folder`` that no Spark writer would have put there, if any.
+
+    Subfolders that are named among ``parts`` pass if they hold nothing foreign themselves.
+    """
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return None
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return next((name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)), None)
+    for entry in system.listStatus(location) if system.exists(location) else ():
+        name = entry.getPath().getName()
+        if name in parts and entry.isDirectory():
+            if inner := foreign_entry(spark, child(folder, name)):
+                return f"{name}/{inner}"
+        elif not _WRITTEN_BY_SPARK.fullmatch(name):
+            return name
+    return None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path`` unless there is one."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -15,9 +16,7 @@ from shelfscore.sources import files
 
 
 class _Commit(NamedTuple):
-    number: int
     path: str
-    is_snapshot: bool
     batch: str
 
 
@@ -28,7 +27,8 @@ class KeyedTable:
     A batch writes its changed rows into a new folder, so its cost follows the size of the batch
     and not that of the table. The folder takes effect when Spark commits it: readers see all of a
     batch or none of it, and a batch that has taken effect is not applied again. Every
-    ``snapshot_every`` batches the whole table is written instead, which keeps reads cheap.
+    ``snapshot_every`` batches the whole table is written instead, and that begins a generation.
+    Only the last generation is ever listed; the batches of earlier ones are known by a marker.
     Nothing is ever changed in place or deleted. Keys must not be null.
     """
 
@@ -40,7 +40,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self._live(self._commits()))
+        return self._rows(self._live()[1])
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``."""
@@ -48,33 +48,43 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: str | int) -> bool:
         """Insert or replace ``rows``, one per key. Returns False if the batch was there already."""
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
+        generation, live = self._live()
+        is_recent = any(commit.batch == str(batch) for commit in live)
+        if is_recent or files.exists(self.spark, self._marker(batch)):
             return False
-        live = self._live(commits)
-        is_snapshot = not live or len(live) >= self.snapshot_every
-        if live and is_snapshot:
-            rows = self._overlay(self._rows(live), rows)
-        number = commits[-1].number + 1 if commits else 0
-        kind = "snapshot" if is_snapshot else "changes"
+        if len(live) >= self.snapshot_every:
+            for commit in live:
+                files.touch(self.spark, self._marker(commit.batch))
+            rows, generation, live = self._overlay(self._rows(live), rows), generation + 1, []
         # The random part keeps a retry clear of whatever a failed attempt left behind.
-        name = f"{number:010d}_{kind}_{uuid.uuid4().hex[:12]}_{batch}"
-        rows.write.options(**files.MARK_SUCCESS).parquet(files.child(self.path, name))
+        name = f"{len(live):06d}_{uuid.uuid4().hex[:12]}_{batch}"
+        target = files.child(self._folder(generation), name)
+        rows.write.options(**files.MARK_SUCCESS).parquet(target)
         return True
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in files.committed_children(self.spark, self.path):
-            number, kind, _, batch = name.split("_", 3)
-            path = files.child(self.path, name)
-            commits.append(_Commit(int(number), path, kind == "snapshot", batch))
-        return commits
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        """The last snapshot and the changes after it."""
-        start = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
+    def _folder(self, generation: int) -> str:
+        return files.child(self.path, f"generation_{generation:08d}")
+
+    def _marker(self, batch: str | int) -> str:
+        return files.child(files.child(self.path, "applied"), f"batch_{batch}")
+
+    def _live(self) -> tuple[int, list[_Commit]]:
+        """The last generation that took effect, found by doubling and halving, and its commits."""
+
+        def is_absent(generation: int) -> bool:
+            return not files.exists(self.spark, self._folder(generation))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        last = max(0, bisect_left(range(beyond), True, key=is_absent) - 1)
+        commits = self._commits(last)
+        return (last, commits) if commits or not last else (last - 1, self._commits(last - 1))
+
+    def _commits(self, generation: int) -> list[_Commit]:
+        folder = self._folder(generation)
+        names = files.committed_children(self.spark, folder)
+        return [_Commit(files.child(folder, name), name.split("_", 2)[2]) for name in names]
 
     def _rows(self, live: list[_Commit]) -> DataFrame:
         if not live:

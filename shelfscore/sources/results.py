@@ -13,10 +13,14 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscore.errors import DataError
 from shelfscore.session import shared_folder, small_frame
 from shelfscore.sources import files
 from shelfscore.sources.tables import Inputs
 
+# The subfolders of a saved Spark ML model.
+_MODEL_PARTS = ("data", "metadata", "treesMetadata")
+
 
 @dataclass(frozen=True)
 class ResultFolder:
@@ -59,6 +63,12 @@ class ResultFolder:
         self._writer(rows).parquet(self._target(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def read_table(self, name: str) -> DataFrame:
+        """A stored table, which must have been written to its end."""
+        if not self.is_finished(name):
+            raise DataError(f"there is no finished {name} in {self.root}")
+        return self.spark.read.parquet(self.path(name))
+
     def write_record(self, name: str, record: DataFrame) -> DataFrame:
         """Store a one-row summary as a JSON object, null fields included, and return it."""
         self._writer(record).json(self._target(name), ignoreNullFields=False)
@@ -75,7 +85,7 @@ class ResultFolder:
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Store a model in the format of Spark ML and return the path to load it from."""
-        model.write().overwrite().save(self._target(name))
+        model.write().overwrite().save(self._target(name, _MODEL_PARTS))
         return self.path(name)
 
     def records(self, names: Iterable[str]) -> DataFrame:
@@ -88,9 +98,9 @@ class ResultFolder:
         ]
         return reduce(DataFrame.unionByName, texts)
 
-    def _target(self, name: str) -> str:
+    def _target(self, name: str, parts: tuple[str, ...] = ()) -> str:
         path = self.path(name)
-        foreign = files.foreign_entry(self.spark, path)
+        foreign = files.foreign_entry(self.spark, path, parts)
         if foreign:
             raise FileExistsError(f"{path} is not replaced, because {foreign} is not a result file")
         return path

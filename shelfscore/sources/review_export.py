@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscore.errors import DataError
 from shelfscore.functions import csv_text
-from shelfscore.sources import files, tables
+from shelfscore.sources import files, headed_csv, tables
 from shelfscore.sources.schemas import DECLARED_COLUMNS
 from shelfscore.sources.tables import Inputs
 
@@ -42,7 +42,10 @@ def read_export(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The export as ``file_name`` and ``line_text``, without its headers and empty lines."""
     csv_files = _checked_csv_files(spark, inputs)
     if csv_files:
-        return _data_lines(tables.read_lines(spark, csv_files))
+        lines = tables.read_lines(spark, csv_files)
+        if lines.isEmpty():
+            raise DataError(f"{EXPORT_TABLE}: there is no data file in {csv_files}")
+        return _data_lines(lines)
     return _data_lines(tables.read_table(spark, inputs, EXPORT_TABLE))
 
 
@@ -56,6 +59,14 @@ def stream_export(
     return _data_lines(tables.stream_table(spark, inputs, EXPORT_TABLE, files_per_batch))
 
 
+def read_export_by_header(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """CSV files with their columns in any order, as ``header`` and typed reviews."""
+    records = headed_csv.read_by_header(spark, export_location(spark, inputs), HEADER_FIELDS)
+    columns = zip(HEADER_FIELDS, DECLARED_COLUMNS["reviews"].items())
+    typed = [_PARSERS[kind](F.col(field)).alias(name) for field, (name, kind) in columns]
+    return records.select("header", *typed)
+
+
 def split_records(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``file_name`` and their raw ``fields``."""
     # Spark would copy a plain projection into any later filter on a field, and so split each line
@@ -86,13 +97,13 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _checked_csv_files(spark: SparkSession, inputs: Inputs) -> str | None:
-    """Where the CSV files are, after a look at the header of one; None for a table of lines."""
+    """Where the CSV files are, after a look at every header; None for a table of lines."""
     if tables.given_frame(inputs, EXPORT_TABLE) is not None:
         return None
     location = export_location(spark, inputs)
     if location.endswith(".parquet"):
         return None
-    top = spark.read.text(location).where(F.col("_metadata.file_block_start") == 0).first()
-    if top is not None and top.value != HEADER:
-        raise DataError(f"{EXPORT_TABLE}: the files must start with the header {HEADER}")
+    other = headed_csv.first_lines(spark, location).where(F.col("line") != HEADER).first()
+    if other is not None:
+        raise DataError(f"{other.path} must start with the header {HEADER}")
     return location

@@ -35,14 +35,20 @@ def location_of(inputs: Inputs, table: str) -> str:
     return str(inputs[table])
 
 
-def checked_schema(spark: SparkSession, inputs: Inputs, table: str) -> StructType:
+def checked_schema(
+    spark: SparkSession, inputs: Inputs, table: str, may_be_empty: bool = False
+) -> StructType:
     """Return the declared schema of ``table``, after checking that the input has it.
 
     Spark would read a declared column that the files lack as nulls, and a job would then report
     nonsense instead of failing. An open table also keeps its further columns, in stored order.
+    A folder without any data file is an error too, unless a stream is to wait for the first.
     """
-    declared = declared_schema(table)
-    stored = _stored_schema(spark, inputs, table) or declared
+    declared, stored = declared_schema(table), _stored_schema(spark, inputs, table)
+    if stored is None:
+        if may_be_empty:
+            return declared
+        raise DataError(f"{table}: there is no data file in {location_of(inputs, table)}")
     found = {field.name: field.dataType.simpleString() for field in stored}
     faults = [
         f"{name} must be {kind} but is {found.get(name, 'missing')}"
@@ -70,7 +76,8 @@ def stream_table(
     """Read a table as a stream, with its declared schema."""
     if given_frame(inputs, table) is not None:
         return read_table(spark, inputs, table)
-    reader = _stream_reader(spark, files_per_batch).schema(checked_schema(spark, inputs, table))
+    schema = checked_schema(spark, inputs, table, may_be_empty=True)
+    reader = _stream_reader(spark, files_per_batch).schema(schema)
     return reader.parquet(_watchable(spark, location_of(inputs, table)))
 
 

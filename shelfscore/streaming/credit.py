@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import squared_error
-from shelfscore.operators.joins import find_hot_keys, salted_join
+from shelfscore.operators.joins import find_hot_keys, narrowed, salted_join
 from shelfscore.operators.linear import LinearModel
 from shelfscore.plans.credit.accounts import KEY, LABEL, read_accounts
 from shelfscore.plans.credit.applications import score_applications, store_default_model
@@ -68,9 +68,9 @@ def scorecard_monitor_stream(
 
     def changed_months(delivered: DataFrame) -> DataFrame:
         scores = delivered.where("is_new")
-        hot = find_hot_keys(scores, KEY)
+        hot, scored = find_hot_keys(scores, KEY), narrowed(outcomes, scores, KEY)
         added = (
-            salted_join(scores, outcomes, KEY, "inner", hot=hot, spread_by="score_id")
+            salted_join(scores, scored, KEY, "inner", hot=hot, spread_by="score_id")
             .groupBy(*_MONTH_KEYS)
             .agg(
                 F.count("*").alias("n"),
