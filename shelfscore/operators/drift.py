@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.numbers import constant_array, digitize, named, number
+from shelfscore.functions.numbers import constant_array, named, number, total
 from shelfscore.operators.columns import name_at, stack
 from shelfscore.operators.quantiles import order_statistics
 
@@ -26,6 +26,7 @@ def population_stability(
     """The population stability index ``psi`` of each column, over its ``n_bins`` occupied bins.
 
     Numbers are cut at the baseline's quantiles and texts by level; missing is a bin of its own.
+    So is each quantile's very value, or else a much-tied one would hide any move beyond it.
     The index adds up ``(c - b) * ln(c / b)`` for each bin's current and baseline shares.
     """
 
@@ -37,7 +38,8 @@ def population_stability(
         for found in order_statistics(baseline, [number(name) for name in numbers], cuts)
     ]
     own = F.get(constant_array(quantiles, "array<array<double>>"), "position")
-    bin_number = digitize(F.col("value"), [F.get(own, index) for index in range(bins - 1)])
+    value, edges = F.col("value"), [F.get(own, index) for index in range(bins - 1)]
+    bin_number = total([(value >= edge).cast("int") + (value > edge).cast("int") for edge in edges])
 
     def binned(frame: DataFrame, side: bool) -> DataFrame:
         by_range = stack(frame, [number(name) for name in numbers])

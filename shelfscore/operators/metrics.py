@@ -134,6 +134,39 @@ def roc_curve(
     )
 
 
+def separation(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From ``score_counts``, each group's widest gap ``ks`` between ``tpr`` and ``fpr``.
+
+    Gaps are compared as whole numbers, and a tie goes to the higher ``threshold``. A group that
+    lacks a class has no row.
+    """
+    steps = running_totals(counts, by, -F.col("score"), ["negatives", "positives"])
+    hits, false_alarms = F.col("running_positives"), F.col("running_negatives")
+    n_positive, n_negative = F.col("total_positives"), F.col("total_negatives")
+    exact = hits.cast("decimal(19)") * n_negative - false_alarms.cast("decimal(19)") * n_positive
+    fpr, tpr = false_alarms / n_negative, hits / n_positive
+    point = F.struct(
+        F.abs(exact).alias("gap"),
+        F.col("score").alias("threshold"),
+        F.abs(tpr - fpr).alias("ks"),
+        fpr.alias("fpr"),
+        tpr.alias("tpr"),
+    )
+    with_both = steps.where((n_positive > 0) & (n_negative > 0))
+    widest = with_both.groupBy(*by).agg(F.max(point).alias("at"))
+    return widest.select(*by, "at.ks", "at.threshold", "at.fpr", "at.tpr")
+
+
+def calibration_of_counts(counts: DataFrame, bins: int = 3) -> DataFrame:
+    """The ``calibration_curve`` of rows that ``score_counts`` has already added up."""
+    score, n = F.col("score"), F.col("positives") + F.col("negatives")
+    return counts.groupBy(probability_bin(score, bins).alias("bin")).agg(
+        F.sum(n).alias("n"),
+        (F.sum("positives") / F.sum(n)).alias("positive_rate"),
+        (F.sum(score * n) / F.sum(n)).alias("mean_probability"),
+    )
+
+
 def calibration_curve(
     frame: DataFrame, is_positive: Column, probability: str, by: Sequence[str] = (), bins: int = 3
 ) -> DataFrame:

@@ -58,23 +58,19 @@ def scorecard_separation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     ``ks`` is the Kolmogorov-Smirnov statistic, the widest gap between the true and the false
     positive rate. A tie goes to the higher threshold. A scorecard that lacks a class has no row.
     """
-    points = metrics.roc_curve(_score_counts(spark, inputs), _BY_SCORECARD, drop_intermediate=False)
-    gap = F.abs(F.col("tpr") - F.col("fpr")).alias("ks")
-    return (
-        points.dropna()
-        .groupBy("scorecard")
-        .agg(F.max(F.struct(gap, "threshold", "fpr", "tpr")).alias("widest"))
-        .select("scorecard", "widest.*")
-    )
+    return metrics.separation(_score_counts(spark, inputs), _BY_SCORECARD)
 
 
 def scorecard_loss_prevented(spark: SparkSession, inputs: Inputs, steps: int = 20) -> DataFrame:
-    """Show what declining every score above a cut-off would have saved and cost, per scorecard.
+    """Show what declining accounts above a cut-off would have saved and cost, per scorecard.
 
+    An account counts once, and is declined if the scorecard ever put it above the cut-off.
     The cut-offs divide [0, 1] into ``steps``. A default without a known balance adds no loss.
     """
     per_bin = (
         judged_probabilities(spark, inputs)
+        .groupBy("scorecard", KEY, LABEL, LOSS)
+        .agg(F.max("probability").alias("probability"))
         .groupBy("scorecard", metrics.probability_bin(F.col("probability"), steps).alias("bin"))
         .agg(
             F.count("*").alias("n"),

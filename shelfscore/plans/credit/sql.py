@@ -154,7 +154,7 @@ deciles AS (
 ),
 binned AS (
     SELECT column_name, is_new,
-           if(x IS NULL, NULL, len(list_filter(e, lambda edge: edge <= x)))::VARCHAR AS bin
+           if(x IS NULL, NULL, list_transform(e, lambda edge: sign(x - edge)))::VARCHAR AS bin
     FROM cases UNPIVOT INCLUDE NULLS (x FOR column_name IN ({", ".join(_NUMBERS[1:])}))
     JOIN deciles USING (column_name)
     UNION ALL
@@ -322,12 +322,14 @@ WITH {ACCOUNT_TABLES},
 rates AS (
     SELECT DISTINCT scorecard, probability AS threshold,
            sum(1 - bad) OVER falling / nullif(sum(1 - bad) OVER whole, 0) AS fpr,
-           sum(bad) OVER falling / nullif(sum(bad) OVER whole, 0) AS tpr
+           sum(bad) OVER falling / nullif(sum(bad) OVER whole, 0) AS tpr,
+           abs(sum(bad) OVER falling * sum(1 - bad) OVER whole
+               - sum(1 - bad) OVER falling * sum(bad) OVER whole) AS gap
     FROM judged
     WINDOW whole AS (PARTITION BY scorecard), falling AS (whole ORDER BY probability DESC)
 )
 SELECT DISTINCT ON (scorecard) scorecard, abs(tpr - fpr) AS ks, threshold, fpr, tpr
-FROM rates WHERE ks IS NOT NULL ORDER BY ks DESC, threshold DESC"""
+FROM rates WHERE ks IS NOT NULL ORDER BY gap DESC, threshold DESC"""
 
 SCORECARD_LOSS_PREVENTED = f"""
 WITH {ACCOUNT_TABLES}
@@ -335,7 +337,9 @@ SELECT scorecard, cutoff, avg((probability > cutoff)::INT) AS declined_share,
        count(*) FILTER (probability > cutoff AND bad = 1) AS defaults_prevented,
        coalesce(sum(bad_balance) FILTER (probability > cutoff AND bad = 1), 0) AS loss_prevented,
        count(*) FILTER (probability > cutoff AND bad = 0) AS good_accounts_lost
-FROM (SELECT *, unnest(range(1, 20)) / 20 AS cutoff FROM judged) GROUP BY scorecard, cutoff"""
+FROM (SELECT *, unnest(range(1, 20)) / 20 AS cutoff
+      FROM (SELECT DISTINCT ON (scorecard, row_id) * FROM judged ORDER BY probability DESC))
+GROUP BY scorecard, cutoff"""
 
 SCORECARD_CALIBRATION = f"""
 WITH {ACCOUNT_TABLES}
