@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.operators import joins
+from shelfscore.operators.directions import tile_by_direction, unit_rows
 from shelfscore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Words are compared in tiles of at most about this many on each side.
+# A task holds one tile of at most about this many words while the queries stream past.
 WORDS_PER_TILE = 20_000
 
 _MOST_TASKS = 100_000
@@ -44,37 +45,24 @@ def nearest_words(vectors: WordVectors, words: list[str] | None = None, k: int =
     """The ``k`` other words of highest cosine similarity, for given words or for all of them.
 
     Returns ``word`` and ``synonyms``, most similar first and ties by word. A word outside the
-    vocabulary gives no row. The search is exact: a task multiplies one tile of queries with one
-    tile of candidates and passes on only the best few for each query.
+    vocabulary gives no row. The search is exact. Words are tiled by direction; a query's own tile
+    shows how similar its best must at least be, and it then visits only tiles that can match that.
     """
     candidates = vectors.table.select("word", "vector")
-    queries = candidates if words is None else candidates.where(F.col("word").isin(words))
-    n_queries = vectors.n_words if words is None else len(words)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = min(cores, math.ceil(n_queries / _QUERIES_PER_STEP))
-    query_tiles = max(2, for_all_cores, math.ceil(n_queries / WORDS_PER_TILE))
-    candidate_tiles = max(1, math.ceil(vectors.n_words / WORDS_PER_TILE))
-
-    def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int):
-        copies = side.select(
-            F.pmod(F.hash("word"), own_tiles).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))).alias(other),
-            F.col("word").alias("word"),
-            F.col("vector").alias("vector"),
-        )
-        # A tile is little data but much work, so Spark must not merge many into one task.
-        pair = "query_tile", "candidate_tile"
-        return copies.repartition(min(own_tiles * other_tiles, _MOST_TASKS), *pair).groupBy(*pair)
-
+    is_query = F.lit(True) if words is None else F.col("word").isin(words)
     # A word is its own best match, so one more than k is kept until the word itself is left out.
-    matches = (
-        tiled(queries, "query_tile", query_tiles, "candidate_tile", candidate_tiles)
-        .cogroup(tiled(candidates, "candidate_tile", candidate_tiles, "query_tile", query_tiles))
-        .applyInPandas(
-            lambda asked, offered: _best_of_tile(asked, offered, k + 1),
-            "query string, word string, similarity double",
-        )
-    )
+    if vectors.n_words <= WORDS_PER_TILE:
+        tiled, n_tiles = candidates.withColumn("tile", F.lit(0)), 1
+        visits = tiled.where(is_query)
+    else:
+        tiled, cells = tile_by_direction(candidates, vectors.n_words, WORDS_PER_TILE)
+        queries, n_tiles = tiled.where(is_query), int(cells.tile_bounds[-1])
+        floor = F.when(F.count("*") > k, F.min("similarity")).otherwise(-1.0)
+        at_home = _search_tiles(tiled, queries, n_tiles, k + 1).groupBy("query").agg(floor)
+        reach = F.explode(cells.tiles_in_reach("vector", "floor")).alias("tile")
+        visits = queries.join(at_home.toDF("word", "floor"), "word").select("word", "vector", reach)
+
+    matches = _search_tiles(tiled, visits, n_tiles, k + 1)
     best_first = Window.partitionBy("query").orderBy(F.desc("similarity"), "word")
     entry = F.when(F.col("word") != F.col("query"), F.struct("place", "word", "similarity"))
     best = F.slice(F.array_sort(F.collect_list(entry)), 1, k)
@@ -113,17 +101,36 @@ def average_vectors(texts: DataFrame, key: str, tokens: str, vectors: WordVector
     )
 
 
+def _search_tiles(tiled: DataFrame, visits: DataFrame, n_tiles: int, k: int) -> DataFrame:
+    """For each visit of a query to a ``tile``, the ``k`` best words there."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held_tile, held = None, []
+        for batch in batches:
+            for (tile, is_visit), rows in batch.groupby(["tile", "is_visit"]):
+                if tile != held_tile:
+                    held_tile, held = tile, []
+                if is_visit:
+                    yield _best_of_tile(rows, pd.concat(held), k)
+                else:
+                    held.append(rows)
+
+    both = tiled.withColumn("is_visit", F.lit(False)).union(visits.select("*", F.lit(True)))
+    # A tile is little data but much work, so Spark must not merge many into one task.
+    dealt = both.repartition(min(n_tiles, _MOST_TASKS), "tile")
+    matches = "query string, word string, similarity double"
+    return dealt.sortWithinPartitions("tile", "is_visit").mapInPandas(search, matches)
+
+
 def _best_of_tile(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best candidates for each query, ties by word."""
-    if queries.empty or candidates.empty:
-        return pd.DataFrame()
     candidates = candidates.sort_values("word")
-    words, directions = candidates["word"].to_numpy(), _unit_rows(candidates["vector"])
+    words, directions = candidates["word"].to_numpy(), unit_rows(candidates["vector"])
     k = min(k, len(words))
     found = []
     for start in range(0, len(queries), _QUERIES_PER_STEP):
         step = queries[start : start + _QUERIES_PER_STEP]
-        similarity = np.clip(_unit_rows(step["vector"]) @ directions.T, -1.0, 1.0)
+        similarity = np.clip(unit_rows(step["vector"]) @ directions.T, -1.0, 1.0)
         row, column = np.nonzero(similarity >= np.partition(similarity, -k)[:, [-k]])
         close = pd.DataFrame(
             {
@@ -135,9 +142,3 @@ def _best_of_tile(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
         ranked = close.sort_values("similarity", ascending=False, kind="stable")
         found.append(ranked.groupby(row[ranked.index]).head(k))
     return pd.concat(found)
-
-
-def _unit_rows(vectors: pd.Series) -> np.ndarray:
-    matrix = np.stack(vectors.to_numpy())
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1.0)

@@ -1,37 +1,22 @@
-"""Learning word vectors from token lists.
+"""Learning word vectors from token lists, with one Spark ML fit over the whole texts.
 
-Spark ML sends every executor a model with a row for each word, and a vocabulary grows with the
-data. One that is too large for that is learned in shards. Each shard is trained on all texts, with
-its own words and the most frequent ones, the anchors. The anchors give every word its context, and
-afterwards they serve to turn all shards into the same orientation.
+Spark ML sends every task the whole model, which takes about ``8 * width + 400`` bytes for each word
+of the vocabulary. ``min_count`` decides how many words there are.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.functions.numbers import constant_array
 from shelfscore.operators.embeddings import WordVectors
+from shelfscore.operators.joins import measure
 from shelfscore.session import checkpointed
 
-MAX_MODEL_BYTES = 256 * 2**20
-MAX_ANCHORS = 20_000
-
-# A model holds two single-precision vectors for a word, and its path in a coding tree.
-_BYTES_PER_DIMENSION = 8
-_BYTES_PER_WORD = 400
-_LEAST_TASKS = 4
-_TOKENS_WORTH_A_TASK = 100_000
-_MOST_TOKENS_PER_TASK = 50_000_000
-
 
 def vocabulary(texts: DataFrame, tokens: str, min_count: int) -> DataFrame:
     """Each ``word`` with at least ``min_count`` ``occurrences`` in an array column."""
@@ -45,43 +30,27 @@ def vocabulary(texts: DataFrame, tokens: str, min_count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class SkipGram:
-    """The settings of a skip-gram model that is trained in one pass."""
+    """The settings of a skip-gram model that is trained in one pass.
+
+    The texts are dealt to ``partitions`` tasks, whose vectors are averaged. More of them train
+    faster and give another model, so the number is a setting and does not follow the cluster.
+    """
 
     width: int
     min_count: int
     window: int
     step: float
     seed: int
+    partitions: int = 4
 
     def fit(self, texts: DataFrame, tokens: str) -> WordVectors:
         """Learn a vector for each word of the vocabulary. Null texts take no part."""
         words = checkpointed(vocabulary(texts, tokens, self.min_count))
-        n_words, word_bytes, n_tokens = words.agg(
-            F.count("*"), F.sum(F.octet_length("word")), F.sum("occurrences")
-        ).first()
+        n_words, word_bytes = measure(words, "word")
         if n_words == 0:
             no_vectors = words.withColumn("vector", F.array().cast("array<double>"))
             return WordVectors(no_vectors, 0, 0, self.width)
 
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            _LEAST_TASKS,
-            min(cores, n_tokens // _TOKENS_WORTH_A_TASK),
-            math.ceil(n_tokens / _MOST_TOKENS_PER_TASK),
-        )
-        sentences = texts.select(F.coalesce(tokens, F.array()).alias("tokens"))
-        model_bytes = n_words * (_BYTES_PER_DIMENSION * self.width + _BYTES_PER_WORD) + word_bytes
-        if model_bytes <= MAX_MODEL_BYTES:
-            vectors = self._train(sentences, tasks)
-        else:
-            capacity = n_words * MAX_MODEL_BYTES // model_bytes
-            frequent = words.orderBy(F.desc("occurrences"), "word")
-            anchors = [row.word for row in frequent.take(min(MAX_ANCHORS, capacity // 2))]
-            n_shards = math.ceil((n_words - len(anchors)) / (capacity - len(anchors)))
-            vectors = self._train_in_shards(sentences, tasks, anchors, n_shards)
-        return WordVectors(words.join(vectors, "word"), n_words, word_bytes, self.width)
-
-    def _train(self, sentences: DataFrame, tasks: int) -> DataFrame:
         model = Word2Vec(
             inputCol="tokens",
             vectorSize=self.width,
@@ -89,39 +58,8 @@ class SkipGram:
             windowSize=self.window,
             stepSize=self.step,
             maxIter=1,
-            numPartitions=tasks,
+            numPartitions=self.partitions,
             seed=self.seed,
-        ).fit(sentences)
-        return model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
-
-    def _train_in_shards(
-        self, sentences: DataFrame, tasks: int, anchors: list[str], n_shards: int
-    ) -> DataFrame:
-        is_anchor = F.col("word").isin(anchors)
-
-        def train(shard: int) -> tuple[DataFrame, np.ndarray]:
-            kept = F.filter(
-                "tokens",
-                lambda token: token.isin(anchors) | (F.pmod(F.xxhash64(token), n_shards) == shard),
-            )
-            vectors = checkpointed(self._train(sentences.withColumn("tokens", kept), tasks))
-            pinned = sorted(vectors.where(is_anchor).collect())
-            return vectors, np.array([row.vector for row in pinned])
-
-        first, bearings = train(0)
-        shards = [first]
-        for shard in range(1, n_shards):
-            vectors, own_bearings = train(shard)
-            # The rotation that brings this shard's anchors closest to those of the first.
-            left, _, right = np.linalg.svd(bearings.T @ own_bearings)
-            turned = _product(left @ right, F.col("vector"))
-            shards.append(vectors.where(~is_anchor).withColumn("vector", turned))
-        return reduce(DataFrame.unionByName, shards)
-
-
-def _product(matrix: np.ndarray, vector: Column) -> Column:
-    def dot(row: Column) -> Column:
-        terms = F.zip_with(row, vector, lambda a, b: a * b)
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-
-    return F.transform(constant_array(matrix.tolist(), "array<array<double>>"), dot)
+        ).fit(texts.select(F.coalesce(tokens, F.array()).alias("tokens")))
+        vectors = model.getVectors().withColumn("vector", vector_to_array(F.col("vector")))
+        return WordVectors(words.join(vectors, "word"), n_words, word_bytes, self.width)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from shelfscore.functions.text import tokenize
 from shelfscore.operators import embeddings
 from shelfscore.operators.skip_gram import SkipGram, vocabulary
+from shelfscore.session import run_together, small_frame
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs, read_table
 
 QUERY_WORDS = ("kettle", "guitar", "tent")
+LOOKUP_WORDS = (*QUERY_WORDS, "novel", "charger", "Kettle", "tent")
 
 # How often a token must occur to get a vector, and the settings of the skip-gram model.
 MIN_COUNT = 100
@@ -33,21 +35,31 @@ def title_vocabulary(spark: SparkSession, inputs: Inputs, min_count: int = MIN_C
 
 
 def title_word_vectors(
-    spark: SparkSession, inputs: Inputs, result_dir: str | None = None, min_count: int = MIN_COUNT
+    spark: SparkSession,
+    inputs: Inputs,
+    result_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    partitions: int = TITLE_MODEL.partitions,
 ) -> DataFrame:
     """Learn and store a vector for every frequent title word, with its ten nearest words.
 
     ``operators.embeddings.WordVectors.of`` takes the stored table up again without training.
     """
-    vectors = _learn(title_tokens(spark, inputs), min_count)
+    vectors = _learn(title_tokens(spark, inputs), min_count, partitions)
     rows = vectors.table.join(embeddings.nearest_words(vectors), "word")
     return ResultFolder.of(spark, inputs, result_dir).write_table("title_word_vectors", rows)
 
 
-def title_vectors(spark: SparkSession, inputs: Inputs, min_count: int = MIN_COUNT) -> DataFrame:
+def title_vectors(
+    spark: SparkSession,
+    inputs: Inputs,
+    min_count: int = MIN_COUNT,
+    partitions: int = TITLE_MODEL.partitions,
+) -> DataFrame:
     """Give every product the mean of its title's word vectors; rare words count as zeros."""
     titles = title_tokens(spark, inputs)
-    averaged = embeddings.average_vectors(titles, "asin", "titleArray", _learn(titles, min_count))
+    vectors = _learn(titles, min_count, partitions)
+    averaged = embeddings.average_vectors(titles, "asin", "titleArray", vectors)
     return averaged.withColumnRenamed("vector", "titleVector")
 
 
@@ -57,13 +69,16 @@ def title_synonym_report(
     result_dir: str | None = None,
     words: Sequence[str] = QUERY_WORDS,
     min_count: int = MIN_COUNT,
+    partitions: int = TITLE_MODEL.partitions,
 ) -> DataFrame:
     """Find the ten nearest title words of each query word, and save the record as ``task_5``.
 
     The list of a word outside the vocabulary is null.
     """
     titles = title_tokens(spark, inputs)
-    vectors = _learn(titles, min_count)
+    vectors, n_titles = run_together(
+        spark, lambda: _learn(titles, min_count, partitions), titles.count
+    )
     answers = [
         F.first(F.when(F.col("word") == word, F.col("synonyms")), ignorenulls=True).alias(
             f"word_{index}_synonyms"
@@ -71,12 +86,53 @@ def title_synonym_report(
         for index, word in enumerate(words)
     ]
     record = embeddings.nearest_words(vectors, list(words)).agg(
-        F.lit(titles.count()).cast("bigint").alias("count_total"),
+        F.lit(n_titles).cast("bigint").alias("count_total"),
         F.lit(vectors.n_words).cast("bigint").alias("size_vocabulary"),
         *answers,
     )
     return ResultFolder.of(spark, inputs, result_dir).write_record("task_5", record)
 
 
-def _learn(titles: DataFrame, min_count: int) -> embeddings.WordVectors:
-    return replace(TITLE_MODEL, min_count=min_count).fit(titles, "titleArray")
+def title_synonym_lookup(
+    spark: SparkSession,
+    inputs: Inputs,
+    result_dir: str | None = None,
+    words: Sequence[str] = LOOKUP_WORDS,
+    model_dir: str | None = None,
+    min_count: int = MIN_COUNT,
+    partitions: int = TITLE_MODEL.partitions,
+) -> DataFrame:
+    """Answer nearest-word requests from the stored ``title_word_model``.
+
+    ``model_dir`` is the result folder of an earlier run, and then no title is read. Without it the
+    model is trained and stored first.
+    """
+    models = ResultFolder.of(spark, inputs, model_dir or result_dir)
+    if not model_dir:
+        vectors = _learn(title_tokens(spark, inputs), min_count, partitions)
+        models.write_table("title_word_model", vectors.table)
+    return look_up_synonyms(models, words)
+
+
+def look_up_synonyms(models: ResultFolder, words: Sequence[str]) -> DataFrame:
+    """One row for each distinct ``query`` and each of its ten nearest words, with both vectors.
+
+    Words compare exactly. A query that is unknown or has no neighbour has one row with place 0.
+    """
+    stored = models.read_table("title_word_model")
+    nearest = embeddings.nearest_words(embeddings.WordVectors.of(stored), list(words))
+    vectors = stored.select("word", "vector")
+    answers = (
+        nearest.select(F.col("word").alias("query"), F.posexplode("synonyms"))
+        .select("query", (F.col("pos") + 1).alias("place"), "col.*")
+        .join(vectors.toDF("query", "query_vector").where(F.col("query").isin(*words)), "query")
+        .join(vectors.toDF("word", "word_vector"), "word")
+    )
+    asked = small_frame(models.spark, [[word] for word in dict.fromkeys(words)], "query string")
+    columns = "query", "place", "word", "similarity", "query_vector", "word_vector"
+    return asked.join(answers, "query", "left").fillna({"place": 0}).select(*columns)
+
+
+def _learn(titles: DataFrame, min_count: int, partitions: int) -> embeddings.WordVectors:
+    settings = replace(TITLE_MODEL, min_count=min_count, partitions=partitions)
+    return settings.fit(titles, "titleArray")
