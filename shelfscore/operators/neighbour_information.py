@@ -3,22 +3,18 @@
 Every row needs the distance to its k-th nearest row of the same class, and the number of rows of
 either class inside that distance. In one dimension both follow from the sorted order, so the values
 are range-partitioned and each task settles the rows of its own block. Only the first and last k
-rows of a class in a block can reach beyond it. These few are collected, and one more pass without
-a shuffle counts the rows around them. The result does not depend on where the blocks were cut.
+rows of a class in a block can reach beyond it. Their reaches are worked out from the ends of the
+blocks, and each bound of a reach is sent to the one block that can tell its rank.
 
 Equal values are told apart by keyed noise that is infinitely small: a point is the complex number
 ``value + noise * 1j``, which NumPy orders by its value first and by its noise second. The noise is
 part of the partitioning too, so a value that most rows share still fills many blocks.
-
-An indicator is nothing but ties. Its estimate, averaged over all draws of the noise, follows from
-four counts, so it is taken from those and its rows are not sorted at all.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,17 +24,19 @@ from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import uniform_draw
 from shelfscore.operators.columns import stack
-from shelfscore.session import ship_with_tasks
+from shelfscore.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MOST_POINTS_PER_BLOCK = 2_000_000
-# Features are taken in turns of at most this many blocks, which bounds the rows at block ends
-# that are collected and broadcast: 24 for each block with three neighbours.
-MOST_BLOCKS_PER_TURN = 50_000
+MOST_POINTS_PER_BLOCK = 1_000_000
 
 _POINTS_WORTH_A_TASK = 50_000
 _DECIMALS = 12
+_BLOCKS = (
+    "position bigint, first binary, n bigint, crowding double, ends array<binary>, "
+    "is_open array<binary>, points binary"
+)
+_BOUNDS = "position bigint, first binary, reach bigint, sign bigint, before bigint, bound binary"
 
 
 class Estimate(NamedTuple):
@@ -56,25 +54,23 @@ def neighbour_information(
     neighbours: int = 3,
     seed: int = 7,
 ) -> list[Estimate]:
-    """Estimate how much each feature tells about the class, over the rows that have a value."""
-    tallies = _tally(stack(frame, features, is_positive.alias("positive")), len(features))
-    sizes = [[sum(by_value.values()) for by_value in tally] for tally in tallies]
+    """Estimate how much each feature tells about the class, over the rows that have a value.
+
+    The noise follows from the seed, the feature's position and the row's key, so the result does
+    not depend on the number of blocks or on where they were cut.
+    """
+    noise = uniform_draw(seed, F.col("position"), F.col(key))
+    points = (
+        stack(frame, features, key, is_positive.alias("positive"))
+        .where(F.col("value").isNotNull())
+        .select("position", "value", noise.alias("noise"), "positive")
+    )
+    sizes = [[0, 0] for _ in features]
+    for position, positive, n in points.groupBy("position", "positive").count().collect():
+        sizes[position][positive] = n
     usable = [position for position, pair in enumerate(sizes) if min(pair) > neighbours]
-    crowding = {position: _indicator_crowding(tallies[position], neighbours) for position in usable}
-    to_sort = [position for position in usable if crowding[position] is None]
-
-    n_rows = max([1, *map(sum, sizes)])
-    per_turn = max(1, MOST_BLOCKS_PER_TURN * MOST_POINTS_PER_BLOCK // n_rows)
-    for start in range(0, len(to_sort), per_turn):
-        turn = to_sort[start : start + per_turn]
-        noise = uniform_draw(seed + start, F.col("position"), F.col(key))
-        points = (
-            stack(frame, [features[at] for at in turn], key, is_positive.alias("positive"))
-            .where(F.col("value").isNotNull())
-            .select("position", "value", noise.alias("noise"), "positive")
-        )
-        found = _crowding(points, sum(sum(sizes[at]) for at in turn), neighbours)
-        crowding |= {position: found[index] for index, position in enumerate(turn)}
+    n_points = sum(sum(sizes[position]) for position in usable)
+    crowding = _crowding(points.where(F.col("position").isin(usable)), n_points, neighbours)
 
     estimates = [Estimate(sum(pair), None) for pair in sizes]
     for position in usable:
@@ -85,57 +81,25 @@ def neighbour_information(
     return estimates
 
 
-def _tally(values: DataFrame, width: int) -> list[tuple[dict, dict]]:
-    """Per feature and class, count the zeros, the ones and, under None, all other values."""
-    value = F.col("value")
-    kinds = values.where(value.isNotNull()).withColumn("value", F.when(value.isin(0, 1), value))
-    tallies = [({}, {}) for _ in range(width)]
-    for row in kinds.groupBy("position", "positive", "value").count().collect():
-        tallies[row.position][row.positive][row.value] = row["count"]
-    return tallies
-
-
-def _indicator_crowding(tally: tuple[dict, dict], k: int) -> float | None:
-    """The expected ``_crowding`` of a feature whose every row has k of its class at its value.
-
-    If a row is tied with ``n`` rows, ``a`` of them of its class and all in random order, the
-    digamma of the rows within its reach is ``digamma(k) + digamma(n) - digamma(a)`` on average.
-    """
-    cells = [cell for by_value in tally for cell in by_value.items()]
-    if any(value is None or alike <= k for value, alike in cells):
-        return None
-    tied = Counter(tally[0]) + Counter(tally[1])
-    return math.fsum(
-        alike * (_digamma(k) + _digamma(tied[value]) - _digamma(alike)) for value, alike in cells
-    )
-
-
-def _crowding(points: DataFrame, n_points: int, k: int) -> Mapping[int, float]:
+def _crowding(points: DataFrame, n_points: int, k: int) -> dict[int, float]:
     """For each feature, the sum over its rows of the digamma of the rows within reach."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    blocks = max(2, min(cores, n_points / _POINTS_WORTH_A_TASK), n_points / MOST_POINTS_PER_BLOCK)
-    summaries = points.repartitionByRange(
-        min(MOST_BLOCKS_PER_TURN, math.ceil(blocks)), "position", "value", "noise"
-    ).mapInArrow(
-        lambda batches: _settle_block(batches, k),
-        "position bigint, positive boolean, crowding double, ends binary, is_open binary",
+    n_blocks = max(2, min(cores, n_points / _POINTS_WORTH_A_TASK), n_points / MOST_POINTS_PER_BLOCK)
+    ordered = points.repartitionByRange(math.ceil(n_blocks), "position", "value", "noise")
+    blocks = checkpointed(ordered.mapInArrow(lambda batches: _settle_block(batches, k), _BLOCKS))
+
+    by_feature = blocks.drop("points").groupBy("position")
+    bounds = by_feature.applyInArrow(lambda ends: _open_bounds(ends, k), _BOUNDS)
+    held = blocks.select("position", "first", "points").groupBy("position", "first")
+    ranks = bounds.groupBy("position", "first").cogroup(held)
+    within = F.greatest(F.sum("rank"), F.lit(1))
+    opened = (
+        ranks.applyInArrow(_signed_ranks, "position bigint, reach bigint, rank bigint")
+        .groupBy("position", "reach")
+        .agg(_digamma(within, F.log).alias("crowding"))
     )
-
-    crowding, ends = Counter(), defaultdict(list)
-    for block in summaries.collect():
-        crowding[block.position] += block.crowding
-        ends[block.position, block.positive].append(block)
-    open_reaches = defaultdict(list)
-    for (position, _), parts in ends.items():
-        members = np.frombuffer(b"".join(part.ends for part in parts), complex)
-        is_open = np.frombuffer(b"".join(part.is_open for part in parts), bool)
-        order = np.argsort(members)
-        open_reaches[position].append(_reach(members[order], k)[:, is_open[order]])
-
-    reaches = {position: np.hstack(parts) for position, parts in open_reaches.items()}
-    for position, within in _count_within(points, reaches).items():
-        crowding[position] += _digamma(np.maximum(within, 1)).sum()
-    return crowding
+    parts = opened.drop("reach").union(blocks.select("position", "crowding"))
+    return dict(parts.groupBy("position").sum("crowding").collect())
 
 
 def _settle_block(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -143,48 +107,60 @@ def _settle_block(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
     for position, unsorted, positive in _by_feature(list(batches)):
         classes = [np.sort(unsorted[~positive]), np.sort(unsorted[positive])]
         points = np.sort(np.concatenate(classes), kind="stable")
-        for value, members in enumerate(classes):
+        crowding, ends, is_open = 0.0, [], []
+        for members in classes:
             place = np.arange(len(members))
             depth = np.minimum(place, place[::-1])
             low, high = _reach(members, k)[:, depth >= k]
             within = np.searchsorted(points, high, "left") - np.searchsorted(points, low, "right")
-            summary = {
-                "position": position,
-                "positive": bool(value),
-                "crowding": float(_digamma(np.maximum(within, 1)).sum()),
-                "ends": members[depth < 2 * k].tobytes(),
-                "is_open": (depth[depth < 2 * k] < k).tobytes(),
-            }
-            yield pa.RecordBatch.from_pylist([summary])
-
-
-def _count_within(points: DataFrame, reaches: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """Count the points strictly inside each of some intervals, wherever in the table they lie."""
-    shared = points.sparkSession.sparkContext.broadcast(reaches)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Points are tallied in the gaps between the sorted lower ends, and between the upper ones.
-        bounds = {position: np.sort(reach) for position, reach in shared.value.items()}
-        gaps = {position: np.zeros((2, b.shape[1] + 1), np.int64) for position, b in bounds.items()}
-        for batch in batches:
-            for position, own, _ in _by_feature([batch]):
-                for edges, tally, side in zip(bounds[position], gaps[position], ("left", "right")):
-                    np.add.at(tally, np.searchsorted(edges, own, side), 1)
-        for position, reach in shared.value.items():
-            up_to_low, below_high = (
-                tally.cumsum()[np.searchsorted(edges, ends)]
-                for edges, tally, ends in zip(bounds[position], gaps[position], reach)
-            )
-            (hit,) = np.nonzero(below_high > up_to_low)
-            columns = [np.full(len(hit), position), hit, (below_high - up_to_low)[hit]]
-            yield pa.record_batch(columns, ["position", "reach", "n"])
-
-    partial = points.mapInArrow(count, "position bigint, reach bigint, n bigint")
-    counts = {position: np.zeros(reach.shape[1]) for position, reach in reaches.items()}
-    for position, index, n in partial.groupBy("position", "reach").sum("n").collect():
-        counts[position][index] = n
-    shared.unpersist()
-    return counts
+            crowding += float(_digamma(np.maximum(within, 1)).sum())
+            ends.append(members[depth < 2 * k].tobytes())
+            is_open.append((depth[depth < 2 * k] < k).tobytes())
+        block = {
+            "position": position,
+            "first": points[0].tobytes(),
+            "n": len(points),
+            "crowding": crowding,
+            "ends": ends,
+            "is_open": is_open,
+            "points": points.tobytes(),
+        }
+        yield pa.RecordBatch.from_pylist([block])
+
+
+def _open_bounds(blocks: pa.Table, k: int) -> pa.Table:
+    """Both bounds of each open reach, with the block they fall in and the points ``before`` it."""
+    blocks = blocks.take(np.argsort(_points_of(blocks["first"].to_pylist())))
+    reaches = []
+    for ends, flags in zip(zip(*blocks["ends"].to_pylist()), zip(*blocks["is_open"].to_pylist())):
+        members, is_open = _points_of(ends), np.frombuffer(b"".join(flags), bool)
+        order = np.argsort(members)
+        reaches.append(_reach(members[order], k)[:, is_open[order]])
+    bounds, sizes = np.hstack(reaches).ravel(), blocks["n"].to_numpy()
+    home = np.searchsorted(_points_of(blocks["first"].to_pylist())[1:], bounds, "right")
+    return pa.table(
+        {
+            "position": blocks["position"].take(home),
+            "first": blocks["first"].take(home),
+            "reach": np.tile(np.arange(len(bounds) // 2), 2),
+            "sign": np.repeat([-1, 1], len(bounds) // 2),
+            "before": (sizes.cumsum() - sizes)[home],
+            "bound": [bound.tobytes() for bound in bounds],
+        }
+    )
+
+
+def _signed_ranks(bounds: pa.Table, block: pa.Table) -> pa.Table:
+    """The points below each upper bound, and minus the points up to each lower bound."""
+    points, at = _points_of(block["points"].to_pylist()), _points_of(bounds["bound"].to_pylist())
+    sign = bounds["sign"].to_numpy()
+    inside = np.where(sign > 0, points.searchsorted(at, "left"), points.searchsorted(at, "right"))
+    ranks = pa.array(sign * (bounds["before"].to_numpy() + inside))
+    return bounds.select(["position", "reach"]).append_column("rank", ranks)
+
+
+def _points_of(packed: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), complex)
 
 
 def _by_feature(batches: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -209,8 +185,8 @@ def _reach(members: np.ndarray, k: int) -> np.ndarray:
     return np.stack([low, high])
 
 
-def _digamma(x):
+def _digamma(x, log: Callable = np.log):
     """The digamma function from its asymptotic series, moved up to where that is accurate."""
     far = x + 10.0
-    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4)
+    series = log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4)
     return series - 1 / (252 * far**6) - sum(1 / (x + step) for step in range(10))
