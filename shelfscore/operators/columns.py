@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +48,28 @@ def comparable(frame: DataFrame, name: str) -> Column:
     return without_negative_zero(number(name)) if name in floating_columns(frame) else named(name)
 
 
+def distinct_names(wanted: Sequence[str], taken: Collection[str], plain: bool = False) -> list[str]:
+    """Column names that differ from each other and from ``taken``, also when case is ignored.
+
+    A name that clashes with no other is kept; the others get ``_1``, ``_2``, ... in order. With
+    ``plain``, names are made of ASCII letters, digits and underscores and begin with a letter.
+    """
+    uses, tries = Counter(name.casefold() for name in (*taken, *wanted)), Counter()
+
+    def settle(name: str) -> str:
+        stem = re.sub(r"^(?![A-Za-z])", "f_", re.sub(r"(?a)\W", "_", name)) if plain else name
+        if stem == name and uses[name.casefold()] == 1:
+            return name
+        chosen = stem
+        while uses[chosen.casefold()]:
+            tries[stem.casefold()] += 1
+            chosen = f"{stem}_{tries[stem.casefold()]}"
+        uses[chosen.casefold()] += 1
+        return chosen
+
+    return [settle(name) for name in wanted]
+
+
 def name_at(names: Sequence[str], position: Column | str = "position") -> Column:
     """The name that a position stands for."""
     return F.get(constant_array(names, "array<string>"), position)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 from pyspark.ml.feature import PCA, PCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,12 +23,12 @@ def require_width(width: int, k: int, what: str) -> None:
 def one_hot_axes(shares: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` leading principal axes, as columns, of one-hot vectors with these level shares.
 
-    Their covariance is ``diag(p) - p p'`` for the shares ``p``, so the rows are not needed.
-    Row ``i`` of the result is also the projection of level ``i``.
+    Their covariance is ``diag(p) - p p'`` for the shares ``p``, so neither the rows nor the matrix
+    are needed. Row ``i`` of the result is also the projection of level ``i``.
     """
     require_width(len(shares), k, "levels")
-    _, ascending = np.linalg.eigh(np.diag(shares) - np.outer(shares, shares))
-    axes = ascending[:, ::-1][:, :k]
+    axes = np.column_stack(list(islice(_one_hot_directions(shares), k)))
+    axes /= np.linalg.norm(axes, axis=0)
     # An axis has no sign of its own; making its largest entry positive keeps reruns comparable.
     return axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(k)])
 
@@ -41,3 +44,27 @@ def project(model: PCAModel, frame: DataFrame, column: str) -> DataFrame:
     projected = model.transform(frame.withColumn("_vector", array_to_vector(F.col(column))))
     replaced = projected.withColumn(column, vector_to_array(F.col("_projected")))
     return replaced.drop("_vector", "_projected")
+
+
+def _one_hot_directions(shares: np.ndarray) -> Iterator[np.ndarray]:
+    """The eigenvectors of ``diag(p) - p p'``, by falling eigenvalue.
+
+    A share that several levels have is the eigenvalue of their contrasts. Between two neighbouring
+    shares lies one more, ``x``, at which ``p / (p - x)`` adds up to 0 and is the eigenvector.
+    """
+    distinct = np.unique(shares)[::-1]
+    for at, share in enumerate(distinct):
+        tied = np.flatnonzero(shares == share)
+        for count in range(1, len(tied)):
+            contrast = np.zeros(len(shares))
+            contrast[tied[:count]], contrast[tied[count]] = 1, -count
+            yield contrast
+        if at + 1 < len(distinct):
+            # Measured from the lower share, a root close to it keeps its precision.
+            above = shares - distinct[at + 1]
+            low, high = 0.0, share - distinct[at + 1]
+            while low < (middle := (low + high) / 2) < high:
+                is_below = np.sum(shares / (above - middle)) < 0
+                low, high = (middle, high) if is_below else (low, middle)
+            yield shares / (above - low)
+    yield np.ones(len(shares))

@@ -1,15 +1,18 @@
-"""The summed loss of a linear model with its gradient and Hessian, in one pass over the rows.
+"""The summed loss of a linear model with its slopes and curvature, in one pass over the rows.
 
-Rows are kept in a compact form: a label, the numeric features, and one level number for each text
-column. A task widens one Arrow batch at a time and adds up its share with NumPy, and Spark adds up
-the shares. What is collected is one square matrix, whatever the number of rows.
+Rows stay sparse: a label, the numeric features, and one level number for each text column. A task
+adds up its share with NumPy, and Spark adds up the shares. Of the Hessian, a pass gives the
+diagonal and the block of a bounded number of leading terms; the rest is reached through products
+with vectors. So what is collected grows with the number of terms, not with its square or the rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,23 +21,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.errors import DataError
-from shelfscore.operators.encoding import Layout
+from shelfscore.operators.encoding import INDICATOR, Layout
 from shelfscore.operators.impute import column_means
-from shelfscore.session import cached
+from shelfscore.session import cached, ship_with_tasks
 
-# Every task holds a square matrix of this side, which then takes 134 MB.
-MAX_FEATURES = 4_096
+ship_with_tasks(__name__)
+
+# The size of the leading block. It decides how many passes a fit takes, but not its optimum.
+LEADING_TERMS = 256
 
 # From the responses and labels of some rows to their losses, first and second derivatives.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 class Derivatives(NamedTuple):
-    """An objective at some point, with its slopes and its curvature there."""
+    """An objective at some point: its slopes, and its Hessian's diagonal and leading block."""
 
     value: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    diagonal: np.ndarray
+    leading: np.ndarray
+    block: np.ndarray
+    hessian_times: Callable[[np.ndarray], np.ndarray]
+
+
+class _Batch(NamedTuple):
+    """Some rows: the values of the ``dense`` terms, and the term that each family sets to 1.
+
+    A row without any of a family's levels sets the spare term ``width``, which counts for nothing.
+    """
+
+    width: int
+    labels: np.ndarray
+    dense: np.ndarray
+    values: np.ndarray
+    ones: list[np.ndarray]
+
+    def times(self, terms: np.ndarray) -> np.ndarray:
+        padded = np.append(terms, 0.0)
+        return sum((padded[one] for one in self.ones), terms[self.dense] @ self.values)
+
+    def weighted_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        sums = np.zeros(self.width + 1)
+        sums[self.dense] = self.values**power @ weights
+        for one in self.ones:
+            np.add.at(sums, one, weights)
+        return sums[:-1]
+
+    def block(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        place = np.full(self.width + 1, len(terms))
+        place[terms] = np.arange(len(terms))
+        design = np.zeros((len(terms) + 1, len(weights)))
+        design[place[self.dense]] = self.values
+        for one in self.ones:
+            design[place[one], np.arange(len(weights))] = 1.0
+        design = design[:-1] * np.sqrt(weights)
+        return design @ design.T
 
 
 @dataclass(frozen=True)
@@ -51,50 +93,75 @@ class TrainingRows:
     n_rows: int
     mean_label: float
 
-    def derivatives(self, terms: np.ndarray, loss: Loss) -> Derivatives:
-        """Add up the loss of all rows and its derivatives by the terms."""
-        width, centres = len(terms), self.centres
-        numbers = [1 + at for at in self.layout.single_positions]
-        # A row without any of a family's levels is sent to the intercept, which is 1 anyway.
-        slots = [np.array([-1, *family.positions]) + 1 for family in self.layout.families]
+    def derivatives(self, terms: np.ndarray, loss: Loss, penalty: float = 0.0) -> Derivatives:
+        """Add up the loss of all rows and ``penalty / 2`` times the squared coefficients."""
+        width, leading = len(terms), self._leading
+        ridge = np.array([0.0, *[penalty] * (width - 1)])
+
+        def share(batch: _Batch) -> np.ndarray:
+            losses, slopes, bends = loss(batch.times(terms), batch.labels)
+            curvature = batch.weighted_sums(bends, power=2), batch.block(leading, bends).ravel()
+            return np.concatenate([[losses.sum()], batch.weighted_sums(slopes), *curvature])
+
+        def hessian_times(vector: np.ndarray) -> np.ndarray:
+            def product(batch: _Batch) -> np.ndarray:
+                *_, bends = loss(batch.times(terms), batch.labels)
+                return batch.weighted_sums(bends * batch.times(vector))
+
+            return self._add_up(product, width) + ridge * vector
+
+        sums = self._add_up(share, 1 + 2 * width + len(leading) ** 2)
+        (value,), gradient, diagonal, block = np.split(sums, [1, 1 + width, 1 + 2 * width])
+        return Derivatives(
+            float(value + ridge @ terms**2 / 2),
+            gradient + ridge * terms,
+            diagonal + ridge,
+            leading,
+            block.reshape(len(leading), -1) + np.diag(ridge[leading]),
+            hessian_times,
+        )
+
+    def intercept(self, terms: np.ndarray) -> float:
+        """The intercept that goes with the features as they are, not centred."""
+        return float(terms[0] - terms[1:][self.layout.single_positions] @ self.centres)
+
+    @cached_property
+    def _leading(self) -> np.ndarray:
+        """The intercept, the numbers and the commonest indicators."""
+        support = [f.n_rows or 0 if f.kind == INDICATOR else math.inf for f in self.layout.features]
+        return np.argsort(-np.array([math.inf, *support]), kind="stable")[:LEADING_TERMS]
+
+    def _add_up(self, share: Callable[[_Batch], np.ndarray], size: int) -> np.ndarray:
+        width, centres = 1 + len(self.layout), self.centres
+        dense = np.array([-1, *self.layout.single_positions]) + 1
+        slots = [np.array([width - 1, *family.positions]) + 1 for family in self.layout.families]
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            value, gradient, hessian = 0.0, np.zeros(width), np.zeros((width, width))
+            shares = np.zeros(size)
             for batch in batches:
                 labels, *columns = (column.to_numpy() for column in batch.columns)
-                design = np.zeros((width, len(labels)))
-                design[0] = 1.0
-                for term, column, centre in zip(numbers, columns, centres):
-                    design[term] = column - centre
-                for slot, levels in zip(slots, columns[len(numbers) :]):
-                    design[slot[levels], np.arange(len(labels))] = 1.0
-                losses, slopes, bends = loss(terms @ design, labels)
-                value += losses.sum()
-                gradient += design @ slopes
-                design *= np.sqrt(bends)
-                hessian += design @ design.T
-            shares = np.concatenate([[value], gradient, hessian.ravel()])
-            yield pa.record_batch([np.arange(len(shares)), shares], ["entry", "share"])
+                numbers = [column - centre for column, centre in zip(columns, centres)]
+                values = np.array([np.ones(len(labels)), *numbers])
+                ones = [slot[levels] for slot, levels in zip(slots, columns[len(centres) :])]
+                shares += share(_Batch(width, labels, dense, values, ones))
+            entries = np.flatnonzero(shares)
+            yield pa.record_batch([entries, shares[entries]], ["entry", "share"])
 
         shares = self.rows.mapInArrow(add_up, "entry bigint, share double")
-        sums = shares.groupBy("entry").sum("share").toArrow().sort_by("entry")[1].to_numpy()
-        return Derivatives(sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width))
-
-    def intercept(self, terms: np.ndarray) -> float:
-        """The intercept that goes with the features as they are, not centred."""
-        return float(terms[0] - terms[1:][self.layout.single_positions] @ self.centres)
+        entries, totals = shares.groupBy("entry").sum("share").toArrow().columns
+        sums = np.zeros(size)
+        sums[entries.to_numpy()] = totals.to_numpy()
+        return sums
 
 
 @contextmanager
 def training_rows(frame: DataFrame, layout: Layout, label: str) -> Iterator[TrainingRows]:
     """Cache the compact rows for the length of a fit, stopping if any of them has a gap."""
-    if len(layout) > MAX_FEATURES:
-        raise DataError(f"a linear model takes at most {MAX_FEATURES} features, not {len(layout)}")
     singles = [layout.features[at] for at in layout.single_positions]
     numbers = [F.col(label).cast("double"), *[feature.column() for feature in singles]]
     columns = [*numbers, *[family.level for family in layout.families]]
-    compact = frame.select(*[column.alias(f"c{at}") for at, column in enumerate(columns)])
-    with cached(compact) as rows:
+    compact = [column.alias(f"c{at}") for at, column in enumerate(columns)]
+    with cached(layout.with_codes(frame).select(*compact)) as rows:
         numeric = rows.select(F.lit(1).alias("row"), *rows.columns[: len(numbers)])
         (_, n_rows), *means = column_means(numeric, numeric.columns).values()
         for name, mean in zip([label, *[feature.name for feature in singles]], means):

@@ -1,15 +1,17 @@
 """Turning table columns into a numeric feature vector.
 
-Fitting yields a ``Layout``: plain data that says what each position of the vector is. It can be
-stored and loaded, and it encodes batch and streaming frames alike with a single projection.
+Fitting yields a ``Layout``, which says what each position of the vector is and can be stored and
+loaded. It has one entry per position, so it is about as large as a single encoded row. An ordinal
+code is one position however many levels it has, and so a long list of them stays in a table.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -17,20 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscore.functions.numbers import constant_array, filled, named
-from shelfscore.operators.checks import collect_at_most
-from shelfscore.operators.columns import numeric_columns, stack, text_columns
+from shelfscore.operators import joins
+from shelfscore.operators.columns import distinct_names, numeric_columns, stack, text_columns
 from shelfscore.operators.impute import column_means
+from shelfscore.operators.ordering import number_rows
 from shelfscore.session import run_together
+from shelfscore.sources.results import ResultFolder
 
 NUMBER, ORDINAL, INDICATOR = "number", "ordinal", "indicator"
 
-# Each level widens every row's vector. More levels than this mean that a column holds identifiers
-# or free text, and fitting stops instead of leaving any of them out.
-MAX_LEVELS = 10_000
+# Up to this many levels of an ordinal go into the plan itself; more are joined from a table.
+INLINE_LEVELS = 1_000
 
 CONSTANT_POSITION = -1
 
 _NULL_LEVEL_NAME = "nan"
+_LEVELS_PER_BUCKET = 16
 
 LevelCounts = Mapping[str | None, int]
 
@@ -40,8 +44,9 @@ class Feature:
     """One position of a feature vector.
 
     A ``number`` is its source column with gaps set to ``fill``. An ``ordinal`` is the place of the
-    value among ``levels``, or -1 if it is not there. An ``indicator`` is 1 where the value is its
-    single level and else 0. ``n_rows`` is the number of fitted rows that support the feature.
+    value among ``levels``, or -1 if it is not there; without ``levels`` they are in a table of the
+    layout. An ``indicator`` is 1 where the value is its single level and else 0. ``n_rows`` is the
+    number of fitted rows that support the feature.
     """
 
     name: str
@@ -51,8 +56,15 @@ class Feature:
     levels: tuple[str | None, ...] = ()
     n_rows: int | None = None
 
+    @property
+    def code_column(self) -> str | None:
+        """The column that `Layout.with_codes` adds for this feature, if it needs one."""
+        return f"_code_of_{self.source}" if self.kind == ORDINAL and not self.levels else None
+
     def column(self) -> Column:
         """The feature's value, as a double."""
+        if self.code_column:
+            return filled(self.code_column, -1)
         if self.kind == NUMBER:
             return filled(self.source, self.fill)
         if self.kind == INDICATOR:
@@ -69,9 +81,13 @@ class Family(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The features of a vector, in order."""
+    """The features of a vector, in order. Its expressions apply to rows from `with_codes`.
+
+    ``codes`` holds, by column, the tables of ``level``, ``code`` and fitted row count ``n``.
+    """
 
     features: tuple[Feature, ...]
+    codes: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def __len__(self) -> int:
         return len(self.features)
@@ -81,6 +97,26 @@ class Layout:
         """The name of each position."""
         return [feature.name for feature in self.features]
 
+    def with_codes(self, frame: DataFrame) -> DataFrame:
+        """Join on the ordinal codes that are kept in tables, by broadcast where one is small."""
+        row = F.struct(*map(named, frame.columns))
+        for feature in (feature for feature in self.features if feature.code_column):
+            # Inside a struct, null is a key like any other.
+            table = self.codes[feature.source].withColumn("_level", F.struct("level"))
+            codes = table.select("_level", F.col("code").alias(feature.code_column))
+            frame = frame.withColumn("_level", F.struct(named(feature.source).alias("level")))
+            if joins.fits_broadcast(*joins.measure(table, "level")):
+                frame = frame.join(F.broadcast(codes), "_level", "left")
+            else:
+                hot = joins.find_hot_keys(frame, "_level")
+                frame = joins.salted_join(frame, codes, "_level", "left", hot=hot, spread_by=row)
+            frame = frame.drop("_level")
+        return frame
+
+    def encode(self, frame: DataFrame, *keep: Column | str) -> DataFrame:
+        """The ``keep`` columns of each row, and its vector as ``features``."""
+        return self.with_codes(frame).select(*keep, self.vector().alias("features"))
+
     def columns(self) -> list[Column]:
         """One expression per position."""
         return [feature.column() for feature in self.features]
@@ -107,7 +143,7 @@ class Layout:
         for positions, level in self.families:
             pairs.append((F.get(constant_array(positions, "array<int>"), level - 1), F.lit(1.0)))
         structs = [F.struct(at.alias("position"), value.alias("value")) for at, value in pairs]
-        entries = frame.select(*keep, F.inline(F.array(*structs)))
+        entries = self.with_codes(frame).select(*keep, F.inline(F.array(*structs)))
         return entries.where(F.col("position").isNotNull())
 
     @property
@@ -129,7 +165,7 @@ class Layout:
 
     def keep(self, positions: Iterable[int]) -> Layout:
         """The layout of the given positions, in their original order."""
-        return Layout(tuple(self.features[position] for position in sorted(positions)))
+        return Layout(tuple(self.features[position] for position in sorted(positions)), self.codes)
 
     def to_document(self) -> dict:
         """The layout in a form that JSON can hold."""
@@ -141,11 +177,40 @@ class Layout:
         fields = [{**entry, "levels": tuple(entry["levels"])} for entry in document["features"]]
         return cls(tuple(Feature(**entry) for entry in fields))
 
+    def store(self, results: ResultFolder, name: str, **remarks: object) -> None:
+        """Store the document ``name``, after any tables ``<name>_codes_<position>``."""
+        for at, feature in enumerate(self.features):
+            if feature.code_column:
+                results.write_table(f"{name}_codes_{at}", self.codes[feature.source])
+        results.write_document(name, {**self.to_document(), **remarks})
+
+    @classmethod
+    def load(cls, results: ResultFolder, name: str) -> Layout:
+        """The layout that `store` left under that name."""
+        features = cls.from_document(results.read_document(name)).features
+        codes = {
+            feature.source: results.read_table(f"{name}_codes_{at}")
+            for at, feature in enumerate(features)
+            if feature.code_column
+        }
+        return cls(features, codes)
+
 
 def level_number(column: str, levels: Sequence[str | None]) -> Column:
-    """The place of a text among ``levels``, counted from 1, or 0 if it is none of them."""
-    listed = F.array_position(constant_array(levels, "array<string>"), named(column))
-    return F.coalesce(listed.cast("int"), F.lit(levels.index(None) + 1 if None in levels else 0))
+    """The place of a text among ``levels``, counted from 1, or 0 if it is none of them.
+
+    The levels are hashed into buckets, so a row is compared with a few however many there are.
+    """
+    buckets = [{} for _ in range(1 + len(levels) // _LEVELS_PER_BUCKET)]
+    for number, level in enumerate(levels, start=1):
+        if level is not None:
+            buckets[zlib.crc32(level.encode()) % len(buckets)][level] = number
+    own = (F.crc32(named(column).cast("binary")) % len(buckets)).cast("int")
+    texts = constant_array([list(bucket) for bucket in buckets], "array<array<string>>")
+    numbers = constant_array([[0, *bucket.values()] for bucket in buckets], "array<array<int>>")
+    place = F.array_position(F.get(texts, own), named(column)).cast("int")
+    of_null = F.lit(levels.index(None) + 1 if None in levels else 0)
+    return F.coalesce(F.get(F.get(numbers, own), place), of_null)
 
 
 def number_feature(column: str, fill: float | None = None, n_rows: int | None = None) -> Feature:
@@ -154,7 +219,7 @@ def number_feature(column: str, fill: float | None = None, n_rows: int | None =
 
 
 def count_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, LevelCounts]:
-    """Count the rows of each exact level of some text columns, in one pass.
+    """Count the rows of each exact level of text columns that get a vector position per level.
 
     Levels come in code-point order, with null last where it occurs.
     """
@@ -162,7 +227,7 @@ def count_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, LevelCou
     if not columns:
         return levels
     counts = stack(frame, [named(name) for name in columns]).groupBy("position", "value").count()
-    rows = collect_at_most(counts, MAX_LEVELS, f"levels in {', '.join(columns)}")
+    rows = counts.collect()
     for position, level, n in sorted(rows, key=lambda row: (row.value is None, row.value or "")):
         levels[columns[position]][level] = n
     return levels
@@ -185,13 +250,32 @@ def indicators(
 
 
 def dummy_columns(frame: DataFrame, columns: Sequence[str], prefix: bool = True) -> DataFrame:
-    """Replace text columns by one 0/1 column per level; a null gives all zeros."""
-    dummies = [
-        feature.column().cast("int").alias(feature.name)
+    """Replace text columns by one 0/1 column per level; a null gives all zeros.
+
+    Spark ignores case in column names, so names that would clash are numbered in level order.
+    """
+    kept = [name for name in frame.columns if name not in columns]
+    features = [
+        feature
         for column, counts in count_levels(frame, columns).items()
         for feature in indicators(column, counts, prefix=prefix)
     ]
-    return frame.select(*[named(name) for name in frame.columns if name not in columns], *dummies)
+    names = distinct_names([feature.name for feature in features], taken=kept)
+    dummies = [feature.column().cast("int").alias(name) for feature, name in zip(features, names)]
+    return frame.select(*map(named, kept), *dummies)
+
+
+def fit_ordinal(frame: DataFrame, column: str) -> Layout:
+    """Code a text column by the rank of its level, in code-point order with null last."""
+    level, n = F.col("level"), F.col("n")
+    counts = frame.groupBy(named(column).alias("level")).agg(F.count("*").alias("n"))
+    first = dict(counts.orderBy(level.asc_nulls_last()).take(INLINE_LEVELS + 1))
+    if 0 < len(first) <= INLINE_LEVELS:
+        n_rows = sum(first.values()) - first.get(None, 0)
+        return Layout((Feature(column, column, ORDINAL, levels=tuple(first), n_rows=n_rows),))
+    codes = number_rows(counts, [level.asc_nulls_last()], "code")
+    (n_rows,) = codes.where(level.isNotNull()).agg(F.zeroifnull(F.sum(n))).first()
+    return Layout((Feature(column, column, ORDINAL, n_rows=n_rows),), {column: codes})
 
 
 def fit_layout_by_type(
@@ -203,21 +287,24 @@ def fit_layout_by_type(
     column without any value is dropped. The other text columns follow with an indicator per
     level, null included.
     """
-    means, levels = run_together(
+    texts = text_columns(frame, exclude)
+    ranked = [name for name in texts if name in ordinal]
+    means, levels, *ordinals = run_together(
         frame.sparkSession,
         lambda: column_means(frame, numeric_columns(frame, exclude)),
-        lambda: count_levels(frame, text_columns(frame, exclude)),
+        lambda: count_levels(frame, [name for name in texts if name not in ordinal]),
+        *[partial(fit_ordinal, frame, name) for name in ranked],
     )
-    single, expanded = [], []
+    single, expanded, codes = [], [], {}
     for name in frame.columns:
         if name in means and means[name].n:
             single.append(number_feature(name, *means[name]))
-        elif name in levels and name in ordinal:
-            n_rows = sum(n for level, n in levels[name].items() if level is not None)
-            single.append(Feature(name, name, ORDINAL, levels=tuple(levels[name]), n_rows=n_rows))
+        elif name in ranked:
+            single += ordinals[ranked.index(name)].features
+            codes |= ordinals[ranked.index(name)].codes
         elif name in levels:
             expanded += indicators(name, levels[name], null_level=True)
-    return Layout((*single, *expanded))
+    return Layout((*single, *expanded), codes)
 
 
 def by_frequency(counts: LevelCounts) -> list[str]:

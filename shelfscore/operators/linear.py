@@ -6,6 +6,7 @@ and scoring is one generated expression over the raw columns.
 The penalty of the logistic model is on unscaled features. That leaves the quasi-Newton solver of
 Spark ML badly conditioned: it needs dozens of passes, and one feature of very small scale makes it
 return a wrong model without notice. Newton's method does not depend on scale and needs about seven.
+A model with more terms than the Hessian's leading block finds each step by conjugate gradients.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,8 @@ _MAX_PASSES = 200
 # A relative rise of the objective, or a relative curvature, below these is rounding noise.
 _OBJECTIVE_NOISE = 1e-10
 _CURVATURE_NOISE = 1e-13
+# The share of its promised gain that a step may leave: a little if more steps follow, else none.
+_ROUGH_STEP, _EXACT_STEP = 1e-4, 1e-18
 
 
 @dataclass(frozen=True)
@@ -101,20 +105,13 @@ def fit_logistic(
     The label is 0 or 1. Features are not scaled for the penalty and the intercept is free.
     ``class_weight`` gives each class a weight, or is ``BALANCED``.
     """
-    ridge = np.array([0.0, *[penalty] * len(layout)])
     with training_rows(frame, layout, label) as rows:
         n_positive = round(rows.n_rows * rows.mean_label)
         sizes = dict(zip(CLASSES, (rows.n_rows - n_positive, n_positive)))
         require_both_classes(sizes)
         weights = balanced_weights(sizes) if class_weight == BALANCED else class_weight
-
-        def objective(terms: np.ndarray) -> Derivatives:
-            value, gradient, hessian = rows.derivatives(terms, _log_loss(weights))
-            return Derivatives(
-                value + ridge @ terms**2 / 2, gradient + ridge * terms, hessian + np.diag(ridge)
-            )
-
-        start = np.zeros_like(ridge)
+        objective = partial(rows.derivatives, loss=_log_loss(weights), penalty=penalty)
+        start = np.zeros(1 + len(layout))
         start[0] = math.log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
         terms, least = _minimise(objective, start, max_passes)
     return LinearModel(layout, tuple(terms[1:].tolist()), rows.intercept(terms), least)
@@ -123,7 +120,7 @@ def fit_logistic(
 def fit_least_squares(frame: DataFrame, layout: Layout, label: str) -> LinearModel:
     """Minimise the sum of squared residuals. Of equally good models, one with small terms wins.
 
-    One pass gives the normal equations, and a second one the residuals of their solution.
+    One Newton step solves the normal equations, and one more pass gives the residuals.
     """
 
     def squares(predicted: np.ndarray, labels: np.ndarray) -> tuple:
@@ -134,8 +131,8 @@ def fit_least_squares(frame: DataFrame, layout: Layout, label: str) -> LinearMod
         if rows.n_rows == 0:
             raise DataError("there are no training rows")
         terms = np.array([rows.mean_label, *[0.0] * len(layout)])
-        terms -= _newton_step(rows.derivatives(terms, squares))
-        least = float(rows.derivatives(terms, squares).value)
+        terms -= _newton_step(rows.derivatives(terms, squares), _EXACT_STEP)
+        least = rows.derivatives(terms, squares).value
     return LinearModel(layout, tuple(terms[1:].tolist()), rows.intercept(terms), least)
 
 
@@ -159,15 +156,45 @@ def _minimise(
         if found.value > least * (1 + _OBJECTIVE_NOISE):
             step /= 2
             continue
-        terms, least, step = terms - step, float(found.value), _newton_step(found)
+        terms, least, step = terms - step, found.value, _newton_step(found, _ROUGH_STEP)
         if found.gradient @ step / 2 <= _GAIN_LEFT:
             return terms, least
     raise ConvergenceError(f"the logistic fit did not converge in {max_passes} passes")
 
 
-def _newton_step(at: Derivatives) -> np.ndarray:
-    """Solve for the step with every term on one scale, leaving out what the rows do not decide."""
-    scale = np.sqrt(np.diag(at.hessian))
-    scale = np.where(scale > 0, scale, 1.0)
-    inverse = np.linalg.pinv(at.hessian / np.outer(scale, scale), _CURVATURE_NOISE, hermitian=True)
-    return inverse @ (at.gradient / scale) / scale
+def _newton_step(at: Derivatives, tolerance: float) -> np.ndarray:
+    """Solve for the step by conjugate gradients, preconditioned with the known part of the Hessian.
+
+    If that part is all of it, the first direction is the step and no further pass is needed.
+    """
+    precondition = _inverse_of_known_part(at)
+    step, residual = np.zeros_like(at.gradient), at.gradient
+    direction = precondition(residual)
+    if len(at.leading) == len(step):
+        return direction
+    left = promised = residual @ direction
+    for _ in range(_MAX_PASSES + len(step)):
+        if left <= tolerance * promised:
+            return step
+        bent = at.hessian_times(direction)
+        if direction @ bent <= _CURVATURE_NOISE * (direction**2 @ at.diagonal):
+            return step
+        length = left / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        advice = precondition(residual)
+        direction, left = advice + residual @ advice / left * direction, residual @ advice
+    raise ConvergenceError("conjugate gradients did not find a Newton step")
+
+
+def _inverse_of_known_part(at: Derivatives) -> Callable[[np.ndarray], np.ndarray]:
+    """Invert block and diagonal on one scale, leaving out what the rows do not decide."""
+    scale = np.sqrt(np.where(at.diagonal > 0, at.diagonal, 1.0))
+    scaled = at.block / np.outer(scale[at.leading], scale[at.leading])
+    inverse = np.linalg.pinv(scaled, _CURVATURE_NOISE, hermitian=True)
+
+    def apply(vector: np.ndarray) -> np.ndarray:
+        solved = vector / scale
+        solved[at.leading] = inverse @ solved[at.leading]
+        return solved / scale
+
+    return apply

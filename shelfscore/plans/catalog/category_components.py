@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfscore.errors import DataError
 from shelfscore.operators.components import one_hot_axes
 from shelfscore.operators.encoding import by_frequency, count_levels, one_hot
+from shelfscore.operators.joins import find_hot_keys, fits_broadcast, salted_join
 from shelfscore.session import small_frame
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs, read_table
@@ -25,13 +26,17 @@ def category_vectors(spark: SparkSession, inputs: Inputs, k: int = N_COMPONENTS)
     products = read_table(spark, inputs, "prepared_products")
     counts = _category_counts(products)
     projections = one_hot_axes(_shares(counts), k).tolist()
-    # One row per category, of which ``count_levels`` admits a bounded number.
     codes = small_frame(
         spark,
         zip(counts, range(len(counts)), projections),
         "category string, categoryIndex int, categoryPCA array<double>",
     )
-    return products.join(F.broadcast(codes), "category").select(
+    if fits_broadcast(len(counts), sum(len(category.encode()) + 8 * k for category in counts)):
+        coded = products.join(F.broadcast(codes), "category")
+    else:
+        hot = find_hot_keys(products, "category")
+        coded = salted_join(products, codes, "category", "inner", hot=hot, spread_by="asin")
+    return coded.select(
         "asin",
         "categoryIndex",
         one_hot(F.col("categoryIndex"), len(counts)).alias("categoryOneHot"),

@@ -16,7 +16,7 @@ from shelfscore.plans.catalog.also_viewed import LINK_COLUMNS, linked_prices
 from shelfscore.plans.catalog.imputation import title_or_unknown
 from shelfscore.plans.catalog.products import FLAT_COLUMNS, flattened, keyed_products
 from shelfscore.plans.catalog.rating_examples import SPLIT_SEED, VALIDATION_SHARE
-from shelfscore.plans.catalog.rating_trees import ROWS_PER_TASK, TREE_DEPTH
+from shelfscore.plans.catalog.rating_trees import FIRST_TASK_ROWS, TREE_DEPTH
 from shelfscore.plans.catalog.ratings import RATING_COLUMNS, ratings_by_product, with_ratings
 from shelfscore.session import checkpointed, run_together, spread
 from shelfscore.sources.results import ResultFolder
@@ -73,7 +73,7 @@ def review_rating_model(
     if n_train == 0 or not layout.features:
         raise DataError("there is no rated product with attributes to learn from")
 
-    training = spread(rated.where(~is_test), "asin", n_train, ROWS_PER_TASK)
+    training = spread(rated.where(~is_test), "asin", n_train, FIRST_TASK_ROWS)
     model = trees.fit_regression_tree(
         training.withColumn("features", layout.vector()), "meanRating", TREE_DEPTH, "countRating"
     )

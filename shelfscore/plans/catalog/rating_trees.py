@@ -27,7 +27,7 @@ from shelfscore.sources.tables import Inputs
 TREE_DEPTH = 5
 CANDIDATE_DEPTHS = (5, 7, 9, 12)
 
-ROWS_PER_TASK = 10_000
+FIRST_TASK_ROWS = 3_000
 
 
 def rating_tree_report(
@@ -122,5 +122,5 @@ def rating_tree_predictions(
 
 
 def _fit(examples: DataFrame, n_rows: int, depth: int) -> DecisionTreeRegressionModel:
-    dealt = spread(examples, "row_id", n_rows, ROWS_PER_TASK)
+    dealt = spread(examples, "row_id", n_rows, FIRST_TASK_ROWS)
     return trees.fit_regression_tree(dealt, "overall", depth)

@@ -5,11 +5,15 @@ Everything is fitted on the accounts, so no application affects the result of an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.functions.income import income_bracket
 from shelfscore.functions.numbers import number
+from shelfscore.operators import trees
 from shelfscore.operators.columns import numeric_columns, text_columns
 from shelfscore.operators.drift import population_stability
 from shelfscore.operators.encoding import Layout
@@ -17,11 +21,14 @@ from shelfscore.operators.linear import LinearModel
 from shelfscore.operators.metrics import predicts_positive
 from shelfscore.plans.credit.accounts import INCOME, LABEL, read_accounts
 from shelfscore.plans.credit.features import FilledAccounts, all_column_layout, complete_accounts
+from shelfscore.plans.credit.forest import fit_account_forest
 from shelfscore.plans.credit.loss import fit_loss_model
 from shelfscore.plans.credit.risk import fit_default_model
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs, read_table
 
+_FOREST = "default_forest"
+
 
 def store_default_model(inputs: Inputs, results: ResultFolder, name: str) -> None:
     """Fit the default model and store it with its fill value and levels."""
@@ -70,10 +77,40 @@ def application_features(
     applications = read_table(spark, inputs, "credit_applications")
     accounts = complete_accounts(read_accounts(spark, inputs))
     fitted = all_column_layout(accounts, set(accounts.columns) - set(applications.columns))
-    results.write_document("application_layout", fitted.to_document())
+    fitted.store(results, "application_layout")
+    return Layout.load(results, "application_layout").encode(applications, "application_id")
 
-    layout = Layout.from_document(results.read_document("application_layout"))
-    return applications.select("application_id", layout.vector().alias("features"))
+
+def application_forest_scores(
+    spark: SparkSession, inputs: Inputs, result_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score every application with the stored forest, as ``application_forest_scores``.
+
+    ``model_dir`` is the result folder of an earlier run, and then no account is read. Without it,
+    ``default_forest`` is trained first, on the columns that applications have too.
+    """
+    results = ResultFolder.of(spark, inputs, result_dir)
+    applications = read_table(spark, inputs, "credit_applications")
+    models = ResultFolder(spark, model_dir) if model_dir else results
+    if not model_dir:
+        store_default_forest(read_accounts(spark, inputs), applications.columns, models)
+    return results.write_table("application_forest_scores", score_by_forest(applications, models))
+
+
+def store_default_forest(accounts: DataFrame, columns: Sequence[str], models: ResultFolder) -> None:
+    """Grow the forest on these columns, and store it with its levels and fill values."""
+    unused = set(accounts.columns) - set(columns)
+    layout, forest = fit_account_forest(complete_accounts(accounts), unused)
+    models.write_model(_FOREST, forest)
+    layout.store(models, f"{_FOREST}_layout")
+
+
+def score_by_forest(applications: DataFrame, models: ResultFolder) -> DataFrame:
+    """The ``probability`` of default and the ``prediction`` under the forest kept in ``models``."""
+    encoded = Layout.load(models, f"{_FOREST}_layout").encode(applications, "application_id")
+    forest = RandomForestRegressionModel.load(models.path(_FOREST))
+    scored = trees.predict(forest, encoded, "probability").drop("features")
+    return scored.withColumn("prediction", predicts_positive(F.col("probability")).cast("int"))
 
 
 def application_default_scores(

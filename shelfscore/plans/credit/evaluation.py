@@ -21,10 +21,10 @@ def holdout_counts(scored: DataFrame) -> DataFrame:
 
 
 def holdout_record(
-    scored: DataFrame, n_rows: int, n_features: int, measures: Sequence[str] = ROC_AREAS
+    counts: DataFrame, n_rows: int, n_features: int, measures: Sequence[str] = ROC_AREAS
 ) -> dict:
-    """The record that an analysis saves: its size and some ``measures`` of its test rows."""
-    summary = classifier_summary(holdout_counts(scored))
+    """The record that an analysis saves: its size and ``measures`` of its holdout counts."""
+    summary = classifier_summary(counts)
     n_test = (F.col("n_positive") + F.col("n_negative")).alias("n_test")
     measured = summary.select(n_test, *measures).first().asDict()
     return {"n_rows": n_rows, "n_features": n_features, **measured}

@@ -36,7 +36,7 @@ from shelfscore.plans.credit.accounts import (
     has_outcome,
     read_accounts,
 )
-from shelfscore.session import run_together, small_frame
+from shelfscore.session import checkpointed, run_together, small_frame
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
@@ -68,6 +68,10 @@ class FilledAccounts:
         )
         return cls(rows, fills)
 
+    def kept(self) -> FilledAccounts:
+        """The same narrow rows from the shared folder, for a job that passes over them often."""
+        return FilledAccounts(checkpointed(self.rows), self.fills)
+
     @cached_property
     def levels(self) -> Mapping[str, LevelCounts]:
         """The levels of the text columns among the kept accounts."""
@@ -116,12 +120,10 @@ def store_model_table(
     label_fill: float | None = None,
 ) -> DataFrame:
     """Write a model table, and beside it ``<name>_layout``, without which it is just numbers."""
-    rows = accounts.select(KEY, LABEL, layout.vector().alias("features"))
-    description = {**layout.to_document(), "label_fill": label_fill}
     stored, _ = run_together(
         results.spark,
-        lambda: results.write_table(name, rows),
-        lambda: results.write_document(f"{name}_layout", description),
+        lambda: results.write_table(name, layout.encode(accounts, KEY, LABEL)),
+        lambda: layout.store(results, f"{name}_layout", label_fill=label_fill),
     )
     return stored
 

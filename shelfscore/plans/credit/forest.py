@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.operators import trees
+from shelfscore.operators.encoding import Layout
 from shelfscore.operators.metrics import accuracy, predicts_positive
 from shelfscore.operators.profile import histogram_class
 from shelfscore.operators.splits import stratified_folds
 from shelfscore.operators.weights import CLASSES, class_sizes, require_both_classes
 from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_accounts
-from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_record, repeated
+from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_counts, holdout_record, repeated
 from shelfscore.plans.credit.features import all_column_layout, complete_accounts
 from shelfscore.plans.credit.samples import FOREST_HOLDOUT, N_FOLDS
 from shelfscore.session import checkpointed, fills_the_cluster, run_together, small_frame, spread
@@ -27,7 +29,21 @@ FOREST_DEPTH = 8
 CANDIDATE_DEPTHS = (8, 10)
 LABEL_BINS = 10
 
-_ROWS_PER_TASK = 3_000
+_FIRST_TASK_ROWS = 750
+
+
+def fit_account_forest(
+    accounts: DataFrame, exclude: Collection[str], depth: int = FOREST_DEPTH
+) -> tuple[Layout, RandomForestRegressionModel]:
+    """Encode all but the excluded columns of complete accounts, and grow a forest on them all."""
+    layout, sizes = run_together(
+        accounts.sparkSession,
+        lambda: all_column_layout(accounts, exclude),
+        lambda: class_sizes(accounts, LABEL),
+    )
+    require_both_classes(sizes)
+    examples = _examples(accounts, layout, sum(sizes.values()), _FIRST_TASK_ROWS)
+    return layout, trees.fit_forest(examples, LABEL, depth)
 
 
 def credit_forest_risk(
@@ -48,17 +64,12 @@ def credit_forest_risk(
         accounts.count,
     )
     require_both_classes(class_sizes(accounts.where(~is_test), LABEL))
-    examples = spread(accounts, KEY, n_rows, _ROWS_PER_TASK).select(
-        KEY,
-        LABEL,
-        label.alias("label"),
-        is_test.alias("is_test"),
-        layout.vector().alias("features"),
-    )
+    marks = label.alias("label"), is_test.alias("is_test")
+    examples = _examples(accounts, layout, n_rows, _FIRST_TASK_ROWS, *marks)
     model = trees.fit_forest(examples.where(~F.col("is_test")), LABEL, depth)
     # Scoring a forest is dear, and the scores are needed for the measures and for the result.
     scored = checkpointed(trees.predict(model, examples, "probability").drop("features"))
-    record = holdout_record(scored, n_rows, len(layout))
+    record = holdout_record(holdout_counts(scored), n_rows, len(layout))
     results.write_document("credit_forest_risk", record)
 
     prediction = F.when(predicts_positive(F.col("probability")), LABEL_BINS + 1).otherwise(1)
@@ -74,13 +85,7 @@ def credit_forest_importance(
     The bad balance is left out by default, because it follows from the outcome. The measure
     favours features with many distinct values, so compare like with like.
     """
-    accounts = complete_accounts(read_accounts(spark, inputs))
-    layout, sizes = run_together(
-        spark, lambda: all_column_layout(accounts, exclude), lambda: class_sizes(accounts, LABEL)
-    )
-    require_both_classes(sizes)
-    examples = spread(accounts, KEY, sum(sizes.values()), _ROWS_PER_TASK)
-    model = trees.fit_forest(examples.withColumn("features", layout.vector()), LABEL, FOREST_DEPTH)
+    layout, model = fit_account_forest(complete_accounts(read_accounts(spark, inputs)), exclude)
     shares = model.featureImportances.toArray()
     ranked = sorted(zip(layout.features, shares), key=lambda entry: -entry[1])
     return small_frame(
@@ -112,9 +117,8 @@ def credit_forest_cross_validation(
     )
     require_both_classes(sizes, at_least=folds)
     n_rows = sum(sizes.values())
-    examples = spread(accounts, KEY, n_rows, folds * _ROWS_PER_TASK).select(
-        LABEL, fold_of.alias("fold"), layout.vector().alias("features")
-    )
+    encoded = _examples(accounts, layout, n_rows, folds * _FIRST_TASK_ROWS, fold_of.alias("fold"))
+    examples = checkpointed(encoded)
 
     def validate(fold: int) -> list[dict]:
         model = trees.fit_forest(examples.where(F.col("fold") != fold), LABEL, max(depths))
@@ -147,3 +151,11 @@ def credit_forest_cross_validation(
         "max_depth int, fold int, n_train bigint, n_test bigint, majority_share double, "
         "accuracy double",
     )
+
+
+def _examples(
+    accounts: DataFrame, layout: Layout, n_rows: int, first_task_rows: int, *keep: Column
+) -> DataFrame:
+    """The accounts in a reproducible order. They are widened only after the shuffle."""
+    dealt = spread(layout.with_codes(accounts), KEY, n_rows, first_task_rows)
+    return dealt.select(KEY, LABEL, *keep, layout.vector().alias("features"))

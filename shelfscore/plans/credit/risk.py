@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from shelfscore.operators.encoding import Layout
 from shelfscore.operators.linear import BALANCED, UNWEIGHTED, ClassWeight, LinearModel, fit_logistic
-from shelfscore.operators.metrics import calibration_curve, predicts_positive, roc_curve
-from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, defaulted, read_accounts
+from shelfscore.operators.metrics import calibration_of_counts, predicts_positive, roc_curve
+from shelfscore.plans.credit.accounts import KEY, LABEL, LOSS, read_accounts
 from shelfscore.plans.credit.evaluation import ROC_AREAS, holdout_counts, holdout_record, repeated
 from shelfscore.plans.credit.feature_selection import select_by_bins, select_by_neighbours
 from shelfscore.plans.credit.features import FilledAccounts, all_column_layout, complete_accounts
 from shelfscore.plans.credit.samples import FIXED_WEIGHTS, LARGE_HOLDOUT, SMALL_HOLDOUT, Holdout
-from shelfscore.session import run_together, small_frame, spread
+from shelfscore.session import checkpointed, run_together, small_frame
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.tables import Inputs
 
-_ROWS_PER_TASK = 10_000
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -37,26 +35,29 @@ class Trial:
     n_rows: int
 
     @classmethod
-    def of(cls, accounts: DataFrame, fit_layout: Callable[[], Layout], split: Holdout) -> Trial:
+    def of(
+        cls, accounts: FilledAccounts, fit_layout: Callable[[], Layout], split: Holdout
+    ) -> Trial:
         """Fit a layout that does not depend on the split, while the split is being found."""
-        steps = fit_layout, lambda: split.is_test(accounts), accounts.count
-        return cls(accounts, *run_together(accounts.sparkSession, *steps))
+        rows = accounts.rows
+        layout, is_test = run_together(rows.sparkSession, fit_layout, lambda: split.is_test(rows))
+        return cls(rows, layout, is_test, accounts.n_rows)
 
     def scored(self, class_weight: ClassWeight) -> DataFrame:
         """Fit on the accounts that are not held out, and give all of them their ``probability``."""
-        model = _fit(self.accounts.where(~self.is_test), self.n_rows, self.layout, class_weight)
-        return self.accounts.select(
+        model = fit_logistic(self.accounts.where(~self.is_test), self.layout, LABEL, class_weight)
+        return self.layout.with_codes(self.accounts).select(
             KEY, LABEL, self.is_test.alias("is_test"), model.probability().alias("probability")
         )
 
     def record(self, scored: DataFrame, *measures: str) -> dict:
         """The sizes of the trial and some measures of its test rows."""
-        return holdout_record(scored, self.n_rows, len(self.layout), measures)
+        return holdout_record(holdout_counts(scored), self.n_rows, len(self.layout), measures)
 
 
 def fit_default_model(accounts: FilledAccounts) -> LinearModel:
     """Fit the model that applications are scored with, on all usable accounts."""
-    return _fit(accounts.rows, accounts.n_rows, accounts.default_layout(), UNWEIGHTED)
+    return fit_logistic(accounts.rows, accounts.default_layout(), LABEL)
 
 
 def credit_default_risk(
@@ -69,12 +70,12 @@ def credit_default_risk(
     results = ResultFolder.of(spark, inputs, result_dir)
     trial = _default_trial(spark, inputs)
     scored = trial.scored(UNWEIGHTED)
-    calibration = calibration_curve(scored.where("is_test"), defaulted(), "probability")
+    counts = checkpointed(holdout_counts(scored))
     record, *_ = run_together(
         spark,
-        lambda: trial.record(scored, "auc", "mse"),
-        lambda: results.write_table("credit_default_roc", roc_curve(holdout_counts(scored))),
-        lambda: results.write_table("credit_default_calibration", calibration),
+        lambda: holdout_record(counts, trial.n_rows, len(trial.layout), ["auc", "mse"]),
+        lambda: results.write_table("credit_default_roc", roc_curve(counts)),
+        lambda: results.write_table("credit_default_calibration", calibration_of_counts(counts)),
     )
     results.write_document("credit_default_risk", record)
     return scored.select("*", *repeated(record, "auc", "mse"))
@@ -87,16 +88,16 @@ def credit_default_roc_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def credit_default_calibration(spark: SparkSession, inputs: Inputs, bins: int = 3) -> DataFrame:
     """Compare the default model's probabilities with the default rates on its holdout, by bin."""
-    tested = _default_trial(spark, inputs).scored(UNWEIGHTED).where("is_test")
-    return calibration_curve(tested, defaulted(), "probability", bins=bins)
+    scored = _default_trial(spark, inputs).scored(UNWEIGHTED)
+    return calibration_of_counts(holdout_counts(scored), bins)
 
 
 def credit_income_bracket_risk(
     spark: SparkSession, inputs: Inputs, result_dir: str | None = None
 ) -> DataFrame:
     """Add the income brackets and fit a default model with fixed class weights, split 70/30."""
-    accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True)
-    trial = Trial.of(accounts.rows, accounts.bracket_layout, LARGE_HOLDOUT)
+    accounts = FilledAccounts.of(read_accounts(spark, inputs), with_loss=True).kept()
+    trial = Trial.of(accounts, accounts.bracket_layout, LARGE_HOLDOUT)
     scored = trial.scored(FIXED_WEIGHTS)
     record = trial.record(scored, *ROC_AREAS)
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_income_bracket_risk", record)
@@ -127,7 +128,8 @@ def credit_all_feature_risk(
 ) -> DataFrame:
     """Fit a class-balanced model on every column, split 70/30, and count predicted defaults."""
     accounts = complete_accounts(read_accounts(spark, inputs))
-    trial = Trial.of(accounts, lambda: all_column_layout(accounts, exclude), LARGE_HOLDOUT)
+    steps = lambda: all_column_layout(accounts, exclude), lambda: LARGE_HOLDOUT.is_test(accounts)
+    trial = Trial(accounts, *run_together(spark, *steps, accounts.count))
     scored = trial.scored(BALANCED)
     record = trial.record(scored, *ROC_AREAS, "predicted_positives")
     ResultFolder.of(spark, inputs, result_dir).write_document("credit_all_feature_risk", record)
@@ -165,24 +167,20 @@ def credit_balanced_coefficients(spark: SparkSession, inputs: Inputs) -> DataFra
     """Publish the coefficients of the class-balanced model on all encoded columns."""
     accounts = complete_accounts(read_accounts(spark, inputs))
     layout, n_rows = run_together(spark, lambda: all_column_layout(accounts), accounts.count)
-    return _coefficient_table(spark, _fit(accounts, n_rows, layout, BALANCED), n_rows)
-
-
-def _fit(accounts: DataFrame, n_rows: int, layout: Layout, weight: ClassWeight) -> LinearModel:
-    return fit_logistic(spread(accounts, KEY, n_rows, _ROWS_PER_TASK), layout, LABEL, weight)
+    return _coefficient_table(spark, fit_logistic(accounts, layout, LABEL, BALANCED), n_rows)
 
 
 def _default_trial(spark: SparkSession, inputs: Inputs) -> Trial:
-    accounts = FilledAccounts.of(read_accounts(spark, inputs))
-    return Trial.of(accounts.rows, accounts.default_layout, SMALL_HOLDOUT)
+    accounts = FilledAccounts.of(read_accounts(spark, inputs)).kept()
+    return Trial.of(accounts, accounts.default_layout, SMALL_HOLDOUT)
 
 
 def _selected_risk(
     inputs: Inputs, results: ResultFolder, name: str, select: Callable[[DataFrame, Layout], Layout]
 ) -> DataFrame:
-    accounts = FilledAccounts.of(read_accounts(results.spark, inputs), with_loss=True)
+    accounts = FilledAccounts.of(read_accounts(results.spark, inputs), with_loss=True).kept()
     trial = Trial.of(
-        accounts.rows, lambda: select(accounts.rows, accounts.bracket_layout()), LARGE_HOLDOUT
+        accounts, lambda: select(accounts.rows, accounts.bracket_layout()), LARGE_HOLDOUT
     )
     scored = trial.scored(BALANCED)
     record = {**trial.record(scored, *ROC_AREAS), "selected": trial.layout.names}

@@ -99,17 +99,13 @@ def fills_the_cluster(spark: SparkSession, n_rows: int) -> bool:
     return n_rows >= spark.sparkContext.defaultParallelism * _ROWS_THAT_FILL_A_CORE
 
 
-def spread(frame: DataFrame, key: str, n_rows: int, rows_per_task: int) -> DataFrame:
-    """Deal a modest input out over the cores before work that is heavy per row.
+def spread(frame: DataFrame, key: str, n_rows: int, first_task_rows: int) -> DataFrame:
+    """Put rows into partitions and an order that follow from their keys and their number alone.
 
-    A few files scan as a few tasks, which would leave most of the cluster idle during a fit. The
-    rows are also put in key order, so that a seeded fit does not depend on how they were stored.
-    A large input is left as it is, because it has tasks enough and a shuffle would be dear.
+    A seeded fit then gives the same model on any cluster and from any file layout. One task takes
+    ``first_task_rows``; from there the tasks and their rows both grow with the root of the size.
     """
-    if fills_the_cluster(frame.sparkSession, n_rows):
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, math.ceil(n_rows / rows_per_task)))
+    tasks = max(2, math.ceil(math.sqrt(n_rows / first_task_rows)))
     return frame.repartition(tasks, key).sortWithinPartitions(key)
 
 
