@@ -36,8 +36,13 @@ from shelfscore.plans.catalog.ratings import (
     reviewer_reach_approx,
 )
 from shelfscore.plans.catalog.reports import catalog_reports_run
-from shelfscore.plans.catalog.review_loading import review_csv_column_types, review_csv_load
+from shelfscore.plans.catalog.review_loading import (
+    review_csv_column_types,
+    review_csv_load,
+    review_csv_load_by_header,
+)
 from shelfscore.plans.catalog.titles import (
+    title_synonym_lookup,
     title_synonym_report,
     title_tokens,
     title_vectors,
@@ -61,6 +66,7 @@ from shelfscore.plans.credit.applications import (
     application_drift,
     application_expected_loss,
     application_features,
+    application_forest_scores,
     application_income_brackets,
 )
 from shelfscore.plans.credit.feature_selection import (
@@ -82,6 +88,7 @@ from shelfscore.plans.credit.forest import (
     credit_forest_risk,
 )
 from shelfscore.plans.credit.loss import credit_loss_coefficients, credit_loss_estimate
+from shelfscore.plans.credit.named_tables import credit_named_feature_tables
 from shelfscore.plans.credit.risk import (
     credit_all_feature_risk,
     credit_balanced_coefficients,
@@ -125,6 +132,7 @@ __all__ = [
     "application_drift",
     "application_expected_loss",
     "application_features",
+    "application_forest_scores",
     "application_income_brackets",
     "application_scores_stream",
     "catalog_reports_run",
@@ -163,6 +171,7 @@ __all__ = [
     "credit_median_fill",
     "credit_mutual_information",
     "credit_mutual_information_knn",
+    "credit_named_feature_tables",
     "credit_numeric_profile",
     "credit_numeric_profile_approx",
     "credit_rank_codes",
@@ -189,6 +198,7 @@ __all__ = [
     "review_csv_column_types",
     "review_csv_ingest_stream",
     "review_csv_load",
+    "review_csv_load_by_header",
     "review_rating_model",
     "review_votes_and_years",
     "reviewer_profile_report",
@@ -204,6 +214,7 @@ __all__ = [
     "scorecard_roc_auc",
     "scorecard_roc_curve",
     "scorecard_separation",
+    "title_synonym_lookup",
     "title_synonym_report",
     "title_tokens",
     "title_vectors",

@@ -119,8 +119,10 @@ def test_default_curves_are_those_that_the_analysis_saves(spark, small, out):
     pd.testing.assert_frame_equal(calibration, saved)
 
 
-def test_indicator_table(spark, tables, filled):
-    table = by_key(jobs.credit_indicator_table(spark, tables), "row_id")
+def test_indicator_table(spark, tables, filled, out):
+    jobs.credit_indicator_table(spark, tables).write.parquet(out)
+    table = by_key(spark.read.parquet(out), "row_id")
+    table = table.rename(columns={"channel_Web_1": "channel_Web", "channel_web_2": "channel_web"})
     expected = filled[["row_id", "bad"]].join(brute_force.named_features(filled, DEFAULT_NUMBERS))
     pd.testing.assert_frame_equal(table, expected, check_dtype=False)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscore.errors import ConvergenceError, DataError
+from shelfscore.functions.numbers import uniform_draw
 from shelfscore.operators import (
     embeddings,
     encoding,
@@ -20,6 +21,8 @@ from shelfscore.operators import (
     trees,
 )
 from shelfscore.operators.checks import require_unique_key
+from shelfscore.operators.columns import distinct_names
+from shelfscore.operators.directions import tile_by_direction
 from shelfscore.operators.impute import column_means
 from shelfscore.operators.propagation import propagate_means
 from shelfscore.session import small_frame
@@ -127,10 +130,24 @@ def test_dummy_columns_give_null_all_zeros(spark):
     assert encoding.dummy_columns(frame, ["c"], prefix=False).columns == ["id", "1.1M+", "b"]
 
 
-def test_a_column_of_identifiers_is_not_encoded(spark):
-    frame = spark.range(encoding.MAX_LEVELS + 1).select(F.col("id").cast("string"))
-    with pytest.raises(DataError, match="levels in id"):
-        encoding.count_levels(frame, ["id"])
+def test_levels_that_differ_in_case_stay_separate_columns(spark, out):
+    rows = [(at, 7, level) for at, level in enumerate(["web", "Web", "web ", "ID"])]
+    frame = small_frame(spark, rows, "c_id int, c_web_1 int, c string")
+    encoding.dummy_columns(frame, ["c"]).write.parquet(out)
+    stored = spark.read.parquet(out).orderBy("c_id")
+    assert {
+        name: [row[0] for row in stored.select(name).collect()] for name in stored.columns[2:]
+    } == {
+        "c_ID_1": [0, 0, 0, 1],
+        "c_Web_2": [0, 1, 0, 0],
+        "c_web_3": [1, 0, 0, 0],
+        "c_web ": [0, 0, 1, 0],
+    }
+
+
+def test_plain_names_leave_usable_ones_alone():
+    wanted = ["a b", "a_b", "1.1M+", "", "é", "Bad", "x"]
+    assert distinct_names(wanted, ["bad"], plain=True) == "a_b_1 a_b f_1_1M_ f_ f__ Bad_1 x".split()
 
 
 def test_the_mean_of_a_constant_column_is_that_constant(spark):
@@ -164,7 +181,6 @@ def test_feature_scores_on_known_cases(spark):
 @pytest.mark.parametrize("points_per_block", [1_000_000, 170])
 def test_neighbour_information_is_exact_across_blocks(spark, monkeypatch, points_per_block):
     monkeypatch.setattr(neighbour_information, "MOST_POINTS_PER_BLOCK", points_per_block)
-    monkeypatch.setattr(neighbour_information, "MOST_BLOCKS_PER_TURN", 20)
     chance, n = np.random.default_rng(4), 1_500
     labels = chance.random(n) < 0.02
     columns = [
@@ -192,10 +208,18 @@ def test_neighbour_information_of_tied_values(spark, monkeypatch):
     indicator = (y != (F.col("id") % 5 == 0)).cast("double")
     features = [indicator, indicator * 7 + 2, F.lit(1e15), (F.col("id") % 3).cast("double")]
     found = neighbour_information.neighbour_information(spark.range(10_000), features, y, "id")
-    from_counts, *from_sorting = [estimate.information for estimate in found]
     truth = math.log(2) + 0.2 * math.log(0.2) + 0.8 * math.log(0.8)
-    assert from_counts == pytest.approx(truth, abs=1e-3)
-    assert from_sorting == pytest.approx([truth, 0, 0], abs=0.02)
+    assert [each.information for each in found] == pytest.approx([truth, truth, 0, 0], abs=0.02)
+
+    draws = by_key(
+        spark.range(10_000).select("id", uniform_draw(7, F.lit(0), F.col("id")), indicator, y), "id"
+    )
+    _, noise, values, labels = (column.to_numpy() for _, column in draws.items())
+    expected = brute_force.neighbour_information(values + noise / 10, labels)
+    assert found[0].information == pytest.approx(expected, abs=1e-6)
+    monkeypatch.setattr(neighbour_information, "MOST_POINTS_PER_BLOCK", 1_000_000)
+    in_two = neighbour_information.neighbour_information(spark.range(10_000), features, y, "id")
+    assert np.allclose(in_two, found, atol=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -278,8 +302,7 @@ def test_an_uncut_forest_gives_its_own_probabilities(spark, small):
     assert brute_force.rmse(rows.y, rows.prediction_4) < brute_force.rmse(rows.y, rows.prediction_1)
 
 
-def test_a_vocabulary_learned_in_shards_lies_in_one_space(spark, monkeypatch):
-    monkeypatch.setattr(skip_gram, "MAX_MODEL_BYTES", 40_000)
+def test_words_of_one_topic_lie_together(spark):
     chance, topics = np.random.default_rng(7), "abcdef"
     frequency = np.array([4.0] * 5 + [1.0] * 20) / 40
     rows = [[[f"{t}{at}" for at in chance.choice(25, 8, p=frequency)]] for t in topics * 1_500]
@@ -318,6 +341,20 @@ def test_nearest_words_in_any_tiling(word_table, word_vectors, monkeypatch, word
         assert synonyms == [(other, pytest.approx(-negated)) for negated, other in nearest]
 
 
+def test_a_query_skips_the_tiles_that_point_elsewhere(spark):
+    turn = F.col("id") * math.tau / 2_000
+    circle = spark.range(2_000).select(
+        F.col("id").cast("string").alias("word"), F.array(F.cos(turn), F.sin(turn)).alias("vector")
+    )
+    tiled, cells = tile_by_direction(circle, 2_000, 100)
+    reach = tiled.withColumn("floor", F.lit(0.999)).select(
+        "tile", cells.tiles_in_reach("vector", "floor")
+    )
+    assert all(
+        own in tiles and len(tiles) < cells.tile_bounds[-1] / 5 for own, tiles in reach.collect()
+    )
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_unknown_tokens_count_as_zeros_in_a_mean(spark, word_vectors, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

@@ -1,11 +1,13 @@
 """Reading inputs and storing results."""
 
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.feature import Binarizer
 from pyspark.sql import functions as F
 
 from shelfscore import jobs
@@ -14,6 +16,7 @@ from shelfscore.plans.catalog import sql
 from shelfscore.session import shared_folder, small_frame
 from shelfscore.sources.keyed_table import KeyedTable
 from shelfscore.sources.results import ResultFolder
+from shelfscore.sources.review_export import HEADER, HEADER_FIELDS
 from shelfscore.sources.tables import read_table
 from shelfscore.streaming.sql import REVIEW_CSV_INGEST_STREAM
 from tests.support import assert_matches_sql, read_pandas, read_rows, saved_record, write_table
@@ -118,6 +121,52 @@ def test_csv_files_with_other_columns_are_refused(spark, tmp_path):
         jobs.review_csv_load(spark, {"review_csv": str(tmp_path / "other.csv")})
 
 
+def test_the_header_of_every_file_is_checked(spark, tmp_path):
+    (tmp_path / "large.csv").write_text(f"{HEADER}\n" + "a,b,c,d,e,5,g,1,i\n" * 100)
+    (tmp_path / "small.csv").write_text(",".join(HEADER_FIELDS[::-1]) + "\ni,1,g,5,e,d,c,b,a\n")
+    for job in (jobs.review_csv_load, jobs.review_csv_ingest_stream):
+        with pytest.raises(DataError, match="small.csv must start with the header"):
+            job(spark, {"review_csv": str(tmp_path)})
+
+
+def test_columns_are_found_by_each_file_s_own_header(spark, tmp_path):
+    text = ' a,"b"\\\r\nc\nd\re '
+    review = dict(zip(HEADER_FIELDS, ["#r", "A", "", "[1, 2]", text, "five", "é", "12", "x\n"]))
+    layouts = {
+        "a [1]*.csv": (HEADER_FIELDS, "\n"),
+        "50% b+c.csv": (("extra", *HEADER_FIELDS[::-1], "ASIN"), "\r\n"),
+    }
+    for name, (fields, line_end) in layouts.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, fields, restval="more", lineterminator=line_end)
+            writer.writeheader()
+            writer.writerows([review] * 2)
+    loaded = jobs.review_csv_load_by_header(spark, {"review_csv": str(tmp_path)})
+    typed = "#r", "A", None, "[1, 2]", text, None, "é", 12, "x\n"
+    assert sorted(loaded.collect()) == sorted(
+        [(",".join(f), *typed) for f, _ in layouts.values()] * 2
+    )
+
+
+@pytest.mark.parametrize(
+    ("header", "times"), [(f"{HEADER},asin", 2), (HEADER.replace("asin", "Asin"), 0)]
+)
+def test_a_header_must_have_each_name_once(spark, tmp_path, header, times):
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n")
+    (tmp_path / "bad.csv").write_text(f"{header}\n")
+    with pytest.raises(DataError, match=f"bad.csv has asin {times} times"):
+        jobs.review_csv_load_by_header(spark, {"review_csv": str(tmp_path)})
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.product_rating_report, jobs.review_csv_load, jobs.review_csv_load_by_header]
+)
+def test_a_batch_job_stops_at_a_folder_without_data(spark, small, tmp_path, job):
+    inputs = {"products": f"{small}/products.parquet", "reviews": tmp_path, "review_csv": tmp_path}
+    with pytest.raises(DataError, match="there is no .* file"):
+        job(spark, inputs)
+
+
 def test_income_order_is_the_order_of_the_files(spark, medium, out, as_on_a_cluster):
     n_rows = jobs.credit_income_order(spark, medium, out).count()
     parts = sorted(Path(out, "credit_income_order").glob("part-*"))
@@ -138,12 +187,14 @@ def test_writing_a_result_again_replaces_it_and_nothing_else(spark, out):
     assert results.read_document("neighbour") == {"kept": None}
 
 
-@pytest.mark.parametrize("existing", ["rows", "rows/notes.txt"])
+@pytest.mark.parametrize("existing", ["rows", "rows/notes.txt", "rows/data/a", "rows/_draft"])
 def test_what_is_not_a_result_is_never_replaced(spark, out, existing):
     Path(out, existing).parent.mkdir(parents=True)
     Path(out, existing).write_text("mine")
     with pytest.raises(FileExistsError):
         ResultFolder(spark, out).write_table("rows", spark.range(1))
+    with pytest.raises(FileExistsError):
+        ResultFolder(spark, out).write_model("rows", Binarizer())
     assert Path(out, existing).read_text() == "mine"
 
 
