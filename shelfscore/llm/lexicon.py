@@ -1,7 +1,7 @@
 """Which words mark a class of documents: log-odds under a Dirichlet prior (Monroe et al., 2008).
 
 A word is judged by itself and by its first few bytes, so an unseen inflection of a known stem
-still counts. A term is counted once per document, so one repetitive text cannot mint a marker.
+still counts. A word is counted once per document, so one repetitive text cannot mint a marker.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscore.llm.arrays import GOLDEN, leading_bytes, run_bounds, slices, text_or_empty
+from shelfscore.llm.arrays import GOLDEN, leading_bytes, slices, text_or_empty
 from shelfscore.llm.words import Words, split_words
 
 STEM_BYTES = (4, 5, 6, 7)
-# The prior weighs as much as this many documents, split between the classes as the sample is.
-PRIOR_DOCUMENTS = 2.0
+# The prior weighs as much as this many counts, split between the classes as the sample is.
+PRIOR_COUNTS = 2.0
 # A marker needs this log-likelihood ratio against being spread evenly, and these log-odds.
-MIN_EVIDENCE = 8.0
+MIN_EVIDENCE = 10.0
 MIN_LOG_ODDS = 2.5
 MAX_TERMS = 500_000
 
@@ -30,7 +30,7 @@ _FILTER_BITS = 20
 
 
 class Lexicon(NamedTuple):
-    """Sorted term hashes with the number of marked and of other documents that hold each."""
+    """Sorted term hashes, their counts in marked and in other texts, and the marked share."""
 
     terms: np.ndarray
     marked: np.ndarray
@@ -52,23 +52,28 @@ class Lexicon(NamedTuple):
             known = self.terms[entry] == terms[at]
             at, marked, others = at[known], self.marked[entry[known]], self.others[entry[known]]
             if own_labels is not None:
-                own = own_labels[owners[at]]
-                marked, others = marked - own, others - (1 - own)
+                _, group = np.unique(owners[at] << _TERM_BITS | terms[at], return_inverse=True)
+                own = np.bincount(group, _is_first_use(owners[at], words.hashes[at]))[group]
+                label = own_labels[owners[at]]
+                marked, others = marked - own * label, others - own * (1 - label)
             scores[at] = np.maximum(scores[at], marker_log_odds(marked, others, self.base_rate))
         return scores
 
 
 def marker_log_odds(marked: np.ndarray, others: np.ndarray, base_rate: float) -> np.ndarray:
-    """The posterior log-odds ratio of terms with these document counts; 0 where it is not clear."""
-    n_documents = np.maximum(marked + others, 1)
-    evidence = marked * np.log(np.maximum(marked, 1) / (n_documents * base_rate))
-    evidence += others * np.log(np.maximum(others, 1) / (n_documents * (1 - base_rate)))
-    lift = (marked / base_rate + PRIOR_DOCUMENTS) / (others / (1 - base_rate) + PRIOR_DOCUMENTS)
+    """The posterior log-odds ratio of terms with these counts; 0 where it is not clear."""
+    n = np.maximum(marked + others, 1)
+    evidence = marked * np.log(np.maximum(marked, 1) / (n * base_rate))
+    evidence += others * np.log(np.maximum(others, 1) / (n * (1 - base_rate)))
+    lift = (marked / base_rate + PRIOR_COUNTS) / (others / (1 - base_rate) + PRIOR_COUNTS)
     return np.where((evidence >= MIN_EVIDENCE) & (np.log(lift) >= MIN_LOG_ODDS), np.log(lift), 0.0)
 
 
 def fit_lexicon(examples: DataFrame, base_rate: float, max_terms: int = MAX_TERMS) -> Lexicon:
-    """Count the terms of ``examples`` (``text``, ``label``) and keep the best ``max_terms``."""
+    """Count the terms of ``examples`` (``text``, ``label``) and keep the best ``max_terms``.
+
+    ``base_rate`` is the share of the text that lies in marked examples.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,9 +113,14 @@ def _terms_of(words: Words) -> Iterator[np.ndarray]:
 
 
 def _labelled_terms(examples: pa.RecordBatch) -> np.ndarray:
-    """The distinct terms of each text, with the text's label as one more bit."""
+    """The terms of the distinct words of each text, with the text's label as one more bit."""
     words = split_words(examples["text"])
-    owners = words.owners << _TERM_BITS
-    keys = np.sort(np.concatenate([owners | terms for terms in _terms_of(words)]))
-    keys = keys[run_bounds(keys)[:-1]]
-    return keys % 2**_TERM_BITS << 1 | examples["label"].to_numpy()[keys >> _TERM_BITS]
+    counted = _is_first_use(words.owners, words.hashes)
+    labels = examples["label"].to_numpy()[words.owners[counted]]
+    return np.concatenate([terms[counted] << 1 | labels for terms in _terms_of(words)])
+
+
+def _is_first_use(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    is_first = np.zeros(len(hashes), bool)
+    is_first[np.unique(hashes + owners.view(np.uint64), return_index=True)[1]] = True
+    return is_first

@@ -108,9 +108,10 @@ def fit_toxicity_model(
     no text reaches the threshold.
     """
     chosen = _choose_examples(documents, labels, max_examples)
-    n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    lexicon = fit_lexicon(examples, (n_toxic + 1) / (n_examples + 2), max_terms)
+    size = F.col("size")
+    (toxic_share,) = chosen.agg((F.sum(size * F.col("label")) + 1) / (F.sum(size) + 2)).first()
+    lexicon = fit_lexicon(examples, toxic_share or 0.5, max_terms)
 
     scan, is_clean = F.col("scan"), 1 - F.col("label")
     scans = checkpointed(examples.select("label", _scan(lexicon, word_cost, "label").alias("scan")))
@@ -152,7 +153,7 @@ def _scan(lexicon: Lexicon, word_cost: float, *own_label: str) -> Column:
 
 
 def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` ids with their labels, without the later members of a family.
+    """At most ``max_examples`` ids with ``label`` and ``size``, one of each family of copies.
 
     Otherwise every rare word of a text with many copies would look like a marker.
     """
@@ -171,8 +172,13 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     sample = bounded_sample(usable, usable.count(), max_examples, "doc_id")
     examples = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     keys = over_texts(family_keys, "text", "array<long>").alias("keys")
-    keyed = examples.select("doc_id", "label", keys)
-    members = keyed.select("doc_id", "label", F.explode("keys").alias("key")).distinct()
+    keyed = examples.select("doc_id", "label", F.octet_length("text").alias("size"), keys)
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("label", "key"))
-    ranked = members.withColumn("is_first", is_first).groupBy("doc_id", "label")
-    return checkpointed(ranked.agg(F.bool_and("is_first").alias("kept")).where("kept").drop("kept"))
+    return checkpointed(
+        keyed.select("doc_id", "label", "size", F.explode("keys").alias("key"))
+        .distinct()
+        .withColumn("is_first", is_first)
+        .groupBy("doc_id", "label")
+        .agg(F.max("size").alias("size"), F.bool_and("is_first").alias("kept"))
+        .where("kept")
+    )
