@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.llm.decontamination import drop_contaminated
+from shelfscore.llm.memory import prefer_small_batches
 from shelfscore.llm.near_duplicates import drop_near_duplicates
 from shelfscore.llm.packing import pack_documents
 from shelfscore.llm.pii import fit_span_model
@@ -22,21 +23,25 @@ from shelfscore.sources.results import ResultFolder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model learnt from the labelled documents takes for toxic."""
+    prefer_small_batches(spark)
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of copies and near copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or edited."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind, and bring ``n_chars`` up to date."""
+    prefer_small_batches(spark)
     redacted = fit_span_model(invent_examples(docs)).redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -46,6 +51,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece: its token ids, their checksum, and its place in a sequence."""
+    prefer_small_batches(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -21,12 +21,13 @@ from shelfscore.llm.arrays import (
     slices,
     text_or_empty,
 )
+from shelfscore.llm.memory import return_freed_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids travel as binaries of little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 5 * 2**19
 _REMEMBERED_BYTES = 2**24
 _FRAGMENTS_PER_CALL = 512
 
@@ -61,6 +62,8 @@ def cut_documents(
                         "ids": cut_bytes(ended, ID_BYTES * bounds_of(lengths), pa.binary()),
                     }
                 )
+        del encoder
+        return_freed_memory()
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text"))
     id_type = texts.schema[0].dataType.simpleString()
