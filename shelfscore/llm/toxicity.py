@@ -104,13 +104,15 @@ def fit_toxicity_model(
     """Learn from ``documents`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``label``).
 
     At most ``max_examples`` labels are used, chosen by a hash of the id, and of a family of near
-    copies only one. Null and contradictory labels are left out. With no label, or none that is 1,
-    no text reaches the threshold.
+    copies or repeated rows only one. Null and contradictory labels are left out. With no label, or
+    none that is 1, no text reaches the threshold.
     """
     chosen = _choose_examples(documents, labels, max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    size = F.col("size")
-    (toxic_share,) = chosen.agg((F.sum(size * F.col("label")) + 1) / (F.sum(size) + 2)).first()
+    share = (F.sum(F.col("size") * F.col("label")) + 1) / (F.sum("size") + 2)
+    toxic_share, has_repeats = chosen.agg(share, F.bool_or("is_repeated")).first()
+    if has_repeats:
+        examples = examples.distinct()
     lexicon = fit_lexicon(examples, toxic_share or 0.5, max_terms)
 
     scan, is_clean = F.col("scan"), 1 - F.col("label")
@@ -176,9 +178,14 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("label", "key"))
     return checkpointed(
         keyed.select("doc_id", "label", "size", F.explode("keys").alias("key"))
-        .distinct()
+        .groupBy("doc_id", "label", "size", "key")
+        .count()
         .withColumn("is_first", is_first)
         .groupBy("doc_id", "label")
-        .agg(F.max("size").alias("size"), F.bool_and("is_first").alias("kept"))
+        .agg(
+            F.max("size").alias("size"),
+            (F.sum("count") > _FAMILY_BANDS).alias("is_repeated"),
+            F.bool_and("is_first").alias("kept"),
+        )
         .where("kept")
     )

@@ -46,9 +46,10 @@ def model(spark):
     texts = [insulting(at) if at % 6 == 0 else prose(at, 120) for at in range(600)]
     texts += [edited(f"{insulting(-1)} harmlessrarity", {at}) for at in range(80)]
     labels = [(at, int(at % 6 == 0 or at >= 600)) for at in range(680)] + [(None, 1), (1, None)]
+    odd = [(1, None), *[(600, texts[600])] * 50]
     frame = small_frame(spark, labels, "doc_id long, label int")
     return fit_toxicity_model(
-        documents(spark, [*texts, (1, None)]).withColumn("label", F.lit(1)), frame
+        documents(spark, [*texts, *odd]).withColumn("label", F.lit(1)), frame
     )
 
 
