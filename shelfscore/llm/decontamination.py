@@ -58,7 +58,7 @@ def flag_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. ``leaks`` holds the best alignment of each item
     found: ``item_id``, ``score``, ``similarity``, and ``start`` and ``end`` in code points. Case
-    and punctuation do not count. The verdict follows the text, so repeated rows and rows without
+    and punctuation do not count. The result follows the text, so repeated rows and rows without
     an id are judged like any other. Null and empty texts and items never match, and with no items
     nothing does. The two columns replace any of the same names.
     """

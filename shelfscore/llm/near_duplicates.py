@@ -90,9 +90,8 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
     """Exactly one row of each class, one with its least id, with exactly its own columns."""
     wrapped = documents.select(F.struct("*").alias("document"), "doc_id", _text_key().alias("key"))
-    classed = look_up(
-        wrapped, _classes_by_text(documents, likeness), "key", "left", spread_by="doc_id"
-    )
+    classes = _classes_by_text(documents, likeness)
+    classed = look_up(wrapped, classes, "key", "left", spread_by="doc_id")
     leads = (F.col("key") == F.col("keeper")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
     keepers = classed.where(leads).dropDuplicates(["key"])
     return classed.where(F.col("keeper").isNull()).unionByName(keepers).select("document.*")

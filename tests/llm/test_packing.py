@@ -61,9 +61,8 @@ def test_the_plan_for_a_trillion_pieces_is_small_and_uses_them_all():
 
 def test_packed_sequences_hold_every_id_once(spark):
     rows = [(at, prose(at, 1 + at * 7 % 150)) for at in range(300)]
-    rows += [
-        (300, None), (301, ""), (None, "no id"), (302, prose(0, 120_000))
-    ] + [(303, "twin")] * 200
+    rows += [(300, None), (301, ""), (None, "no id"), (302, prose(0, 120_000))]
+    rows += [(303, "twin")] * 200
     frame = documents(spark, rows).withColumns({"length": F.lit("x"), "ids": F.lit(0)})
     pieces, tokenizer = packing.pack_documents(frame, capacity=256), Tokenizer.from_str(
         definition()
@@ -78,9 +77,8 @@ def test_packed_sequences_hold_every_id_once(spark):
         ids[piece.doc_id] += held[piece.offset : piece.offset + piece.length].tolist()
         lengths[piece.sequence_id][piece.offset] = piece.length
     for (doc_id, text), copies in Counter(rows).items():
-        assert ids[doc_id] == (
-            tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
-        ) * copies
+        expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        assert ids[doc_id] == expected * copies
     assert sorted(sequences) == list(range(len(sequences)))
     for sequence_id, row in sequences.items():
         ends = accumulate(length for _, length in sorted(lengths[sequence_id].items()))

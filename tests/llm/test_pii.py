@@ -26,9 +26,8 @@ def digits(text):
 
 
 def luhn(text):
-    return sum(
-        sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits(text)[::-1])
-    ) % 10 == 0
+    weighted = (digit * (1 + at % 2) for at, digit in enumerate(digits(text)[::-1]))
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
 PLAIN_RULES = {
@@ -109,9 +108,8 @@ def test_context_and_format_decide_what_is_redacted(spark, model):
 
 def test_odd_rows(spark, model):
     long_text = f"{prose(1, 200_000)} a@b.cc"
-    frame = documents(
-        spark, [(None, long_text), (1, None), (1, None)]
-    ).withColumn("spans", F.lit(3))
+    rows = [(None, long_text), (1, None), (1, None)]
+    frame = documents(spark, rows).withColumn("spans", F.lit(3))
     found = sorted(row.spans for row in model.find(frame).collect())
     assert found == [[], [], [("email", len(long_text) - 6, len(long_text), 1.0)]]
     assert {row.spans for row in model.redact(frame).collect()} == {3}

@@ -20,6 +20,10 @@ SCHEMA = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "é" * 499 + "e"
 
 
+def streamed(content):
+    return zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read()
+
+
 @pytest.fixture
 def bundle():
     sink = io.BytesIO()
@@ -31,8 +35,7 @@ def bundle():
 
 
 def test_a_bundle_is_plain_zstandard_with_a_seek_table(bundle):
-    stream = zstandard.ZstdDecompressor().stream_reader(bundle, read_across_frames=True)
-    assert stream.read() == b"abcdefgha long recordz"
+    assert streamed(bundle) == b"abcdefgha long recordz"
     assert struct.unpack("<IBI", bundle[-9:]) == (3, 0x80, 0x8F92EAB1)
     assert struct.unpack("<II", bundle[-53:-45]) == (0x184D2A5E, 45)
 
@@ -55,9 +58,8 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, request, plan):
         (40, None, SMALL), (41, "a b\r\nWARC-Type: x", SMALL), (42, "u", None), (42, "u", None)
     ]
     rows += [(43, "u", "\r\n\r\nWARC/1.1\r\n\r\n"), (44, "u", prose(1, 200_000))]
-    pages, folder = small_frame(
-        spark, rows, SCHEMA
-    ).withColumn("payload", F.lit(0)), f"{tmp_path}/a b"
+    pages = small_frame(spark, rows, SCHEMA).withColumn("payload", F.lit(0))
+    folder = f"{tmp_path}/a b"
     index = warc.write_archive(pages.repartition(2), folder, frame_bytes=2_000, bundle_bytes=1_500)
     records = warc.resolve_revisits(warc.read_records(index, folder), "payload").collect()
 
@@ -68,9 +70,8 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, request, plan):
     assert revisits == dict.fromkeys([*range(29), None], 29)
     urls = {row.page_id: row.url for row in records}
     assert (urls[3], urls[40], urls[41]) == (rows[3][1], "about:blank", "a%20b%0D%0AWARC-Type:%20x")
-    assert len(
-        list(Path(folder, "bundles").iterdir())
-    ) == index.select("bundle").distinct().count() > 2
+    bundles = {path.name for path in Path(folder, "bundles").iterdir()}
+    assert bundles == {entry.bundle for entry in index.collect()} and len(bundles) > 2
     (single,) = warc.read_records(index.where("page_id = 40"), folder).collect()
     assert single.payload.decode() == SMALL
 
@@ -80,10 +81,7 @@ def test_records_can_be_read_in_sequence_by_their_lengths(spark, out):
         small_frame(spark, [(1, "u", LARGE), (2, "v", LARGE)], SCHEMA).coalesce(1), out
     )
     (path,) = Path(out, "bundles").glob("*.warc.zst")
-    rest = zstandard.ZstdDecompressor().stream_reader(
-        path.read_bytes(), read_across_frames=True
-    ).read()
-    found = {}
+    rest, found = streamed(path.read_bytes()), {}
     while rest:
         head, rest = rest.split(b"\r\n\r\n", 1)
         fields = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", head.decode()))
