@@ -41,8 +41,7 @@ def hottest(counts: DataFrame, key: str) -> HotKeys | None:
     """Pick all hot keys, if there are any, out of a table of keys and their row counts ``n``."""
     slices = F.ceil(F.col("n") / ROWS_PER_SLICE).cast("int").alias("_slices")
     table = checkpointed(counts.where(F.col("n") > ROWS_PER_SLICE).select(key, slices))
-    n_keys, key_bytes = measure(table, key)
-    return HotKeys(table, fits_broadcast(n_keys, key_bytes)) if n_keys else None
+    return None if table.isEmpty() else HotKeys(table, fits_broadcast(*measure(table, key)))
 
 
 def salted_join(

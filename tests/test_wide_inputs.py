@@ -58,9 +58,8 @@ def test_twelve_thousand_categories(spark):
     products = spark.range(12_400).select(
         *[c.cast("string").alias(name) for name, c in names.items()]
     )
-    n_products, shares, means = jobs.category_pca_report(
-        spark, {"prepared_products": products}
-    ).first()
+    inputs = {"prepared_products": products}
+    n_products, shares, means = jobs.category_pca_report(spark, inputs).first()
     assert np.rint(np.array(shares) * n_products).tolist() == [*range(40, 0, -2), *[1] * 11_980]
     axes = one_hot_axes(np.array(shares), 15)
     applied = np.array(shares)[:, None] * (axes - means)
