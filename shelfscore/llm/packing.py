@@ -3,15 +3,18 @@
 Pieces of one length are interchangeable, so the whole corpus is planned from its histogram of
 piece lengths, which has at most ``capacity`` entries. Spark then numbers the pieces of each length,
 and that number tells a piece its sequence and its offset.
+
+Some lengths find no partners, such as those of a much copied text of just over half a window. A
+trial plan shows which, and those pieces are cut once more before the final plan is made.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscore.llm.tokens import ID_BYTES, cut_documents
@@ -19,10 +22,12 @@ from shelfscore.session import checkpointed, small_frame
 
 CAPACITY = 2048
 END_ID = 1
+MAX_SLACK = 0.01
 # The pieces are numbered in about this many slices, so a common length is shared by many tasks.
 NUMBERING_SLICES = 16_384
 
 _SLOTS = "length long, low long, high long, first_sequence long, each long, first_offset long"
+_WHOLE, _HEAD, _TAIL = range(3)
 
 
 def pack_documents(
@@ -30,47 +35,42 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
     tokenizer_file: str | None = None,
+    *,
+    max_slack: float = MAX_SLACK,
+    digest: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Tokenize ``documents`` (``doc_id``, ``text``) and pack them into sequences.
 
-    Only a document longer than ``capacity`` is cut. Returns per piece ``doc_id``, ``start``,
-    ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``. A null or empty text is
-    the end id alone. Every row is packed, also a repeated one or one without an id. Other
-    columns are ignored, and no rows give no pieces.
+    A document is cut after every ``capacity`` ids. A piece whose window would stay emptier than the
+    share ``max_slack`` may be cut once more; with 1, none is. Returns per piece ``doc_id``,
+    ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``. With a
+    ``digest``, such as ``F.crc32``, ``ids`` holds that instead, and no id is stored or shuffled.
+
+    A null or empty text is the end id alone. Every row is packed, also a repeated one or one
+    without an id. Other columns are ignored, and no rows give no pieces.
     """
-    return place_pieces(cut_documents(documents, capacity, end_id, tokenizer_file), capacity)
+    pieces = cut_documents(documents, capacity, end_id, tokenizer_file)
+    # Where a window would end if the piece began at a random offset. Cuts there give the lengths
+    # that laying the pieces end to end would give, and those fill windows exactly.
+    seamed = _with_serial(pieces).withColumn("seam", 1 + _draw("seam", capacity))
+    part = _part(F.col("form"))
+    if digest:
+        digests = (digest(_part(F.lit(form))["ids"]) for form in (_WHOLE, _HEAD, _TAIL))
+        seamed, part["ids"] = seamed.withColumn("ids", F.array(*digests)), F.get("ids", "form")
+    formed = _choose_forms(checkpointed(seamed), capacity, max_slack).withColumns(part)
+    return _place(formed, pieces.columns, capacity)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces with distinct ids
-    get the same places however the input is partitioned.
+    No piece is cut. Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces
+    with distinct ids get the same places however the input is partitioned.
     """
-    # The serial number is fixed by the checkpoint. It parts the pieces that no id tells apart.
-    stored = checkpointed(
-        pieces.select(
-            F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("serial")
-        )
-    )
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    stock = dict(stored.groupBy(fitting).count().collect())
-    if None in stock:
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
-
-    slots = small_frame(pieces.sparkSession, _slots(plan_windows(stock, capacity)), _SLOTS)
-    taken = F.col("number") - F.col("low")
-    kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return (
-        _number_within_length(stored, stock)
-        .join(F.broadcast(slots), "length")
-        .where((taken >= 0) & (F.col("number") < F.col("high")))
-        .select(
-            *(F.col("piece")[name].alias(name) for name in kept),
-            F.expr("first_sequence + (number - low) div each").alias("sequence_id"),
-            (F.col("first_offset") + taken % F.col("each") * F.col("length")).alias("offset"),
-        )
-    )
+    own = pieces.drop("sequence_id", "offset")
+    wrapped = own.select(F.struct("*").alias("piece"), "doc_id", "start", "length")
+    placed = _place(checkpointed(_with_serial(wrapped)), ["piece"], capacity)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -98,9 +98,7 @@ def plan_windows(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Coun
     """
     left = dict(sorted(stock.items(), reverse=True))
     while left:
-        longest = next(iter(left))
-        window = closest_fill({**left, longest: left[longest] - 1}, capacity - longest)
-        window[longest] += 1
+        window = _fullest_window(left, capacity)
         repeats = min(left[length] // count for length, count in window.items())
         yield window, repeats
         for length, count in window.items():
@@ -133,6 +131,96 @@ def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def misfit_shares(stock: Mapping[int, int], capacity: int, max_slack: float) -> dict[int, float]:
+    """Per length, the share of its pieces that lie in windows emptier than ``max_slack``.
+
+    There are none if the gaps of these windows together could not save a single window.
+    """
+    misfits, gaps = Counter(), 0
+    for window, repeats in plan_windows(stock, capacity):
+        slack = capacity - _total(window)
+        if slack > max_slack * capacity:
+            misfits.update({length: count * repeats for length, count in window.items()})
+            gaps += slack * repeats
+    return {length: n / stock[length] for length, n in misfits.items()} if gaps >= capacity else {}
+
+
+def _fullest_window(stock: Mapping[int, int], capacity: int) -> Counter:
+    """The fullest window that holds the stock's first, longest length.
+
+    A tie goes to as many of that length as fit, which saves the shorter pieces for other gaps.
+    """
+    longest = next(iter(stock))
+
+    def starting_with(count: int) -> Counter:
+        rest = closest_fill({**stock, longest: stock[longest] - count}, capacity - longest * count)
+        return rest + Counter({longest: count})
+
+    most = min(stock[longest], capacity // longest)
+    crowded = starting_with(most)
+    if most == 1 or _total(crowded) == capacity:
+        return crowded
+    return max(crowded, starting_with(1), key=_total)
+
+
+def _total(window: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in window.items())
+
+
+def _with_serial(pieces: DataFrame) -> DataFrame:
+    """Number the rows, to part the pieces that no id tells apart. A checkpoint must follow."""
+    return pieces.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _draw(purpose: str, bound: Column | int) -> Column:
+    """A number below ``bound`` that follows from the piece, so a repeated task draws it again."""
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("serial"))
+    return F.pmod(F.xxhash64(F.lit(purpose), "doc_id", "start", unnamed), F.lit(bound))
+
+
+def _part(form: Column) -> dict[str, Column]:
+    """The ``start``, ``length`` and ``ids`` of a whole piece, or of one side of its ``seam``."""
+    skipped = F.when(form == _TAIL, F.col("seam")).otherwise(0)
+    length = F.when(form == _HEAD, F.col("seam")).otherwise(F.col("length") - skipped)
+    ids = F.substring("ids", (ID_BYTES * skipped + 1).cast("int"), (ID_BYTES * length).cast("int"))
+    return {"start": F.col("start") + skipped, "length": length, "ids": ids}
+
+
+def _choose_forms(pieces: DataFrame, capacity: int, max_slack: float) -> DataFrame:
+    """Add the ``form`` in which each piece is packed: whole, or in two rows as head and tail."""
+    shares = misfit_shares(_count_lengths(pieces, capacity), capacity, max_slack)
+    misfits = small_frame(pieces.sparkSession, shares.items(), "length long, share double")
+    is_misfit = _draw("misfit", 2**30) / 2**30 < F.col("share")
+    is_cut = is_misfit & (F.col("seam") < F.col("length"))
+    forms = F.when(is_cut, F.lit([_HEAD, _TAIL])).otherwise(F.lit([_WHOLE]))
+    return pieces.join(F.broadcast(misfits), "length", "left").withColumn("form", F.explode(forms))
+
+
+def _count_lengths(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    stock = dict(pieces.groupBy(fitting).count().collect())
+    if None in stock:
+        raise ValueError(f"every piece must have a length from 1 to {capacity}")
+    return stock
+
+
+def _place(pieces: DataFrame, kept: Iterable[str], capacity: int) -> DataFrame:
+    """The ``kept`` columns of checkpointed pieces, with ``sequence_id`` and ``offset``."""
+    stock = _count_lengths(pieces, capacity)
+    slots = small_frame(pieces.sparkSession, _slots(plan_windows(stock, capacity)), _SLOTS)
+    taken = F.col("number") - F.col("low")
+    return (
+        _number_within_length(pieces, stock)
+        .join(F.broadcast(slots), "length")
+        .where((taken >= 0) & (F.col("number") < F.col("high")))
+        .select(
+            *kept,
+            F.expr("first_sequence + (number - low) div each").alias("sequence_id"),
+            (F.col("first_offset") + taken % F.col("each") * F.col("length")).alias("offset"),
+        )
+    )
+
+
 def _slots(plan: Iterable[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
     """Say which pieces of a length, by number, go to which sequences and from which offset."""
     used, sequence = Counter(), 0
@@ -150,14 +238,13 @@ def _number_within_length(pieces: DataFrame, stock: Mapping[int, int]) -> DataFr
     per_slice = max(64, sum(stock.values()) / NUMBERING_SLICES)
     cuts = [(length, math.ceil(count / per_slice)) for length, count in stock.items()]
     n_slices = small_frame(pieces.sparkSession, cuts, "length long, n_slices long")
-    unnamed = F.when(F.col("piece.doc_id").isNull(), F.col("serial"))
-    own_slice = F.pmod(F.xxhash64("piece.doc_id", "piece.start", unnamed), F.col("n_slices"))
+    own_slice = _draw("slice", F.col("n_slices"))
     sliced = pieces.join(F.broadcast(n_slices), "length").withColumn("slice", own_slice)
 
     # There are at most ``NUMBERING_SLICES`` slices and one more for each length.
     running = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     sizes = sliced.groupBy("length", "slice").count()
     firsts = sizes.select("length", "slice", (running - F.col("count")).alias("first"))
-    order = Window.partitionBy("length", "slice").orderBy("piece.doc_id", "piece.start", "serial")
+    order = Window.partitionBy("length", "slice").orderBy("doc_id", "start", "serial")
     number = F.col("first") + F.row_number().over(order) - 1
     return sliced.join(F.broadcast(firsts), ["length", "slice"]).withColumn("number", number)

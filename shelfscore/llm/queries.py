@@ -12,16 +12,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.llm import packing, warc
+from shelfscore.llm import warc
 from shelfscore.llm.decontamination import flag_contaminated
 from shelfscore.llm.near_duplicates import near_duplicate_classes
 from shelfscore.llm.neighbours import build_index
+from shelfscore.llm.packing import pack_documents
 from shelfscore.llm.pii import fit_span_model
 from shelfscore.llm.pii_candidates import CERTAIN_KINDS
 from shelfscore.llm.pii_examples import invent_examples
 from shelfscore.llm.quality import score_quality
 from shelfscore.llm.repeats import remove_repeats
-from shelfscore.llm.tokens import cut_documents
 from shelfscore.llm.toxicity import ToxicityModel, fit_toxicity_model
 from shelfscore.session import shared_folder
 from shelfscore.sources import files
@@ -39,10 +39,10 @@ def corpus_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    documents = corpus_table(spark, inputs, "documents")
-    pieces = cut_documents(documents, packing.CAPACITY, packing.END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    pieces = pack_documents(corpus_table(spark, inputs, "documents"), digest=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32").select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_model(spark: SparkSession, inputs: Inputs) -> ToxicityModel:

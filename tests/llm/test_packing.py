@@ -1,6 +1,7 @@
 """Tokenizing by fragments, and packing by minimum bin slack."""
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 from pathlib import Path
@@ -64,9 +65,8 @@ def test_packed_sequences_hold_every_id_once(spark):
     rows += [(300, None), (301, ""), (None, "no id"), (302, prose(0, 120_000))]
     rows += [(303, "twin")] * 200
     frame = documents(spark, rows).withColumns({"length": F.lit("x"), "ids": F.lit(0)})
-    pieces, tokenizer = packing.pack_documents(frame, capacity=256), Tokenizer.from_str(
-        definition()
-    )
+    pieces = packing.pack_documents(frame, capacity=256)
+    tokenizer = Tokenizer.from_str(definition())
     sequences = {
         row.sequence_id: row for row in packing.assemble_sequences(pieces, 256, 7).collect()
     }
@@ -88,6 +88,37 @@ def test_packed_sequences_hold_every_id_once(spark):
     assert len(sequences) <= sum(map(len, ids.values())) / 256 + 2
 
 
+def test_short_pieces_are_saved_for_the_gaps_of_long_ones():
+    plan = list(packing.plan_windows({40: 20, 30: 20, 20: 10, 10: 10}, 100))
+    assert plan[0] == ({40: 2, 20: 1}, 10)
+    assert next(packing.plan_windows({40: 2, 30: 2}, 100)) == ({40: 1, 30: 2}, 1)
+
+
+def test_only_pieces_without_partners_are_misfits():
+    assert packing.misfit_shares({60: 40, 40: 10}, 100, 0.01) == {60: 0.75}
+    assert packing.misfit_shares({60: 40, 40: 10}, 100, 1) == {}
+    assert packing.misfit_shares({60: 12, 40: 10}, 100, 0.01) == {}
+
+
+@pytest.mark.parametrize(("digest", "expect"), [(None, bytes), (F.crc32, zlib.crc32)])
+def test_copies_of_just_over_half_a_window_are_cut_to_fill_it(spark, digest, expect):
+    text = prose(0, 30)
+    ids = np.array([*Tokenizer.from_str(definition()).encode(text).ids, 1], "<u4")
+    capacity, frame = 2 * len(ids) - 10, documents(spark, [text] * 2_000 + [(None, text)] * 1_000)
+    pieces = packing.pack_documents(frame, capacity, digest=digest).collect()
+
+    filled, covered = Counter(), defaultdict(lambda: np.zeros(len(ids), int))
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        own = slice(piece.start, piece.start + piece.length)
+        assert (piece.ids, piece.offset) == (expect(ids[own]), filled[piece.sequence_id])
+        filled[piece.sequence_id] += piece.length
+        covered[piece.doc_id][own] += 1
+    assert set(covered.pop(None)) == {1_000}
+    assert np.array_equal(list(covered.values()), np.ones((2_000, len(ids))))
+    assert max(filled.values()) <= capacity and len(filled) * capacity < 1.02 * filled.total()
+    assert len(pieces) < 1.6 * 3_000
+
+
 def test_places_do_not_depend_on_the_partitioning(spark, as_on_a_cluster):
     length = F.when(F.col("id") % 3 == 0, 40).otherwise(F.col("id") % 64 + 1).alias("length")
     pieces = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), length)
