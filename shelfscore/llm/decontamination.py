@@ -89,7 +89,6 @@ def _leaks_by_text(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Da
     hits = passages.select("passage", F.explode("seeds").alias("gram"))
     pairs = (
         look_up(hits, seeds, "gram", spread_by="passage")
-        .select("passage", F.explode("items").alias("item"))
         .groupBy("passage", "item")
         .count()
         .where(F.col("count") >= rule.min_seeds)
@@ -134,7 +133,7 @@ def _read_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Per seed ``gram`` its ``items`` and the number ``n`` of documents that hold it."""
+    """Each seed ``gram`` of each ``item``, with the number ``n`` of documents that hold it."""
     stretch = F.floor(F.col("place") / (rule.enough_words - rule.seed_words + 1)).alias("stretch")
     placed = items.select("item", F.posexplode("grams").alias("place", "gram"))
     grams = placed.select("item", stretch, "gram")
@@ -165,7 +164,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
     rank = F.cume_dist().over(Window.partitionBy("item", "stretch").orderBy(n_pairs.desc()))
     is_common = (n_pairs > rule.common_share * texts.count()) & (rank <= rule.max_dropped)
     rare = grams.join(spread, "gram").withColumn("common", is_common).where(~F.col("common"))
-    return checkpointed(rare.groupBy("gram", "n").agg(F.collect_list("item").alias("items")))
+    return checkpointed(rare.select("gram", "item", "n"))
 
 
 def _seeded_passages(

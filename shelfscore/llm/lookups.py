@@ -28,7 +28,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: Column | str
 ) -> DataFrame:
-    """Join ``rows`` to a checkpointed ``table`` that has one row per key.
+    """Join ``rows`` to a checkpointed ``table``, which may have several rows for a key.
 
     The table's column ``n`` says how many rows hold each key. A small table is broadcast. With a
     larger one the rows of each hot key are dealt into slices by a hash of ``spread_by``.
@@ -36,7 +36,8 @@ def look_up(
     is_small, most_rows = table.agg(_is_small(table), F.zeroifnull(F.max("n"))).first()
     if is_small:
         return rows.join(F.broadcast(table), key, how)
-    hot = joins.hottest(table, key) if most_rows > joins.ROWS_PER_SLICE else None
+    counts = table.select(key, "n").distinct()
+    hot = joins.hottest(counts, key) if most_rows > joins.ROWS_PER_SLICE else None
     return joins.salted_join(rows, table, key, how, hot=hot, spread_by=spread_by)
 
 
@@ -51,7 +52,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def attach(rows: DataFrame, key: Column, table: DataFrame, *, spread_by: Column | str) -> DataFrame:
     """Add to ``rows`` what ``table`` holds for them, whatever columns ``rows`` has.
 
-    ``table`` is as for `look_up`, with its key in the column ``key``. Its other columns, except
+    ``table`` is as for `look_up`, with one row for each ``key``. Its other columns, except
     ``n``, are added or replace those of the same names; they are null where it lacks the key.
     """
     added = [name for name in table.columns if name not in ("key", "n")]
