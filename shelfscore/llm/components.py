@@ -29,6 +29,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("other", "root")
 
 
+def merge_components(components: DataFrame, merges: DataFrame) -> DataFrame:
+    """Unite ``components`` as ``merges``, the connected components of their roots, say.
+
+    One component may hold much of the graph, so its nodes learn their new root in a salted join.
+    """
+    sizes = components.groupBy("root").agg(F.count("*").alias("n"))
+    names = merges.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    moves = checkpointed(names.join(sizes, "root"))
+    joined = look_up(components, moves, "root", "left", spread_by="node")
+    moved = joined.select("node", F.coalesce("new_root", "root").alias("root"))
+    return checkpointed(moved.unionByName(merges))
+
+
 def _with_least(edges: DataFrame) -> DataFrame:
     """Add the least of each node and its neighbours."""
     least = F.min(F.least("node", "other")).alias("least")

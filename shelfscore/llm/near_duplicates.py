@@ -27,7 +27,7 @@ from shelfscore.llm.arrays import (
     whole_groups,
 )
 from shelfscore.llm.bag_minhash import Bags
-from shelfscore.llm.components import connected_components
+from shelfscore.llm.components import connected_components, merge_components
 from shelfscore.llm.lookups import attach, broadcast_if_small, content_key, look_up
 from shelfscore.llm.overlap import merge_groups
 from shelfscore.session import checkpointed
@@ -195,7 +195,7 @@ def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     held = look_up(seated, open_buckets, "bucket", spread_by="node")
     open_members = held.withColumn("outsider", F.col("root") != F.col("largest"))
     merges = connected_components(_verify(_meetings(open_members, likeness), candidates, likeness))
-    return checkpointed(_renamed(roots, merges).unionByName(merges))
+    return merge_components(roots, merges)
 
 
 def _renamed(rows: DataFrame, components: DataFrame) -> DataFrame:
