@@ -1,8 +1,9 @@
 """Benchmark items that have leaked into training text, also in edited form.
 
-The items' word n-grams are counted over all documents, and the rare ones become seeds. Passages
-around seed hits are joined to the items by their seeds, and each such pair is scored by local
-alignment. Bloom filters keep all other n-grams inside the scanning task.
+Every word n-gram of an item is a seed, and the seeds are counted over all documents. Passages
+around seed hits are joined to the items by single rare seeds and by pairs of common ones, and those
+that share enough seeds are scored by local alignment. Bloom filters keep all other n-grams inside
+the scanning task.
 """
 
 from __future__ import annotations
@@ -23,16 +24,24 @@ from shelfscore.llm.lookups import attach, broadcast_if_small, content_key, look
 from shelfscore.llm.words import split_words
 from shelfscore.session import checkpointed
 
-_PASSAGES = "array<struct<seeds:array<long>,words:array<long>,starts:array<int>,ends:array<int>>>"
+_PASSAGES = (
+    "array<struct<links:array<long>,common:array<long>,"
+    "words:array<long>,starts:array<int>,ends:array<int>>>"
+)
+# Pairs grow with the square of their seeds, so an item's further common seeds are joined singly.
+_MOST_PAIRED = 32
+# A passage's pairs are formed for this many seeds at a time, which bounds a task's arrays.
+_PAIR_BLOCK = 64
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What seeds a comparison, and what counts as a leak.
 
-    An n-gram of ``seed_words`` is common if its documents times its items pass ``common_share``
-    of the corpus. An item gives up its common n-grams, but at most the commonest ``max_dropped``
-    of each stretch of ``enough_words``, so a part that has leaked everywhere is still found.
+    A seed is an n-gram of ``seed_words``. It is common if its documents times its items pass
+    ``common_share`` of the corpus. Common seeds, at most the commonest ``max_dropped`` of each
+    stretch of ``enough_words``, move from the join by single seeds to the join by pairs. These two
+    settings change the amount of work and never the result.
 
     A passage needs ``min_seeds`` of an item's seeds. It is a leak if its alignment reaches
     ``min_similarity`` of a verbatim copy's score, or the score of ``enough_words`` verbatim words.
@@ -82,21 +91,32 @@ def drop_contaminated(
 def _leaks_by_text(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Per contaminated text its ``key``, its ``leaks`` and the number ``n`` of its rows."""
     items = _read_items(benchmark, rule)
-    seeds = _rare_seeds(texts, items, rule)
+    known = BloomFilter.of(items.select(F.explode("grams").alias("gram")), "gram")
+    seeds = _counted_seeds(texts, items, known, rule)
+    links, common = _links(seeds), seeds.where("paired")
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    passages = _seeded_passages(texts, BloomFilter.of(seeds, "gram"), longest, rule)
+    passages = _seeded_passages(
+        texts, known, BloomFilter.of(common, "gram"), BloomFilter.of(links, "link"), longest, rule
+    )
 
-    hits = passages.select("passage", F.explode("seeds").alias("gram"))
+    paired = F.collect_list(F.when(F.col("paired"), F.col("gram"))).alias("item_common")
+    common_by_item = checkpointed(seeds.groupBy("item").agg(paired))
+    n_shared = F.col("n_single") + F.size(F.array_intersect("common", "item_common"))
+    hits = passages.select("passage", F.explode("links").alias("link"))
     pairs = (
-        look_up(hits, seeds, "gram", spread_by="passage")
+        look_up(hits, links, "link", spread_by="passage")
         .groupBy("passage", "item")
-        .count()
-        .where(F.col("count") >= rule.min_seeds)
+        .agg(F.sum("n_single").alias("n_single"))
+        .join(broadcast_if_small(common_by_item), "item")
         .join(passages, "passage")
+        .where(n_shared >= rule.min_seeds)
         .join(broadcast_if_small(items.drop("grams")), "item")
     )
     found, n_words = F.col("alignment"), F.size("item_words")
-    needed = F.least(rule.min_similarity * n_words, F.lit(rule.enough_words))
+    enough = F.least(rule.min_similarity * n_words, F.lit(rule.enough_words))
+    needed = F.greatest(enough, F.lit(rule.min_words))
+    # A word that the passage lacks cannot match, so a shared stock phrase is seldom aligned.
+    most_matches = n_words - F.size(F.array_except("item_words", "words"))
     leak = F.struct(
         "item_id",
         found.score.alias("score"),
@@ -105,8 +125,9 @@ def _leaks_by_text(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Da
         F.get("ends", found.end - 1).alias("end"),
     )
     return checkpointed(
-        pairs.withColumn("alignment", _alignment())
-        .where(found.score >= MATCH * F.greatest(needed, F.lit(rule.min_words)))
+        pairs.where(most_matches >= needed)
+        .withColumn("alignment", _alignment())
+        .where(found.score >= MATCH * needed)
         .groupBy("key", "item")
         .agg(F.max(leak).alias("leak"), F.max("n").alias("n"))
         .groupBy("key")
@@ -132,12 +153,16 @@ def _read_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return checkpointed(long_enough.withColumn("item", F.monotonically_increasing_id()))
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each seed ``gram`` of each ``item``, with the number ``n`` of documents that hold it."""
+def _counted_seeds(
+    texts: DataFrame, items: DataFrame, known: BloomFilter, rule: LeakRule
+) -> DataFrame:
+    """Each ``gram`` of each ``item``, with the number ``n`` of documents that hold it.
+
+    ``times`` says how often the item holds it, and ``paired`` whether it is joined in pairs.
+    """
     stretch = F.floor(F.col("place") / (rule.enough_words - rule.seed_words + 1)).alias("stretch")
     placed = items.select("item", F.posexplode("grams").alias("place", "gram"))
     grams = placed.select("item", stretch, "gram")
-    known = BloomFilter.of(grams, "gram")
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,12 +188,56 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame
     n_pairs = F.col("n") * F.col("n_items")
     rank = F.cume_dist().over(Window.partitionBy("item", "stretch").orderBy(n_pairs.desc()))
     is_common = (n_pairs > rule.common_share * texts.count()) & (rank <= rule.max_dropped)
-    rare = grams.join(spread, "gram").withColumn("common", is_common).where(~F.col("common"))
-    return checkpointed(rare.select("gram", "item", "n"))
+    seeds = (
+        grams.join(spread, "gram")
+        .withColumn("common", is_common)
+        .groupBy("item", "gram", "n", "n_items")
+        .agg(F.count("*").alias("times"), F.bool_and("common").alias("common"))
+    )
+    # A seed that could be enough without a second one has to be joined on its own.
+    can_pair = F.col("common") & (F.col("times") == 1) & F.lit(rule.min_seeds > 1)
+    commonest = Window.partitionBy("item").orderBy(can_pair.desc(), n_pairs.desc(), "gram")
+    paired = can_pair & (F.row_number().over(commonest) <= _MOST_PAIRED)
+    return checkpointed(seeds.select("gram", "item", "n", "times", paired.alias("paired")))
+
+
+def _links(seeds: DataFrame) -> DataFrame:
+    """Each ``link`` to each ``item``: a single seed, or the XOR of any two of its paired seeds.
+
+    So a passage with two seeds of an item always has a link to it. At most ``n`` documents hold
+    the link, and it stands for ``n_single`` of the item's single seeds.
+    """
+    singles = seeds.where(~F.col("paired")).select(
+        F.col("gram").alias("link"), "item", "n", F.col("times").alias("n_single")
+    )
+    common = seeds.where("paired")
+    others = common.select("item", F.col("gram").alias("other"), F.col("n").alias("n_other"))
+    both = common.join(others, "item").where(F.col("gram") < F.col("other"))
+    pairs = both.select(
+        F.col("gram").bitwiseXOR(F.col("other")).alias("link"),
+        "item",
+        F.least("n", "n_other").alias("n"),
+        F.lit(0).alias("n_single"),
+    )
+    return checkpointed(singles.unionByName(pairs))
+
+
+def _held_links(seeds: np.ndarray, common: np.ndarray, links: BloomFilter) -> np.ndarray:
+    """The distinct links among a passage's ``seeds`` and the pairs of its ``common`` ones."""
+    held = [seeds[links.find(seeds)]]
+    for at in range(0, len(common) - 1, _PAIR_BLOCK):
+        pairs = (common[at : at + _PAIR_BLOCK, None] ^ common[at + 1 :]).ravel()
+        held.append(pairs[links.find(pairs)])
+    return np.unique(np.concatenate(held))
 
 
 def _seeded_passages(
-    texts: DataFrame, seeds: BloomFilter, longest_item: int, rule: LeakRule
+    texts: DataFrame,
+    seeds: BloomFilter,
+    paired: BloomFilter,
+    links: BloomFilter,
+    longest_item: int,
+    rule: LeakRule,
 ) -> DataFrame:
     """The distinct passages around seed hits, each with the ``key`` and row count of its text.
 
@@ -188,11 +257,16 @@ def _seeded_passages(
             owner = owners[first]
             low = max(hits[first] - reach, words.bounds[owner])
             high = min(hits[end - 1] + reach, words.bounds[owner + 1])
-            held = sorted(set(grams[slice(*hits.searchsorted([low, high]))].tolist()))
-            if len(held) >= rule.min_seeds:
+            inside = grams[slice(*hits.searchsorted([low, high]))]
+            if len(inside) < rule.min_seeds:
+                continue
+            held = np.unique(inside)
+            common = held[paired.find(held)]
+            if len(held_links := _held_links(held, common, links)):
                 passages[owner].append(
                     {
-                        "seeds": held,
+                        "links": held_links,
+                        "common": common,
                         "words": words.hashes[low:high].view(np.int64),
                         "starts": starts[low:high].astype(np.int32),
                         "ends": ends[low:high].astype(np.int32),
