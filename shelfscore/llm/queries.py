@@ -39,8 +39,8 @@ def corpus_table(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = pack_documents(corpus_table(spark, inputs, "documents"), digest=F.crc32)
-    return pieces.withColumnRenamed("ids", "ids_crc32").select(
+    pieces = pack_documents(corpus_table(spark, inputs, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

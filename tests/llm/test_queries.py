@@ -45,6 +45,20 @@ def test_held_out_labels_are_never_learnt(spark, small, query):
     assert list(after.score) == pytest.approx(list(by_key(before, "doc_id").score))
 
 
+def test_piece_checksums_are_those_of_the_packed_ids(spark, small, monkeypatch):
+    pack_documents, packed = queries.pack_documents, []
+
+    def recording(*arguments, **options):
+        packed.append(pack_documents(*arguments, **options))
+        return packed[-1]
+
+    monkeypatch.setattr(queries, "pack_documents", recording)
+    found = queries.packed_pieces(spark, small).select("sequence_id", "offset", "ids_crc32")
+    assert dict(packed[0].dtypes)["ids"] == "binary"
+    expected = [(row.sequence_id, row.offset, zlib.crc32(row.ids)) for row in packed[0].collect()]
+    assert sorted(found.collect()) == sorted(expected) != []
+
+
 def test_digests_of_personal_data(spark):
     # The address and the numbers are made up for the test.
     text = "é +1 555 010 9999, 10.0.0.1, a@b.cc, ssn 219-09-9999"
