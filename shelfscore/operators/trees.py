@@ -1,4 +1,4 @@
-"""Regression trees and random forests on Spark ML.
+"""Regression trees and random forests as Spark ML models.
 
 A tree is grown level by level, and a level does not depend on those below it. So one deep model
 holds every shallower one, and ``predict_at_depths`` compares depth limits with a single fit.
@@ -6,22 +6,26 @@ holds every shallower one, and ``predict_at_depths`` compares depth limits with
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     RandomForestRegressionModel,
-    RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscore.session import cached
+from shelfscore.operators.forests import Tree, grow_forest
+from shelfscore.session import cached, run_together, small_frame
 from shelfscore.sources.files import scratch_folder
 
 TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
@@ -71,18 +75,22 @@ def fit_forest(
     The Gini impurity of such a label is twice its variance, so regression trees choose the same
     splits, and their leaf means are the shares of class 1. Spark's classifier would go on to merge
     leaves that vote for the same class, which blurs the probabilities of a rare class.
+
+    Spark ML's learner caches a weight and a node for every row and tree, which outgrows the memory
+    of a cluster long before the rows do. So the trees are grown by `grow_forest`.
     """
-    learner = RandomForestRegressor(
-        labelCol=label,
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        maxBins=_BINS_PER_FEATURE,
-        minInfoGain=_LEAST_GAIN,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    return _fit(learner, examples, label)
+    grown = grow_forest(examples, label, max_depth, n_trees, _BINS_PER_FEATURE, _LEAST_GAIN, seed)
+    settings = {
+        "featuresCol": "_vector",
+        "predictionCol": "_prediction",
+        "labelCol": label,
+        "impurity": "variance",
+        "maxDepth": max_depth,
+        "maxBins": _BINS_PER_FEATURE,
+        "minInfoGain": _LEAST_GAIN,
+        "seed": seed,
+    }
+    return _forest_model(examples.sparkSession, *grown, settings)
 
 
 def predict(model: TreeModel, examples: DataFrame, name: str) -> DataFrame:
@@ -162,6 +170,78 @@ def _node_table(spark: SparkSession, model: TreeModel) -> pd.DataFrame:
     return nodes.assign(left=nodes.left + root, right=nodes.right + root)
 
 
+def _forest_model(
+    spark: SparkSession, forest: Sequence[Tree], edges: np.ndarray, settings: dict
+) -> RandomForestRegressionModel:
+    """The trees as a model that Spark ML scores and stores. It takes nodes only in saved form."""
+
+    def described(kind: type, **more: object) -> str:
+        return json.dumps(
+            {
+                "class": f"org.apache.spark.ml.regression.{kind.__name__}",
+                "timestamp": round(1000 * time.time()),
+                "sparkVersion": spark.version,
+                "uid": f"{kind.__name__}_{uuid.uuid4().hex[:12]}",
+                "paramMap": {**settings, **more},
+                "defaultParamMap": {},
+                "numFeatures": len(edges),
+                "numTrees": len(forest),
+            }
+        )
+
+    whole = described(
+        RandomForestRegressionModel, numTrees=len(forest), featureSubsetStrategy="sqrt"
+    )
+    metadata = small_frame(spark, [(whole,)], "value string")
+    members = small_frame(
+        spark,
+        [(number, described(DecisionTreeRegressionModel), 1.0) for number in range(len(forest))],
+        "treeID int, metadata string, weights double",
+    )
+    tables = [_saved_nodes(number, tree, edges) for number, tree in enumerate(forest)]
+    nodes = spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
+    nodes = nodes.select("treeID", F.struct(*nodes.columns[1:]).alias("nodeData"))
+    with scratch_folder(spark) as folder:
+        run_together(
+            spark,
+            lambda: metadata.coalesce(1).write.text(f"{folder}/model/metadata"),
+            lambda: members.coalesce(1).write.parquet(f"{folder}/model/treesMetadata"),
+            lambda: nodes.coalesce(1).write.parquet(f"{folder}/model/data"),
+        )
+        return RandomForestRegressionModel.load(f"{folder}/model")
+
+
+def _saved_nodes(number: int, tree: Tree, edges: np.ndarray) -> pa.Table:
+    """The nodes of a tree with the fields of a saved model, in which a leaf has -1 for a split."""
+    ids, n_rows, n_ones = np.arange(len(tree.left)), tree.sizes.sum(axis=1), tree.sizes[:, 1]
+    is_split, share = tree.left != ids, n_ones / np.maximum(n_rows, 1)
+
+    def of_splits(values: np.ndarray) -> np.ndarray:
+        return np.where(is_split, values, -1).astype(np.int32)
+
+    thresholds = edges[tree.feature, tree.bin][is_split]
+    bounds = np.append(0, is_split.cumsum())
+    split = {
+        "featureIndex": of_splits(tree.feature),
+        "leftCategoriesOrThreshold": pa.ListArray.from_arrays(bounds, thresholds),
+        "numCategories": np.full(len(ids), -1, np.int32),
+    }
+    return pa.table(
+        {
+            "treeID": np.full(len(ids), number, np.int32),
+            "id": ids.astype(np.int32),
+            "prediction": share,
+            "impurity": share * (1 - share),
+            "impurityStats": np.column_stack([n_rows, n_ones, n_ones]).astype(float).tolist(),
+            "rawCount": n_rows,
+            "gain": np.where(is_split, tree.gain, -1.0),
+            "leftChild": of_splits(tree.left),
+            "rightChild": of_splits(tree.left + 1),
+            "split": pa.record_batch(split).to_struct_array(),
+        }
+    )
+
+
 def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("_vector", array_to_vector(F.col("features")))
 

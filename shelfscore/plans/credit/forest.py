@@ -65,7 +65,7 @@ def credit_forest_risk(
     )
     require_both_classes(class_sizes(accounts.where(~is_test), LABEL))
     marks = label.alias("label"), is_test.alias("is_test")
-    examples = _examples(accounts, layout, n_rows, _FIRST_TASK_ROWS, *marks)
+    examples = checkpointed(_examples(accounts, layout, n_rows, _FIRST_TASK_ROWS, *marks))
     model = trees.fit_forest(examples.where(~F.col("is_test")), LABEL, depth)
     # Scoring a forest is dear, and the scores are needed for the measures and for the result.
     scored = checkpointed(trees.predict(model, examples, "probability").drop("features"))
@@ -136,7 +136,7 @@ def credit_forest_cross_validation(
         }
         return [{"max_depth": d, **of_fold, "accuracy": a} for d, a in zip(depths, accuracies)]
 
-    # Each fit caches its rows, so large ones take turns.
+    # Fits that keep every core busy by themselves take turns.
     at_once = 1 if fills_the_cluster(spark, n_rows) else folds
     steps = [partial(validate, fold) for fold in range(folds)]
     by_fold = run_together(spark, *steps, at_once=at_once)
@@ -157,5 +157,7 @@ def _examples(
     accounts: DataFrame, layout: Layout, n_rows: int, first_task_rows: int, *keep: Column
 ) -> DataFrame:
     """The accounts in a reproducible order. They are widened only after the shuffle."""
-    dealt = spread(layout.with_codes(accounts), KEY, n_rows, first_task_rows)
-    return dealt.select(KEY, LABEL, *keep, layout.vector().alias("features"))
+    # Worked out beside the vector, ``keep`` makes the generated method too long to be compiled.
+    marked = layout.with_codes(accounts).withColumn("_kept", F.struct(KEY, LABEL, *keep))
+    dealt = spread(marked, KEY, n_rows, first_task_rows)
+    return dealt.select("_kept.*", layout.vector().alias("features"))
