@@ -88,6 +88,22 @@ def test_packed_sequences_hold_every_id_once(spark):
     assert len(sequences) <= sum(map(len, ids.values())) / 256 + 2
 
 
+@pytest.mark.parametrize(("end_id", "width"), [(1, 2), (2**16, 3), (2**32 - 1, 4)])
+def test_ids_are_stored_in_few_bytes_and_returned_in_four(spark, monkeypatch, end_id, width):
+    checkpointed, stored = packing.checkpointed, []
+
+    def storing(frame):
+        stored.append(checkpointed(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(packing, "checkpointed", storing)
+    texts, tokenizer = [prose(1, 300), "", prose(2, 7)], Tokenizer.from_str(definition())
+    pieces = packing.pack_documents(documents(spark, texts), 64, end_id).collect()
+    ids = np.array([n for text in texts for n in [*tokenizer.encode(text).ids, end_id]], "<u4")
+    assert b"".join(piece.ids for piece in sorted(pieces)) == ids.tobytes()
+    assert sum(len(row.ids) for frame in stored for row in frame.collect()) == width * len(ids)
+
+
 def test_short_pieces_are_saved_for_the_gaps_of_long_ones():
     plan = list(packing.plan_windows({40: 20, 30: 20, 20: 10, 10: 10}, 100))
     assert plan[0] == ({40: 2, 20: 1}, 10)
