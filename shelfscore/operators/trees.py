@@ -33,6 +33,8 @@ TreeModel = DecisionTreeRegressionModel | RandomForestRegressionModel
 _BINS_PER_FEATURE = 32
 # A smaller gain is rounding noise, and splitting on it would add rules that explain nothing.
 _LEAST_GAIN = 1e-12
+# So many pairs of a row and a tree fit a processor's cache.
+_WALKS_AT_ONCE = 12_000
 
 
 class Node(NamedTuple):
@@ -126,16 +128,23 @@ def predict_at_depths(model: TreeModel, examples: DataFrame, depths: Sequence[in
         nodes[name].to_numpy() for name in ("feature", "threshold", "left", "right", "prediction")
     )
     names = {depth: f"prediction_{depth}" for depth in sorted(depths)}
+    onward, slice_rows = np.column_stack([right, left]).ravel(), 1 + _WALKS_AT_ONCE // len(roots)
 
-    def descend(vectors: pd.Series) -> pd.DataFrame:
-        rows, means = np.stack(vectors.to_numpy()), {}
-        at = np.tile(roots, (len(rows), 1))
+    def walk(rows: np.ndarray) -> np.ndarray:
+        at, means = np.tile(roots, (len(rows), 1)), []
+        starts = rows.shape[1] * np.arange(len(rows))[:, None]
         for depth in range(max(names) + 1):
+            if depth:
+                goes_left = rows.ravel()[starts + feature[at]] <= threshold[at]
+                at = onward[2 * at + goes_left]
             if depth in names:
-                means[names[depth]] = prediction[at].mean(axis=1)
-            goes_left = np.take_along_axis(rows, feature[at], axis=1) <= threshold[at]
-            at = np.where(goes_left, left[at], right[at])
-        return pd.DataFrame(means)
+                means.append(prediction[at].mean(axis=1))
+        return np.column_stack(means)
+
+    def descend(vectors: pd.Series) -> pd.DataFrame:
+        rows = np.stack(vectors.to_numpy())
+        means = [walk(rows[at : at + slice_rows]) for at in range(0, len(rows), slice_rows)]
+        return pd.DataFrame(np.concatenate(means), columns=list(names.values()))
 
     by_depth = F.pandas_udf(descend, ", ".join(f"{name} double" for name in names.values()))
     return examples.withColumn("_cuts", by_depth("features")).select(*examples.columns, "_cuts.*")

@@ -2,8 +2,10 @@
 
 import json
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -302,6 +304,28 @@ def test_an_uncut_forest_gives_its_own_probabilities(spark, small):
     assert brute_force.rmse(rows.y, rows.prediction_4) < brute_force.rmse(rows.y, rows.prediction_1)
 
 
+def test_cutting_a_forest_holds_no_node_for_every_row_and_tree(spark, monkeypatch):
+    rows = [([float(at)], float(at >= 10)) for at in range(20)] * 20
+    examples = small_frame(spark, rows, "features array<double>, y double")
+    forest = trees.fit_forest(examples, "y", max_depth=1, n_trees=100)
+    pandas_udf, functions = F.pandas_udf, []
+
+    def declaring(function, kind):
+        functions.append(function)
+        return pandas_udf(function, kind)
+
+    monkeypatch.setattr(F, "pandas_udf", declaring)
+    trees.predict_at_depths(forest, examples, [1])
+    values = np.arange(10_000.0) % 20
+    vectors = pd.Series(list(values[:, None]))
+    tracemalloc.start()
+    scores = functions[0](vectors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(scores.prediction_1) == list(values >= 10)
+    assert peak < 8 * len(values) * 100
+
+
 def test_words_of_one_topic_lie_together(spark):
     chance, topics = np.random.default_rng(7), "abcdef"
     frequency = np.array([4.0] * 5 + [1.0] * 20) / 40
