op2_packed_pieces: keep token ids out of the shuffle

Symptom: Packing shuffled more than it read: 541 MB written and read for 0.51 GB of documents.
Evidence: 538 MB of that fed the window that numbers the pieces, which carried every token id but uses only a piece's keys.
Fix: Number the pieces from their keys alone and send each place back to the partition that holds its ids; pack_documents returns the same rows, ids included, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 448 -> 459 s, shuffle 0.63 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 2816 -> 2721 s, shuffle 6.33 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 63 -> 61 s, peak JVM execution memory of a task 103 -> 38 MB; with hot keys, at 0.6 GB of input CPU 231 -> 301 s, shuffle 0.19 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfscore.operators import joins
+from shelfscore.session import checkpointed
 
 # The most that is sent to every executor. A larger table is joined by a shuffle.
 BROADCAST_BYTES = 8 * 2**20
+# The columns that say where a row lies.
+ADDRESS = ("partition", "position")
 
 _ROW_BYTES = 32
 
@@ -63,6 +66,30 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, *, spread_by: Column
     return joined.select(*kept, *added)
 
 
+def with_address(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` with the ``partition`` of each and a ``position`` that rises in it."""
+    address = {"partition": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return checkpointed(rows.withColumns(address))
+
+
+def attach_by_address(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the columns of ``table`` to bulky ``rows``, which are neither shuffled nor sorted.
+
+    ``table`` has exactly one row for each address that `with_address` gives to ``rows``. So these
+    must come in the same partitions and order at every read, as they do from a checkpoint.
+    """
+    if rows.first() is None:
+        return rows.crossJoin(table.drop(*ADDRESS)).limit(0)
+    spark, left = rows.sparkSession, rows._jdf.toDF()
+    dealt = table.repartitionById(left.rdd().getNumPartitions(), "partition")
+    right = dealt.sortWithinPartitions("position").drop(*ADDRESS)._jdf
+    # A join would shuffle both sides, and Python's ``RDD.zip`` would pickle every row.
+    pairs = left.javaRDD().zip(right.javaRDD()).rdd()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(left.encoder(), right.encoder())
+    zipped = DataFrame(spark._jsparkSession.createDataset(pairs, encoder), spark)
+    return zipped.select("_1.*", "_2.*")
+
+
 def _is_small(table: DataFrame) -> Column:
     size = F.sum(_ROW_BYTES + _bytes_of(F.struct("*"), table.schema))
     return F.zeroifnull(size) <= BROADCAST_BYTES

@@ -2,7 +2,8 @@
 
 Pieces of one length are interchangeable, so the whole corpus is planned from its histogram of
 piece lengths, which has at most ``capacity`` entries. Spark then numbers the pieces of each length,
-and that number tells a piece its sequence and its offset.
+and that number tells a piece its sequence and its offset. The numbering needs no token ids, so they
+stay in the partition that made them, and each place is sent back there.
 
 Some lengths find no partners, such as those of a much copied text of just over half a window. A
 trial plan shows which, and those pieces are cut once more before the final plan is made.
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscore.llm.lookups import ADDRESS, attach_by_address, with_address
 from shelfscore.llm.tokens import ID_BYTES, cut_documents, least_id_bytes, widen_ids
 from shelfscore.session import checkpointed, small_frame
 
@@ -44,12 +46,12 @@ def pack_documents(
     A document is cut after every ``capacity`` ids. A piece whose window would stay emptier than the
     share ``max_slack`` may be cut once more; with 1, none is. Returns per piece ``doc_id``,
     ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``. With a
-    ``digest``, such as ``F.crc32``, ``ids`` holds that instead, and no id is stored or shuffled.
+    ``digest``, such as ``F.crc32``, ``ids`` holds that instead, and no id is stored.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one
     without an id. Other columns are ignored, and no rows give no pieces.
     """
-    # The ids are most of the checkpoint and of the shuffle, so they go through both in few bytes.
+    # The ids are most of the checkpoint, so they go through it in few bytes.
     id_bytes = ID_BYTES if digest else least_id_bytes(end_id, tokenizer_file)
     pieces = cut_documents(documents, capacity, end_id, tokenizer_file, id_bytes)
     # Where a window would end if the piece began at a random offset. Cuts there give the lengths
@@ -60,7 +62,10 @@ def pack_documents(
         digests = (digest(_part(F.lit(form), id_bytes)["ids"]) for form in (_WHOLE, _HEAD, _TAIL))
         seamed, part["ids"] = seamed.withColumn("ids", F.array(*digests)), F.get("ids", "form")
     formed = _choose_forms(checkpointed(seamed), capacity, max_slack).withColumns(part)
-    placed = _place(formed, pieces.columns, capacity)
+    keys = with_address(formed.select("doc_id", "start", "length", "serial"))
+    # Left to itself, Spark would merge rows as small as these into a few large sorts.
+    places = _place(keys, ADDRESS, capacity, n_tasks=keys.rdd.getNumPartitions())
+    placed = attach_by_address(formed.select(pieces.columns), places)
     return placed.withColumn("ids", widen_ids(F.col("ids"), id_bytes))
 
 
@@ -207,13 +212,15 @@ def _count_lengths(pieces: DataFrame, capacity: int) -> dict[int, int]:
     return stock
 
 
-def _place(pieces: DataFrame, kept: Iterable[str], capacity: int) -> DataFrame:
+def _place(
+    pieces: DataFrame, kept: Iterable[str], capacity: int, n_tasks: int | None = None
+) -> DataFrame:
     """The ``kept`` columns of checkpointed pieces, with ``sequence_id`` and ``offset``."""
     stock = _count_lengths(pieces, capacity)
     slots = small_frame(pieces.sparkSession, _slots(plan_windows(stock, capacity)), _SLOTS)
     taken = F.col("number") - F.col("low")
     return (
-        _number_within_length(pieces, stock)
+        _number_within_length(pieces, stock, n_tasks)
         .join(F.broadcast(slots), "length")
         .where((taken >= 0) & (F.col("number") < F.col("high")))
         .select(
@@ -236,8 +243,10 @@ def _slots(plan: Iterable[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
         sequence += repeats
 
 
-def _number_within_length(pieces: DataFrame, stock: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0, slice by slice."""
+def _number_within_length(
+    pieces: DataFrame, stock: Mapping[int, int], n_tasks: int | None
+) -> DataFrame:
+    """Number the pieces of each length from 0, slice by slice, in ``n_tasks`` tasks if given."""
     per_slice = max(64, sum(stock.values()) / NUMBERING_SLICES)
     cuts = [(length, math.ceil(count / per_slice)) for length, count in stock.items()]
     n_slices = small_frame(pieces.sparkSession, cuts, "length long, n_slices long")
@@ -248,6 +257,9 @@ def _number_within_length(pieces: DataFrame, stock: Mapping[int, int]) -> DataFr
     running = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     sizes = sliced.groupBy("length", "slice").count()
     firsts = sizes.select("length", "slice", (running - F.col("count")).alias("first"))
+    dealt = sliced.join(F.broadcast(firsts), ["length", "slice"])
+    if n_tasks:
+        dealt = dealt.repartition(n_tasks, "length", "slice")
     order = Window.partitionBy("length", "slice").orderBy("doc_id", "start", "serial")
     number = F.col("first") + F.row_number().over(order) - 1
-    return sliced.join(F.broadcast(firsts), ["length", "slice"]).withColumn("number", number)
+    return dealt.withColumn("number", number)

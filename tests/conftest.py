@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,27 @@ def as_on_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def stages_of(spark):
+    """Run a step and return Spark's counters for each stage that it ran."""
+    context = spark.sparkContext
+
+    def run(step):
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            step()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        ids = sorted({stage_id for job in jobs for stage_id in job.stageIds})
+        stages = map(context._jsc.sc().statusStore().lastStageAttempt, ids)
+        return [stage for stage in stages if stage.numCompleteTasks()]
+
+    return run
+
+
 @pytest.fixture
 def lose_executors_after_each_action(spark, monkeypatch):
     """Make Spark forget all shuffle output and all cached blocks whenever an action has ended."""

@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfscore.llm.components import merge_components
-from shelfscore.llm.lookups import look_up
+from shelfscore.llm.lookups import ADDRESS, attach_by_address, look_up, with_address
 from shelfscore.session import small_frame
 
 
@@ -22,6 +23,16 @@ def test_each_row_of_a_hot_key_meets_each_of_its_entries_once(spark, as_for_larg
     assert largest_share(joined) < 1 / 3
 
 
+@pytest.mark.parametrize("kept", [range(0), range(1), range(40, 70), range(100)])
+def test_rows_stay_in_place_and_get_what_was_sent_to_their_address(spark, kept):
+    rows = spark.range(100, numPartitions=7).where(F.col("id").isin(*kept)).checkpoint()
+    table = with_address(rows).select(*ADDRESS, (-F.col("id")).alias("negated")).orderBy("negated")
+    attached = attach_by_address(rows, table)
+    assert attached.dtypes == [("id", "bigint"), ("negated", "bigint")]
+    assert attached.collect() == [(at, -at) for at in kept]
+    assert with_address(attached).drop("negated").collect() == with_address(rows).collect()
+
+
 def test_a_large_component_moves_under_its_new_root_in_many_tasks(spark, as_for_large_data):
     schema, crowd = "node long, root long", range(10, 400)
     components = small_frame(spark, [(4, 3), *((node, 5) for node in crowd)], schema)

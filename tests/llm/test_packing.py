@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfscore.llm import packing
-from shelfscore.llm.tokens import DEFAULT_TOKENIZER, FragmentEncoder
+from shelfscore.llm.tokens import DEFAULT_TOKENIZER, FragmentEncoder, cut_documents
 from shelfscore.session import small_frame
 from tests.llm.made_up import documents, prose
 
@@ -104,6 +104,26 @@ def test_ids_are_stored_in_few_bytes_and_returned_in_four(spark, monkeypatch, en
     assert sum(len(row.ids) for frame in stored for row in frame.collect()) == width * len(ids)
 
 
+def test_ids_are_returned_without_being_shuffled(spark, stages_of):
+    frame = documents(spark, [prose(at, 2_000) for at in range(60)], partitions=5).checkpoint()
+    pieces = []
+    stages = stages_of(lambda: pieces.extend(packing.pack_documents(frame).collect()))
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert 0 < shuffled < sum(len(piece.ids) for piece in pieces) / 20
+    sorting = [stage for stage in stages if stage.shuffleReadRecords() == len(pieces)]
+    assert {stage.numTasks() for stage in sorting} == {5}
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 12])
+def test_null_empty_and_repeated_rows_keep_their_own_places(spark, partitions):
+    # The first two pieces differ in nothing but their token ids.
+    rows = [(1, "a b"), (1, "b a"), (1, "a b"), (2, None), (3, ""), (None, "a c"), (None, None)]
+    frame = documents(spark, [*rows, (4, prose(4, 30))], partitions).checkpoint()
+    pieces = packing.pack_documents(frame, 16, max_slack=1).collect()
+    expected = packing.place_pieces(cut_documents(frame, 16, packing.END_ID), 16).collect()
+    assert Counter(pieces) == Counter(expected) and len(pieces) > len(rows)
+
+
 def test_short_pieces_are_saved_for_the_gaps_of_long_ones():
     plan = list(packing.plan_windows({40: 20, 30: 20, 20: 10, 10: 10}, 100))
     assert plan[0] == ({40: 2, 20: 1}, 10)
