review_csv_load_by_header: find headers without a full scan

Symptom: The loader read every CSV file twice; the query read 6,037,500 rows for 1,000,000 reviews.
Evidence: Finding the headers scanned all 165 MB of the export, 1,037,500 lines, and took a sort and two shuffles to keep one line of each file.
Fix: Open each file and read only its first line; folders of many small files keep the scan, which shares their opening between tasks.
Effect: at 1 GB of input CPU 497 -> 384 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.46 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 0 MB; at 6 GB of input CPU 1600 -> 1438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.63 -> 20.76 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 336 -> 0 MB; with hot keys, at 1 GB of input CPU 481 -> 466 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 0 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfscore.session import shared_folder
 
@@ -71,6 +71,32 @@ def foreign_entry(spark: SparkSession, folder: str, parts: Collection[str] = ())
     return None
 
 
+def count_and_size(scan: DataFrame) -> tuple[int, int]:
+    """How many files and bytes a plain read of files covers, from the listing that it holds."""
+    return len(scan._jdf.inputFiles()), scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
+def first_line_reader(
+    spark: SparkSession, line_end: str | None = None
+) -> Callable[[str, int], str | None]:
+    """A function from a file's URI and size to its first line, if any. It reads no further.
+
+    It uses the reader of Spark's text source, which undoes compression and drops a byte order mark.
+    """
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    context = hadoop.mapreduce.task.TaskAttemptContextImpl(conf, hadoop.mapreduce.TaskAttemptID())
+    new_reader = spark._jvm.org.apache.spark.sql.execution.datasources.HadoopLineRecordReader
+    new_split = hadoop.mapreduce.lib.input.FileSplit
+    new_path, new_uri = hadoop.fs.Path, spark._jvm.java.net.URI
+
+    def read(uri: str, size: int) -> str | None:
+        with closing(new_reader(line_end.encode()) if line_end else new_reader()) as reader:
+            reader.initialize(new_split(new_path(new_uri(uri)), 0, size, None), context)
+            return reader.getCurrentValue().toString() if reader.nextKeyValue() else None
+
+    return read
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file at ``path`` unless there is one."""
     system, location = _resolve(spark, path)

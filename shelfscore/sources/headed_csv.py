@@ -7,19 +7,40 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscore.errors import DataError
+from shelfscore.session import small_frame
+from shelfscore.sources import files
+
+# Opening a file in a remote store is mostly waiting, so many are opened side by side.
+_FILES_AT_ONCE = 32
+# Spark's own estimate of how many bytes can be scanned for the cost of opening one file.
+_OPEN_COST_BYTES = 4 * 2**20
 
 
 def first_lines(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
-    """The ``path`` and the first ``line`` of every file that is not empty, from its first split."""
+    """The ``path`` and the first ``line`` of every file that is not empty.
+
+    A scan cannot stop after one line, so each file is opened from here and read no further. Files
+    that are many and small are scanned after all, so that the tasks share the work of opening them.
+    """
     lines = spark.read.text(location, lineSep=line_end)
+    n_files, n_bytes = files.count_and_size(lines)
+    if n_files <= max(_FILES_AT_ONCE, n_bytes / _OPEN_COST_BYTES):
+        # A damaged file is left to the scan, which stops at it or skips it as the session is set.
+        with suppress(Py4JJavaError, PySparkException):
+            return _open_for_first_lines(spark, location, line_end)
     numbered = lines.where(F.col("_metadata.file_block_start") == 0).select(
         F.col("_metadata.file_path").alias("path"),
         "value",
@@ -35,13 +56,24 @@ def read_by_header(spark: SparkSession, location: str, names: Sequence[str]) ->
     so does a record with another number of fields than its header.
     """
     # The paths are those of Spark's own file listing, grouped by layout.
-    layouts = first_lines(spark, location, "\n").groupBy("line").agg(F.collect_list("path"))
-    parts = [_read_layout(spark, line, paths, names) for line, paths in layouts.collect()]
+    layouts = defaultdict(list)
+    for path, line in first_lines(spark, location, "\n").collect():
+        layouts[line].append(path)
+    parts = [_read_layout(spark, line, paths, names) for line, paths in layouts.items()]
     if not parts:
         raise DataError(f"there is no CSV file in {location}")
     return reduce(DataFrame.unionByName, parts)
 
 
+def _open_for_first_lines(spark: SparkSession, location: str, line_end: str | None) -> DataFrame:
+    # Without its content column, this source opens no file. It lists those that a scan would read.
+    listing = spark.read.format("binaryFile").load(location)
+    sizes = dict(listing.select("_metadata.file_path", "_metadata.file_size").collect())
+    with ThreadPoolExecutor(max_workers=_FILES_AT_ONCE) as pool:
+        lines = pool.map(files.first_line_reader(spark, line_end), sizes, sizes.values())
+    return small_frame(spark, zip(sizes, lines), "path string, line string").dropna()
+
+
 def _read_layout(
     spark: SparkSession, line: str, paths: Sequence[str], names: Sequence[str]
 ) -> DataFrame:

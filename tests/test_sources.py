@@ -1,6 +1,8 @@
 """Reading inputs and storing results."""
 
+import bz2
 import csv
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +16,7 @@ from shelfscore import jobs
 from shelfscore.errors import DataError
 from shelfscore.plans.catalog import sql
 from shelfscore.session import shared_folder, small_frame
+from shelfscore.sources.headed_csv import first_lines
 from shelfscore.sources.keyed_table import KeyedTable
 from shelfscore.sources.results import ResultFolder
 from shelfscore.sources.review_export import HEADER, HEADER_FIELDS
@@ -148,6 +151,74 @@ def test_columns_are_found_by_each_file_s_own_header(spark, tmp_path):
     )
 
 
+def test_loading_by_header_reads_each_record_once(spark, tmp_path, stages_of):
+    for name, fields in (("a.csv", HEADER_FIELDS), ("b.csv", HEADER_FIELDS[::-1])):
+        (tmp_path / name).write_text(",".join(fields) + "\n" + "1,2,3,4,5,6,7,8,9\n" * 500)
+    stages = stages_of(lambda: jobs.review_csv_load_by_header(spark, {"review_csv": str(tmp_path)}))
+    n_records, n_files = 1_000, 2
+    assert sum(stage.inputRecords() for stage in stages) == n_records + n_files
+    assert not any(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_empty_and_repeated_records_are_loaded_by_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n" + ",,,,,,,,\n\nr,,,,,4,,,\n" * 2)
+    (tmp_path / "header_only.csv").write_text(HEADER)
+    (tmp_path / "empty.csv").touch()
+    loaded = jobs.review_csv_load_by_header(spark, {"review_csv": str(tmp_path)})
+    rows = loaded.select("reviewer_id", "asin", "overall").orderBy("reviewer_id").collect()
+    assert rows == [(None, None, None)] * 2 + [("r", None, 4.0)] * 2
+
+
+@pytest.mark.parametrize(
+    ("line_end", "with_returns"),
+    [(None, {"crlf": "a", "cr": "a"}), ("\n", {"crlf": "a\r", "cr": "a\rb"})],
+)
+def test_first_lines_of_odd_files(spark, tmp_path, line_end, with_returns):
+    contents = {
+        "crlf": b"a\r\nb",
+        "cr": b"a\rb",
+        "marked": "\ufeffé\nb".encode(),
+        "blank": b"\nb",
+        "long": b"a" * 200_000 + b"\nb",
+        "a.gz": gzip.compress(b"a\nb"),
+        "a.bz2": bz2.compress(b"a\nb"),
+        "empty": b"",
+        "empty.gz": gzip.compress(b""),
+        "mark_only": "\ufeff".encode(),
+        "_metadata": b"a",
+        ".hidden": b"a",
+    }
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "beside_the_partitions").write_text("a")
+    for name, content in contents.items():
+        (tmp_path / "day=1" / name).write_bytes(content)
+    found = first_lines(spark, str(tmp_path), line_end).collect()
+    expected = {"marked": "é", "blank": "", "long": "a" * 200_000, "a.gz": "a", "a.bz2": "a"}
+    assert {Path(path).name: line for path, line in found} == expected | with_returns
+
+
+@pytest.mark.parametrize(("size", "rows_per_file"), [(100, 3), (2**22, 1)])
+def test_many_files_are_scanned_only_if_small(spark, tmp_path, stages_of, size, rows_per_file):
+    for at in range(40):
+        with open(tmp_path / f"{at}.csv", "w") as file:
+            file.write(f"{at}\nb\nc")
+            file.truncate(size)
+    found = []
+    stages = stages_of(lambda: found.extend(first_lines(spark, str(tmp_path)).collect()))
+    assert sorted(int(row.line) for row in found) == list(range(40))
+    assert sum(stage.inputRecords() for stage in stages) == 40 * rows_per_file
+
+
+def test_a_damaged_file_is_skipped_only_if_the_session_says_so(spark, tmp_path, configure):
+    # The damaged file is made up for the test.
+    (tmp_path / "damaged.csv.gz").write_text("not compressed")
+    (tmp_path / "sound.csv").write_text("a\nb")
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*damaged.csv.gz"):
+        first_lines(spark, str(tmp_path)).collect()
+    configure({"spark.sql.files.ignoreCorruptFiles": "true"})
+    assert [row.line for row in first_lines(spark, str(tmp_path)).collect()] == ["a"]
+
+
 @pytest.mark.parametrize(
     ("header", "times"), [(f"{HEADER},asin", 2), (HEADER.replace("asin", "Asin"), 0)]
 )
